@@ -23,6 +23,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return row_cnt <= MAX_BROADCAST_ROWS and (total_bytes or 0) <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast only if it measures within the limits."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``lookup`` onto ``rows`` by ``keys``, where null equals null.
 
@@ -30,9 +35,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     splits the partitions of hot keys. Pass a stored or materialized ``lookup``: measuring it is then cheap, and no
     aggregate sits between its shuffle and the join, which would rule that splitting out.
     """
-    renamed = lookup.withColumnsRenamed({key: f"lookup_{key}" for key in keys})
-    if fits_broadcast(lookup):
-        renamed = F.broadcast(renamed)
+    renamed = broadcast_if_small(lookup.withColumnsRenamed({key: f"lookup_{key}" for key in keys}))
     same_key = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"lookup_{key}")) for key in keys))
     return rows.join(renamed, same_key, how).drop(*(f"lookup_{key}" for key in keys))
 

@@ -42,20 +42,24 @@ def match_professions(vacancies: DataFrame, professions: DataFrame, with_market:
     # Where both phrases of a profession occur, its name stands for the two.
     counts = F.col("profession").isNotNull() & (F.col("phrase").eqNullSafe(F.col("name")) | ~title_has("name"))
     if with_market:
-        market = professions.sparkSession.range(1, numPartitions=1).select(F.lit("").alias("phrase"))
-        phrases = phrases.unionByName(market, allowMissingColumns=True)
+        phrases = _with_catch_all(phrases)
         counts = counts | F.col("profession_id").isNull()
     return join_phrases(titled, "lower_name", phrases).where(counts).drop("phrase")
 
 
+def title_counts(vacancies: DataFrame) -> DataFrame:
+    """Each normalized title, ``lower_name``, with its ``row_cnt``. Titles repeat, so this spares most searching."""
+    titled = vacancies.where(F.col("profession").isNotNull())
+    return titled.groupBy(normalized_title().alias("lower_name")).agg(F.count("*").alias("row_cnt"))
+
+
 def title_coverage(vacancies: DataFrame, professions: DataFrame) -> DataFrame:
-    """One row per normalized title: its ``row_cnt``, and whether any non-empty phrase occurs in it (``covered``)."""
-    titles = (
-        vacancies.where(F.col("profession").isNotNull())
-        .groupBy(normalized_title().alias("lower_name"))
-        .agg(F.count("*").alias("row_cnt"))
-    )
-    # The empty phrase keeps the titles that nothing else matches.
-    empty = professions.sparkSession.range(1, numPartitions=1).select(F.lit("").alias("phrase"))
-    found = join_phrases(titles, "lower_name", search_phrases(professions).select("phrase").union(empty))
+    """:func:`title_counts`, with whether any non-empty phrase occurs in the title (``covered``)."""
+    found = join_phrases(title_counts(vacancies), "lower_name", _with_catch_all(search_phrases(professions)))
     return found.groupBy("lower_name", "row_cnt").agg(F.bool_or(F.col("phrase") != "").alias("covered"))
+
+
+def _with_catch_all(phrases: DataFrame) -> DataFrame:
+    """Add the empty phrase, which every title contains, for no profession."""
+    catch_all = phrases.sparkSession.sql("VALUES ('') AS catch_all(phrase)")
+    return phrases.unionByName(catch_all, allowMissingColumns=True)

@@ -11,13 +11,12 @@ from hirelens.operators.matching import match_professions, title_has
 from hirelens.periods import RUN_DATE
 from hirelens.plans.selection import by_publication_day, in_weeks_before
 from hirelens.plans.skills import lists_skills
-from hirelens.sources import Location, read_postings, read_table
-from hirelens.sources.schemas import POSTING
+from hirelens.sources import Location, read_postings, read_vacancies
 
 
 def source_postings(spark: SparkSession, source: Location) -> DataFrame:
     """Every posting row, with its columns and types checked."""
-    return read_table(spark, source, "vacancies", POSTING)
+    return read_vacancies(spark, source)
 
 
 def title_normalize(spark: SparkSession, source: Location) -> DataFrame:

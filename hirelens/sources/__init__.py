@@ -2,7 +2,16 @@
 
 from hirelens.sources.database import Database, DatabaseTable
 from hirelens.sources.folders import FolderTable
-from hirelens.sources.locations import Location, Table, open_mart, read_postings, read_table, save_table, working_copy
+from hirelens.sources.locations import (
+    Location,
+    Table,
+    open_mart,
+    read_postings,
+    read_table,
+    read_vacancies,
+    save_table,
+    working_copy,
+)
 from hirelens.sources.schemas import SchemaError
 from hirelens.sources.scratch import materialize, scratch_folder
 
@@ -17,6 +26,7 @@ __all__ = [
     "open_mart",
     "read_postings",
     "read_table",
+    "read_vacancies",
     "save_table",
     "scratch_folder",
     "working_copy",

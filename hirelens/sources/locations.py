@@ -20,9 +20,14 @@ def read_table(spark: SparkSession, source: Location, name: str, schema: StructT
     return schemas.conform(spark.read.parquet(f"{source}/{name}.parquet"), schema, name)
 
 
+def read_vacancies(spark: SparkSession, source: Location) -> DataFrame:
+    """The postings, for jobs that can do without their load time."""
+    return read_table(spark, source, "vacancies", schemas.POSTING)
+
+
 def read_postings(spark: SparkSession, source: Location) -> tuple[DataFrame, DataFrame]:
-    """The two inputs of most jobs: the postings, which need no load time, and the professions to report on."""
-    return read_table(spark, source, "vacancies", schemas.POSTING), read_table(spark, source, "professions")
+    """The two inputs of most jobs: the postings and the professions to report on."""
+    return read_vacancies(spark, source), read_table(spark, source, "professions")
 
 
 def open_mart(spark: SparkSession, target: Location, name: str) -> Table:

@@ -11,6 +11,8 @@ EXPERIENCE_LEVELS = {
     "moreThan6": "more_than_6",
 }
 
+SENIOR_LEVELS = ("between3And6", "moreThan6")
+
 # Stored work schedule codes, in mart order, with the prefix of their mart columns.
 SCHEDULES = {
     "flexible": "flexible",

@@ -21,7 +21,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def bag(rows: DataFrame | pa.Table) -> Counter:
