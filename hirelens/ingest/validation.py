@@ -45,8 +45,8 @@ def vacancies_validation(spark: SparkSession, source: Location, target: str | No
     quarantine = FolderTable(spark, f"{target}/quarantine", extended(VACANCIES, reasons=STRING))
 
     checked = with_reasons(read_table(spark, source, "vacancies"))
-    clean.replace_partitions(checked.where(F.col("reasons") == "ok"))
-    quarantine.replace_partitions(checked.where(F.col("reasons") != "ok"))
+    clean.overwrite(checked.where(F.col("reasons") == "ok"))
+    quarantine.overwrite(checked.where(F.col("reasons") != "ok"))
 
     written = clean.read().withColumn("reasons", F.lit("ok")).unionByName(quarantine.read())
     return written.groupBy(utc_day("loaded_at").alias("load_date"), "reasons").agg(F.count("*").alias("row_cnt"))

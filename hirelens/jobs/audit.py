@@ -39,7 +39,7 @@ def metrics_mart_repair(
     verdicts = materialize(one_row_per_key(stored))
     kept = verdicts.select(*METRICS.names)
     FolderTable(spark, set_aside or scratch_folder(spark, "removed"), METRICS).append(stored.exceptAll(kept))
-    open_mart(spark, target or scratch_folder(spark, "marts"), "metrics").replace_partitions(kept)
+    open_mart(spark, target or scratch_folder(spark, "marts"), "metrics").overwrite(kept)
     return verdicts
 
 

@@ -55,7 +55,7 @@ def weekly_skills_replace(
     """Redo a week's skills as a whole, since a merge would keep those that left the top. Returns the mart."""
     mart = open_mart(spark, target or working_copy(spark, source, "skills"), "skills")
     vacancies, professions = read_postings(spark, source)
-    mart.replace_partitions(skills_mart(for_run_date(vacancies, run_date), professions), also=[run_date])
+    mart.replace_day(skills_mart(for_run_date(vacancies, run_date), professions), run_date)
     return mart.read()
 
 

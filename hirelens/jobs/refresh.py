@@ -29,7 +29,7 @@ def refresh_daily_metrics(
     """
     metrics = open_mart(spark, target, "metrics")
     vacancies, professions = read_table(spark, source, "vacancies"), read_table(spark, source, "professions")
-    totals = FolderTable(spark, f"{target}/metric_totals", METRIC_TOTALS, partition_by="dt", small_partitions=True)
+    totals = FolderTable(spark, f"{target}/metric_totals", METRIC_TOTALS, partition_by="dt", period="month")
 
     if (reached := totals.progress()) is not None:
         vacancies = vacancies.where(F.col("loaded_at") > EPOCH + reached * MICROSECOND)

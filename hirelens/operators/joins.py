@@ -8,18 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from hirelens.sources import materialize
+from hirelens.sources import files, materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Files that take no more than this share of the byte limit are broadcast without counting their rows.
+UNMEASURED_SHARE = 1 / 32
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether ``rows`` is within both broadcast limits. The scan stops at the row limit."""
-    fixed_width = F.lit(8 * (len(rows.columns) + 1))
-    row_bytes = sum(map(_variable_width, rows.schema), fixed_width)
-    sizes = rows.select(row_bytes.alias("bytes")).limit(MAX_BROADCAST_ROWS + 1)
-    [(row_cnt, total_bytes)] = sizes.agg(F.count("*"), F.sum("bytes")).collect()
+    """Whether stored ``rows`` are small enough to broadcast.
+
+    The size of their files settles that for very small and for large tables. Those between are measured by a scan.
+    """
+    stored_bytes = _stored_bytes(rows, up_to=MAX_BROADCAST_BYTES)
+    if stored_bytes > MAX_BROADCAST_BYTES:
+        return False
+    if 0 < stored_bytes <= MAX_BROADCAST_BYTES * UNMEASURED_SHARE:
+        return True
+    row_bytes = sum(map(_variable_width, rows.schema), F.lit(8 * (len(rows.columns) + 1)))
+    [(row_cnt, total_bytes)] = rows.agg(F.count("*"), F.sum(row_bytes)).collect()
     return row_cnt <= MAX_BROADCAST_ROWS and (total_bytes or 0) <= MAX_BROADCAST_BYTES
 
 
@@ -63,6 +72,16 @@ def split_hot_keys(rows: DataFrame, key: str, size: Column, limit: int) -> tuple
     return lookup_join(rows, hot, [key], "anti"), lookup_join(rows, hot, [key], "semi")
 
 
+def _stored_bytes(rows: DataFrame, up_to: int) -> int:
+    """The size of the files that ``rows`` are read from, added up only until it passes ``up_to``."""
+    total = 0
+    for uri in rows.inputFiles():
+        total += files.size(rows.sparkSession, uri)
+        if total > up_to:
+            break
+    return total
+
+
 def _variable_width(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return F.zeroifnull(F.octet_length(field.name))

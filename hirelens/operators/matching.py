@@ -14,7 +14,10 @@ from hirelens.operators.phrases import join_phrases
 
 def require_unique_ids(professions: DataFrame) -> None:
     """Refuse a list in which an id occurs twice: its postings would silently count double."""
-    repeated = professions.groupBy("profession_id").count().where(F.col("count") > 1).take(10)
+    ids = professions.select("profession_id")
+    if fits_broadcast(ids):
+        ids = ids.coalesce(1)
+    repeated = ids.groupBy("profession_id").count().where("count > 1").take(10)
     if repeated:
         raise ValueError(f"professions: repeated profession_id {[row.profession_id for row in repeated]}")
 
@@ -37,13 +40,12 @@ def match_professions(vacancies: DataFrame, professions: DataFrame, with_market:
     row, matched or not, so that one aggregate yields the figures of the whole market too.
     """
     require_unique_ids(professions)
-    phrases = professions.withColumn("phrase", F.explode(F.array_distinct(F.array("name", "en_name"))))
+    phrases = professions.selectExpr("*", "explode(array_distinct(array(name, en_name))) AS phrase")
     titled = vacancies.drop("profession_id").withColumn("lower_name", F.coalesce(normalized_title(), F.lit("")))
     # Where both phrases of a profession occur, its name stands for the two.
-    counts = F.col("profession").isNotNull() & (F.col("phrase").eqNullSafe(F.col("name")) | ~title_has("name"))
+    counts = "profession IS NOT NULL AND (phrase <=> name OR contains(lower_name, name) IS NOT TRUE)"
     if with_market:
-        phrases = _with_catch_all(phrases)
-        counts = counts | F.col("profession_id").isNull()
+        phrases, counts = _with_catch_all(phrases), f"{counts} OR profession_id IS NULL"
     return join_phrases(titled, "lower_name", phrases).where(counts).drop("phrase")
 
 

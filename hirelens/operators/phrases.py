@@ -6,10 +6,10 @@ runs of bytes, called grams, that start ``STRIDE`` bytes apart, and a phrase is
 join on the gram thus finds every occurrence, and only those few candidates are compared in full. UTF-8 text contains
 a phrase exactly if its bytes contain the phrase's bytes.
 
-Phrases too short to be indexed like this share one key, which every text looks up once.
+Phrases too short to be indexed like this share one key, at a negative offset, which every text looks up once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.joins import fits_broadcast, lookup_join
@@ -21,6 +21,15 @@ STRIDE = 3
 # Over how many tasks the texts with one common gram are spread when the phrases are too many to broadcast.
 GRAM_SALTS = 64
 
+# Whether the candidate is the phrase's first occurrence in the text, so that each pair is found once.
+IS_FIRST_OCCURRENCE = """
+    CASE WHEN needle_at < 0 THEN haystack_at < 0 AND contains(searched_text, phrase)
+         ELSE haystack_at >= needle_at
+              AND substring(haystack, haystack_at - needle_at + 1, needle_bytes) = needle
+              AND NOT contains(substring(haystack, 1, haystack_at - needle_at + needle_bytes - 1), needle)
+    END
+"""
+
 
 def join_phrases(rows: DataFrame, text: str, phrases: DataFrame) -> DataFrame:
     """Pair every row with each row of ``phrases`` whose column ``phrase`` is a substring of its ``text``.
@@ -31,42 +40,34 @@ def join_phrases(rows: DataFrame, text: str, phrases: DataFrame) -> DataFrame:
     """
     index = _index(phrases)
     if fits_broadcast(phrases):
-        return _probe(rows, text, F.broadcast(index), F.lit(True))
+        return _probe(rows, text, F.broadcast(index))
     if rows.isStreaming:
         raise ValueError("a stream can only be searched for a list of phrases that is small enough to broadcast")
-    salted = index.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(GRAM_SALTS - 1))))
-    same_salt = F.pmod(F.hash(text), F.lit(GRAM_SALTS)) == F.col("salt")
-    found = _probe(rows.select(text).distinct(), text, salted, same_salt).drop("salt")
-    return lookup_join(rows, materialize(found), [text])
+    salted = index.selectExpr("*", f"explode(sequence(0, {GRAM_SALTS - 1})) AS salt")
+    found = _probe(rows.select(text).distinct(), text, salted, f"pmod(hash(searched_text), {GRAM_SALTS}) = salt")
+    return lookup_join(rows, materialize(found.drop("salt")), [text])
 
 
 def _index(phrases: DataFrame) -> DataFrame:
-    is_long = F.octet_length("phrase") >= GRAM_BYTES + STRIDE - 1
-    offsets = F.when(is_long, F.sequence(F.lit(0), F.lit(STRIDE - 1))).otherwise(F.array(F.lit(-STRIDE)))
-    return phrases.where(F.col("phrase").isNotNull()).select(
-        "*", F.col("phrase").cast("binary").alias("needle"), F.explode(offsets).alias("needle_at")
+    is_long = f"octet_length(phrase) >= {GRAM_BYTES + STRIDE - 1}"
+    return phrases.where("phrase IS NOT NULL").selectExpr(
+        "*",
+        "CAST(phrase AS binary) AS needle",
+        "octet_length(phrase) AS needle_bytes",
+        f"explode(if({is_long}, sequence(0, {STRIDE - 1}), array(-{STRIDE}))) AS needle_at",
     )
 
 
-def _probe(rows: DataFrame, text: str, index: DataFrame, also: Column) -> DataFrame:
-    last_gram = F.greatest(F.length("haystack") - GRAM_BYTES, F.lit(-STRIDE))
-    sampled = rows.withColumn("haystack", F.col(text).cast("binary")).withColumn(
-        "haystack_at", F.explode(F.sequence(F.lit(-STRIDE), last_gram, F.lit(STRIDE)))
-    )
-    start, length = F.col("haystack_at") - F.col("needle_at"), F.length("needle")
-    occurs_here = F.substring("haystack", start + 1, length) == F.col("needle")
-    occurs_earlier = F.contains(F.substring("haystack", 1, start + length - 1), "needle")
-    is_first_occurrence = F.when(F.col("needle_at") >= 0, (start >= 0) & occurs_here & ~occurs_earlier).otherwise(
-        (start == 0) & F.contains("haystack", "needle")
+def _probe(rows: DataFrame, text: str, index: DataFrame, *conditions: str) -> DataFrame:
+    last_gram = f"greatest(octet_length(`{text}`) - {GRAM_BYTES}, -{STRIDE})"
+    sampled = rows.selectExpr("*", f"`{text}` AS searched_text", f"CAST(`{text}` AS binary) AS haystack").selectExpr(
+        "*", f"explode(sequence(-{STRIDE}, {last_gram}, {STRIDE})) AS haystack_at"
     )
-    same_gram = _gram("haystack", "haystack_at") == _gram("needle", "needle_at")
-    found = sampled.join(index, same_gram & also & is_first_occurrence)
-    return found.drop("haystack", "haystack_at", "needle", "needle_at")
+    same_gram = f"{_gram('haystack', 'haystack_at')} = {_gram('needle', 'needle_at')}"
+    found = sampled.join(index, F.expr(" AND ".join([same_gram, *conditions, IS_FIRST_OCCURRENCE])))
+    return found.drop("searched_text", "haystack", "haystack_at", "needle", "needle_bytes", "needle_at")
 
 
-def _gram(data: str, offset: str) -> Column:
-    """Join key of the gram at ``offset``; a negative offset gives the key of the short phrases.
-
-    It is hashed because Spark probes a table of integer keys much faster than one of binary keys.
-    """
-    return F.hash(F.when(F.col(offset) >= 0, F.substring(data, F.col(offset) + 1, GRAM_BYTES)))
+def _gram(data: str, offset: str) -> str:
+    """Join key of the gram at ``offset``: a hash, since Spark probes integer keys much faster than binary ones."""
+    return f"if({offset} < 0, 0, hash(substring({data}, {offset} + 1, {GRAM_BYTES})))"

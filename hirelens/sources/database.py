@@ -1,7 +1,7 @@
 """Tables in a relational database: parallel reads, and writes that are all or nothing."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -90,15 +90,21 @@ class DatabaseTable:
 
         return self._load(rows, None if load_id is None else record)
 
-    def replace_partitions(self, rows: DataFrame, also: Iterable[date] = ()) -> None:
-        """Replace every date that ``rows`` has data for. The dates in ``also`` go even if it has none."""
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them."""
 
-        def clear(connection: JavaObject, staging: str) -> None:
-            _execute(connection, f'DELETE FROM {self.name} WHERE "dt" IN (SELECT DISTINCT "dt" FROM {staging})')
-            for day in also:
-                _execute(connection, f'DELETE FROM {self.name} WHERE "dt" = CAST(? AS DATE)', day.isoformat())
+        def clear(connection: JavaObject, _staging: str) -> None:
+            _execute(connection, f"DELETE FROM {self.name}")
+
+        return self._load(rows, clear)
 
-        self._load(rows, clear)
+    def replace_day(self, rows: DataFrame, day: date) -> DataFrame:
+        """Let ``rows``, all dated ``day``, replace the stored rows of that day, even if there are no new ones."""
+
+        def clear(connection: JavaObject, _staging: str) -> None:
+            _execute(connection, f'DELETE FROM {self.name} WHERE "dt" = CAST(? AS DATE)', day.isoformat())
+
+        return self._load(rows, clear)
 
     def merge(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let ``rows`` replace all stored rows with the same ``key``, which holds no nulls, and return them."""

@@ -1,6 +1,7 @@
 """File operations through Hadoop, so that a path means the same here as it does to Spark's readers and writers."""
 
 from collections.abc import Callable
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, which is named as ``DataFrame.inputFiles`` names it."""
+    file_system, resolved = _resolve(spark, unquote(uri))
+    return file_system.getFileStatus(resolved).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in ``folder``, without those that Spark treats as hidden; empty if there is no such folder."""
     file_system, resolved = _resolve(spark, folder)

@@ -4,7 +4,7 @@ Spark's own save modes are not: a stopped append leaves part of its rows behind,
 an overwrite deletes the old files before the new ones are in place. So each write here is an ordinary Spark write
 into a folder of its own, and becomes visible when a small file listing the current folders is renamed into place::
 
-    metrics/load=3f9c.../dt=2024-06-03/part-....parquet
+    metrics/load=7-3f9c.../month=2024-06-01/part-....parquet
     metrics/_versions/0000000007.json
 
 A table has one writer at a time. Nothing is deleted, so DataFrames read earlier stay valid.
@@ -13,9 +13,11 @@ A table has one writer at a time. Nothing is deleted, so DataFrames read earlier
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
+from typing import Literal
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,15 +40,15 @@ class _Version:
 class FolderTable:
     """A Parquet table at ``path``, created by its first write, in which every write is all or nothing.
 
-    ``partition_by`` names a date or integer column. Adaptive execution splits a large partition over many
-    writers; set ``small_partitions`` for aggregates of bounded size, to write one file per partition instead.
+    ``partition_by`` names a date column. Each day is a partition, unless a longer ``period`` is given, as suits
+    aggregates whose days would make tiny files. Adaptive execution splits a large partition over many writers.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str | None = None
-    small_partitions: bool = False
+    period: Literal["week", "month"] | None = None
 
     def read(self) -> DataFrame:
         """The rows stored now; later writes do not change the result."""
@@ -65,17 +67,31 @@ class FolderTable:
         version = self._current()
         if load_id in version.named_loads:
             return self._scan(self._folders_of(version.named_loads[load_id]))
-        load, written = self._write(rows)
+        load = self._write(version, rows)
         if load_id is not None:
             version.named_loads[load_id] = load
+        written = self._folders_of(load)
         self._publish(version, written, [], progress)
         return self._scan(written)
 
-    def replace_partitions(self, rows: DataFrame, also: Iterable = ()) -> None:
-        """Replace every partition that ``rows`` has data for. The partitions in ``also`` go even if it has none."""
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
         version = self._current()
-        _, written = self._write(rows)
-        self._publish(version, written, self._stored_beside(version, written, also), None)
+        written = self._folders_of(self._write(version, rows))
+        self._publish(version, written, version.folders)
+        return self._scan(written)
+
+    def replace_partitions(self, rows: DataFrame) -> DataFrame:
+        """Replace every partition that ``rows`` has data for, without reading it, and return the rows as stored."""
+        version = self._current()
+        written = self._folders_of(self._write(version, rows))
+        self._publish(version, written, self._stored_beside(version, written))
+        return self._scan(written)
+
+    def replace_day(self, rows: DataFrame, day: date) -> DataFrame:
+        """Let ``rows``, all dated ``day``, replace the stored rows of that day, even if there are no new ones."""
+        retired = self.spark.range(1, numPartitions=1).select(F.lit(day).alias(self.partition_by))
+        return self.merge(rows, [self.partition_by], retired)
 
     def merge(
         self, rows: DataFrame, key: Sequence[str], retired: DataFrame | None = None, progress: int | None = None
@@ -86,25 +102,26 @@ class FolderTable:
         the partitions concerned are rewritten.
         """
         version = self._current()
-        _, written = self._write(rows)
+        written = self._folders_of(self._write(version, rows))
         merged = self._scan(written)
         outdated, emptied = merged.select(*key), []
-        if retired is not None:
+        if retired is not None and version.folders:
             outdated = outdated.union(retired.select(*key))
-            emptied = [value for (value,) in retired.select(self.partition_by).distinct().collect()]
+            emptied = [start for (start,) in retired.select(self._partition_start()).distinct().collect()]
         touched = self._stored_beside(version, written, emptied)
         if touched:
-            outdated = outdated.select(F.struct(*key).alias("outdated_key"))
-            kept = self._scan(touched).join(outdated, F.struct(*key) == F.col("outdated_key"), "anti")
-            written = written + self._write(kept)[1]
+            outdated = outdated.distinct().toDF(*(f"outdated_{column}" for column in key))
+            same_key = " AND ".join(f"`{column}` <=> `outdated_{column}`" for column in key)
+            kept = self._scan(touched).join(outdated, F.expr(same_key), "anti")
+            written = written + self._folders_of(self._write(version, kept))
         self._publish(version, written, touched, progress)
         return merged
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or left by stopped writes, for the owner's retention policy to remove."""
         current = set(self._current().folders)
-        stored = (folder for load in files.list_names(self.spark, self.path) for folder in self._folders_of(load))
-        return [f"{self.path}/{folder}" for folder in stored if folder.startswith("load=") and folder not in current]
+        loads = (name for name in files.list_names(self.spark, self.path) if name.startswith("load="))
+        return [f"{self.path}/{folder}" for load in loads for folder in self._folders_of(load) if folder not in current]
 
     def _current(self) -> _Version:
         names = files.list_names(self.spark, f"{self.path}/_versions")
@@ -112,7 +129,7 @@ class FolderTable:
             return _Version()
         return _Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{names[-1]}")))
 
-    def _publish(self, base: _Version, added: list[str], dropped: list[str], progress: int | None) -> None:
+    def _publish(self, base: _Version, added: list[str], dropped: list[str], progress: int | None = None) -> None:
         version = _Version(
             number=base.number + 1,
             folders=sorted(set(base.folders).difference(dropped).union(added)),
@@ -121,32 +138,32 @@ class FolderTable:
         )
         files.write_text(self.spark, f"{self.path}/_versions/{version.number:010d}.json", json.dumps(asdict(version)))
 
-    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
-        rows = conform(rows, self.schema, self.path)
-        if self.partition_by is None:
-            writer = rows.write
-        elif self.small_partitions:
-            tasks = self.spark.sparkContext.defaultParallelism
-            writer = rows.repartition(tasks, self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        load = f"load={uuid4().hex}"
-        writer.parquet(f"{self.path}/{load}")
-        return load, self._folders_of(load)
+    def _write(self, base: _Version, rows: DataFrame) -> str:
+        rows, partitions = conform(rows, self.schema, self.path), []
+        if self.partition_by is not None:
+            partitions = [self.period or self.partition_by]
+            rows = rows.withColumn(partitions[0], self._partition_start()).hint("rebalance", *partitions)
+        load = f"load={base.number + 1}-{uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{load}", partitionBy=partitions)
+        return load
+
+    def _partition_start(self) -> Column:
+        return F.trunc(self.partition_by, self.period) if self.period else F.col(self.partition_by)
 
     def _folders_of(self, load: str) -> list[str]:
         if self.partition_by is None:
             return [load]
         return [f"{load}/{partition}" for partition in files.list_names(self.spark, f"{self.path}/{load}")]
 
-    def _stored_beside(self, version: _Version, written: list[str], values: Iterable) -> list[str]:
-        """The current folders of the partitions just written and of the partitions with the given values."""
+    def _stored_beside(self, version: _Version, written: list[str], starts: Iterable[date | None] = ()) -> list[str]:
+        """The current folders of the partitions just written and of those that begin on one of ``starts``."""
         partitions = {folder.partition("/")[2] for folder in written}
-        partitions.update(f"{self.partition_by}={NULL_PARTITION if value is None else value}" for value in values)
+        partitions.update(f"{self.period or self.partition_by}={start or NULL_PARTITION}" for start in starts)
         return [folder for folder in version.folders if folder.partition("/")[2] in partitions]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
-        if folders:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*self.schema.names)
+        if not folders:
+            return reader.parquet().limit(0)
+        stored = reader.option("basePath", self.path).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return stored.selectExpr(*(f"`{name}`" for name in self.schema.names))

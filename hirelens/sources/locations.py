@@ -11,6 +11,9 @@ from hirelens.sources.scratch import scratch_folder
 Location = str | Database
 Table = FolderTable | DatabaseTable
 
+# What one partition of each mart spans. Skills are replaced a run at a time, so each run has a partition of its own.
+MART_PERIODS = {"metrics": "month", "skills": "week"}
+
 
 def read_table(spark: SparkSession, source: Location, name: str, schema: StructType | None = None) -> DataFrame:
     """Read an input table and check its columns and types. In a folder, the table is ``<name>.parquet``."""
@@ -36,7 +39,7 @@ def open_mart(spark: SparkSession, target: Location, name: str) -> Table:
         table = DatabaseTable(spark, target, target.table_name(f"{name}_mart"), schemas.MARTS[name])
         table.create()
         return table
-    return FolderTable(spark, f"{target}/{name}", schemas.MARTS[name], partition_by="dt", small_partitions=True)
+    return FolderTable(spark, f"{target}/{name}", schemas.MARTS[name], partition_by="dt", period=MART_PERIODS[name])
 
 
 def working_copy(spark: SparkSession, source: Location, *marts: str) -> str:
@@ -50,6 +53,4 @@ def working_copy(spark: SparkSession, source: Location, *marts: str) -> str:
 def save_table(rows: DataFrame, folder: str | None) -> DataFrame:
     """Make ``rows`` the content of the table in ``folder``, or of one in scratch space, and read them back."""
     spark = rows.sparkSession
-    table = FolderTable(spark, folder or scratch_folder(spark, "table"), rows.schema)
-    table.replace_partitions(rows)
-    return table.read()
+    return FolderTable(spark, folder or scratch_folder(spark, "table"), rows.schema).overwrite(rows)

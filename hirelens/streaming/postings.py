@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelens.functions.dates import month_start
 from hirelens.operators.matching import match_professions
 from hirelens.sources import FolderTable, Location, materialize, read_table, scratch_folder
 from hirelens.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, struct_of
 from hirelens.streaming.runtime import first_per_key, replay, start
 
 ANNOUNCEMENTS = struct_of(vacancy_id=BIGINT, profession_id=BIGINT, title=STRING, city_id=BIGINT, loaded_at=TIMESTAMP)
-SPELLS = struct_of(vacancy_id=BIGINT, first_dt=DATE, last_dt=DATE, sightings=BIGINT, last_month=DATE)
+SPELLS = struct_of(vacancy_id=BIGINT, first_dt=DATE, last_dt=DATE, sightings=BIGINT)
 
 # Sightings further apart than this many days belong to different spells.
 MAX_GAP_DAYS = 14
@@ -68,7 +67,7 @@ def start_listing_spells(vacancies: DataFrame, target: str, every: str | None =
         days = batch.groupBy("vacancy_id", F.col("dt").alias("first_dt")).agg(F.count("*").alias("sightings"))
         days = materialize(days.withColumn("last_dt", F.col("first_dt")))
         affected = materialize(table.read().join(days, "vacancy_id", "semi"))
-        spells = join_spells(affected.drop("last_month").unionByName(days)).withColumn("last_month", month_start("last_dt"))
+        spells = join_spells(affected.unionByName(days))
         table.merge(spells, ["vacancy_id", "last_dt"], retired=affected, progress=batch_id)
 
     sightings = vacancies.select("vacancy_id", "dt").dropna()
@@ -89,4 +88,4 @@ def stream_listing_spells(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def _spells_table(spark: SparkSession, target: str) -> FolderTable:
-    return FolderTable(spark, f"{target}/spells", SPELLS, partition_by="last_month")
+    return FolderTable(spark, f"{target}/spells", SPELLS, partition_by="last_dt", period="month")
