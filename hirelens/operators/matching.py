@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.text import normalized_title
+from hirelens.operators.joins import fits_broadcast
 from hirelens.operators.phrases import join_phrases
 
 
