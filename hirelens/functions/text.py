@@ -9,10 +9,14 @@ def normalized_title(title: Column | str = "profession") -> Column:
     return F.replace(F.lower(title), F.lit("-"), F.lit(" "))
 
 
+def clean_skill(skill: Column | str) -> Column:
+    """A skill without outer spaces and in lower case."""
+    return F.lower(F.trim(skill))
+
+
 def clean_skills(skills: Column | str = "skills") -> Column:
-    """The distinct skills of a list, trimmed and in lower case, without null or empty ones."""
-    tidied = F.transform(skills, lambda skill: F.lower(F.trim(skill)))
-    return F.array_except(tidied, F.array(F.lit(""), F.lit(None)))
+    """The distinct skills of a list, each as :func:`clean_skill` has it, without null or empty ones."""
+    return F.array_except(F.transform(skills, clean_skill), F.array(F.lit(""), F.lit(None)))
 
 
 def each(array: str) -> Column:
@@ -41,5 +45,5 @@ def regex_literal(text: Column | str) -> Column:
 
 
 def fingerprint(*values: Column | str) -> Column:
-    """A 256-bit digest that stands in for long values as a shuffle key; equal only for equal values."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    """A 128-bit digest that stands in for long values, none of them null, as a shuffle key."""
+    return F.struct(F.xxhash64(*values).alias("high"), F.xxhash64(F.lit(1), *reversed(values)).alias("low"))

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from hirelens.functions.dates import utc_day
 from hirelens.ingest.payloads import decode_postings, json_type, with_document
-from hirelens.operators.joins import lookup_join, with_totals
+from hirelens.operators.joins import as_lookup, lookup_join, with_totals
 from hirelens.sources import FolderTable, Location, materialize, read_table, scratch_folder
-from hirelens.sources.schemas import BIGINT, COLLECTED_POSTING, STRING, TABLES, TIMESTAMP, extended, struct_of
+from hirelens.sources.schemas import BIGINT, COLLECTED_POSTING, DATE, STRING, TABLES, TIMESTAMP, extended, struct_of
 
 ACCEPTED_LINES = StructType([*struct_of(line_id=BIGINT, request_id=BIGINT, received_at=TIMESTAMP), *COLLECTED_POSTING])
 REJECTED_LINES = extended(TABLES["vacancy_feed"], reject_reason=STRING)
@@ -19,7 +19,7 @@ REJECTED_LINES = extended(TABLES["vacancy_feed"], reject_reason=STRING)
 TRACKED_COLUMNS = ("city_id", "profession", "salary_currency", "salary_from", "salary_to", "dt")
 
 # The columns after the id are in order of precedence. Stored rows have no line, so the feed wins a tie in time.
-CURRENT_POSTINGS = StructType(
+VERSION = StructType(
     [
         *struct_of(vacancy_id=BIGINT, seen_at=TIMESTAMP, line_id=BIGINT),
         *(COLLECTED_POSTING[name] for name in TRACKED_COLUMNS),
@@ -41,9 +41,10 @@ def load_feed(feed: DataFrame, target: str) -> DataFrame:
         return postings.read().unionByName(quarantine.read(), allowMissingColumns=True)
 
     unseen = feed.dropDuplicates(["line_id"]).join(loaded().select("line_id"), "line_id", "anti")
-    decoded = materialize(decode_postings(unseen).withColumn("payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload"))))
-    postings.append(decoded.where(F.col("reject_reason").isNull()))
-    quarantine.append(decoded.where(F.col("reject_reason").isNotNull()))
+    is_rejected = F.col("reject_reason").isNotNull()
+    decoded = materialize(decode_postings(unseen).withColumn("payload", F.when(is_rejected, F.col("payload"))))
+    postings.append(decoded.where(~is_rejected))
+    quarantine.append(decoded.where(is_rejected))
     return loaded().select("line_id", "reject_reason", *COLLECTED_POSTING.names)
 
 
@@ -74,23 +75,32 @@ def feed_field_census(spark: SparkSession, source: Location) -> DataFrame:
     return field_census(read_table(spark, source, "vacancy_feed"))
 
 
+def current_postings(spark: SparkSession, folder: str) -> FolderTable:
+    """The table of every posting's latest version, laid out by the month of ``seen_on``, the day of ``seen_at``."""
+    return FolderTable(spark, folder, extended(VERSION, seen_on=DATE), partition_by="seen_on", period="month")
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
     """The winning row of each posting, whole. The maximum is taken in every task before the shuffle."""
-    precedence = F.struct(*CURRENT_POSTINGS.names[1:])
-    return versions.groupBy("vacancy_id").agg(F.max(precedence).alias("winner")).select("vacancy_id", "winner.*")
+    winners = versions.groupBy("vacancy_id").agg(F.max(F.struct(*VERSION.names[1:])).alias("winner"))
+    return winners.select("vacancy_id", "winner.*").withColumn("seen_on", utc_day("seen_at"))
 
 
 def merge_feed(feed: DataFrame, current: FolderTable) -> None:
-    """Insert or update the postings of the accepted lines. Only the stored rows of those postings are compared."""
+    """Insert or update the postings of the accepted lines.
+
+    Only the stored rows of those postings are compared, and only the months that they leave or enter are rewritten.
+    """
     decoded = decode_postings(feed).withColumnRenamed("received_at", "seen_at")
-    arrivals = materialize(decoded.select(*CURRENT_POSTINGS.names)).where(F.col("vacancy_id").isNotNull())
-    contested = lookup_join(current.read(), materialize(arrivals.select("vacancy_id").distinct()), ["vacancy_id"], "semi")
-    current.merge(latest_versions(arrivals.unionByName(contested)), ["vacancy_id"])
+    arrivals = materialize(decoded.select(*VERSION.names)).where(F.col("vacancy_id").isNotNull())
+    arrived_ids = as_lookup(arrivals.select("vacancy_id").distinct())
+    contested = materialize(lookup_join(current.read(), arrived_ids, ["vacancy_id"], "semi"))
+    current.merge(latest_versions(arrivals.unionByName(contested.drop("seen_on"))), ["vacancy_id"], retired=contested)
 
 
 def feed_upsert(spark: SparkSession, source: Location, target: str | None = None) -> DataFrame:
     """Keep the latest version of every posting: start from the stored postings, once, and merge the feed in."""
-    current = FolderTable(spark, target or scratch_folder(spark, "current"), CURRENT_POSTINGS)
+    current = current_postings(spark, target or scratch_folder(spark, "current"))
     stored = (
         read_table(spark, source, "vacancies")
         .where(F.col("vacancy_id").isNotNull())

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.jobs.tally import with_tally
-from hirelens.plans import MART_PLANS, by_publication_day, metrics_mart
-from hirelens.sources import Location, materialize, open_mart, read_postings, read_table, scratch_folder, working_copy
+from hirelens.plans import MART_PLANS, metrics_mart, read_history
+from hirelens.sources import Location, materialize, open_mart, read_table, scratch_folder, working_copy
 
 BACKFILL_ID = "backfill"
 
@@ -14,8 +14,7 @@ def append_history(
     spark: SparkSession, source: Location, target: Location, mart: str, run_id: str = BACKFILL_ID
 ) -> DataFrame:
     """Append the whole history to one mart and return the rows. A ``run_id`` that succeeded adds nothing again."""
-    vacancies, professions = read_postings(spark, source)
-    rows = MART_PLANS[mart](by_publication_day(vacancies), professions)
+    rows = MART_PLANS[mart](*read_history(spark, source))
     return open_mart(spark, target, mart).append(rows, load_id=run_id)
 
 
@@ -56,6 +55,6 @@ def backfill_run(
 def new_profession_backfill(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
     """Append the daily history of the professions that the metrics mart has no row for, and return the rows."""
     mart = open_mart(spark, target or working_copy(spark, source, "metrics"), "metrics")
-    vacancies, professions = read_postings(spark, source)
+    postings, professions = read_history(spark, source)
     newcomers = professions.join(mart.read().select("profession_id").distinct(), "profession_id", "anti")
-    return mart.append(metrics_mart(by_publication_day(vacancies), materialize(newcomers)))
+    return mart.append(metrics_mart(postings, materialize(newcomers)))

@@ -1,20 +1,17 @@
 """Putting weekly runs right: finishing a stopped one, redoing one, and making up for missed ones."""
 
-import calendar
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.jobs.tally import with_tally
-from hirelens.periods import FIRST_COLLECTED_DAY, RUN_DATE, WEEK
-from hirelens.plans import MART_PLANS, by_reporting_week, for_run_date, metrics_mart, skills_mart
+from hirelens.periods import FIRST_FULL_RUN, RUN_DATE
+from hirelens.plans import MART_PLANS, metrics_mart, read_week, skills_mart
 from hirelens.plans.metrics import METRICS_KEY
-from hirelens.plans.selection import in_weeks_before
+from hirelens.plans.selection import read_weeks
 from hirelens.plans.skills import most_mentioned, skill_mentions
-from hirelens.sources import Location, Table, materialize, open_mart, read_postings, working_copy
-
-FIRST_FULL_RUN = FIRST_COLLECTED_DAY + WEEK
+from hirelens.sources import Location, Table, materialize, open_mart, working_copy
 
 
 def weekly_run_resume(
@@ -25,7 +22,7 @@ def weekly_run_resume(
     Reports per profession whether each mart was already done, and what it holds for that date afterwards.
     """
     target = target or working_copy(spark, source, *MART_PLANS)
-    vacancies, professions = read_postings(spark, source)
+    postings, professions = read_week(spark, source, run_date)
     of_this_run = F.col("dt") == run_date
 
     report = professions.select("profession_id")
@@ -33,7 +30,7 @@ def weekly_run_resume(
         table = open_mart(spark, target, mart)
         state = materialize(with_tally(professions, table.read().where(of_this_run), "stored_rows"))
         is_done = F.col("stored_rows") > 0
-        table.append(plan(for_run_date(vacancies, run_date), state.where(~is_done).drop("stored_rows")))
+        table.append(plan(postings, state.where(~is_done).drop("stored_rows")))
         report = report.join(state.select("profession_id", is_done.alias(f"{mart}_done")), "profession_id")
         report = with_tally(report, table.read().where(of_this_run), f"{mart}_rows", f"{mart}_cnt")
     return report
@@ -44,8 +41,7 @@ def weekly_metrics_upsert(
 ) -> DataFrame:
     """Redo a week's metrics by key: each new row replaces the stored ones it corresponds to. Returns the mart."""
     mart = open_mart(spark, target or working_copy(spark, source, "metrics"), "metrics")
-    vacancies, professions = read_postings(spark, source)
-    mart.merge(metrics_mart(for_run_date(vacancies, run_date), professions), METRICS_KEY)
+    mart.merge(metrics_mart(*read_week(spark, source, run_date)), METRICS_KEY)
     return mart.read()
 
 
@@ -54,8 +50,7 @@ def weekly_skills_replace(
 ) -> DataFrame:
     """Redo a week's skills as a whole, since a merge would keep those that left the top. Returns the mart."""
     mart = open_mart(spark, target or working_copy(spark, source, "skills"), "skills")
-    vacancies, professions = read_postings(spark, source)
-    mart.replace_day(skills_mart(for_run_date(vacancies, run_date), professions), run_date)
+    mart.replace_day(skills_mart(*read_week(spark, source, run_date)), run_date)
     return mart.read()
 
 
@@ -68,8 +63,7 @@ def missed_weeks_metrics(
 ) -> DataFrame:
     """Append the metrics of every profession and Monday in a range that the mart lacks, in one pass."""
     mart = open_mart(spark, target or working_copy(spark, source, "metrics"), "metrics")
-    vacancies, professions = read_postings(spark, source)
-    return _append_missing(mart, metrics_mart(_weeks(vacancies, first_run, last_run), professions))
+    return _append_missing(mart, metrics_mart(*read_weeks(spark, source, first_run, last_run)))
 
 
 def missed_weeks_skills(
@@ -81,17 +75,10 @@ def missed_weeks_skills(
 ) -> DataFrame:
     """Append the top skills of every profession and Monday in a range that the mart lacks, in one pass."""
     mart = open_mart(spark, target or working_copy(spark, source, "skills"), "skills")
-    vacancies, professions = read_postings(spark, source)
-    mentions = skill_mentions(_weeks(vacancies, first_run, last_run), professions)
+    mentions = skill_mentions(*read_weeks(spark, source, first_run, last_run))
     return _append_missing(mart, most_mentioned(mentions, per_date=True))
 
 
-def _weeks(vacancies: DataFrame, first_run: date, last_run: date) -> DataFrame:
-    if first_run > last_run or {first_run.weekday(), last_run.weekday()} != {calendar.MONDAY}:
-        raise ValueError(f"{first_run} to {last_run} is not a range of Mondays")
-    return by_reporting_week(vacancies.where(in_weeks_before(first_run, last_run)))
-
-
 def _append_missing(mart: Table, rows: DataFrame) -> DataFrame:
     run = ["profession_id", "dt"]
     return mart.append(rows.join(mart.read().select(*run).distinct(), run, "anti"))

@@ -5,16 +5,17 @@ from datetime import UTC, datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.functions.dates import MICROSECOND
 from hirelens.periods import RUN_DATE
 from hirelens.plans import by_publication_day
 from hirelens.plans.metrics import METRICS_KEY, add_totals, finish_metrics, metric_totals
-from hirelens.sources import FolderTable, Location, materialize, open_mart, read_table, scratch_folder
-from hirelens.sources.schemas import METRIC_TOTALS
+from hirelens.sources import FolderTable, Location, open_mart, read_table, scratch_folder
+from hirelens.sources.schemas import BIGINT, METRIC_TOTALS, extended
 
-EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 RUN_START = datetime.combine(RUN_DATE, time(), UTC)
 
+# ``restated_at`` is the load time, in microseconds, that the last refresh to touch the row had reached.
+STORED_TOTALS = extended(METRIC_TOTALS, restated_at=BIGINT)
+
 
 def refresh_daily_metrics(
     spark: SparkSession, source: Location, target: str, loaded_before: datetime | None = None
@@ -22,30 +23,38 @@ def refresh_daily_metrics(
     """Fold the rows loaded since the last refresh into the daily metrics at ``target``; return the restated rows.
 
     Beside the metrics lie the totals that they were finished from, so a refresh reads only the new postings, however
-    old the days that they touch. The totals are committed last, together with the load time reached: after a stop
-    the same groups are restated again, and after a success a rerun finds nothing to do.
+    old the days that they touch. Each of the two tables commits the load time that it has reached together with its
+    rows: after a stop the metrics catch up with the totals, and after a success a rerun finds nothing to do.
 
     While the source is being loaded, pass a ``loaded_before`` instant that no further row can precede.
     """
     metrics = open_mart(spark, target, "metrics")
-    vacancies, professions = read_table(spark, source, "vacancies"), read_table(spark, source, "professions")
-    totals = FolderTable(spark, f"{target}/metric_totals", METRIC_TOTALS, partition_by="dt", period="month")
+    totals = FolderTable(spark, f"{target}/metric_totals", STORED_TOTALS, partition_by="dt", period="month")
+    postings = by_publication_day(read_table(spark, source, "vacancies"))
+    if loaded_before is not None:
+        postings = postings.where(F.col("loaded_at") < loaded_before)
+    _add_arrivals(totals, postings, read_table(spark, source, "professions"))
+
+    finished, reached = metrics.progress(), totals.progress()
+    if finished == reached:
+        return metrics.read().limit(0)
+    restated = totals.read() if finished is None else totals.read().where(F.col("restated_at") > finished)
+    return metrics.merge(finish_metrics(restated), METRICS_KEY, progress=reached)
 
+
+def _add_arrivals(totals: FolderTable, postings: DataFrame, professions: DataFrame) -> None:
     if (reached := totals.progress()) is not None:
-        vacancies = vacancies.where(F.col("loaded_at") > EPOCH + reached * MICROSECOND)
-    if loaded_before is not None:
-        vacancies = vacancies.where(F.col("loaded_at") < loaded_before)
-    [(newest,)] = vacancies.agg(F.unix_micros(F.max("loaded_at"))).collect()
+        postings = postings.where(F.col("loaded_at") > F.timestamp_micros(F.lit(reached)))
+    [(newest, *days)] = postings.agg(F.unix_micros(F.max("loaded_at")), F.min("dt"), F.max("dt")).collect()
     if newest is None:
-        return metrics.read().limit(0)
+        return
 
-    arrivals = by_publication_day(vacancies.where(F.col("loaded_at") <= EPOCH + newest * MICROSECOND))
-    added = metric_totals(arrivals, professions).withColumn("touched", F.lit(1))
-    combined = add_totals(added.unionByName(totals.read(), allowMissingColumns=True))
-    restated = materialize(combined.where(F.col("touched") > 0).drop("touched"))
-    rows = metrics.merge(finish_metrics(restated), METRICS_KEY)
-    totals.merge(restated, METRICS_KEY, progress=newest)
-    return rows
+    restated = metric_totals(postings.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(newest))), professions)
+    if reached is not None:
+        stored = totals.read().where(F.col("dt").between(*days)).drop("restated_at")
+        combined = add_totals(restated.withColumn("touched", F.lit(1)).unionByName(stored, allowMissingColumns=True))
+        restated = combined.where(F.col("touched") > 0)
+    totals.merge(restated.withColumn("restated_at", F.lit(newest)), METRICS_KEY, progress=newest)
 
 
 def backfill_metrics_refresh(spark: SparkSession, source: Location, new_from: datetime = RUN_START) -> DataFrame:

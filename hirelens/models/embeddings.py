@@ -7,9 +7,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.operators.joins import lookup_join
-from hirelens.operators.networks import arcs_of, nodes_of
-from hirelens.reports.skills.lists import skill_links
+from hirelens.operators.networks import Network
+from hirelens.reports.skills.lists import SkillSets
 from hirelens.sources import Location, materialize, read_vacancies, save_table
 
 CONTEXT_SLOTS = 256
@@ -28,30 +27,26 @@ def embed_skills(vacancies: DataFrame, dimensions: int = 32) -> DataFrame:
     information). That long, sparse description is folded into a fixed number of slots with random signs, which keeps
     angles on average, and then reduced to its principal components.
     """
-    arcs = arcs_of(skill_links(vacancies))
-    nodes = materialize(nodes_of(arcs).drop("degree"))
-    [(total,)] = nodes.agg(F.sum("strength")).collect()
-    if total is None:
-        return nodes.select(F.col("node").alias("skill"), F.lit(0.0).alias("share"), F.array(F.lit(0.0)).alias("vector"))
+    network = Network.of(SkillSets.of(vacancies).links())
+    total = F.lit(network.total_strength)
+    skills = network.nodes.select("node", F.col("name").alias("skill"), (F.col("strength") / total).alias("share"))
+    if network.node_cnt == 0:
+        return skills.drop("node").withColumn("vector", F.array(F.lit(0.0)))
 
     surprise = F.log((F.col("weight") / F.col("strength")) * (total / F.col("neighbour_strength")))
     sign = F.when(F.xxhash64("neighbour") < 0, -1).otherwise(1)
     slots = F.sequence(F.lit(0), F.lit(CONTEXT_SLOTS - 1))
     contexts = (
-        lookup_join(arcs, nodes.toDF("neighbour", "neighbour_strength"), ["neighbour"])
-        .groupBy("node", "strength", F.pmod(F.hash("neighbour"), F.lit(CONTEXT_SLOTS)).alias("slot"))
+        network.arcs.groupBy("node", F.pmod(F.hash("neighbour"), F.lit(CONTEXT_SLOTS)).alias("slot"))
         .agg(F.sum(sign * F.greatest(surprise, F.lit(0))).alias("value"))
-        .groupBy("node", "strength")
+        .groupBy("node")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("values"))
         .withColumn("values", array_to_vector(F.transform(slots, lambda slot: F.zeroifnull(F.col("values")[slot]))))
     )
     contexts = materialize(Normalizer(inputCol="values", outputCol="context").transform(contexts).drop("values"))
     reduced = PCA(k=dimensions, inputCol="context", outputCol="reduced").fit(contexts).transform(contexts)
-    return Normalizer(inputCol="reduced", outputCol="unit").transform(reduced).select(
-        F.col("node").alias("skill"),
-        (F.col("strength") / total).alias("share"),
-        vector_to_array(F.col("unit")).alias("vector"),
-    )
+    vectors = Normalizer(inputCol="reduced", outputCol="unit").transform(reduced)
+    return skills.join(vectors, "node").select("skill", "share", vector_to_array(F.col("unit")).alias("vector"))
 
 
 def with_substitutes(embeddings: DataFrame, top: int = 5) -> DataFrame:

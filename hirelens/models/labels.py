@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.models.training import fit_and_reload, report, share_of, with_tokens
+from hirelens.models.training import fit_and_reload, report, share_of, split_by_day, with_tokens
 from hirelens.periods import HOLDOUT_START
 from hirelens.sources import Location, materialize, read_vacancies, scratch_folder
 from hirelens.vocabulary import EXPERIENCE_LEVELS
@@ -47,11 +47,11 @@ def profession_classifier(
     Naive Bayes needs one pass over the data however many professions there are.
     """
     target = target or scratch_folder(spark, "model")
-    postings = with_tokens(read_vacancies(spark, source), title_weight=2)
-    training = postings.where(F.col("dt") < holdout_start)
+    parts = split_by_day(read_vacancies(spark, source), holdout_start)
+    training, held_out = (with_tokens(part, title_weight=2) for part in parts)
     model = train_classifier(training, "profession_id", NaiveBayes(smoothing=0.1), target)
     predicted = F.col("predicted").cast("bigint").alias("predicted_profession_id")
-    classified = classify(postings.where(F.col("dt") >= holdout_start), model)
+    classified = classify(held_out, model)
     scored = materialize(classified.select("vacancy_id", "dt", "profession_id", predicted, "confidence"))
     _report_accuracy(training, scored, "profession_id", "predicted_profession_id", target)
     return scored
@@ -63,12 +63,12 @@ def experience_classifier(
     """Learn the four experience levels, and fill one in for the postings that state none of them."""
     target = target or scratch_folder(spark, "model")
     level = F.when(F.col("experience").isin(*EXPERIENCE_LEVELS), F.col("experience"))
-    postings = with_tokens(read_vacancies(spark, source)).withColumn("level", level)
-    training = postings.where(F.col("dt") < holdout_start)
+    parts = split_by_day(read_vacancies(spark, source).withColumn("level", level), holdout_start)
+    training, held_out = map(with_tokens, parts)
     learner = LogisticRegression(maxIter=20, regParam=0.01, elasticNetParam=0.5)
     model = train_classifier(training, "level", learner, target)
     scored = materialize(
-        classify(postings.where(F.col("dt") >= holdout_start), model).select(
+        classify(held_out, model).select(
             "vacancy_id",
             "dt",
             "experience",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.pay import has_pay, pay
-from hirelens.models.training import fit_and_reload, report, with_tokens
+from hirelens.models.training import fit_and_reload, report, split_by_day, with_tokens
 from hirelens.periods import HOLDOUT_START
 from hirelens.sources import Location, materialize, read_vacancies, scratch_folder
 
@@ -37,7 +37,8 @@ def train_pay_model(postings: DataFrame, median_pay: float, target: str) -> Pipe
 def estimate_pay(postings: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``predicted_pay``, in the home currency."""
     log_pay = F.greatest(F.least("prediction", F.lit(math.log(HIGHEST_ESTIMATE))), F.lit(math.log(LOWEST_ESTIMATE)))
-    return model.transform(with_tokens(postings, FIELDS)).select(*postings.columns, F.exp(log_pay).alias("predicted_pay"))
+    scored = model.transform(with_tokens(postings, FIELDS))
+    return scored.select(*postings.columns, F.exp(log_pay).alias("predicted_pay"))
 
 
 def salary_model(
@@ -48,15 +49,14 @@ def salary_model(
     The evaluation is the median absolute log error, beside that of always guessing the training median.
     """
     target = target or scratch_folder(spark, "model")
-    vacancies = read_vacancies(spark, source)
-    training = vacancies.where(F.col("dt") < holdout_start)
+    training, held_out = split_by_day(read_vacancies(spark, source), holdout_start)
     [(median_pay,)] = training.agg(F.percentile_approx(pay(), 0.5)).collect()
     model = train_pay_model(training, median_pay, target)
-    estimated = estimate_pay(vacancies.where(F.col("dt") >= holdout_start), model)
-    scored = materialize(estimated.select("vacancy_id", "dt", pay().alias("pay"), "predicted_pay"))
+    scored = materialize(estimate_pay(held_out, model).select("vacancy_id", "dt", pay().alias("pay"), "predicted_pay"))
 
     def error(estimate: Column) -> Column:
         return F.percentile_approx(F.abs(F.log(estimate / F.col("pay"))), 0.5)
 
-    report(scored, target, rows=F.count("pay"), error=error(F.col("predicted_pay")), baseline_error=error(F.lit(median_pay)))
+    baseline = error(F.lit(median_pay))
+    report(scored, target, rows=F.count("pay"), error=error(F.col("predicted_pay")), baseline_error=baseline)
     return scored

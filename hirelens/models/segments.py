@@ -2,12 +2,12 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.operators.joins import lookup_join
-from hirelens.operators.ranking import top_k
-from hirelens.reports.skills.lists import posting_skills
+from hirelens.operators.joins import as_lookup, lookup_join
+from hirelens.operators.ranking import in_rank_order, top_k
+from hirelens.reports.skills.lists import SkillSets
 from hirelens.sources import Location, materialize, read_vacancies, save_table
 
 # Skills are hashed into this many slots, which bounds a posting's vector however many skills it has.
@@ -15,37 +15,43 @@ SKILL_SLOTS = 2**16
 DIMENSIONS = 2**13
 
 
-def assign_segments(skills: DataFrame, segments: int = 20, seed: int = 1) -> DataFrame:
-    """Cluster postings, given as rows of ``vacancy_id`` and ``skill``, by the cosine of their skill sets."""
-    slot = F.pmod(F.xxhash64("skill"), F.lit(SKILL_SLOTS))
-    postings = skills.groupBy("vacancy_id").agg(
-        F.count("*").cast("int").alias("skill_cnt"), F.collect_set(slot).alias("slots")
-    )
+def assign_segments(sets: SkillSets, segments: int = 20, seed: int = 1) -> DataFrame:
+    """Cluster the postings that have skills by the cosine of their skill sets."""
+    listing = sets.lists.where(F.size("skills") > 0)
+    postings = listing.select("vacancy_id", F.size("skills"), F.transform("skills", _slot))
+    if sets.oversized is not None:
+        folded = sets.oversized.groupBy("vacancy_id").agg(F.count("*").cast("int"), F.collect_set(_slot("skill")))
+        postings = postings.union(materialize(folded))
     hashing = HashingTF(inputCol="slots", outputCol="features", numFeatures=DIMENSIONS, binary=True)
-    vectors = hashing.transform(materialize(postings))
+    vectors = hashing.transform(postings.toDF("vacancy_id", "skill_cnt", "slots"))
     if vectors.isEmpty():
         assigned = vectors.withColumn("segment", F.lit(0))
     else:
         k_means = KMeans(k=segments, distanceMeasure="cosine", maxIter=10, seed=seed, predictionCol="segment")
         assigned = k_means.fit(vectors).transform(vectors)
     assigned = materialize(assigned.select("vacancy_id", "skill_cnt", "segment"))
-    return lookup_join(assigned, materialize(assigned.groupBy("segment").agg(F.count("*").alias("segment_size"))), ["segment"])
+    sizes = as_lookup(assigned.groupBy("segment").agg(F.count("*").alias("segment_size")))
+    return lookup_join(assigned, sizes, ["segment"])
 
 
-def describe_segments(assigned: DataFrame, skills: DataFrame, top: int = 10) -> DataFrame:
+def describe_segments(assigned: DataFrame, sets: SkillSets, top: int = 10) -> DataFrame:
     """Each segment's size and the skills that most of its postings have, commonest first."""
     segment = ["segment", "segment_size"]
-    counts = skills.join(assigned, "vacancy_id").groupBy(*segment, "skill").count()
+    counts = lookup_join(sets.rows(), assigned, ["vacancy_id"]).groupBy(*segment, "skill").count()
     return (
         top_k(counts, segment, [F.desc("count"), "skill"], top)
         .groupBy(*segment)
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "skill")))["skill"].alias("leading_skills"))
+        .agg(in_rank_order("skill").alias("leading_skills"))
     )
 
 
 def posting_segments(spark: SparkSession, source: Location, target: str | None = None) -> DataFrame:
     """Put every posting with skills into one of 20 segments, and write a table that describes the segments."""
-    skills = materialize(posting_skills(read_vacancies(spark, source)))
-    assigned = assign_segments(skills)
-    save_table(describe_segments(assigned, skills), target)
+    sets = SkillSets.of(read_vacancies(spark, source)).materialized()
+    assigned = assign_segments(sets)
+    save_table(describe_segments(assigned, sets), target)
     return assigned
+
+
+def _slot(skill: Column | str) -> Column:
+    return F.pmod(F.xxhash64(skill), F.lit(SKILL_SLOTS))

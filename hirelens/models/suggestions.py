@@ -1,16 +1,17 @@
 """Suggesting skills that a posting probably needs but does not list."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.models.training import report, share_of
-from hirelens.operators.joins import lookup_join, split_hot_keys
-from hirelens.operators.ranking import top_k, with_positions
+from hirelens.operators.joins import as_lookup, lookup_join
+from hirelens.operators.ranking import in_rank_order, top_k, with_row_numbers
 from hirelens.periods import HOLDOUT_START
-from hirelens.reports.skills.lists import posting_skills, skill_links
+from hirelens.reports.skills.lists import SkillSets
 from hirelens.sources import Location, materialize, read_vacancies, scratch_folder
 
 SUGGESTIONS = 5
@@ -18,69 +19,80 @@ SUGGESTIONS = 5
 # A skill speaks for another if at least this share of its postings has that one too.
 MIN_CONFIDENCE = 0.05
 
-# A posting with more skills than this is not sorted in a single task.
-MAX_SORTED_SKILLS = 10_000
+# Scores are whole multiples of this share. They add up to the same in any order, so ties fall alike in every run.
+SCORE_UNIT = 1e-7
 
 
 @dataclass(frozen=True)
 class SkillRules:
-    """``rules`` of ``skill``, ``candidate`` and ``score``, and the ``popularity`` of every ``candidate`` from 0."""
+    """Association rules between skills.
+
+    ``ranking`` gives every ``skill`` its ``position`` by popularity, from 0. ``rules`` lead from one ``position`` to
+    another, the ``candidate``, with a ``score``.
+    """
 
-    rules: DataFrame
     ranking: DataFrame
+    rules: DataFrame
 
     @classmethod
-    def learn(cls, vacancies: DataFrame) -> "SkillRules":
-        """Learn association rules between the skills of ``vacancies``, scored by their confidence."""
-        counts = materialize(posting_skills(vacancies).groupBy("skill").agg(F.count("*").alias("postings")))
-        ends = F.array(*(F.struct(F.col(a).alias("skill"), F.col(b).alias("candidate")) for a, b in ("ab", "ba")))
-        rules = (
-            lookup_join(skill_links(vacancies).select(F.inline(ends), "weight"), counts, ["skill"])
-            .select("skill", "candidate", (F.col("weight") / F.col("postings")).alias("score"))
-            .where(F.col("score") >= MIN_CONFIDENCE)
-        )
-        band = F.struct((-F.col("postings")).alias("rarity"), _initials().alias("initials"))
-        ranked = with_positions(counts, [], [F.desc("postings"), "skill"], band, F.lit(1))
-        ranking = ranked.select(F.col("skill").alias("candidate"), F.col("preceding").alias("popularity"))
-        return cls(materialize(rules), materialize(ranking))
+    def learn(cls, sets: SkillSets) -> Self:
+        """Learn a rule in each direction of every link between skills, scored by its confidence."""
+        counts = materialize(sets.rows().groupBy("skill").agg(F.count("*").alias("postings")))
+        ranking = with_row_numbers(counts, [F.desc("postings"), "skill"])
+        pairs = sets.links().selectExpr("stack(2, a, b, b, a) AS (skill, other)", "weight")
+        confidence = F.col("weight") / F.col("postings")
+        rules = lookup_join(pairs, ranking, ["skill"]).where(confidence >= MIN_CONFIDENCE)
+        rules = lookup_join(rules, ranking.selectExpr("skill AS other", "position AS candidate"), ["other"])
+        rules = rules.select("position", "candidate", F.floor(confidence / SCORE_UNIT).alias("score"))
+        return cls(ranking.drop("postings"), materialize(rules))
+
+    def by_popularity_alone(self) -> Self:
+        """The baseline, which has no rules."""
+        return replace(self, rules=self.rules.limit(0))
 
     def suggest(self, listed: DataFrame) -> DataFrame:
-        """For rows of ``vacancy_id`` and ``skill``: each posting's ``suggestions``, and the most ``popular`` ones.
+        """For rows of ``vacancy_id`` and ``skill``: each posting's ``suggestions`` of skills it lacks, best first.
 
-        Both are lists of skills that the posting lacks, best first. A candidate scores the sum of the rules that lead
-        to it, and the popular skills fill the places that rules leave open.
+        A candidate scores the sum of the rules that lead to it. Popular skills fill the places that rules leave open:
+        of the first ``n + 5``, a posting with ``n`` skills lacks at least five.
         """
-        popular = materialize(self._most_popular(listed))
-        proposed = lookup_join(listed, self.rules, ["skill"]).drop("skill")
+        known = lookup_join(listed, self.ranking, ["skill"])
+        votes = lookup_join(known, self.rules, ["position"]).select("vacancy_id", "candidate", "score")
+        popular = F.explode(F.sequence(F.lit(0), F.col("count") + SUGGESTIONS - 1))
+        fillers = listed.groupBy("vacancy_id").count().select("vacancy_id", popular, F.lit(0))
+        vetoes = known.select("vacancy_id", "position", F.lit(None))
         scores = (
-            proposed.unionByName(popular.select("vacancy_id", "candidate", "popularity"), allowMissingColumns=True)
-            .groupBy("vacancy_id", "candidate")
-            # Decimals add up to the same in any order, so ties fall the same way in every run.
-            .agg(F.sum(F.col("score").cast("decimal(8,7)")).alias("score"), F.min("popularity").alias("popularity"))
+            votes.union(fillers)
+            .union(vetoes)
+            .groupBy("vacancy_id", F.col("candidate").alias("position"))
+            .agg(F.sum("score").alias("total"), F.bool_and(F.col("score").isNotNull()).alias("is_lacking"))
+            .where("is_lacking")
         )
-        order = [F.desc("score"), F.asc_nulls_last("popularity"), "candidate"]
-        best = top_k(_unlisted(scores, listed), ["vacancy_id"], order, SUGGESTIONS)
-        return _as_lists(best, "suggestions").join(_as_lists(popular, "popular"), "vacancy_id")
-
-    def _most_popular(self, listed: DataFrame) -> DataFrame:
-        """Of the first ``n + 5`` skills by popularity, a posting with ``n`` skills lacks at least five."""
-        places = F.sequence(F.lit(0), F.col("count") + SUGGESTIONS - 1)
-        draws = listed.groupBy("vacancy_id").count().select("vacancy_id", F.explode(places).alias("popularity"))
-        drawn = lookup_join(draws, self.ranking, ["popularity"])
-        return top_k(_unlisted(drawn, listed), ["vacancy_id"], ["popularity"], SUGGESTIONS)
+        best = top_k(scores, ["vacancy_id"], [F.desc("total"), "position"], SUGGESTIONS)
+        named = lookup_join(best, self.ranking, ["position"])
+        return named.groupBy("vacancy_id").agg(in_rank_order("skill").alias("suggestions"))
 
 
-def hide_middle_skill(skills: DataFrame, min_skills: int = 3) -> DataFrame:
+def hide_middle_skill(sets: SkillSets, min_skills: int = 3) -> DataFrame:
     """The skills of the postings that have at least ``min_skills``, with the middle one in order marked ``hidden``."""
-    ordinary, hot = split_hot_keys(materialize(skills), "vacancy_id", F.count("*"), MAX_SORTED_SKILLS)
-    posting = Window.partitionBy("vacancy_id")
-    placed = ordinary.withColumns(
-        {"preceding": F.row_number().over(posting.orderBy("skill")) - 1, "group_size": F.count("*").over(posting)}
+    placed = sets.lists.selectExpr("vacancy_id", "size(skills) AS size", "posexplode(skills) AS (position, skill)")
+    if sets.oversized is not None:
+        numbered = with_row_numbers(sets.oversized, ["vacancy_id", "skill"])
+        spans = numbered.groupBy("vacancy_id").agg(F.count("*").alias("size"), F.min("position").alias("start"))
+        numbered = lookup_join(numbered, as_lookup(spans), ["vacancy_id"])
+        placed = placed.union(numbered.selectExpr("vacancy_id", "size", "position - start", "skill"))
+    is_middle = F.col("position") == F.floor(F.col("size") / 2)
+    return placed.where(F.col("size") >= min_skills).select("vacancy_id", "skill", is_middle.alias("hidden"))
+
+
+def guess_hidden_skills(model: SkillRules, skills: DataFrame) -> DataFrame:
+    """Per posting, its ``hidden_skill``, the ``suggestions`` for its other skills and whether they ``hit`` it."""
+    hidden = skills.where("hidden").select("vacancy_id", F.col("skill").alias("hidden_skill"))
+    return (
+        hidden.join(model.suggest(skills.where(~F.col("hidden"))), "vacancy_id", "left")
+        .withColumn("suggestions", F.coalesce("suggestions", F.array()))
+        .withColumn("hit", F.array_contains("suggestions", F.col("hidden_skill")))
     )
-    if hot is not None:
-        placed = placed.unionByName(with_positions(hot, ["vacancy_id"], ["skill"], _initials(), F.lit(1)))
-    is_middle = F.col("preceding") == F.floor(F.col("group_size") / 2)
-    return placed.where(F.col("group_size") >= min_skills).select("vacancy_id", "skill", is_middle.alias("hidden"))
 
 
 def skill_suggestions(
@@ -90,34 +102,17 @@ def skill_suggestions(
 
     The evaluation is how often the hidden skill is among them, beside the same for the five most popular skills.
     """
-    vacancies = read_vacancies(spark, source).where(F.col("vacancy_id").isNotNull())
-    debuts = materialize(vacancies.groupBy("vacancy_id").agg(F.min("dt").alias("first_dt")))
-    dated = lookup_join(vacancies.select("vacancy_id", "skills"), debuts, ["vacancy_id"])
-    model = SkillRules.learn(dated.where(F.col("first_dt") < holdout_start))
-
-    held_out = materialize(hide_middle_skill(posting_skills(dated.where(F.col("first_dt") >= holdout_start))))
-    hidden = held_out.where("hidden").select("vacancy_id", F.col("skill").alias("hidden_skill"))
-    suggested = model.suggest(held_out.where(~F.col("hidden")).drop("hidden"))
-    scored = materialize(
-        hidden.join(suggested, "vacancy_id", "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("suggestions", "popular")})
-        .withColumn("hit", F.array_contains("suggestions", F.col("hidden_skill")))
+    sets = SkillSets.of(read_vacancies(spark, source)).materialized()
+    model = SkillRules.learn(sets.where(F.col("first_dt") < holdout_start))
+    held_out = materialize(hide_middle_skill(sets.where(F.col("first_dt") >= holdout_start)))
+    scored = materialize(guess_hidden_skills(model, held_out))
+
+    baseline = guess_hidden_skills(model.by_popularity_alone(), held_out).select(F.col("hit").alias("baseline_hit"))
+    report(
+        scored.unionByName(baseline, allowMissingColumns=True),
+        target or scratch_folder(spark, "model"),
+        postings=F.count("hit"),
+        hit_rate=share_of(F.col("hit")),
+        baseline_hit_rate=share_of(F.col("baseline_hit")),
     )
-    baseline = share_of(F.array_contains("popular", F.col("hidden_skill")))
-    target = target or scratch_folder(spark, "model")
-    report(scored, target, postings=F.count("*"), hit_rate=share_of(F.col("hit")), baseline_hit_rate=baseline)
-    return scored.drop("popular")
-
-
-def _initials() -> Column:
-    """A band for sorting skills in parallel; the order itself is by the whole skill."""
-    return F.substring("skill", 1, 2)
-
-
-def _unlisted(candidates: DataFrame, listed: DataFrame) -> DataFrame:
-    return candidates.join(listed.withColumnRenamed("skill", "candidate"), ["vacancy_id", "candidate"], "anti")
-
-
-def _as_lists(ranked: DataFrame, name: str) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "candidate")))
-    return ranked.groupBy("vacancy_id").agg(in_order["candidate"].alias(name))
+    return scored

@@ -3,12 +3,13 @@
 import json
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.text import clean_skills, normalized_title, word_pairs, words
+from hirelens.functions.text import clean_skill, normalized_title, words
 from hirelens.sources import files
 
 log = logging.getLogger(__name__)
@@ -18,20 +19,27 @@ TITLE_WORD_CHARACTERS = r"\p{L}\p{N}+#"
 
 
 def with_tokens(postings: DataFrame, fields: Sequence[str] = (), title_weight: int = 1) -> DataFrame:
-    """Add ``tokens``, never null: the title's words and word pairs, the skills, and the values of ``fields``.
+    """Add ``tokens``, never null: hashes of the title's words and word pairs, of the skills and of ``fields``.
 
-    Tokens are meant to be hashed, so that a model's size is fixed however the free-text vocabulary grows.
+    Hashing keeps a model's size fixed however the free-text vocabulary grows.
     """
-    title = F.concat("title_words", word_pairs("title_words"))
-    skills = F.transform(F.coalesce(clean_skills(), F.array()), lambda skill: F.concat(F.lit("skill="), skill))
-    values = F.array(*(F.concat_ws("=", F.lit(field), field) for field in fields))
+    singles = F.transform("title_words", lambda word: F.hash(word))
+    pairs = F.transform("title_words", lambda word, index: F.hash(F.get("title_words", index - 1), word))
+    title = F.flatten(F.array_repeat(F.array_union(singles, pairs), title_weight))
+    skills = F.transform(F.coalesce("skills", F.array()), lambda skill: F.hash(F.lit("skills"), clean_skill(skill)))
+    values = F.array(*(F.hash(F.lit(field), field) for field in fields))
     return (
         postings.withColumn("title_words", F.coalesce(words(normalized_title(), TITLE_WORD_CHARACTERS), F.array()))
-        .withColumn("tokens", F.concat(F.flatten(F.array_repeat(F.array_distinct(title), title_weight)), skills, values))
+        .withColumn("tokens", F.concat(title, F.array_distinct(skills), values))
         .drop("title_words")
     )
 
 
+def split_by_day(postings: DataFrame, holdout_start: date) -> tuple[DataFrame, DataFrame]:
+    """The rows to learn from and those to score. The latter lie in the few latest files, so they are spread out."""
+    return postings.where(F.col("dt") < holdout_start), postings.where(F.col("dt") >= holdout_start).hint("rebalance")
+
+
 def fit_and_reload(stages: list[Estimator | Transformer], examples: DataFrame, target: str) -> PipelineModel:
     """Fit a pipeline, save it as ``<target>/model`` and load it again, so that what is scored is what was saved."""
     if examples.isEmpty():

@@ -7,7 +7,7 @@ materialized, which keeps plans short and bounds the work that a lost executor t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.operators.joins import lookup_join
+from hirelens.operators.joins import as_lookup, lookup_join
 from hirelens.sources import materialize
 
 
@@ -60,7 +60,7 @@ def _relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
 
 def with_component_sizes(members: DataFrame) -> DataFrame:
     """Add ``component_size``, the number of rows with the same ``component``."""
-    sizes = materialize(members.groupBy("component").agg(F.count("*").alias("component_size")))
+    sizes = as_lookup(members.groupBy("component").agg(F.count("*").alias("component_size")))
     return lookup_join(members, sizes, ["component"])
 
 
@@ -71,7 +71,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
     """
     lines = parents.select("node", F.array("node").alias("line"), F.col("parent").alias("above"))
     while True:
-        further = lines.select(F.col("node").alias("above"), F.col("line").alias("more"), F.col("above").alias("beyond"))
+        further = lines.toDF("above", "more", "beyond")
         longer = F.array_union("line", F.coalesce("more", F.array()))
         growing = F.col("beyond").isNotNull() & ~F.array_contains(longer, F.col("beyond"))
         lines = materialize(

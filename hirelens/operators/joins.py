@@ -1,8 +1,6 @@
 """Joins against a side that is usually small but has no fixed size."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +16,13 @@ UNMEASURED_SHARE = 1 / 32
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether stored ``rows`` are small enough to broadcast.
+    """Whether stored ``rows``, or a selection or an aggregate of them, are small enough to broadcast.
 
     The size of their files settles that for very small and for large tables. Those between are measured by a scan.
     """
-    stored_bytes = _stored_bytes(rows, up_to=MAX_BROADCAST_BYTES)
-    if stored_bytes > MAX_BROADCAST_BYTES:
-        return False
-    if 0 < stored_bytes <= MAX_BROADCAST_BYTES * UNMEASURED_SHARE:
-        return True
+    stored_bytes = _stored_bytes(rows)
+    if _is_tiny(stored_bytes) or stored_bytes > MAX_BROADCAST_BYTES:
+        return _is_tiny(stored_bytes)
     row_bytes = sum(map(_variable_width, rows.schema), F.lit(8 * (len(rows.columns) + 1)))
     [(row_cnt, total_bytes)] = rows.agg(F.count("*"), F.sum(row_bytes)).collect()
     return row_cnt <= MAX_BROADCAST_ROWS and (total_bytes or 0) <= MAX_BROADCAST_BYTES
@@ -37,6 +33,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare a selection or an aggregate of stored rows for :func:`lookup_join`: materialize it unless it is tiny."""
+    return rows if _is_tiny(_stored_bytes(rows)) else materialize(rows)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``lookup`` onto ``rows`` by ``keys``, where null equals null.
 
@@ -45,8 +46,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     aggregate sits between its shuffle and the join, which would rule that splitting out.
     """
     renamed = broadcast_if_small(lookup.withColumnsRenamed({key: f"lookup_{key}" for key in keys}))
-    same_key = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"lookup_{key}")) for key in keys))
-    return rows.join(renamed, same_key, how).drop(*(f"lookup_{key}" for key in keys))
+    same_key = " AND ".join(f"`{key}` <=> `lookup_{key}`" for key in keys)
+    return rows.join(renamed, F.expr(same_key), how).drop(*(f"lookup_{key}" for key in keys))
 
 
 def with_totals(counts: DataFrame, keys: Sequence[str], item: str, **totals: str) -> DataFrame:
@@ -58,11 +59,11 @@ def with_totals(counts: DataFrame, keys: Sequence[str], item: str, **totals: str
     counts = materialize(counts)
     is_total = F.col(item).isNull()
     per_group = counts.where(is_total).select(*keys, *(F.col(column).alias(name) for name, column in totals.items()))
-    return lookup_join(counts.where(~is_total), per_group, keys)
+    return lookup_join(counts.where(~is_total), as_lookup(per_group), keys)
 
 
 def split_hot_keys(rows: DataFrame, key: str, size: Column, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """Part ``rows`` into those whose key's aggregate ``size`` is at most ``limit`` and the rest, None if there is none.
+    """Part ``rows`` into those whose key has an aggregate ``size`` up to ``limit`` and the rest, or None for no rest.
 
     Callers can then treat ordinary keys in the cheapest way and pay for a fully parallel one only where needed.
     """
@@ -72,16 +73,20 @@ def split_hot_keys(rows: DataFrame, key: str, size: Column, limit: int) -> tuple
     return lookup_join(rows, hot, [key], "anti"), lookup_join(rows, hot, [key], "semi")
 
 
-def _stored_bytes(rows: DataFrame, up_to: int) -> int:
-    """The size of the files that ``rows`` are read from, added up only until it passes ``up_to``."""
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are read from, added up only until it passes the broadcast limit."""
     total = 0
     for uri in rows.inputFiles():
         total += files.size(rows.sparkSession, uri)
-        if total > up_to:
+        if total > MAX_BROADCAST_BYTES:
             break
     return total
 
 
+def _is_tiny(stored_bytes: int) -> bool:
+    return 0 < stored_bytes <= MAX_BROADCAST_BYTES * UNMEASURED_SHARE
+
+
 def _variable_width(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return F.zeroifnull(F.octet_length(field.name))

@@ -9,16 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.text import normalized_title
-from hirelens.operators.joins import fits_broadcast
 from hirelens.operators.phrases import join_phrases
 
 
 def require_unique_ids(professions: DataFrame) -> None:
     """Refuse a list in which an id occurs twice: its postings would silently count double."""
-    ids = professions.select("profession_id")
-    if fits_broadcast(ids):
-        ids = ids.coalesce(1)
-    repeated = ids.groupBy("profession_id").count().where("count > 1").take(10)
+    repeated = professions.groupBy("profession_id").count().where("count > 1").take(10)
     if repeated:
         raise ValueError(f"professions: repeated profession_id {[row.profession_id for row in repeated]}")
 
@@ -46,8 +42,8 @@ def match_professions(vacancies: DataFrame, professions: DataFrame, with_market:
     # Where both phrases of a profession occur, its name stands for the two.
     counts = "profession IS NOT NULL AND (phrase <=> name OR contains(lower_name, name) IS NOT TRUE)"
     if with_market:
-        phrases, counts = _with_catch_all(phrases), f"{counts} OR profession_id IS NULL"
-    return join_phrases(titled, "lower_name", phrases).where(counts).drop("phrase")
+        phrases, counts = _with_catch_all(phrases), f"profession_id IS NULL OR {counts}"
+    return join_phrases(titled, "lower_name", phrases, counts).drop("phrase")
 
 
 def title_counts(vacancies: DataFrame) -> DataFrame:

@@ -1,52 +1,74 @@
-"""Centrality and communities in a weighted, undirected graph.
-
-Both take ``arcs``, as made by :func:`arcs_of`: every link in both directions, materialized.
-"""
+"""Centrality and communities in a weighted, undirected graph."""
 
 import math
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.components import connected_components
-from hirelens.operators.joins import broadcast_if_small, lookup_join
+from hirelens.operators.joins import as_lookup, fits_broadcast, lookup_join
 from hirelens.sources import materialize
 
-# PageRank steps that share one plan, between two checks for convergence.
-STEPS_PER_CHECK = 9
-
-
-def arcs_of(links: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``, ``weight``) as ``node``, ``neighbour``, ``weight`` and the node's total ``strength``."""
-    ends = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ("ab", "ba")))
-    arcs = materialize(links.select(F.inline(ends), "weight"))
-    strengths = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
-    return materialize(lookup_join(arcs, strengths, ["node"]))
+# PageRank steps between two checks for convergence.
+STEPS_PER_CHECK = 6
 
 
-def nodes_of(arcs: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``strength`` and ``degree``."""
-    return arcs.groupBy("node", "strength").agg(F.count("*").alias("degree"))
+@dataclass(frozen=True)
+class Network:
+    """A materialized graph whose nodes are numbered, so that iterations shuffle integers and not names.
 
+    ``nodes`` has ``name``, ``strength`` (the weight of its links), ``degree`` and ``node``, a number that sorts like
+    the name. ``arcs`` has every link in both directions: ``weight``, ``node``, ``strength``, ``neighbour`` and
+    ``neighbour_strength``.
+    """
 
-def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Each node's weighted PageRank ``score``, iterated until no score changes by more than a relative ``tolerance``.
+    nodes: DataFrame
+    arcs: DataFrame
+    node_cnt: int
+    total_strength: float
+
+    @classmethod
+    def of(cls, links: DataFrame) -> Self:
+        """The graph of ``links``, each given once as ``a``, ``b`` and ``weight``."""
+        links = materialize(links)
+        ends = links.selectExpr("stack(2, a, b, b, a) AS (name, other)", "weight")
+        nodes = materialize(
+            ends.groupBy("name")
+            .agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
+            .orderBy("name")
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        numbers = nodes.select("name", "node", "strength")
+        arcs = lookup_join(ends, numbers, ["name"])
+        arcs = lookup_join(arcs, numbers.toDF("other", "neighbour", "neighbour_strength"), ["other"])
+        [(node_cnt, total_strength)] = nodes.agg(F.count("*"), F.sum("strength")).collect()
+        return cls(nodes, materialize(arcs.drop("name", "other")), node_cnt, float(total_strength or 0))
+
+
+def pagerank(network: Network, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """Each ``node``'s weighted PageRank ``score``, iterated until none changes by more than a relative ``tolerance``.
 
     In an undirected graph the iteration's eigenvalues are real and within the damping factor. That allows the
     second-order Richardson method, which carries momentum from the step before: at a damping of 0.85 the error
     shrinks by a factor of 0.56 per step, not 0.85.
     """
-    nodes = nodes_of(arcs)
-    [(node_cnt, total_strength)] = nodes.agg(F.count("*"), F.sum("strength")).collect()
-    if node_cnt == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    restart = (1 - damping) / node_cnt
+    if network.node_cnt == 0:
+        return network.nodes.select("node", F.lit(0.0).alias("score"))
+    restart = (1 - damping) / network.node_cnt
     relaxation = 2 / (1 + math.sqrt(1 - damping**2))
 
     # An arc from each node to itself, without a share, hands its two last scores on through the same join.
-    shares = arcs.select("node", "neighbour", (F.col("weight") / F.col("strength")).alias("share"))
-    loops = nodes.select("node", F.col("node").alias("neighbour"))
-    transitions = broadcast_if_small(materialize(shares.unionByName(loops, allowMissingColumns=True)))
+    shares = network.arcs.select("node", "neighbour", (F.col("weight") / F.col("strength")).alias("share"))
+    loops = network.nodes.select("node", F.col("node").alias("neighbour"))
+    transitions = materialize(shares.unionByName(loops, allowMissingColumns=True))
+    is_small = fits_broadcast(transitions)
+
+    def along_arcs(scores: DataFrame) -> DataFrame:
+        if is_small:
+            return scores.join(F.broadcast(transitions), "node")
+        return lookup_join(transitions, materialize(scores), ["node"])
 
     def own(column: str) -> Column:
         return F.sum(F.when(F.col("share").isNull(), F.col(column)))
@@ -54,33 +76,31 @@ def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) ->
     inflow = restart + damping * F.sum(F.col("score") * F.col("share"))
     step = (relaxation * inflow + (1 - relaxation) * own("previous")).alias("score"), own("score").alias("previous")
 
-    start = restart + damping * F.col("strength") / total_strength
-    scores = nodes.select("node", start.alias("score"), start.alias("previous"))
+    start = restart + damping * F.col("strength") / network.total_strength
+    scores = network.nodes.select("node", start.alias("score"), start.alias("previous"))
     while True:
         for _ in range(STEPS_PER_CHECK):
-            scores = scores.join(transitions, "node").groupBy(F.col("neighbour").alias("node")).agg(*step)
+            scores = along_arcs(scores).groupBy(F.col("neighbour").alias("node")).agg(*step)
         scores = materialize(scores)
         if scores.where(F.abs(F.col("score") - F.col("previous")) > tolerance * F.col("score")).isEmpty():
             return scores.drop("previous")
 
 
-def communities(arcs: DataFrame, min_gain: float = 0.005) -> DataFrame:
-    """Divide the nodes into connected groups of high modularity; each ``component`` is named by its smallest node.
+def communities(network: Network, min_gain: float = 0.005) -> DataFrame:
+    """Divide the nodes into connected groups of high modularity; each ``component`` is named by its smallest ``node``.
 
     This is the local moving phase of the Louvain method, with all nodes moving at once: each joins the neighbouring
     community that raises modularity most, until a sweep gains less than ``min_gain``. Simultaneous moves can leave
     a community in pieces. The pieces are then parted, which never lowers modularity.
     """
-    nodes = nodes_of(arcs)
-    [(total,)] = nodes.agg(F.sum("strength").cast("double")).collect()
-    if total is None:
-        return nodes.select("node", F.col("node").alias("component"))
+    if network.node_cnt == 0:
+        return network.nodes.select("node", F.col("node").alias("component"))
 
-    labels = materialize(nodes.select("node", "strength", F.col("node").alias("label")))
+    labels = network.nodes.select("node", "strength", F.col("node").alias("label"))
     best, best_modularity = labels, -1.0
     while True:
-        moves = materialize(_best_moves(arcs, labels, total))
-        [(modularity,)] = moves.agg(F.sum("present_gain") / total).collect()
+        moves = materialize(_best_moves(network, labels))
+        [(modularity,)] = moves.agg(F.sum("present_gain") / network.total_strength).collect()
         if modularity > best_modularity:
             best = labels
         if modularity < best_modularity + min_gain:
@@ -88,31 +108,35 @@ def communities(arcs: DataFrame, min_gain: float = 0.005) -> DataFrame:
         labels, best_modularity = moves.drop("present_gain"), modularity
 
     best = best.select("node", "label")
-    inside = lookup_join(lookup_join(arcs, best, ["node"]), best.toDF("neighbour", "label"), ["neighbour", "label"], "semi")
+    labelled = lookup_join(network.arcs.where(F.col("node") < F.col("neighbour")), best, ["node"])
+    inside = lookup_join(labelled, best.toDF("neighbour", "label"), ["neighbour", "label"], "semi")
     pieces = connected_components(inside.select(F.col("node").alias("a"), F.col("neighbour").alias("b")))
     return best.join(pieces, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
-def _best_moves(arcs: DataFrame, labels: DataFrame, total: float) -> DataFrame:
-    """Each node's best ``label``, and ``present_gain``, its part of the present modularity times ``total``."""
-    volumes = labels.groupBy("label").agg(F.sum("strength").alias("volume"))
-    labelled = materialize(lookup_join(labels, materialize(volumes), ["label"]))
-    theirs = labelled.select(F.col("node").alias("neighbour"), "label", "volume")
-    ties = lookup_join(arcs, theirs, ["neighbour"]).drop("neighbour").withColumn("is_own", F.lit(False))
+def _best_moves(network: Network, labels: DataFrame) -> DataFrame:
+    """Each node's best ``label``, and ``present_gain``: its part of the present modularity times the total strength."""
+    theirs = labels.select(F.col("node").alias("neighbour"), "label")
+    ties = lookup_join(network.arcs, theirs, ["neighbour"]).selectExpr(*labels.columns, "weight", "false AS is_own")
     options = (
-        ties.unionByName(labelled.withColumns({"weight": F.lit(0), "is_own": F.lit(True)}))
-        .groupBy("node", "strength", "label", "volume")
+        ties.union(labels.selectExpr("*", "0 AS weight", "true AS is_own"))
+        .groupBy("node", "strength", "label")
         .agg(F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
     )
+    volumes = as_lookup(labels.groupBy("label").agg(F.sum("strength").alias("volume")))
     strength, is_own = F.col("strength"), F.col("is_own")
 
     def gain(volume: Column) -> Column:
-        return F.col("weight") - strength * (volume / total)
+        return F.col("weight") - strength * (volume / network.total_strength)
 
     # Two lone nodes that each joined the other would merely swap labels, so only the lighter of them may move.
     allowed = is_own | (F.struct("volume", "label") > F.struct(strength.alias("volume"), F.col("node").alias("label")))
     others_volume = F.col("volume") - F.when(is_own, strength).otherwise(0)
-    return options.groupBy("node", "strength").agg(
-        F.max(F.when(allowed, F.struct(gain(others_volume), "is_own", "label")))["label"].alias("label"),
-        F.sum(F.when(is_own, gain(F.col("volume")))).alias("present_gain"),
+    return (
+        lookup_join(options, volumes, ["label"])
+        .groupBy("node", "strength")
+        .agg(
+            F.max(F.when(allowed, F.struct(gain(others_volume), "is_own", "label")))["label"].alias("label"),
+            F.sum(F.when(is_own, gain(F.col("volume")))).alias("present_gain"),
+        )
     )

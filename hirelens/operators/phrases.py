@@ -26,26 +26,26 @@ IS_FIRST_OCCURRENCE = """
     CASE WHEN needle_at < 0 THEN haystack_at < 0 AND contains(searched_text, phrase)
          ELSE haystack_at >= needle_at
               AND substring(haystack, haystack_at - needle_at + 1, needle_bytes) = needle
-              AND NOT contains(substring(haystack, 1, haystack_at - needle_at + needle_bytes - 1), needle)
+              AND octet_length(substring_index(searched_text, phrase, 1)) = haystack_at - needle_at
     END
 """
 
 
-def join_phrases(rows: DataFrame, text: str, phrases: DataFrame) -> DataFrame:
+def join_phrases(rows: DataFrame, text: str, phrases: DataFrame, condition: str = "true") -> DataFrame:
     """Pair every row with each row of ``phrases`` whose column ``phrase`` is a substring of its ``text``.
 
-    A pair appears once, however often the phrase occurs. Null matches nothing, and the empty phrase every text.
-    A list that can be broadcast is joined without a shuffle, to a batch or a stream. A longer one is joined to the
-    distinct texts, which needs a batch.
+    A pair appears once, however often the phrase occurs, and only if it meets the SQL ``condition``. Null matches
+    nothing, and the empty phrase every text. A list that can be broadcast is joined without a shuffle, to a batch or
+    a stream. A longer one is joined to the distinct texts, which needs a batch.
     """
     index = _index(phrases)
     if fits_broadcast(phrases):
-        return _probe(rows, text, F.broadcast(index))
+        return _probe(rows, text, F.broadcast(index), condition)
     if rows.isStreaming:
         raise ValueError("a stream can only be searched for a list of phrases that is small enough to broadcast")
     salted = index.selectExpr("*", f"explode(sequence(0, {GRAM_SALTS - 1})) AS salt")
     found = _probe(rows.select(text).distinct(), text, salted, f"pmod(hash(searched_text), {GRAM_SALTS}) = salt")
-    return lookup_join(rows, materialize(found.drop("salt")), [text])
+    return lookup_join(rows, materialize(found.drop("salt")), [text]).where(condition)
 
 
 def _index(phrases: DataFrame) -> DataFrame:
@@ -58,13 +58,13 @@ def _index(phrases: DataFrame) -> DataFrame:
     )
 
 
-def _probe(rows: DataFrame, text: str, index: DataFrame, *conditions: str) -> DataFrame:
+def _probe(rows: DataFrame, text: str, index: DataFrame, condition: str) -> DataFrame:
     last_gram = f"greatest(octet_length(`{text}`) - {GRAM_BYTES}, -{STRIDE})"
     sampled = rows.selectExpr("*", f"`{text}` AS searched_text", f"CAST(`{text}` AS binary) AS haystack").selectExpr(
         "*", f"explode(sequence(-{STRIDE}, {last_gram}, {STRIDE})) AS haystack_at"
     )
     same_gram = f"{_gram('haystack', 'haystack_at')} = {_gram('needle', 'needle_at')}"
-    found = sampled.join(index, F.expr(" AND ".join([same_gram, *conditions, IS_FIRST_OCCURRENCE])))
+    found = sampled.join(index, F.expr(f"{same_gram} AND {IS_FIRST_OCCURRENCE} AND ({condition})"))
     return found.drop("searched_text", "haystack", "haystack_at", "needle", "needle_bytes", "needle_at")
 
 

@@ -22,6 +22,27 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def in_rank_order(column: str) -> Column:
+    """Aggregate a group of :func:`top_k` into the list of its values in ``column``, best first."""
+    return F.sort_array(F.collect_list(F.struct("rank", column)))[column]
+
+
+def with_row_numbers(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``position``, a row's place from 0 among all rows by ``order``.
+
+    The rows are sorted in parallel ranges, and only the size of each range is gathered.
+    """
+    numbers = {"part": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*order).withColumns(numbers))
+    parts = {part: rest for part, *rest in placed.groupBy("part").agg(F.min("position"), F.count("*")).collect()}
+    gaps, preceding = [], 0
+    for part in range(max(parts, default=0) + 1):
+        first, size = parts.get(part, (0, 0))
+        gaps.append(first - preceding)
+        preceding += size
+    return placed.withColumn("position", F.col("position") - F.lit(gaps)[F.col("part")]).drop("part")
+
+
 def with_positions(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], band: Column, weight: Column
 ) -> DataFrame:

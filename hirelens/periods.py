@@ -9,9 +9,13 @@ from datetime import date, timedelta
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 
+# The first and the last day of a range.
+Days = tuple[date, date]
+
 RUN_DATE = date(2024, 6, 3)
 FIRST_MART_RUN = date(2023, 11, 13)
 FIRST_COLLECTED_DAY = date(2024, 1, 1)
+FIRST_FULL_RUN = FIRST_COLLECTED_DAY + WEEK
 LAST_COLLECTED_DAY = date(2024, 6, 8)
 
 # Models learn from the days before this one and are scored on the rest.

@@ -1,9 +1,18 @@
 """The two marts as lazy DataFrame plans. Nothing here writes to a mart; :mod:`hirelens.jobs` does."""
 
 from hirelens.plans.metrics import metrics_mart
-from hirelens.plans.selection import by_publication_day, by_reporting_week, for_run_date
+from hirelens.plans.selection import by_publication_day, by_reporting_week, for_run_date, read_history, read_week
 from hirelens.plans.skills import skills_mart
 
 MART_PLANS = {"metrics": metrics_mart, "skills": skills_mart}
 
-__all__ = ["MART_PLANS", "by_publication_day", "by_reporting_week", "for_run_date", "metrics_mart", "skills_mart"]
+__all__ = [
+    "MART_PLANS",
+    "by_publication_day",
+    "by_reporting_week",
+    "for_run_date",
+    "metrics_mart",
+    "read_history",
+    "read_week",
+    "skills_mart",
+]

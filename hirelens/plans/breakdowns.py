@@ -14,9 +14,9 @@ from hirelens.functions.pay import in_home_currency, midpoint
 from hirelens.operators.matching import match_professions
 from hirelens.periods import RUN_DATE
 from hirelens.plans.metrics import METRICS_KEY
-from hirelens.plans.selection import by_publication_day, for_run_date
+from hirelens.plans.selection import read_history, read_week
 from hirelens.plans.skills import rank_mentions, skill_mentions
-from hirelens.sources import Location, materialize, read_postings
+from hirelens.sources import Location, materialize
 from hirelens.sources.schemas import METRICS
 from hirelens.vocabulary import EXPERIENCE_LEVELS, SCHEDULES
 
@@ -73,74 +73,64 @@ def _spread(cell_rows: DataFrame, column: str, prefixes: Mapping[str, str], figu
     return wide.withColumnsRenamed({code: f"{prefix}_{suffix}" for code, prefix in prefixes.items()})
 
 
-def _week(spark: SparkSession, source: Location, run_date: date) -> tuple[DataFrame, DataFrame]:
-    vacancies, professions = read_postings(spark, source)
-    return for_run_date(vacancies, run_date), professions
-
-
-def _history(spark: SparkSession, source: Location) -> tuple[DataFrame, DataFrame]:
-    vacancies, professions = read_postings(spark, source)
-    return by_publication_day(vacancies), professions
-
-
 def posting_count_avg_salary(spark: SparkSession, source: Location, run_date: date = RUN_DATE) -> DataFrame:
     """Postings and mean pay in the week before ``run_date``."""
-    return headline(cells(*_week(spark, source, run_date)))
+    return headline(cells(*read_week(spark, source, run_date)))
 
 
 def posting_count_avg_salary_by_date(spark: SparkSession, source: Location) -> DataFrame:
     """Postings and mean pay per publication day."""
-    return headline(cells(*_history(spark, source)))
+    return headline(cells(*read_history(spark, source)))
 
 
 def pivot_experience_count(spark: SparkSession, source: Location, run_date: date = RUN_DATE) -> DataFrame:
     """Rows per experience level in the week before ``run_date``."""
-    return experience_counts(cells(*_week(spark, source, run_date)))
+    return experience_counts(cells(*read_week(spark, source, run_date)))
 
 
 def pivot_experience_count_by_date(spark: SparkSession, source: Location) -> DataFrame:
     """Rows per experience level and publication day."""
-    return experience_counts(cells(*_history(spark, source)))
+    return experience_counts(cells(*read_history(spark, source)))
 
 
 def pivot_experience_avg_salary(spark: SparkSession, source: Location, run_date: date = RUN_DATE) -> DataFrame:
     """Mean pay per experience level in the week before ``run_date``."""
-    return experience_salaries(cells(*_week(spark, source, run_date)))
+    return experience_salaries(cells(*read_week(spark, source, run_date)))
 
 
 def pivot_experience_avg_salary_by_date(spark: SparkSession, source: Location) -> DataFrame:
     """Mean pay per experience level and publication day."""
-    return experience_salaries(cells(*_history(spark, source)))
+    return experience_salaries(cells(*read_history(spark, source)))
 
 
 def pivot_schedule_count(spark: SparkSession, source: Location, run_date: date = RUN_DATE) -> DataFrame:
     """Rows per work schedule in the week before ``run_date``."""
-    return schedule_counts(cells(*_week(spark, source, run_date)))
+    return schedule_counts(cells(*read_week(spark, source, run_date)))
 
 
 def pivot_schedule_count_by_date(spark: SparkSession, source: Location) -> DataFrame:
     """Rows per work schedule and publication day."""
-    return schedule_counts(cells(*_history(spark, source)))
+    return schedule_counts(cells(*read_history(spark, source)))
 
 
 def join_metric_parts(spark: SparkSession, source: Location, run_date: date = RUN_DATE) -> DataFrame:
     """The weekly metrics, put together from their families."""
-    return all_families(cells(*_week(spark, source, run_date)))
+    return all_families(cells(*read_week(spark, source, run_date)))
 
 
 def join_metric_parts_by_date(spark: SparkSession, source: Location) -> DataFrame:
     """The metrics per publication day, put together from their families."""
-    return all_families(cells(*_history(spark, source)))
+    return all_families(cells(*read_history(spark, source)))
 
 
 def skill_counts(spark: SparkSession, source: Location, run_date: date = RUN_DATE) -> DataFrame:
     """Mentions of every skill in the week before ``run_date``."""
-    return skill_mentions(*_week(spark, source, run_date))
+    return skill_mentions(*read_week(spark, source, run_date))
 
 
 def skill_counts_by_date(spark: SparkSession, source: Location) -> DataFrame:
     """Mentions of every skill per publication day."""
-    return skill_mentions(*_history(spark, source))
+    return skill_mentions(*read_history(spark, source))
 
 
 def top_skills_weekly(spark: SparkSession, source: Location, run_date: date = RUN_DATE) -> DataFrame:

@@ -4,13 +4,15 @@ The mart plans group by whatever stands in ``dt``. Weekly runs, catch-ups and th
 the function from this module that they apply first.
 """
 
+import calendar
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.dates import reporting_monday
-from hirelens.periods import WEEK
+from hirelens.periods import DAY, WEEK
+from hirelens.sources import Location, read_postings
 
 
 def in_weeks_before(first_run: date, last_run: date) -> Column:
@@ -31,3 +33,23 @@ def by_reporting_week(vacancies: DataFrame) -> DataFrame:
 def by_publication_day(vacancies: DataFrame) -> DataFrame:
     """All postings with a publication day, each dated that day."""
     return vacancies.where(F.col("dt_t").isNotNull()).withColumn("dt", F.col("dt_t"))
+
+
+def read_week(spark: SparkSession, source: Location, run_date: date) -> tuple[DataFrame, DataFrame]:
+    """The postings of the weekly run on ``run_date``, and the professions."""
+    vacancies, professions = read_postings(spark, source, (run_date - WEEK, run_date - DAY))
+    return for_run_date(vacancies, run_date), professions
+
+
+def read_weeks(spark: SparkSession, source: Location, first_run: date, last_run: date) -> tuple[DataFrame, DataFrame]:
+    """The postings of the weekly runs on all Mondays from ``first_run`` to ``last_run``, and the professions."""
+    if first_run > last_run or {first_run.weekday(), last_run.weekday()} != {calendar.MONDAY}:
+        raise ValueError(f"{first_run} to {last_run} is not a range of Mondays")
+    vacancies, professions = read_postings(spark, source, (first_run - WEEK, last_run - DAY))
+    return by_reporting_week(vacancies), professions
+
+
+def read_history(spark: SparkSession, source: Location) -> tuple[DataFrame, DataFrame]:
+    """The postings of the backfill, and the professions."""
+    vacancies, professions = read_postings(spark, source)
+    return by_publication_day(vacancies), professions

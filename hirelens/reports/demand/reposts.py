@@ -5,44 +5,45 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.text import clean_skills, fingerprint, normalized_title
 from hirelens.operators.components import connected_components, with_component_sizes
+from hirelens.operators.joins import lookup_join
 from hirelens.sources import Location, materialize, read_vacancies
 
-# Over how many tasks the postings with one signature and day are spread.
-LANES = 256
 
+def signatures(vacancies: DataFrame, min_skills: int = 3) -> DataFrame:
+    """``vacancy_id``, ``dt`` and up to two of ``signature`` for each row with a city and at least ``min_skills``.
 
-def repost_links(vacancies: DataFrame, max_days_apart: int = 30, min_skills: int = 3) -> DataFrame:
-    """Pairs of ids, ``a`` and ``b``, that connect all postings which look like the same opening.
-
-    Two rows look alike if they are close in time and share a signature: the city and the set of skills, together
-    with either the title or the complete offer. Not every such pair is listed. Rows of one day link to a leader and
-    each leader to the one before it, which connects the same postings with about one link per row.
+    A signature is the city and the set of skills, together with either the title or the complete offer.
     """
     offer = ["salary_currency", "salary_from", "salary_to"]
-    has_offer = F.col("salary_currency").isNotNull() & F.col("salary_from").isNotNull() & F.col("salary_to").isNotNull()
-    signatures = F.array(
-        F.when(F.col("title").isNotNull(), fingerprint("city_id", "skills", "title")),
-        F.when(has_offer, fingerprint("city_id", "skills", *offer)),
-    )
-    same_lane = Window.partitionBy("signature", "dt", F.pmod(F.hash("b"), F.lit(LANES)))
-    sightings = materialize(
+    has_offer = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in offer))
+    by_title, by_offer = fingerprint("skills", "city_id", "title"), fingerprint("skills", "city_id", *offer)
+    return (
         vacancies.dropna(subset=["vacancy_id", "city_id", "dt"])
         .where(F.size("skills") >= min_skills)
         .withColumns({"skills": F.sort_array(clean_skills()), "title": normalized_title()})
-        # Adding zero turns -0.0, which would be spelt differently in a signature, into 0.0.
-        .withColumns({bound: F.col(bound) + 0.0 for bound in ("salary_from", "salary_to")})
-        .select(
-            F.explode(F.when(F.size("skills") >= min_skills, F.array_compact(signatures))).alias("signature"),
-            "dt",
-            F.col("vacancy_id").alias("b"),
-        )
-        .distinct()
-        .withColumn("a", F.min("b").over(same_lane))
+        .withColumn("by_title", F.explode(F.when(F.size("skills") >= min_skills, F.lit([True, False]))))
+        .where(F.when(F.col("by_title"), F.col("title").isNotNull()).otherwise(has_offer))
+        .select("vacancy_id", "dt", F.when(F.col("by_title"), by_title).otherwise(by_offer).alias("signature"))
     )
-    in_time = Window.partitionBy("signature").orderBy("dt", "b")
+
+
+def repost_links(vacancies: DataFrame, max_days_apart: int = 30) -> DataFrame:
+    """Pairs of ids, ``a`` and ``b``, that connect all postings which share a signature within ``max_days_apart``.
+
+    Not every such pair is listed. The postings of one day link to the smallest of them, and that one to its like of
+    the signature's previous day, which connects the same postings with at most one link per row.
+    """
+    sightings, day = materialize(signatures(vacancies)), ["signature", "dt"]
+    in_time = Window.partitionBy("signature").orderBy("dt")
     is_close = F.datediff("dt", F.lag("dt").over(in_time)) <= max_days_apart
-    leaders = sightings.where(F.col("a") == F.col("b")).withColumn("a", F.when(is_close, F.lag("b").over(in_time)))
-    return sightings.unionByName(leaders).select("a", "b").where(F.col("a") != F.col("b"))
+    days = materialize(
+        sightings.groupBy(*day)
+        .agg(F.min("vacancy_id").alias("a"), (F.min("vacancy_id") < F.max("vacancy_id")).alias("has_several"))
+        .withColumn("b", F.when(is_close, F.lag("a").over(in_time)))
+        .where(F.col("has_several") | (F.col("a") != F.col("b")))
+    )
+    same_day = lookup_join(sightings, days.where("has_several").select(*day, "a"), day)
+    return days.select("a", "b").union(same_day.select("a", "vacancy_id"))
 
 
 def chain_reposts(vacancies: DataFrame) -> DataFrame:

@@ -3,13 +3,17 @@
 A row's skills are :func:`hirelens.functions.text.clean_skills`. A posting's skills are those of all its rows.
 """
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.text import clean_skills, each
+from hirelens.functions.text import clean_skill, clean_skills, each
 from hirelens.operators import cooccurrence
-from hirelens.operators.joins import split_hot_keys
+from hirelens.operators.joins import lookup_join, split_hot_keys
 from hirelens.operators.matching import match_professions
+from hirelens.sources import materialize
 
 # Two skills are linked if at least this many postings ask for both.
 MIN_LINK_POSTINGS = 5
@@ -28,16 +32,52 @@ def each_skill_and_total() -> Column:
 
 def posting_skills(vacancies: DataFrame) -> DataFrame:
     """One row per ``vacancy_id`` and ``skill``."""
-    identified = vacancies.where(F.col("vacancy_id").isNotNull())
-    return identified.select("vacancy_id", F.explode(clean_skills()).alias("skill")).distinct()
-
-
-def skill_links(vacancies: DataFrame, min_postings: int = MIN_LINK_POSTINGS) -> DataFrame:
-    """The skills ``a`` and ``b`` that at least ``min_postings`` postings both have, with that number as ``weight``."""
-    lists = vacancies.where(F.col("vacancy_id").isNotNull() & (F.size("skills") > 0)).select("vacancy_id", "skills")
-    ordinary, hot = split_hot_keys(lists, "vacancy_id", F.sum(F.size("skills")), cooccurrence.MAX_BASKET_ITEMS)
-    baskets = ordinary.groupBy("vacancy_id").agg(
-        F.sort_array(clean_skills(F.flatten(F.collect_list("skills")))).alias("items"), F.lit(1).alias("weight")
-    )
-    oversized = None if hot is None else posting_skills(hot).toDF("basket", "item").withColumn("weight", F.lit(1))
-    return cooccurrence.pair_counts(baskets, oversized, min_postings)
+    mentions = vacancies.dropna(subset="vacancy_id").select("vacancy_id", F.explode("skills").alias("skill"))
+    return mentions.where(F.trim("skill") != "").withColumn("skill", clean_skill("skill")).distinct()
+
+
+@dataclass(frozen=True)
+class SkillSets:
+    """The skills of every posting, beside its ``vacancy_id`` and ``first_dt``, the day it was first collected for.
+
+    ``lists`` has one row per posting, with its sorted ``skills``. The postings with too many mentions to gather in one
+    task are in ``oversized`` instead, with one row per ``skill``; it is None if there are no such postings.
+    """
+
+    lists: DataFrame
+    oversized: DataFrame | None
+
+    @classmethod
+    def of(cls, vacancies: DataFrame) -> Self:
+        """Gather the skills of each posting from all its rows."""
+        rows = vacancies.dropna(subset="vacancy_id").select("vacancy_id", "dt", "skills")
+        mentions, first_dt = F.sum(F.array_size("skills")), F.min("dt").alias("first_dt")
+        ordinary, hot = split_hot_keys(rows, "vacancy_id", mentions, cooccurrence.MAX_BASKET_ITEMS)
+        listed = F.flatten(F.collect_list(F.when(F.size("skills") > 0, F.col("skills"))))
+        lists = ordinary.groupBy("vacancy_id").agg(first_dt, F.sort_array(clean_skills(listed)).alias("skills"))
+        if hot is None:
+            return cls(lists, None)
+        debuts = materialize(hot.groupBy("vacancy_id").agg(first_dt))
+        return cls(lists, materialize(lookup_join(posting_skills(hot), debuts, ["vacancy_id"])))
+
+    def materialized(self) -> Self:
+        """The same sets, computed once for several uses."""
+        return type(self)(materialize(self.lists), self.oversized)
+
+    def where(self, condition: Column) -> Self:
+        """The sets of the postings whose id and first day meet ``condition``."""
+        oversized = None if self.oversized is None else self.oversized.where(condition)
+        return type(self)(self.lists.where(condition), oversized)
+
+    def rows(self) -> DataFrame:
+        """One row per ``vacancy_id`` and ``skill``."""
+        rows = self.lists.select("vacancy_id", each("skills").alias("skill"))
+        return rows if self.oversized is None else rows.union(self.oversized.select(*rows.columns))
+
+    def links(self, min_postings: int = MIN_LINK_POSTINGS) -> DataFrame:
+        """Skills ``a`` and ``b`` that at least ``min_postings`` postings both have, with that number as ``weight``."""
+        baskets = self.lists.groupBy(F.col("skills").alias("items")).agg(F.count("*").alias("weight"))
+        oversized = self.oversized
+        if oversized is not None:
+            oversized = oversized.selectExpr("vacancy_id AS basket", "skill AS item", "1L AS weight")
+        return cooccurrence.pair_counts(baskets, oversized, min_postings)

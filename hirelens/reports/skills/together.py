@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.text import clean_skills
 from hirelens.operators import cooccurrence
-from hirelens.operators.components import with_component_sizes
-from hirelens.operators.joins import lookup_join
-from hirelens.operators.networks import arcs_of, communities, nodes_of, pagerank
-from hirelens.reports.skills.lists import posting_skills, skill_links
+from hirelens.operators.joins import as_lookup, lookup_join
+from hirelens.operators.networks import Network, communities, pagerank
+from hirelens.reports.skills.lists import SkillSets, posting_skills
 from hirelens.sources import Location, materialize, read_vacancies
 
 
@@ -79,9 +78,9 @@ def frequent_skill_sets(spark: SparkSession, source: Location) -> DataFrame:
 
 def central_skills(vacancies: DataFrame) -> DataFrame:
     """Each linked skill with its number of links, their weight and its PageRank."""
-    arcs = arcs_of(skill_links(vacancies))
-    scored = nodes_of(arcs).join(pagerank(arcs), "node")
-    return scored.select("node", "degree", "strength", "score").toDF("skill", "link_cnt", "total_weight", "score")
+    network = Network.of(SkillSets.of(vacancies).links())
+    scored = network.nodes.join(pagerank(network), "node")
+    return scored.selectExpr("name AS skill", "degree AS link_cnt", "strength AS total_weight", "score")
 
 
 def skill_centrality(spark: SparkSession, source: Location) -> DataFrame:
@@ -91,9 +90,11 @@ def skill_centrality(spark: SparkSession, source: Location) -> DataFrame:
 
 def skill_families(vacancies: DataFrame) -> DataFrame:
     """Each linked skill with the weight of its links and its community, named by that community's first skill."""
-    arcs = arcs_of(skill_links(vacancies))
-    members = nodes_of(arcs).drop("degree").join(with_component_sizes(materialize(communities(arcs))), "node")
-    return members.toDF("skill", "total_weight", "community", "community_size")
+    network = Network.of(SkillSets.of(vacancies).links())
+    members = materialize(network.nodes.join(communities(network), "node"))
+    families = members.groupBy("component").agg(F.min("name").alias("community"), F.count("*").alias("community_size"))
+    named = lookup_join(members, as_lookup(families), ["component"])
+    return named.selectExpr("name AS skill", "strength AS total_weight", "community", "community_size")
 
 
 def skill_communities(spark: SparkSession, source: Location) -> DataFrame:

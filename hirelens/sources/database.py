@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from hirelens.periods import Days
 from hirelens.sources.schemas import conform
 from hirelens.sources.scratch import materialize
 
@@ -54,18 +55,20 @@ class DatabaseTable:
     name: str
     schema: StructType
 
-    def read(self) -> DataFrame:
+    def read(self, days: Days | None = None) -> DataFrame:
         """The declared columns of the table. Filters and column choices reach the database."""
-        return conform(self.read_all_columns(), self.schema, self.name)
+        return conform(self.read_all_columns(days), self.schema, self.name)
 
-    def read_all_columns(self) -> DataFrame:
-        """The table with the schema that the database gives it; lists kept as JSON text are decoded.
+    def read_all_columns(self, days: Days | None = None) -> DataFrame:
+        """The table, or only its rows dated within ``days``, with the schema that the database gives it.
 
-        A table of postings is read in parallel, in slices of similar size.
+        Lists kept as JSON text are decoded. A table of postings is read in parallel, in slices of similar size.
         """
         rows = self._query(self.name)
         if {"dt", "vacancy_id"} <= set(rows.columns):
-            rows = self._query(self.name, self._posting_slices()).coalesce(self.database.connections)
+            rows = self._query(self.name, self._posting_slices(days)).coalesce(self.database.connections)
+        if days:
+            rows = rows.where(F.col("dt").between(*days))
         stored_types = dict(rows.dtypes)
         for column in self.schema:
             if isinstance(column.dataType, ArrayType) and stored_types.get(column.name) == "string":
@@ -111,7 +114,8 @@ class DatabaseTable:
 
         def clear(connection: JavaObject, staging: str) -> None:
             same_key = " AND ".join(f'staged."{column}" = {self.name}."{column}"' for column in key)
-            _execute(connection, f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staging} staged WHERE {same_key})")
+            is_replaced = f"EXISTS (SELECT 1 FROM {staging} staged WHERE {same_key})"
+            _execute(connection, f"DELETE FROM {self.name} WHERE {is_replaced}")
 
         return self._load(rows, clear)
 
@@ -127,22 +131,23 @@ class DatabaseTable:
         options = {**TRANSFER_OPTIONS, "numPartitions": str(self.database.connections), **self.database.properties}
         rows.write.jdbc(self.database.url, table, mode="append", properties=options)
 
-    def _posting_slices(self) -> list[str]:
-        days = self._query(
+    def _posting_slices(self, days: Days | None) -> list[str]:
+        wanted = f"""WHERE "dt" BETWEEN '{days[0]}' AND '{days[1]}'""" if days else ""
+        sizes = self._query(
             '(SELECT "dt", COUNT(*) AS "row_cnt", MIN("vacancy_id") AS "min_id", MAX("vacancy_id") AS "max_id"'
-            f' FROM {self.name} GROUP BY "dt") day_sizes'
+            f' FROM {self.name} {wanted} GROUP BY "dt") day_sizes'
         ).collect()
-        even_share = math.ceil(sum(day.row_cnt for day in days) / self.database.connections)
-        return slice_predicates(days, max(1, min(even_share, self.database.slice_rows)))
+        even_share = math.ceil(sum(day.row_cnt for day in sizes) / self.database.connections)
+        return slice_predicates(sizes, max(1, min(even_share, self.database.slice_rows)))
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
-        """A connection opened the way Spark opens its own, so that the same options and jars apply."""
-        jvm = self.spark._jvm
-        settings = {**self.database.properties, "url": self.database.url, "dbtable": self.name}
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(settings))
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.database.url)
-        connection = dialect.createConnectionFactory(options).apply(-1)
+        """A JDBC connection for one transaction, which Spark's own writer does not offer."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.database.properties.items():
+            properties.setProperty(name, value)
+        connection = java.sql.DriverManager.getConnection(self.database.url, properties)
         try:
             connection.setAutoCommit(False)
             yield connection
@@ -201,7 +206,7 @@ def slice_predicates(days: Sequence[Row], slice_rows: int) -> list[str]:
     predicates = []
     for day_range, run in zip(day_ranges, runs, strict=True):
         cuts = _id_cuts(run[0], slice_rows) if len(run) == 1 else []
-        predicates += [f"{day_range} AND {id_range}" for id_range in _ranges("vacancy_id", cuts)] if cuts else [day_range]
+        predicates += [f"{day_range} AND {ids}" for ids in _ranges("vacancy_id", cuts)] if cuts else [day_range]
     return predicates
 
 

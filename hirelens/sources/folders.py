@@ -50,6 +50,10 @@ class FolderTable:
     partition_by: str | None = None
     period: Literal["week", "month"] | None = None
 
+    def exists(self) -> bool:
+        """Whether anything was ever committed at ``path``."""
+        return files.exists(self.spark, f"{self.path}/_versions")
+
     def read(self) -> DataFrame:
         """The rows stored now; later writes do not change the result."""
         return self._scan(self._current().folders)

@@ -1,8 +1,10 @@
 """Opening tables by name at a location: a folder on any file system that Spark reads, or a database."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hirelens.periods import Days
 from hirelens.sources import schemas
 from hirelens.sources.database import Database, DatabaseTable
 from hirelens.sources.folders import FolderTable
@@ -15,22 +17,29 @@ Table = FolderTable | DatabaseTable
 MART_PERIODS = {"metrics": "month", "skills": "week"}
 
 
-def read_table(spark: SparkSession, source: Location, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read an input table and check its columns and types. In a folder, the table is ``<name>.parquet``."""
+def read_table(
+    spark: SparkSession, source: Location, name: str, schema: StructType | None = None, days: Days | None = None
+) -> DataFrame:
+    """Read an input table, or only its rows dated within ``days``, and check its columns and types.
+
+    In a folder, the table is ``<name>.parquet``: a file, a folder of files, or a :class:`FolderTable`.
+    """
     schema = schema or schemas.TABLES[name]
     if isinstance(source, Database):
-        return DatabaseTable(spark, source, source.table_name(name), schema).read()
-    return schemas.conform(spark.read.parquet(f"{source}/{name}.parquet"), schema, name)
+        return DatabaseTable(spark, source, source.table_name(name), schema).read(days)
+    table = FolderTable(spark, f"{source}/{name}.parquet", schema)
+    rows = table.read() if table.exists() else schemas.conform(spark.read.parquet(table.path), schema, name)
+    return rows.where(F.col("dt").between(*days)) if days else rows
 
 
-def read_vacancies(spark: SparkSession, source: Location) -> DataFrame:
-    """The postings, for jobs that can do without their load time."""
-    return read_table(spark, source, "vacancies", schemas.POSTING)
+def read_vacancies(spark: SparkSession, source: Location, days: Days | None = None) -> DataFrame:
+    """The postings, or those collected for ``days``, for jobs that can do without their load time."""
+    return read_table(spark, source, "vacancies", schemas.POSTING, days)
 
 
-def read_postings(spark: SparkSession, source: Location) -> tuple[DataFrame, DataFrame]:
+def read_postings(spark: SparkSession, source: Location, days: Days | None = None) -> tuple[DataFrame, DataFrame]:
     """The two inputs of most jobs: the postings and the professions to report on."""
-    return read_vacancies(spark, source), read_table(spark, source, "professions")
+    return read_vacancies(spark, source, days), read_table(spark, source, "professions")
 
 
 def open_mart(spark: SparkSession, target: Location, name: str) -> Table:

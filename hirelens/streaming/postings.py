@@ -34,8 +34,8 @@ def read_announcements(spark: SparkSession, target: str) -> DataFrame:
 def stream_new_postings(spark: SparkSession, source: Location) -> DataFrame:
     """Replay the postings as a stream, announcing each once per profession however often it is collected again."""
     target = scratch_folder(spark, "stream")
-    professions = read_table(spark, source, "professions")
-    start_announcements(replay(spark, source, "vacancies"), professions, target).awaitTermination()
+    vacancies = replay(spark, source, "vacancies", ["vacancy_id", "profession", "city_id", "loaded_at"])
+    start_announcements(vacancies, read_table(spark, source, "professions"), target).awaitTermination()
     return read_announcements(spark, target)
 
 
@@ -47,8 +47,9 @@ def join_spells(pieces: DataFrame) -> DataFrame:
         pieces.withColumn("after_gap", F.datediff("first_dt", reached) > MAX_GAP_DAYS)
         .withColumn("spell", F.count_if("after_gap").over(in_time))
         .groupBy("vacancy_id", "spell")
-        .agg(F.min("first_dt").alias("first_dt"), F.max("last_dt").alias("last_dt"), F.sum("sightings").alias("sightings"))
+        .agg(F.min("first_dt"), F.max("last_dt"), F.sum("sightings"))
         .drop("spell")
+        .toDF(*SPELLS.names)
     )
 
 
@@ -83,7 +84,7 @@ def read_spells(spark: SparkSession, target: str) -> DataFrame:
 def stream_listing_spells(spark: SparkSession, source: Location) -> DataFrame:
     """Replay the postings as a stream into spells of sightings, each ended by more than two weeks of silence."""
     target = scratch_folder(spark, "stream")
-    start_listing_spells(replay(spark, source, "vacancies"), target).awaitTermination()
+    start_listing_spells(replay(spark, source, "vacancies", ["vacancy_id", "dt"]), target).awaitTermination()
     return read_spells(spark, target)
 
 

@@ -4,11 +4,12 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hirelens.sources import Location, files, read_table, scratch_folder
+from hirelens.sources import Database, Location, files, read_table, scratch_folder
 from hirelens.sources.schemas import TABLES
 
 # State that is never evicted outgrows the heap, so it is kept on disk and checkpointed as changes only.
@@ -17,25 +18,28 @@ LARGE_STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 REPLAY_BATCHES = 3
 
-# Over how many tasks the rows of one key are spread before their first is picked.
-LANES = 16
-
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the declared schema of ``table``."""
     return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(spark: SparkSession, source: Location, table: str) -> DataFrame:
-    """A stored table as a stream of several batches, by way of a copy in scratch space that is cut into files."""
-    rows, folder = read_table(spark, source, table), scratch_folder(spark, table)
-    rows_per_file = math.ceil(rows.count() / (REPLAY_BATCHES * spark.sparkContext.defaultParallelism))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return watch_folder(spark, folder, table, math.ceil(len(files.list_names(spark, folder)) / REPLAY_BATCHES))
+def replay(spark: SparkSession, source: Location, table: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """The ``columns`` of a stored table as a stream of several batches.
+
+    A folder with enough files is streamed where it lies. Any other table is first cut into files in scratch space.
+    """
+    rows, folder = read_table(spark, source, table), f"{source}/{table}.parquet"
+    if isinstance(source, Database) or _file_count(spark, folder) < REPLAY_BATCHES:
+        folder = scratch_folder(spark, table)
+        rows_per_file = math.ceil(rows.count() / (REPLAY_BATCHES * spark.sparkContext.defaultParallelism))
+        rows.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return watch_folder(spark, folder, table, math.ceil(_file_count(spark, folder) / REPLAY_BATCHES)).select(*columns)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:
@@ -52,10 +56,20 @@ def first_per_key(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row to arrive for each key, however late a repeat comes.
 
     Dropping duplicates from a stream has no partial step, so a much repeated key would flood one task. Repeats are
-    therefore dropped within lanes first, and at most one row per lane goes on to the key's own task.
+    therefore dropped within every Arrow batch first, ahead of the shuffle.
     """
-    laned = stream.withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(LANES)))
-    return laned.dropDuplicates([*key, "lane"]).drop("lane").dropDuplicates(list(key))
+    key = list(key)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("row", pa.array(np.arange(batch.num_rows)))
+            yield batch.take(keys.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+
+
+def _file_count(spark: SparkSession, folder: str) -> int:
+    return sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
 
 
 @contextmanager
