@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(column).alias(column) for column in columns]
+
+
 def sum_if(condition: Column, count: str) -> Column:
     """The sum of a count column over the rows that meet ``condition``; 0 if none does."""
     return F.sum(F.when(condition, F.col(count)).otherwise(0))

@@ -1,12 +1,12 @@
-"""Requests for the collector. They are saved as JSON lines; sending them is left to whoever runs the collector."""
+"""What to ask the collector for. Requests are saved as JSON lines; sending them is left to whoever runs it."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelens.periods import DAY, RUN_DATE
-from hirelens.sources import Location, files, materialize, read_table, scratch_folder
+from hirelens.periods import DAY, FIRST_COLLECTED_DAY, LAST_COLLECTED_DAY, RUN_DATE
+from hirelens.sources import Location, files, materialize, read_table, read_vacancies, scratch_folder
 
 DEFAULT_CITY = 1
 
@@ -56,3 +56,36 @@ def collector_retry_list(
     searches = materialize(failed_searches(read_table(spark, source, "collector_requests")))
     save_requests(searches, f"{outbox or scratch_folder(spark, 'outbox')}/{run_date}-retries")
     return searches
+
+
+def silent_stretches(vacancies: DataFrame, first: date, last: date, min_expected: int = 10) -> DataFrame:
+    """Each city's runs of days without a posting in a range, with the rows that its daily mean would have brought.
+
+    A small city is often silent by chance, so a run is listed only if at least ``min_expected`` rows were to be had.
+    """
+    city, day = Window.partitionBy("city_id"), F.col("dt")
+    before = F.coalesce(F.lag(day).over(city.orderBy(day)), F.lit(first - DAY))
+    is_last = day == F.max(day).over(city)
+    length = F.datediff("last_dt", "first_dt") + 1
+    return (
+        vacancies.where(day.between(first, last) & F.col("city_id").isNotNull())
+        .groupBy("city_id", "dt")
+        .count()
+        .select("*", before.alias("before"), is_last.alias("is_last"), F.sum("count").over(city).alias("city_rows"))
+        .select(
+            "city_id",
+            "city_rows",
+            F.stack(F.lit(2), F.col("before") + 1, day - 1, day + 1, F.when(F.col("is_last"), last)),
+        )
+        .toDF("city_id", "city_rows", "first_dt", "last_dt")
+        .withColumns({"silent_days": length, "expected_rows": length * F.col("city_rows") / (last + DAY - first).days})
+        .where(F.col("expected_rows") >= min_expected)
+        .drop("city_rows")
+    )
+
+
+def collection_gaps(
+    spark: SparkSession, source: Location, first: date = FIRST_COLLECTED_DAY, last: date = LAST_COLLECTED_DAY
+) -> DataFrame:
+    """Find the cities and days that the collector evidently skipped, also where no failed request shows it."""
+    return silent_stretches(read_vacancies(spark, source), first, last)

@@ -1,13 +1,15 @@
 """Finding and repairing the damage that failed and repeated runs have left in append-only marts."""
 
+import calendar
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.dates import each_date
-from hirelens.periods import FIRST_MART_RUN, RUN_DATE, WEEK
-from hirelens.plans.metrics import METRICS_KEY
+from hirelens.periods import FIRST_FULL_RUN, FIRST_MART_RUN, RUN_DATE, WEEK
+from hirelens.plans.metrics import METRICS_KEY, metrics_mart
+from hirelens.plans.selection import read_weeks
 from hirelens.plans.skills import SKILLS_KEY
 from hirelens.sources import FolderTable, Location, materialize, open_mart, read_table, scratch_folder
 from hirelens.sources.schemas import METRICS
@@ -75,5 +77,40 @@ def mart_run_audit(
     return audit_runs(read_table(spark, source, "professions"), metrics, skills, first_run, last_run)
 
 
+def reconcile(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Per profession and date, the cities that ``stored`` metrics lack, count differently or should not have.
+
+    ``cnt_shortfall`` is how many postings the stored figures are short by. Of repeated rows the fullest is compared.
+    """
+    sides = stored.withColumnRenamed("cnt", "stored"), recomputed.withColumnRenamed("cnt", "due")
+    has, due = F.col("stored"), F.col("due")
+    return (
+        DataFrame.unionByName(*sides, allowMissingColumns=True)
+        .groupBy(*METRICS_KEY)
+        .agg(F.max(has).alias("stored"), F.max(due).alias("due"))
+        .groupBy("profession_id", "dt")
+        .agg(
+            F.count_if(has == due).alias("agreeing_cities"),
+            F.count_if(has != due).alias("stale_cities"),
+            F.count_if(has.isNull()).alias("missing_cities"),
+            F.count_if(due.isNull()).alias("unfounded_cities"),
+            F.sum(F.zeroifnull(due) - F.zeroifnull(has)).alias("cnt_shortfall"),
+        )
+    )
+
+
+def metrics_mart_reconciliation(
+    spark: SparkSession,
+    source: Location,
+    target: Location | None = None,
+    first_run: date = FIRST_FULL_RUN,
+    last_run: date = RUN_DATE,
+) -> DataFrame:
+    """Compare the stored weekly metrics with what today's postings give, to find the runs that are worth redoing."""
+    is_run = F.col("dt").between(first_run, last_run) & (F.weekday("dt") == calendar.MONDAY)
+    recomputed = metrics_mart(*read_weeks(spark, source, first_run, last_run))
+    return reconcile(_stored(spark, source, target, "metrics").where(is_run), recomputed)
+
+
 def _stored(spark: SparkSession, source: Location, target: Location | None, mart: str) -> DataFrame:
     return open_mart(spark, target, mart).read() if target else read_table(spark, source, f"{mart}_mart")

@@ -7,6 +7,7 @@ halves, because totals can be added to as more postings arrive while finished me
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.counts import sums
 from hirelens.functions.pay import in_home_currency, midpoint
 from hirelens.operators.matching import match_professions
 from hirelens.vocabulary import EXPERIENCE_LEVELS, SCHEDULES
@@ -43,7 +44,7 @@ def metric_totals(postings: DataFrame, professions: DataFrame) -> DataFrame:
 def add_totals(totals: DataFrame) -> DataFrame:
     """Add up rows of :func:`metric_totals` that share a key."""
     figures = [name for name in totals.columns if name not in METRICS_KEY]
-    return totals.groupBy(*METRICS_KEY).agg(*(F.sum(name).alias(name) for name in figures))
+    return totals.groupBy(*METRICS_KEY).agg(*sums(*figures))
 
 
 def finish_metrics(totals: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.counts import sum_if
+from hirelens.functions.counts import sum_if, sums
 from hirelens.functions.dates import month_start, week_start
 from hirelens.functions.pay import pay_totals, pooled_pay
 from hirelens.operators.matching import match_professions
-from hirelens.periods import FIRST_COLLECTED_DAY, RUN_DATE, WEEK
+from hirelens.periods import FIRST_FULL_RUN, RUN_DATE, WEEK
+from hirelens.plans import by_reporting_week, metrics_mart
 from hirelens.plans.selection import in_weeks_before
-from hirelens.sources import FolderTable, Location, read_postings, scratch_folder
+from hirelens.sources import FolderTable, Location, read_postings, read_table, scratch_folder
 
 # A sketch has 2**13 buckets, which takes about 4 KB and gives a standard error of about 1.1%.
 SKETCH_LOG_BUCKETS = 13
@@ -32,7 +33,11 @@ def distinct_per_week(vacancies: DataFrame, professions: DataFrame) -> DataFrame
         .agg(F.count("*").alias("row_cnt"))
         .join(debuts, ["vacancy_id", "week_start"], "left")
         .groupBy(*group)
-        .agg(F.sum("row_cnt").alias("cnt"), F.count("*").alias("posting_cnt"), F.count("is_new").alias("new_posting_cnt"))
+        .agg(
+            F.sum("row_cnt").alias("cnt"),
+            F.count("*").alias("posting_cnt"),
+            F.count("is_new").alias("new_posting_cnt"),
+        )
     )
 
 
@@ -41,6 +46,21 @@ def weekly_distinct_postings(spark: SparkSession, source: Location) -> DataFrame
     return distinct_per_week(*read_postings(spark, source))
 
 
+def last_sighting_per_week(vacancies: DataFrame) -> DataFrame:
+    """One row per posting and reporting week: the one loaded last, with ties settled by the other columns."""
+    sighting = F.struct(
+        "loaded_at", "city_id", "profession", "salary_currency", "salary_from", "salary_to", "experience", "schedule"
+    )
+    weeks = by_reporting_week(vacancies.dropna(subset="vacancy_id")).groupBy("vacancy_id", "dt")
+    return weeks.agg(F.max(sighting).alias("last")).select("vacancy_id", "dt", "last.*")
+
+
+def deduplicated_weekly_metrics(spark: SparkSession, source: Location) -> DataFrame:
+    """The metrics of every week with each posting once, so that often collected ones no longer tilt the means."""
+    postings = last_sighting_per_week(read_table(spark, source, "vacancies"))
+    return metrics_mart(postings, read_table(spark, source, "professions"))
+
+
 def rolling_weeks(vacancies: DataFrame, professions: DataFrame, first_run: date, last_run: date) -> DataFrame:
     """Rows, distinct postings and mean pay per city and profession in the seven days before each day of a range.
 
@@ -56,7 +76,7 @@ def rolling_weeks(vacancies: DataFrame, professions: DataFrame, first_run: date,
         .agg(F.count("vacancy_id").alias("cnt"), *pay_totals())
         .withColumn("gap", F.least(F.datediff("dt", previous), F.lit(WEEK.days)))
         .groupBy(*group, "dt", "gap")
-        .agg(F.count("vacancy_id").alias("postings"), *(F.sum(name).alias(name) for name in ("cnt", "pay_sum", "pay_cnt")))
+        .agg(F.count("vacancy_id").alias("postings"), *sums("cnt", "pay_sum", "pay_cnt"))
     )
     is_first_in_window = F.datediff("run_date", "dt") + F.col("gap") > WEEK.days
     return (
@@ -72,7 +92,7 @@ def rolling_weeks(vacancies: DataFrame, professions: DataFrame, first_run: date,
 
 
 def trailing_week_daily(
-    spark: SparkSession, source: Location, first_run: date = FIRST_COLLECTED_DAY + WEEK, last_run: date = RUN_DATE
+    spark: SparkSession, source: Location, first_run: date = FIRST_FULL_RUN, last_run: date = RUN_DATE
 ) -> DataFrame:
     """The weekly figures as of every day, not only Mondays."""
     return rolling_weeks(*read_postings(spark, source), first_run, last_run)
@@ -94,7 +114,7 @@ def demand_cube(vacancies: DataFrame, professions: DataFrame) -> DataFrame:
         .groupBy(*cell, "spanning_id")
         .agg(
             (F.count("vacancy_id") - F.count("spanning_id")).alias("confined_cnt"),
-            *(F.sum(name).alias(name) for name in ("row_cnt", "pay_sum", "pay_cnt")),
+            *sums("row_cnt", "pay_sum", "pay_cnt"),
         )
     )
     subsets = [["profession_id", *kept] for size in range(len(cell)) for kept in combinations(CUBE_DIMENSIONS, size)]

@@ -62,18 +62,23 @@ def weekly_demand_change(
     return demand_ranking(*read_postings(spark, source), first_week, last_week)
 
 
+def listing_spans(vacancies: DataFrame, professions: DataFrame, first: date, last: date) -> DataFrame:
+    """Per profession and posting, the ``first_dt`` and ``last_dt`` that it was seen on within a range."""
+    seen = vacancies.where(F.col("vacancy_id").isNotNull() & F.col("dt").between(first, last))
+    return (
+        match_professions(seen, professions)
+        .groupBy("profession_id", "vacancy_id")
+        .agg(F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
+    )
+
+
 def open_stock(vacancies: DataFrame, professions: DataFrame, first: date, last: date) -> DataFrame:
     """Postings open, opened and closed per profession and day, and the mean age of the open ones.
 
     A posting is open from its first to its last sighting in the range. It is not repeated for the days between:
     the stock is the running sum of openings less closings, and its age follows from the same sum over opening days.
     """
-    seen = vacancies.where(F.col("vacancy_id").isNotNull() & F.col("dt").between(first, last))
-    spans = (
-        match_professions(seen, professions)
-        .groupBy("profession_id", "vacancy_id")
-        .agg(F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"))
-    )
+    spans = listing_spans(vacancies, professions, first, last)
     opens, opening_day = F.col("end") == 0, F.unix_date("first_dt")
     flows = (
         spans.select("*", F.posexplode(F.array("first_dt", "last_dt")).alias("end", "dt"))
@@ -103,6 +108,35 @@ def open_postings_daily(
     return open_stock(*read_postings(spark, source), first, last)
 
 
+def survival_curves(
+    vacancies: DataFrame, professions: DataFrame, first: date, last: date, silence_days: int = 14
+) -> DataFrame:
+    """Per profession, the Kaplan-Meier share of postings that stay listed for longer than ``listed_days``.
+
+    A posting has closed once it has not been seen for more than ``silence_days``. The others are only known to have
+    lasted so far: they are ``at_risk`` up to their present age, and neither shorten nor lengthen the curve.
+    """
+    listed_days = (F.datediff("last_dt", "first_dt") + 1).alias("listed_days")
+    has_closed = F.datediff(F.lit(last), "last_dt") > silence_days
+    profession = Window.partitionBy("profession_id")
+    return (
+        listing_spans(vacancies, professions, first, last)
+        .groupBy("profession_id", listed_days)
+        .agg(F.count("*").alias("at_risk"), F.count_if(has_closed).alias("closed_cnt"))
+        .withColumn("at_risk", F.sum("at_risk").over(profession.orderBy(F.desc("listed_days"))))
+        .withColumn("staying", 1 - F.col("closed_cnt") / F.col("at_risk"))
+        .withColumn("survival", F.product("staying").over(profession.orderBy("listed_days")))
+        .drop("staying")
+    )
+
+
+def listing_survival(
+    spark: SparkSession, source: Location, first: date = FIRST_COLLECTED_DAY, last: date = LAST_COLLECTED_DAY
+) -> DataFrame:
+    """How long each profession's postings stay listed, a sign of how hard they are to fill."""
+    return survival_curves(*read_postings(spark, source), first, last)
+
+
 def unusual_days(
     vacancies: DataFrame, professions: DataFrame, first: date, last: date, weeks: int = 4, min_rows: int = 10
 ) -> DataFrame:

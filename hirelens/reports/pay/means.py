@@ -1,15 +1,18 @@
 """Mean pay, corrected for what distorts the marts' means: mixed currencies, one-sided ranges and the mix of jobs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.counts import sum_if
 from hirelens.functions.dates import week_start
 from hirelens.functions.pay import in_home_currency, midpoint, pay_totals, pooled_pay
-from hirelens.operators.joins import lookup_join
+from hirelens.operators.joins import as_lookup, lookup_join
 from hirelens.operators.matching import match_professions
 from hirelens.reports.pay.observations import PEERS, pay_observations
-from hirelens.sources import Location, read_postings, read_table
+from hirelens.sources import Location, materialize, read_postings, read_table
+from hirelens.vocabulary import SCHEDULES
 
 
 def with_exchange_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
@@ -24,10 +27,10 @@ def with_exchange_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("published_at", "rur_per_unit"))["rur_per_unit"].alias("rate"))
     )
     next_quote = F.lead("rate_date").over(Window.partitionBy("salary_currency").orderBy("rate_date"))
-    daily = quotes.withColumn("valid_until", F.coalesce(F.date_sub(next_quote, 1), "rate_date")).select(
-        "salary_currency", F.explode(F.sequence("rate_date", "valid_until")).alias("rate_date"), "rate"
-    )
-    last_quotes = quotes.groupBy("salary_currency").agg(F.max("rate_date").alias("last_quote"))
+    valid_days = F.explode(F.sequence("rate_date", "valid_until")).alias("rate_date")
+    periods = quotes.withColumn("valid_until", F.coalesce(F.date_sub(next_quote, 1), "rate_date"))
+    daily = materialize(periods.select("salary_currency", valid_days, "rate"))
+    last_quotes = as_lookup(daily.groupBy("salary_currency").agg(F.max("rate_date").alias("last_quote")))
     dated = lookup_join(rows, last_quotes, ["salary_currency"], "left")
     dated = dated.withColumn("rate_date", F.least("dt", "last_quote"))
     rate = F.when(in_home_currency(), 1.0).otherwise(F.col("rate"))
@@ -94,26 +97,44 @@ def one_sided_salary_estimate(spark: SparkSession, source: Location) -> DataFram
     return estimate_with_open_ranges(*read_postings(spark, source))
 
 
-def mix_adjusted_city_pay(vacancies: DataFrame, professions: DataFrame, areas: DataFrame) -> DataFrame:
-    """Each city's mean pay against what its postings would pay at their peers' market-wide means."""
-    cells = pay_observations(vacancies, professions).groupBy("city_id", *PEERS).agg(*pay_totals())
-    market = Window.partitionBy(*PEERS)
-    market_mean = F.sum("pay_sum").over(market) / F.sum("pay_cnt").over(market)
-    cities = (
-        cells.withColumn("expected_sum", F.col("pay_cnt") * market_mean)
-        .where(F.col("city_id").isNotNull())
-        .groupBy("city_id")
+def against_peers(observations: DataFrame, groups: Sequence[str], peers: Sequence[str]) -> DataFrame:
+    """Per group, mean pay against the ``expected_pay`` if every observation paid the mean of its ``peers``.
+
+    Observations are first summed per combination of both, and only those sums meet in a window.
+    """
+    cells = observations.groupBy(*dict.fromkeys([*groups, *peers])).agg(*pay_totals())
+    among_peers = Window.partitionBy(*peers)
+    peer_mean = F.sum("pay_sum").over(among_peers) / F.sum("pay_cnt").over(among_peers)
+    return (
+        cells.withColumn("expected_sum", F.col("pay_cnt") * peer_mean)
+        .groupBy(*groups)
         .agg(
             F.sum("pay_cnt").alias("observation_cnt"),
             pooled_pay().alias("avg_pay"),
             (F.sum("expected_sum") / F.sum("pay_cnt")).alias("expected_pay"),
         )
+        .withColumn("pay_index", F.col("avg_pay") / F.col("expected_pay"))
     )
+
+
+def mix_adjusted_city_pay(vacancies: DataFrame, professions: DataFrame, areas: DataFrame) -> DataFrame:
+    """Each city's mean pay against what its postings would pay at their peers' market-wide means."""
+    cities = against_peers(pay_observations(vacancies, professions), ["city_id"], PEERS).dropna(subset="city_id")
     names = areas.select(F.col("area_id").alias("city_id"), F.col("name").alias("city_name"))
-    pay_index = (F.col("avg_pay") / F.col("expected_pay")).alias("pay_index")
-    return cities.join(names, "city_id", "left").select(*names.columns, *cities.columns[1:], pay_index)
+    return cities.join(names, "city_id", "left").select(*names.columns, *cities.columns[1:])
 
 
 def city_pay_index(spark: SparkSession, source: Location) -> DataFrame:
     """Compare pay between cities, adjusted for each city's mix of professions and experience."""
     return mix_adjusted_city_pay(*read_postings(spark, source), read_table(spark, source, "areas"))
+
+
+def mix_adjusted_schedule_pay(vacancies: DataFrame, professions: DataFrame) -> DataFrame:
+    """Per profession and known schedule, mean pay against that of all schedules at the same city and experience."""
+    observations = pay_observations(vacancies.where(F.col("schedule").isin(*SCHEDULES)), professions)
+    return against_peers(observations, ["profession_id", "schedule"], [*PEERS, "city_id"])
+
+
+def schedule_pay_index(spark: SparkSession, source: Location) -> DataFrame:
+    """Show whether remote, shift and other schedules pay more or less, like for like."""
+    return mix_adjusted_schedule_pay(*read_postings(spark, source))

@@ -121,6 +121,41 @@ def skill_rank_moves(
     return top_skill_moves(*read_postings(spark, source), first_week, last_week)
 
 
+def share_shifts(
+    vacancies: DataFrame, professions: DataFrame, run_date: date, weeks: int = 8, min_rows: int = 10, min_z: float = 3
+) -> DataFrame:
+    """The skills whose share of a profession's rows differs between the last ``weeks`` and as many weeks before.
+
+    ``z_score`` is the two-proportion test statistic, positive for a rise. Only rows with skills count.
+    """
+    recent_from = run_date - weeks * WEEK
+    in_range = vacancies.where((F.col("dt") >= recent_from - weeks * WEEK) & (F.col("dt") < run_date))
+    is_recent = F.col("dt") >= recent_from
+    earlier, recent, earlier_rows, recent_rows = map(F.col, ("earlier_cnt", "recent_cnt", "earlier_all", "recent_all"))
+    counts = (
+        match_professions(in_range.withColumn("skills", clean_skills()), professions)
+        .withColumn("skill", each_skill_and_total())
+        .groupBy("profession_id", "skill")
+        .agg(F.count_if(~is_recent).alias("earlier_cnt"), F.count_if(is_recent).alias("recent_cnt"))
+        .where(earlier + recent >= min_rows)
+    )
+    pooled = (earlier + recent) / (earlier_rows + recent_rows)
+    variance = pooled * (1 - pooled) * (F.try_divide(F.lit(1), earlier_rows) + F.try_divide(F.lit(1), recent_rows))
+    return (
+        with_totals(counts, ["profession_id"], "skill", earlier_all="earlier_cnt", recent_all="recent_cnt")
+        .withColumn("earlier_share", F.try_divide(earlier, earlier_rows))
+        .withColumn("recent_share", F.try_divide(recent, recent_rows))
+        .withColumn("z_score", F.try_divide(F.col("recent_share") - F.col("earlier_share"), F.sqrt(variance)))
+        .where(F.abs("z_score") >= min_z)
+        .drop("earlier_all", "recent_all")
+    )
+
+
+def trending_skills(spark: SparkSession, source: Location, run_date: date = RUN_DATE) -> DataFrame:
+    """The skills that a profession has come to ask for more, or less, by more than chance would explain."""
+    return share_shifts(*read_postings(spark, source), run_date)
+
+
 def sketched_top_skills(vacancies: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
     """Each month's skills with about ``share`` of all mentions or more, from a sketch of fixed size.
 
@@ -128,11 +163,12 @@ def sketched_top_skills(vacancies: DataFrame, share: float = 0.005, error: float
     off by at most ``3.5 / m`` of the total; it is sized for half of ``error``, and the cut is made midway.
     """
     tracked, at_most = math.ceil(3.5 / (error / 2)), math.ceil(1 / (share - error))
+    leaders = F.expr(f"approx_top_k(skill, {at_most}, {tracked})")
     return (
         vacancies.where(F.col("dt").isNotNull())
         .select(month_start().alias("month_start"), F.explode(clean_skills()).alias("skill"))
         .groupBy("month_start")
-        .agg(F.expr(f"approx_top_k(skill, {at_most}, {tracked})").alias("leaders"), F.count("*").alias("total_mentions"))
+        .agg(leaders.alias("leaders"), F.count("*").alias("total_mentions"))
         .select("month_start", F.inline("leaders").alias("skill", "mention_estimate"), "total_mentions")
         .where(F.col("mention_estimate") >= (share - error / 2) * F.col("total_mentions"))
     )

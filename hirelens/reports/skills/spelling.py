@@ -1,10 +1,17 @@
 """Misspelt skills and their usual spelling."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.functions.text import clean_skills
+from hirelens.functions.counts import sums
+from hirelens.functions.text import clean_skill, clean_skills, fingerprint
 from hirelens.operators.components import follow_pointers
+from hirelens.operators.joins import lookup_join
+from hirelens.periods import RUN_DATE
+from hirelens.plans import read_week
+from hirelens.plans.skills import SKILLS_KEY, most_mentioned, skill_mentions
 from hirelens.sources import Location, materialize, read_vacancies, save_table
 
 
@@ -25,7 +32,7 @@ def commoner_spellings(counts: DataFrame, min_length: int = 6, min_ratio: int =
         .repartition(tasks, "skill")
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(skill))))
         .withColumn("width", F.explode(F.sequence(F.lit(0), F.least(F.length(skill) - at, F.lit(1)))))
-        .select("skill", "row_cnt", F.unhex(F.md5(F.concat_ws(":", at, before, after))).alias("gap"))
+        .select("skill", "row_cnt", fingerprint(before, at, after).alias("gap"))
     )
     leaders = (
         gaps.where(F.col("row_cnt") >= min_ratio)
@@ -53,3 +60,16 @@ def spelling_map(vacancies: DataFrame) -> DataFrame:
 def skill_spelling_map(spark: SparkSession, source: Location, target: str | None = None) -> DataFrame:
     """Write a table that maps misspelt skills to their usual spelling, so that variants stop splitting the counts."""
     return save_table(spelling_map(read_vacancies(spark, source)), target)
+
+
+def respell(mentions: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Add up counts in the form of the skills mart under each skill's canonical spelling; blank skills fall away."""
+    cleaned = mentions.withColumn("skill", clean_skill("name"))
+    respelt = lookup_join(cleaned, spellings.select("skill", "canonical"), ["skill"])
+    return respelt.withColumn("name", F.col("canonical")).groupBy(*SKILLS_KEY).agg(*sums("cnt"))
+
+
+def canonical_weekly_skills(spark: SparkSession, source: Location, run_date: date = RUN_DATE) -> DataFrame:
+    """Last week's skills mart with variants of case, padding and spelling counted as one skill."""
+    spellings = materialize(spelling_map(read_vacancies(spark, source)))
+    return most_mentioned(respell(skill_mentions(*read_week(spark, source, run_date)), spellings))

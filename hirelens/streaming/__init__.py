@@ -2,7 +2,11 @@
 
 Each ``start_*`` function takes streams, a ``target`` folder and a trigger, and returns the running query. The target
 holds both the output and the stream's checkpoint, so starting again with the same one resumes after a stop, and no
-row is lost or doubled. Each ``stream_*`` function replays stored tables through such a stream and returns the result.
+row is lost or doubled.
+
+Each ``stream_*`` job runs such a stream over the tables of ``source`` and returns its output. It takes the files that
+its ``target`` has not seen and stops, or keeps looking for new ones ``every`` interval. Without a ``target`` it is a
+trial run, which replays the stored tables in several batches into scratch space.
 
 No stream sets a watermark: postings are loaded weeks late at times, and all of them must count.
 """

@@ -12,7 +12,7 @@ from hirelens.operators.joins import lookup_join
 from hirelens.periods import DAY
 from hirelens.sources import FolderTable, Location, materialize, scratch_folder
 from hirelens.sources.schemas import BIGINT, DATE, INT, TIMESTAMP, struct_of
-from hirelens.streaming.runtime import first_per_key, replay, start
+from hirelens.streaming.runtime import first_per_key, open_stream, start
 
 HEALTH = struct_of(hour_start=TIMESTAMP, delivery_cnt=BIGINT, line_cnt=BIGINT, broken_cnt=BIGINT, no_id_cnt=BIGINT)
 DELIVERIES = struct_of(request_id=BIGINT, line_id=BIGINT, status_code=INT, delay_seconds=BIGINT, day=DATE)
@@ -57,10 +57,13 @@ def start_feed_health(feed: DataFrame, target: str, every: str | None = None) ->
     return start(feed.sparkSession, writer.foreachBatch(update), target, every)
 
 
-def stream_feed_health(spark: SparkSession, source: Location) -> DataFrame:
-    """Replay the feed as a stream into hourly counts of volume, repeated deliveries and unusable lines."""
-    target = scratch_folder(spark, "stream")
-    start_feed_health(replay(spark, source, "vacancy_feed"), target).awaitTermination()
+def stream_feed_health(
+    spark: SparkSession, source: Location, target: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Watch the feed hour by hour for volume, repeated deliveries and unusable lines."""
+    feed = open_stream(spark, source, "vacancy_feed", target)
+    target = target or scratch_folder(spark, "stream")
+    start_feed_health(feed, target, every).awaitTermination()
     return health_table(spark, target).read()
 
 
@@ -114,11 +117,14 @@ def read_deliveries(spark: SparkSession, target: str) -> DataFrame:
     return _deliveries_table(spark, target).read().drop("day")
 
 
-def stream_request_deliveries(spark: SparkSession, source: Location) -> DataFrame:
-    """Replay requests and feed as streams and pair them, exposing the calls that answered well but brought nothing."""
-    target = scratch_folder(spark, "stream")
-    requests, feed = replay(spark, source, "collector_requests"), replay(spark, source, "vacancy_feed")
-    start_request_deliveries(requests, feed, target).awaitTermination()
+def stream_request_deliveries(
+    spark: SparkSession, source: Location, target: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Pair arriving requests with their lines, exposing the calls that answered well but brought nothing."""
+    requests = open_stream(spark, source, "collector_requests", target)
+    feed = open_stream(spark, source, "vacancy_feed", target, ["request_id", "line_id", "received_at"])
+    target = target or scratch_folder(spark, "stream")
+    start_request_deliveries(requests, feed, target, every).awaitTermination()
     return read_deliveries(spark, target)
 
 

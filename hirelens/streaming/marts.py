@@ -8,7 +8,7 @@ from hirelens.plans import by_reporting_week, metrics_mart
 from hirelens.plans.metrics import METRICS_KEY
 from hirelens.plans.skills import SKILLS_KEY, most_mentioned, skill_mentions
 from hirelens.sources import Location, materialize, open_mart, read_table, scratch_folder
-from hirelens.streaming.runtime import replay, start
+from hirelens.streaming.runtime import open_stream, start
 
 
 def start_weekly_metrics(
@@ -28,11 +28,13 @@ def start_weekly_metrics(
     return start(vacancies.sparkSession, writer.foreachBatch(update), target, every)
 
 
-def stream_weekly_metrics(spark: SparkSession, source: Location) -> DataFrame:
-    """Replay the postings as a stream into the weekly metrics of every week, late postings included."""
-    target = scratch_folder(spark, "stream")
-    professions = read_table(spark, source, "professions")
-    start_weekly_metrics(replay(spark, source, "vacancies"), professions, target).awaitTermination()
+def stream_weekly_metrics(
+    spark: SparkSession, source: Location, target: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep the weekly metrics of every week up to date as postings arrive, late ones included."""
+    vacancies = open_stream(spark, source, "vacancies", target)
+    target = target or scratch_folder(spark, "stream")
+    start_weekly_metrics(vacancies, read_table(spark, source, "professions"), target, every).awaitTermination()
     return open_mart(spark, target, "metrics").read()
 
 
@@ -56,9 +58,11 @@ def start_weekly_skills(
     return start(vacancies.sparkSession, writer.foreachBatch(update), target, every)
 
 
-def stream_weekly_skills(spark: SparkSession, source: Location) -> DataFrame:
-    """Replay the postings as a stream into each profession's top 50 skills of every week."""
-    target = scratch_folder(spark, "stream")
-    professions = read_table(spark, source, "professions")
-    start_weekly_skills(replay(spark, source, "vacancies"), professions, target).awaitTermination()
+def stream_weekly_skills(
+    spark: SparkSession, source: Location, target: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep each profession's top 50 skills of every week up to date as postings arrive."""
+    vacancies = open_stream(spark, source, "vacancies", target, ["city_id", "profession", "skills", "dt"])
+    target = target or scratch_folder(spark, "stream")
+    start_weekly_skills(vacancies, read_table(spark, source, "professions"), target, every).awaitTermination()
     return open_mart(spark, target, "skills").read()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hirelens.operators.matching import match_professions
 from hirelens.sources import FolderTable, Location, materialize, read_table, scratch_folder
 from hirelens.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, struct_of
-from hirelens.streaming.runtime import first_per_key, replay, start
+from hirelens.streaming.runtime import first_per_key, open_stream, start
 
 ANNOUNCEMENTS = struct_of(vacancy_id=BIGINT, profession_id=BIGINT, title=STRING, city_id=BIGINT, loaded_at=TIMESTAMP)
 SPELLS = struct_of(vacancy_id=BIGINT, first_dt=DATE, last_dt=DATE, sightings=BIGINT)
@@ -31,11 +31,13 @@ def read_announcements(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(ANNOUNCEMENTS).parquet(f"{target}/announcements")
 
 
-def stream_new_postings(spark: SparkSession, source: Location) -> DataFrame:
-    """Replay the postings as a stream, announcing each once per profession however often it is collected again."""
-    target = scratch_folder(spark, "stream")
-    vacancies = replay(spark, source, "vacancies", ["vacancy_id", "profession", "city_id", "loaded_at"])
-    start_announcements(vacancies, read_table(spark, source, "professions"), target).awaitTermination()
+def stream_new_postings(
+    spark: SparkSession, source: Location, target: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Announce each arriving posting once per profession, however often it is collected again."""
+    vacancies = open_stream(spark, source, "vacancies", target, ["vacancy_id", "profession", "city_id", "loaded_at"])
+    target = target or scratch_folder(spark, "stream")
+    start_announcements(vacancies, read_table(spark, source, "professions"), target, every).awaitTermination()
     return read_announcements(spark, target)
 
 
@@ -81,10 +83,13 @@ def read_spells(spark: SparkSession, target: str) -> DataFrame:
     return _spells_table(spark, target).read().select("vacancy_id", "first_dt", "last_dt", listed_days, "sightings")
 
 
-def stream_listing_spells(spark: SparkSession, source: Location) -> DataFrame:
-    """Replay the postings as a stream into spells of sightings, each ended by more than two weeks of silence."""
-    target = scratch_folder(spark, "stream")
-    start_listing_spells(replay(spark, source, "vacancies", ["vacancy_id", "dt"]), target).awaitTermination()
+def stream_listing_spells(
+    spark: SparkSession, source: Location, target: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Track how long arriving postings stay listed, as spells that end after more than two weeks of silence."""
+    vacancies = open_stream(spark, source, "vacancies", target, ["vacancy_id", "dt"])
+    target = target or scratch_folder(spark, "stream")
+    start_listing_spells(vacancies, target, every).awaitTermination()
     return read_spells(spark, target)
 
 

@@ -42,6 +42,17 @@ def replay(spark: SparkSession, source: Location, table: str, columns: Sequence[
     return watch_folder(spark, folder, table, math.ceil(_file_count(spark, folder) / REPLAY_BATCHES)).select(*columns)
 
 
+def open_stream(
+    spark: SparkSession, source: Location, table: str, target: str | None, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """A job's input stream: the table's own folder if there is a ``target`` to resume in, else a replay."""
+    if target is None:
+        return replay(spark, source, table, columns)
+    if isinstance(source, Database):
+        raise ValueError("only a folder can be watched for new rows")
+    return watch_folder(spark, f"{source}/{table}.parquet", table).select(*columns)
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:
     """Start a stream with its checkpoint in ``target``.
 
