@@ -76,12 +76,11 @@ def decode_postings(lines: DataFrame) -> DataFrame:
         .when(F.col("vacancy_id").isNull(), "no_id")
         .when(is_malformed, "bad_field")
     )
-    accepted = F.col("reject_reason").isNull()
-    return fields.withColumn("reject_reason", reason).select(
-        *lines.columns,
-        "reject_reason",
-        *(F.when(accepted, _as(field.name, field.dataType.simpleString())).alias(field.name) for field in COLLECTED_POSTING),
+    values = (
+        F.when(F.col("reject_reason").isNull(), _as(field.name, field.dataType.simpleString())).alias(field.name)
+        for field in COLLECTED_POSTING
     )
+    return fields.withColumn("reject_reason", reason).select(*lines.columns, "reject_reason", *values)
 
 
 def _raw_value(name: str) -> Column:

@@ -40,7 +40,9 @@ def metrics_mart_repair(
     stored = _stored(spark, source, target, "metrics")
     verdicts = materialize(one_row_per_key(stored))
     kept = verdicts.select(*METRICS.names)
-    FolderTable(spark, set_aside or scratch_folder(spark, "removed"), METRICS).append(stored.exceptAll(kept))
+    removed = FolderTable(spark, set_aside or scratch_folder(spark, "removed"), METRICS)
+    # A repair that stopped before it replaced the mart has set its rows aside already.
+    removed.append(stored.exceptAll(kept.union(removed.read())))
     open_mart(spark, target or scratch_folder(spark, "marts"), "metrics").overwrite(kept)
     return verdicts
 

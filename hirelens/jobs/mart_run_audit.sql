@@ -2,8 +2,10 @@ WITH runs AS (
     SELECT profession_id, unnest(generate_series(DATE '2023-11-13', DATE '2024-06-03', INTERVAL 7 DAY))::DATE AS dt
     FROM professions
 ),
-m AS (SELECT profession_id, dt, count(*) AS n, n - count(DISTINCT city_id) AS surplus FROM metrics_mart GROUP BY 1, 2),
-s AS (SELECT profession_id, dt, count(*) AS n, n - count(DISTINCT (city_id, name)) AS surplus FROM skills_mart GROUP BY 1, 2)
+m AS (SELECT profession_id, dt, count(*) AS n, n - count(DISTINCT city_id) AS surplus
+      FROM metrics_mart GROUP BY 1, 2),
+s AS (SELECT profession_id, dt, count(*) AS n, n - count(DISTINCT (city_id, name)) AS surplus
+      FROM skills_mart GROUP BY 1, 2)
 SELECT profession_id, dt, coalesce(m.n, 0) AS metrics_rows, coalesce(s.n, 0) AS skills_rows,
        coalesce(m.surplus, 0) AS metrics_surplus, coalesce(s.surplus, 0) AS skills_surplus,
        CASE WHEN m.n IS NULL AND s.n IS NULL THEN 'missing'

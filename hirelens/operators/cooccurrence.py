@@ -78,12 +78,12 @@ def profession_products(vectors: DataFrame) -> DataFrame:
     longer than the profession list. Per pair, ``shared`` is the weight of the rows with both, ``product`` the weighted
     sum of their values' products, and ``square_a`` and ``square_b`` that of each with itself.
     """
-    first, second = F.col("first"), F.col("second")
+    first, second, weight = F.col("first"), F.col("second"), F.col("weight")
     sums = (
         vectors.select("*", F.posexplode("entries").alias("position", "first"))
         .withColumn("second", F.explode(F.slice("entries", F.col("position") + 1, F.size("entries"))))
         .groupBy(first["profession_id"].alias("profession_a"), second["profession_id"].alias("profession_b"))
-        .agg(F.sum("weight").alias("shared"), F.sum(F.col("weight") * first["value"] * second["value"]).alias("product"))
+        .agg(F.sum(weight).alias("shared"), F.sum(weight * first["value"] * second["value"]).alias("product"))
     )
     with_itself = F.col("profession_a") == F.col("profession_b")
     square = F.max(F.when(with_itself, F.col("product")))
@@ -124,5 +124,6 @@ def _with_giants(counts: DataFrame, giant_members: DataFrame) -> DataFrame:
     giants_of = materialize(giant_members.groupBy("item").agg(F.collect_list(F.struct("basket", "weight")).alias("of")))
     for side in "ab":
         counts = lookup_join(counts, giants_of.toDF(side, f"giants_{side}"), [side], "left")
-    with_both = F.aggregate(F.array_intersect("giants_a", "giants_b"), "weight", lambda total, giant: total + giant["weight"])
-    return counts.select("a", "b", F.coalesce(with_both, "weight").alias("weight"))
+    with_both = F.array_intersect("giants_a", "giants_b")
+    raised = F.aggregate(with_both, "weight", lambda total, giant: total + giant["weight"])
+    return counts.select("a", "b", F.coalesce(raised, "weight").alias("weight"))

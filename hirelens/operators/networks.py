@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from itertools import cycle
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -90,22 +91,25 @@ def communities(network: Network, min_gain: float = 0.005) -> DataFrame:
     """Divide the nodes into connected groups of high modularity; each ``component`` is named by its smallest ``node``.
 
     This is the local moving phase of the Louvain method, with all nodes moving at once: each joins the neighbouring
-    community that raises modularity most, until a sweep gains less than ``min_gain``. Simultaneous moves can leave
-    a community in pieces. The pieces are then parted, which never lowers modularity.
+    community that raises modularity most. Two halves of one community could swap their nodes forever, so every second
+    sweep is cautious and moves nodes only to heavier communities. The first of those to gain less than ``min_gain`` is
+    the last. A community that is left in pieces is then parted, which never lowers modularity.
     """
     if network.node_cnt == 0:
         return network.nodes.select("node", F.col("node").alias("component"))
 
     labels = network.nodes.select("node", "strength", F.col("node").alias("label"))
     best, best_modularity = labels, -1.0
-    while True:
-        moves = materialize(_best_moves(network, labels))
+    for is_cautious in cycle([False, True]):
+        moves = materialize(_best_moves(network, labels, is_cautious))
+        # A sweep also measures the labels that it starts from, which are the outcome of the sweep before.
         [(modularity,)] = moves.agg(F.sum("present_gain") / network.total_strength).collect()
-        if modularity > best_modularity:
-            best = labels
-        if modularity < best_modularity + min_gain:
+        gain = modularity - best_modularity
+        if gain > 0:
+            best, best_modularity = labels, modularity
+        if gain < min_gain and not is_cautious:
             break
-        labels, best_modularity = moves.drop("present_gain"), modularity
+        labels = moves.drop("present_gain")
 
     best = best.select("node", "label")
     labelled = lookup_join(network.arcs.where(F.col("node") < F.col("neighbour")), best, ["node"])
@@ -114,7 +118,7 @@ def communities(network: Network, min_gain: float = 0.005) -> DataFrame:
     return best.join(pieces, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
-def _best_moves(network: Network, labels: DataFrame) -> DataFrame:
+def _best_moves(network: Network, labels: DataFrame, is_cautious: bool) -> DataFrame:
     """Each node's best ``label``, and ``present_gain``: its part of the present modularity times the total strength."""
     theirs = labels.select(F.col("node").alias("neighbour"), "label")
     ties = lookup_join(network.arcs, theirs, ["neighbour"]).selectExpr(*labels.columns, "weight", "false AS is_own")
@@ -129,14 +133,15 @@ def _best_moves(network: Network, labels: DataFrame) -> DataFrame:
     def gain(volume: Column) -> Column:
         return F.col("weight") - strength * (volume / network.total_strength)
 
-    # Two lone nodes that each joined the other would merely swap labels, so only the lighter of them may move.
-    allowed = is_own | (F.struct("volume", "label") > F.struct(strength.alias("volume"), F.col("node").alias("label")))
+    # Two lone nodes that each joined the other would merely swap labels, so only the lighter of them may ever move.
+    community = F.struct("volume", "label")
+    allowed = is_own | (community > F.struct(strength.alias("volume"), F.col("node").alias("label")))
     others_volume = F.col("volume") - F.when(is_own, strength).otherwise(0)
+    chosen = F.max(F.when(allowed, F.struct(gain(others_volume), is_own, community.alias("community"))))["community"]
+    if is_cautious:
+        chosen = F.greatest(chosen, F.max(F.when(is_own, community)))
     return (
         lookup_join(options, volumes, ["label"])
         .groupBy("node", "strength")
-        .agg(
-            F.max(F.when(allowed, F.struct(gain(others_volume), "is_own", "label")))["label"].alias("label"),
-            F.sum(F.when(is_own, gain(F.col("volume")))).alias("present_gain"),
-        )
+        .agg(chosen["label"].alias("label"), F.sum(F.when(is_own, gain(F.col("volume")))).alias("present_gain"))
     )

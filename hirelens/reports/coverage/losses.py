@@ -33,9 +33,10 @@ def backfill_losses(vacancies: DataFrame, professions: DataFrame) -> DataFrame:
         .when(~F.col("has_home_currency"), "no_rur")
         .otherwise("reported")
     )
+    fates = ("no_date", "no_city", "no_rur", "reported")
     losses = groups.groupBy("profession_id").agg(
         F.sum("row_cnt").alias("matched_rows"),
-        *(sum_if(fate == name, "row_cnt").alias(f"{name}_rows") for name in ("no_date", "no_city", "no_rur", "reported")),
+        *(sum_if(fate == name, "row_cnt").alias(f"{name}_rows") for name in fates),
         *(sum_if(fate == "reported", name).alias(f"{name}_rows") for name in ("no_salary", "foreign_salary")),
     )
     return professions.select("profession_id").join(losses, "profession_id", "left").fillna(0)

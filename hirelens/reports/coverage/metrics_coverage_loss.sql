@@ -1,7 +1,8 @@
 WITH fates AS (
     SELECT *, CASE WHEN dt_t IS NULL THEN 'no_date'
                    WHEN city_id IS NULL THEN 'no_city'
-                   WHEN bool_or(salary_currency = 'RUR') OVER (PARTITION BY profession_id, city_id, dt_t) THEN 'reported'
+                   WHEN bool_or(salary_currency = 'RUR') OVER (PARTITION BY profession_id, city_id, dt_t)
+                   THEN 'reported'
                    ELSE 'no_rur' END AS fate
     FROM ({{matched_postings}})
 )

@@ -1,6 +1,7 @@
 WITH worded AS (SELECT covered, regexp_extract_all(lower_name, '\pL+') AS words FROM ({{covered_postings}})),
 candidates AS (
-    SELECT covered, unnest(list_distinct(words || [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])) AS phrase
+    SELECT covered,
+           unnest(list_distinct(words || [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])) AS phrase
     FROM worded
 ),
 counts AS (

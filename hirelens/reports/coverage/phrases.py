@@ -135,8 +135,8 @@ def _within_one_edit(phrase: Column) -> Column:
     """A regular expression for ``phrase`` with any one character inserted, deleted or replaced."""
 
     def edited_at(position: Column) -> Column:
-        before, here, after = F.left(phrase, position - 1), F.substring(phrase, position, 1), F.substr(phrase, position + 1)
-        return F.format_string("%s(?:.%s|.|)%s", *map(regex_literal, (before, here, after)))
+        parts = F.left(phrase, position - 1), F.substring(phrase, position, 1), F.substr(phrase, position + 1)
+        return F.format_string("%s(?:.%s|.|)%s", *map(regex_literal, parts))
 
     return F.concat(F.lit("(?s)"), F.array_join(F.transform(F.sequence(F.lit(1), F.length(phrase)), edited_at), "|"))
 

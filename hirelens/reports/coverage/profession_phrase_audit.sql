@@ -1,5 +1,7 @@
 WITH titles AS (SELECT lower_name, count(*) AS n FROM ({{prepared_postings}}) GROUP BY ALL),
-phrases AS (SELECT profession_id, unnest(['name', 'en_name']) AS field, unnest([name, en_name]) AS phrase FROM professions),
+phrases AS (
+    SELECT profession_id, unnest(['name', 'en_name']) AS field, unnest([name, en_name]) AS phrase FROM professions
+),
 counts AS (
     SELECT phrase,
            coalesce(sum(n) FILTER (contains(lower_name, phrase)), 0)::BIGINT AS matched_rows,

@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT city_id, profession_id, count(*) AS row_cnt, sum(count(*)) OVER (PARTITION BY profession_id) AS profession_rows
+    SELECT city_id, profession_id, count(*) AS row_cnt,
+           sum(count(*)) OVER (PARTITION BY profession_id) AS profession_rows
     FROM ({{matched_postings}})
     WHERE city_id IS NOT NULL
     GROUP BY city_id, profession_id

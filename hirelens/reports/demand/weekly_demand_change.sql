@@ -1,5 +1,6 @@
 WITH weeks AS (
-    SELECT profession_id, unnest(generate_series(DATE '2024-01-01', DATE '2024-05-27', INTERVAL 7 DAY))::DATE AS week_start
+    SELECT profession_id,
+           unnest(generate_series(DATE '2024-01-01', DATE '2024-05-27', INTERVAL 7 DAY))::DATE AS week_start
     FROM professions
 ),
 ranked AS (

@@ -5,7 +5,8 @@ WITH banded AS (
 ),
 counts AS (
     SELECT profession_id, band_from, count(pay) AS pay_cnt
-    FROM (SELECT *, unnest(generate_series(0, 500000, 10000)) AS band_from FROM (SELECT DISTINCT profession_id FROM banded))
+    FROM (SELECT *, unnest(generate_series(0, 500000, 10000)) AS band_from
+          FROM (SELECT DISTINCT profession_id FROM banded))
     LEFT JOIN banded USING (profession_id, band_from)
     GROUP BY ALL
 )

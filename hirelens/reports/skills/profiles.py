@@ -28,7 +28,9 @@ def skill_lift(
         .agg(F.count("*").alias("row_cnt"))
     )
     is_market, same_skill = F.col("profession_id").isNull(), Window.partitionBy("skill")
-    in_market = {f"market_{name}": F.max(F.when(is_market, F.col(name))).over(same_skill) for name in ("row_cnt", "share")}
+    in_market = {
+        f"market_{name}": F.max(F.when(is_market, F.col(name))).over(same_skill) for name in ("row_cnt", "share")
+    }
     candidates = (
         with_totals(counts, ["profession_id"], "skill", all_rows="row_cnt")
         .where(F.col("row_cnt") >= min_rows)
@@ -85,7 +87,8 @@ def profile_cosines(vacancies: DataFrame, professions: DataFrame) -> DataFrame:
         .groupBy("skill", "profession_id")
         .agg(F.count("*").cast("double").alias("value"))
         .groupBy("skill")
-        .agg(F.sort_array(F.collect_list(F.struct("profession_id", "value"))).alias("entries"), F.lit(1).alias("weight"))
+        .agg(F.sort_array(F.collect_list(F.struct("profession_id", "value"))).alias("entries"))
+        .withColumn("weight", F.lit(1))
     )
     cosine = F.least(F.col("product") / F.sqrt(F.col("square_a") * F.col("square_b")), F.lit(1.0))
     return profession_products(per_skill).select(

@@ -1,5 +1,7 @@
 WITH RECURSIVE counts AS (
-    SELECT skill, count(*) AS row_cnt FROM (SELECT unnest(clean_skills) AS skill FROM ({{prepared_postings}})) GROUP BY ALL
+    SELECT skill, count(*) AS row_cnt
+    FROM (SELECT unnest(clean_skills) AS skill FROM ({{prepared_postings}}))
+    GROUP BY ALL
 ),
 long_skills AS (SELECT * FROM counts WHERE length(skill) >= 6),
 deletions AS (

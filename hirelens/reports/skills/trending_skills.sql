@@ -3,9 +3,12 @@ WITH taken AS (
     FROM ({{matched_postings}})
     WHERE dt BETWEEN DATE '2024-02-12' AND DATE '2024-06-02' AND len(clean_skills) > 0
 ),
-sizes AS (SELECT profession_id, count(*) FILTER (NOT is_recent) AS m, count(*) FILTER (is_recent) AS n FROM taken GROUP BY 1),
+sizes AS (
+    SELECT profession_id, count(*) FILTER (NOT is_recent) AS m, count(*) FILTER (is_recent) AS n FROM taken GROUP BY 1
+),
 counts AS (
-    SELECT profession_id, skill, count(*) FILTER (NOT is_recent) AS earlier_cnt, count(*) FILTER (is_recent) AS recent_cnt
+    SELECT profession_id, skill,
+           count(*) FILTER (NOT is_recent) AS earlier_cnt, count(*) FILTER (is_recent) AS recent_cnt
     FROM (SELECT *, unnest(clean_skills) AS skill FROM taken)
     GROUP BY ALL
     HAVING count(*) >= 10

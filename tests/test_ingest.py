@@ -113,7 +113,8 @@ def test_the_latest_version_wins_whole_and_merging_twice_changes_nothing(spark,
     )
     expected = [(1, "feed", None), (2, "feed", None), (3, "stored", 1), (4, "stored", 1), (5, "feed", None)]
     for _ in range(2):
-        assert sorted(feed_upsert(spark, source, target).select("vacancy_id", "source", "city_id").collect()) == expected
+        current = feed_upsert(spark, source, target)
+        assert sorted(current.select("vacancy_id", "source", "city_id").collect()) == expected
 
 
 def test_validation_parts_the_rows_without_losing_any(spark, odd_source, target):

@@ -64,9 +64,9 @@ def test_spellings_point_to_their_commonest_neighbour(spark):
     rows = [posting(skills=[skill for skill, count in counts.items() if count > n]) for n in range(27)]
 
     def resolve(skill: str, hops: int = 0) -> tuple[str, int]:
-        commoner = (other for other in counts if counts[other] >= 3 * counts[skill] and min(len(skill), len(other)) >= 6)
-        near = [(-counts[other], other) for other in commoner if abs(len(other) - len(skill)) <= 1]
-        targets = [entry for entry in near if brute_force.edit_distance(skill, entry[1]) == 1]
+        alike = (other for other in counts if min(len(skill), len(other)) >= 6 and abs(len(other) - len(skill)) <= 1)
+        commoner = [(-counts[other], other) for other in alike if counts[other] >= 3 * counts[skill]]
+        targets = [entry for entry in commoner if brute_force.edit_distance(skill, entry[1]) == 1]
         return resolve(min(targets)[1], hops + 1) if targets else (skill, hops)
 
     expected = Counter((skill, count, *resolve(skill)) for skill, count in counts.items())

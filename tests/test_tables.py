@@ -145,7 +145,7 @@ def test_every_row_lies_in_exactly_one_slice(sizes):
         connection.execute("CREATE TABLE vacancies (dt TEXT, vacancy_id INTEGER)")
         connection.executemany("INSERT INTO vacancies VALUES (?, ?)", stored)
         slices = slice_predicates([day_size(*size) for size in sizes], slice_rows=100)
-        found = [row for condition in slices for row in connection.execute(f"SELECT * FROM vacancies WHERE {condition}")]
+        found = [row for where in slices for row in connection.execute(f"SELECT * FROM vacancies WHERE {where}")]
     assert Counter(found) == Counter(stored)
 
 
