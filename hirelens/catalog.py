@@ -1,11 +1,11 @@
-"""Every job that can be run by name. A job takes ``(spark, source, ...)`` and returns a DataFrame."""
+"""Every job that can be run by name. A job takes a session and its locations, and returns a DataFrame."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from hirelens.ingest import archive, collector, feed, history, validation
-from hirelens.jobs import audit, backfill, recovery, refresh, weekly
+from hirelens.jobs import audit, backfill, housekeeping, recovery, refresh, weekly
 from hirelens.models import embeddings, forecast, labels, pay, segments, suggestions
 from hirelens.plans import breakdowns, stages
 from hirelens.reports.coverage import losses, matches, phrases
@@ -39,6 +39,9 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         audit.mart_run_audit,
         audit.metrics_mart_reconciliation,
         audit.metrics_mart_repair,
+        housekeeping.import_marts,
+        housekeeping.read_mart,
+        housekeeping.unused_folders,
     ),
     "Ingest": (
         archive.extract_vacancies,

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.models.training import report, share_of
-from hirelens.operators.joins import as_lookup, lookup_join
+from hirelens.operators.joins import as_lookup, lookup_join, spread_out
 from hirelens.operators.ranking import in_rank_order, top_k, with_row_numbers
 from hirelens.periods import HOLDOUT_START
 from hirelens.reports.skills.lists import SkillSets
@@ -73,16 +74,25 @@ class SkillRules:
         return named.groupBy("vacancy_id").agg(in_rank_order("skill").alias("suggestions"))
 
 
-def hide_middle_skill(sets: SkillSets, min_skills: int = 3) -> DataFrame:
-    """The skills of the postings that have at least ``min_skills``, with the middle one in order marked ``hidden``."""
-    placed = sets.lists.selectExpr("vacancy_id", "size(skills) AS size", "posexplode(skills) AS (position, skill)")
+def hide_middle_skill(sets: SkillSets, min_skills: int = 3) -> list[DataFrame]:
+    """The skills of the postings that have at least ``min_skills``, with the middle one in order marked ``hidden``.
+
+    Ordinary postings come in a part of their own that is partitioned by id, so that their many candidates can be
+    scored where they arise. The rows of oversized postings stay spread out.
+    """
+
+    def marked(placed: DataFrame) -> DataFrame:
+        hidden = (F.col("position") == F.floor(F.col("size") / 2)).alias("hidden")
+        return materialize(placed.where(F.col("size") >= min_skills).select("vacancy_id", "skill", hidden))
+
+    listed = sets.lists.selectExpr("vacancy_id", "size(skills) AS size", "posexplode(skills) AS (position, skill)")
+    parts = [spread_out(marked(listed), "vacancy_id")]
     if sets.oversized is not None:
         numbered = with_row_numbers(sets.oversized, ["vacancy_id", "skill"])
         spans = numbered.groupBy("vacancy_id").agg(F.count("*").alias("size"), F.min("position").alias("start"))
         numbered = lookup_join(numbered, as_lookup(spans), ["vacancy_id"])
-        placed = placed.union(numbered.selectExpr("vacancy_id", "size", "position - start", "skill"))
-    is_middle = F.col("position") == F.floor(F.col("size") / 2)
-    return placed.where(F.col("size") >= min_skills).select("vacancy_id", "skill", is_middle.alias("hidden"))
+        parts.append(marked(numbered.withColumn("position", F.col("position") - F.col("start"))))
+    return parts
 
 
 def guess_hidden_skills(model: SkillRules, skills: DataFrame) -> DataFrame:
@@ -104,10 +114,13 @@ def skill_suggestions(
     """
     sets = SkillSets.of(read_vacancies(spark, source)).materialized()
     model = SkillRules.learn(sets.where(F.col("first_dt") < holdout_start))
-    held_out = materialize(hide_middle_skill(sets.where(F.col("first_dt") >= holdout_start)))
-    scored = materialize(guess_hidden_skills(model, held_out))
+    held_out = hide_middle_skill(sets.where(F.col("first_dt") >= holdout_start))
+
+    def guesses(rules: SkillRules) -> DataFrame:
+        return reduce(DataFrame.union, (guess_hidden_skills(rules, part) for part in held_out))
 
-    baseline = guess_hidden_skills(model.by_popularity_alone(), held_out).select(F.col("hit").alias("baseline_hit"))
+    scored = materialize(guesses(model))
+    baseline = guesses(model.by_popularity_alone()).select(F.col("hit").alias("baseline_hit"))
     report(
         scored.unionByName(baseline, allowMissingColumns=True),
         target or scratch_folder(spark, "model"),

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.operators.joins import lookup_join
+from hirelens.operators.joins import lookup_join, spread_out
 from hirelens.sources import materialize
 
 # The most items whose pairs one row may expand into. Larger baskets are passed as one row per item.
@@ -26,13 +26,10 @@ def pair_counts(baskets: DataFrame, oversized: DataFrame | None, min_weight: int
       own, so they are only looked up for the pairs that other baskets have;
     * the others are cut into blocks, and their pairs of blocks are spread over the cluster.
     """
-    pairs = (
-        baskets.select("*", F.posexplode("items").alias("position", "a"))
-        .select("a", F.explode(_after_position("items")).alias("b"), "weight")
-    )
     if oversized is None:
-        return _summed(pairs).where(F.col("weight") >= min_weight)
+        return _summed(_pairs_within(baskets)).where(F.col("weight") >= min_weight)
 
+    baskets = materialize(baskets)
     mentions = baskets.select(F.explode("items").alias("item"), "weight").unionByName(oversized.drop("basket"))
     common = mentions.groupBy("item").agg(F.sum("weight").alias("weight")).where(F.col("weight") >= min_weight)
     members = materialize(lookup_join(oversized, materialize(common.select("item")), ["item"], "semi"))
@@ -44,8 +41,9 @@ def pair_counts(baskets: DataFrame, oversized: DataFrame | None, min_weight: int
             giants.append(basket.basket)
             spare_weight -= basket.weight
 
-    counts = _summed(pairs.unionByName(_pairs_by_blocks(members.where(~F.col("basket").isin(giants)), sizes)))
-    return _with_giants(counts, members.where(F.col("basket").isin(giants))).where(F.col("weight") >= min_weight)
+    is_giant = F.col("basket").isin(giants)
+    counts = _summed(_pairs_within(baskets).unionByName(_pairs_by_blocks(members.where(~is_giant), sizes)))
+    return _with_giants(counts, members.where(is_giant)).where(F.col("weight") >= min_weight)
 
 
 def frequent_sets(baskets: DataFrame, min_weight: int) -> DataFrame:
@@ -95,6 +93,11 @@ def _after_position(array: str) -> Column:
     return F.slice(array, F.col("position") + 2, F.size(array))
 
 
+def _pairs_within(baskets: DataFrame) -> DataFrame:
+    firsts = baskets.select("*", F.posexplode("items").alias("position", "a"))
+    return firsts.select("a", F.explode(_after_position("items")).alias("b"), "weight")
+
+
 def _summed(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
 
@@ -109,10 +112,8 @@ def _pairs_by_blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
     )
     meeting = ["basket", "block", "partner"]
     partners = blocks.select("basket", "partner", "block", "items").toDF(*meeting, "partner_items")
-    # The rows are few and small until they are expanded, so adaptive execution would pack them into one task.
-    tasks = members.sparkSession.sparkContext.defaultParallelism
     return (
-        blocks.repartition(tasks, *meeting)
+        spread_out(blocks, *meeting)
         .join(partners, meeting)
         .withColumn("a", F.explode("items"))
         .select("a", F.explode("partner_items").alias("b"), "weight")

@@ -73,6 +73,16 @@ def split_hot_keys(rows: DataFrame, key: str, size: Column, limit: int) -> tuple
     return lookup_join(rows, hot, [key], "anti"), lookup_join(rows, hot, [key], "semi")
 
 
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all cores, for rows that are small now but about to be expanded many times over.
+
+    Adaptive execution goes by their present size, and would pack them into a few tasks.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def _stored_bytes(rows: DataFrame) -> int:
     """The size of the files that ``rows`` are read from, added up only until it passes the broadcast limit."""
     total = 0

@@ -8,13 +8,29 @@ from pyspark.sql import functions as F
 from hirelens.functions.counts import sums
 from hirelens.functions.text import clean_skill, clean_skills, fingerprint
 from hirelens.operators.components import follow_pointers
-from hirelens.operators.joins import lookup_join
+from hirelens.operators.joins import lookup_join, spread_out
 from hirelens.periods import RUN_DATE
 from hirelens.plans import read_week
 from hirelens.plans.skills import SKILLS_KEY, most_mentioned, skill_mentions
 from hirelens.sources import Location, materialize, read_vacancies, save_table
 
 
+def possible_variants(counts: DataFrame, min_length: int, min_ratio: int) -> DataFrame:
+    """The skills that share a half with another of about their length and a far different count.
+
+    One edit leaves a half intact, so this loses no misspelling. It spares the costly comparison for long free text.
+    """
+    halves = (
+        counts.where(F.length("skill") >= min_length)
+        .selectExpr("*", "explode(array(length(skill) - 1, length(skill))) AS shorter")
+        .selectExpr("*", "posexplode(array(left(skill, shorter div 2), right(skill, shorter div 2))) AS (side, text)")
+        .select("skill", "row_cnt", F.xxhash64("shorter", "side", "text").alias("half"))
+    )
+    uneven = halves.groupBy("half").agg((F.max("row_cnt") >= min_ratio * F.min("row_cnt")).alias("is_uneven"))
+    shared = materialize(uneven.where("is_uneven").select("half"))
+    return lookup_join(halves, shared, ["half"], "semi").drop("half").distinct()
+
+
 def commoner_spellings(counts: DataFrame, min_length: int = 6, min_ratio: int = 3) -> DataFrame:
     """Point each skill (``node``) to the most frequent one a single edit away (``target``), if that is far commoner.
 
@@ -25,11 +41,8 @@ def commoner_spellings(counts: DataFrame, min_length: int = 6, min_ratio: int =
     """
     skill, at = F.col("skill"), F.col("at")
     before, after = F.left(skill, at), F.substr(skill, at + F.col("width") + 1)
-    # Skills are few and small until they are expanded, so a scan would pack them into too few tasks.
-    tasks = counts.sparkSession.sparkContext.defaultParallelism
     gaps = (
-        counts.where(F.length(skill) >= min_length)
-        .repartition(tasks, "skill")
+        spread_out(possible_variants(counts, min_length, min_ratio), "skill")
         .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(skill))))
         .withColumn("width", F.explode(F.sequence(F.lit(0), F.least(F.length(skill) - at, F.lit(1)))))
         .select("skill", "row_cnt", fingerprint(before, at, after).alias("gap"))

@@ -1,6 +1,7 @@
 """File operations through Hadoop, so that a path means the same here as it does to Spark's readers and writers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -78,3 +79,15 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
         raise OSError(f"could not create {folder}")
     file_system.deleteOnExit(resolved)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder as :func:`make_temporary_folder` does, and remove it when the block ends."""
+    folder = make_temporary_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        file_system, resolved = _resolve(spark, folder)
+        file_system.delete(resolved, True)
+        file_system.cancelDeleteOnExit(resolved)

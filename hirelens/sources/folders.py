@@ -11,6 +11,7 @@ A table has one writer at a time. Nothing is deleted, so DataFrames read earlier
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -52,7 +53,7 @@ class FolderTable:
 
     def exists(self) -> bool:
         """Whether anything was ever committed at ``path``."""
-        return files.exists(self.spark, f"{self.path}/_versions")
+        return files.exists(self.spark, self._version_file(1))
 
     def read(self) -> DataFrame:
         """The rows stored now; later writes do not change the result."""
@@ -123,15 +124,27 @@ class FolderTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or left by stopped writes, for the owner's retention policy to remove."""
-        current = set(self._current().folders)
-        loads = (name for name in files.list_names(self.spark, self.path) if name.startswith("load="))
-        return [f"{self.path}/{folder}" for load in loads for folder in self._folders_of(load) if folder not in current]
+        current, stored = set(self._current().folders), []
+        for load in files.list_names(self.spark, self.path):
+            if load.startswith("load="):
+                partitions = [name for name in files.list_names(self.spark, f"{self.path}/{load}") if "=" in name]
+                stored += [f"{load}/{partition}" for partition in partitions] or [load]
+        return [f"{self.path}/{folder}" for folder in stored if folder not in current]
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
 
     def _current(self) -> _Version:
-        names = files.list_names(self.spark, f"{self.path}/_versions")
-        if not names:
-            return _Version()
-        return _Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{names[-1]}")))
+        """The last version. They are numbered without gaps, and a stream makes too many of them to list."""
+
+        def is_unwritten(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        beyond = 1
+        while not is_unwritten(beyond):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, key=is_unwritten)
+        return _Version(**json.loads(files.read_text(self.spark, self._version_file(last)))) if last else _Version()
 
     def _publish(self, base: _Version, added: list[str], dropped: list[str], progress: int | None = None) -> None:
         version = _Version(
@@ -140,7 +153,7 @@ class FolderTable:
             named_loads=base.named_loads,
             progress=base.progress if progress is None else progress,
         )
-        files.write_text(self.spark, f"{self.path}/_versions/{version.number:010d}.json", json.dumps(asdict(version)))
+        files.write_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
 
     def _write(self, base: _Version, rows: DataFrame) -> str:
         rows, partitions = conform(rows, self.schema, self.path), []

@@ -1,6 +1,9 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
@@ -11,6 +14,7 @@ from hirelens.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,11 +28,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. Whatever is written there lasts until the application ends."""
+    """An unused path in the shared folder. What is written there lasts until the application ends at the latest."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         _application_folders[application] = files.make_temporary_folder(spark, shared_folder(spark))
-    return f"{_application_folders[application]}/{label}-{uuid4().hex}"
+    return f"{_block_folder.get() or _application_folders[application]}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space that a block uses as soon as it ends, which an endless stream depends on."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

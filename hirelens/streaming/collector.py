@@ -12,7 +12,7 @@ from hirelens.operators.joins import lookup_join
 from hirelens.periods import DAY
 from hirelens.sources import FolderTable, Location, materialize, scratch_folder
 from hirelens.sources.schemas import BIGINT, DATE, INT, TIMESTAMP, struct_of
-from hirelens.streaming.runtime import first_per_key, open_stream, start
+from hirelens.streaming.runtime import first_per_key, open_stream, start_updates
 
 HEALTH = struct_of(hour_start=TIMESTAMP, delivery_cnt=BIGINT, line_cnt=BIGINT, broken_cnt=BIGINT, no_id_cnt=BIGINT)
 DELIVERIES = struct_of(request_id=BIGINT, line_id=BIGINT, status_code=INT, delay_seconds=BIGINT, day=DATE)
@@ -53,8 +53,7 @@ def start_feed_health(feed: DataFrame, target: str, every: str | None = None) ->
     def update(changed: DataFrame, _batch_id: int) -> None:
         table.merge(changed, ["hour_start"])
 
-    writer = hourly_health(feed).writeStream.outputMode("update")
-    return start(feed.sparkSession, writer.foreachBatch(update), target, every)
+    return start_updates(hourly_health(feed), update, target, every)
 
 
 def stream_feed_health(
@@ -109,7 +108,7 @@ def start_request_deliveries(
     sides = requests.withColumnRenamed("requested_at", "at"), feed.withColumnRenamed("received_at", "at")
     events = DataFrame.unionByName(*sides, allowMissingColumns=True).withColumn("day", utc_day("at"))
     events = events.select(*EVENTS.names).where(F.col("request_id").isNotNull())
-    return start(spark, events.writeStream.foreachBatch(update), target, every)
+    return start_updates(events, update, target, every)
 
 
 def read_deliveries(spark: SparkSession, target: str) -> DataFrame:

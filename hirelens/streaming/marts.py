@@ -8,7 +8,7 @@ from hirelens.plans import by_reporting_week, metrics_mart
 from hirelens.plans.metrics import METRICS_KEY
 from hirelens.plans.skills import SKILLS_KEY, most_mentioned, skill_mentions
 from hirelens.sources import Location, materialize, open_mart, read_table, scratch_folder
-from hirelens.streaming.runtime import open_stream, start
+from hirelens.streaming.runtime import open_stream, start_updates
 
 
 def start_weekly_metrics(
@@ -24,8 +24,7 @@ def start_weekly_metrics(
     def update(changed: DataFrame, _batch_id: int) -> None:
         mart.merge(changed, METRICS_KEY)
 
-    writer = metrics_mart(by_reporting_week(vacancies), professions).writeStream.outputMode("update")
-    return start(vacancies.sparkSession, writer.foreachBatch(update), target, every)
+    return start_updates(metrics_mart(by_reporting_week(vacancies), professions), update, target, every)
 
 
 def stream_weekly_metrics(
@@ -54,8 +53,7 @@ def start_weekly_skills(
         contenders = risers.unionByName(stored).groupBy(*SKILLS_KEY).agg(F.max("cnt").alias("cnt"))
         mart.replace_partitions(most_mentioned(contenders, per_date=True))
 
-    writer = skill_mentions(by_reporting_week(vacancies), professions).writeStream.outputMode("update")
-    return start(vacancies.sparkSession, writer.foreachBatch(update), target, every)
+    return start_updates(skill_mentions(by_reporting_week(vacancies), professions), update, target, every)
 
 
 def stream_weekly_skills(

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hirelens.operators.matching import match_professions
 from hirelens.sources import FolderTable, Location, materialize, read_table, scratch_folder
 from hirelens.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, struct_of
-from hirelens.streaming.runtime import first_per_key, open_stream, start
+from hirelens.streaming.runtime import first_per_key, open_stream, start, start_updates
 
 ANNOUNCEMENTS = struct_of(vacancy_id=BIGINT, profession_id=BIGINT, title=STRING, city_id=BIGINT, loaded_at=TIMESTAMP)
 SPELLS = struct_of(vacancy_id=BIGINT, first_dt=DATE, last_dt=DATE, sightings=BIGINT)
@@ -73,8 +73,7 @@ def start_listing_spells(vacancies: DataFrame, target: str, every: str | None =
         spells = join_spells(affected.unionByName(days))
         table.merge(spells, ["vacancy_id", "last_dt"], retired=affected, progress=batch_id)
 
-    sightings = vacancies.select("vacancy_id", "dt").dropna()
-    return start(vacancies.sparkSession, sightings.writeStream.foreachBatch(update), target, every)
+    return start_updates(vacancies.select("vacancy_id", "dt").dropna(), update, target, every)
 
 
 def read_spells(spark: SparkSession, target: str) -> DataFrame:

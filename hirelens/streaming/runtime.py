@@ -1,7 +1,7 @@
 """What all streams share: their sources, how they are started, and the replay of stored tables."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hirelens.sources import Database, Location, files, read_table, scratch_folder
 from hirelens.sources.schemas import TABLES
+from hirelens.sources.scratch import short_lived_scratch
 
 # State that is never evicted outgrows the heap, so it is kept on disk and checkpointed as changes only.
 LARGE_STATE_SETTINGS = {
@@ -63,6 +64,21 @@ def start(spark: SparkSession, writer: DataStreamWriter, target: str, every: str
         return writer.option("checkpointLocation", f"{target}/checkpoint").trigger(**trigger).start()
 
 
+def start_updates(
+    stream: DataFrame, update: Callable[[DataFrame, int], None], target: str, every: str | None
+) -> StreamingQuery:
+    """Start a stream that hands each batch's new or changed rows, and the batch id, to ``update``.
+
+    After a stop the last batch is handed over again, so ``update`` must be safe to repeat.
+    """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            update(batch, batch_id)
+
+    return start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(run_batch), target, every)
+
+
 def first_per_key(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row to arrive for each key, however late a repeat comes.
 

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from hirelens.jobs.audit import mart_run_audit, metrics_mart_repair
 from hirelens.jobs.backfill import backfill_run, new_profession_backfill
+from hirelens.jobs.housekeeping import import_marts, read_mart, unused_folders
 from hirelens.jobs.recovery import (
     missed_weeks_metrics,
     missed_weeks_skills,
@@ -36,7 +37,7 @@ def source(source_of) -> str:
 
 
 def stored(spark, target: str, mart: str) -> list[tuple]:
-    return sorted(bag(open_mart(spark, target, mart).read().select("profession_id", "dt", "cnt")).elements())
+    return sorted(bag(read_mart(spark, target, mart).select("profession_id", "dt", "cnt")).elements())
 
 
 def test_weekly_runs_accumulate_and_a_repeated_one_adds_nothing(spark, source_of, target):
@@ -167,3 +168,14 @@ def test_a_repair_sets_aside_exactly_the_rows_that_it_removes(spark, odd_source,
 
     assert bag(mart.read()) + bag(FolderTable(spark, str(tmp_path), METRICS).read()) == bag(before)
     assert mart_run_audit(spark, odd_source, target).where("metrics_surplus > 0").isEmpty()
+
+
+def test_marts_are_imported_once_and_replaced_folders_are_listed(spark, source, target):
+    for _ in range(2):
+        assert sorted(import_marts(spark, source, target).collect()) == [("metrics", 2), ("skills", 2)]
+    assert len(stored(spark, target, "skills")) == 2
+
+    weekly_skills_replace(spark, source, target)
+
+    [(folder,)] = unused_folders(spark, f"{target}/skills").collect()
+    assert Path(folder).is_dir() and folder.endswith(f"week={RUN_DATE}")

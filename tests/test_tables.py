@@ -16,10 +16,10 @@ from hirelens.ingest.archive import extract_vacancies
 from hirelens.jobs.weekly import run_day
 from hirelens.periods import DAY, RUN_DATE
 from hirelens.plans import MART_PLANS, read_week
-from hirelens.sources import Database, DatabaseTable, SchemaError, files, open_mart, read_table
+from hirelens.sources import Database, DatabaseTable, FolderTable, SchemaError, files, open_mart, read_table
 from hirelens.sources.database import slice_predicates
 from hirelens.sources.schemas import BIGINT, DOUBLE, conform, struct_of
-from hirelens.sources.scratch import shared_folder
+from hirelens.sources.scratch import materialize, shared_folder, short_lived_scratch
 from tests.compare import assert_same_rows, bag
 from tests.samples import frame, mart_row
 
@@ -98,6 +98,13 @@ def test_a_merge_leaves_other_partitions_and_earlier_readers_alone(spark, target
     assert bag(before.select("cnt")) == {(1,): 2}
 
 
+def test_only_the_last_of_many_overwrites_is_in_use(spark, target):
+    table = FolderTable(spark, target, struct_of(id=BIGINT))
+    for size in range(1, 7):
+        table.overwrite(spark.range(size))
+        assert (table.read().count(), len(table.unused_folders())) == (size, size - 1)
+
+
 def test_a_retried_task_does_not_double_rows_in_a_database(spark, database, rows):
     insert = DatabaseTable._insert
 
@@ -172,6 +179,14 @@ def test_a_published_folder_appears_only_once_it_is_complete(spark, target):
     assert not files.exists(spark, target)
 
 
+def test_short_lived_scratch_gives_back_its_own_files_only(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        passing = materialize(spark.range(3)).inputFiles()
+    assert passing and not any(files.exists(spark, uri) for uri in passing)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(conf={}, sparkContext=mock.Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
