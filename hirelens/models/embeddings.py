@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.operators.joins import spread_out
 from hirelens.operators.networks import Network
 from hirelens.reports.skills.lists import SkillSets
 from hirelens.sources import Location, materialize, read_vacancies, save_table
@@ -36,12 +37,13 @@ def embed_skills(vacancies: DataFrame, dimensions: int = 32) -> DataFrame:
     surprise = F.log((F.col("weight") / F.col("strength")) * (total / F.col("neighbour_strength")))
     sign = F.when(F.xxhash64("neighbour") < 0, -1).otherwise(1)
     slots = F.sequence(F.lit(0), F.lit(CONTEXT_SLOTS - 1))
+    slot = F.pmod(F.hash("neighbour"), F.lit(CONTEXT_SLOTS)).alias("slot")
+    folded = network.arcs.groupBy("node", slot).agg(F.sum(sign * F.greatest(surprise, F.lit(0))).alias("value"))
     contexts = (
-        network.arcs.groupBy("node", F.pmod(F.hash("neighbour"), F.lit(CONTEXT_SLOTS)).alias("slot"))
-        .agg(F.sum(sign * F.greatest(surprise, F.lit(0))).alias("value"))
+        spread_out(folded, "node")
         .groupBy("node")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("values"))
-        .withColumn("values", array_to_vector(F.transform(slots, lambda slot: F.zeroifnull(F.col("values")[slot]))))
+        .withColumn("values", array_to_vector(F.transform(slots, lambda index: F.zeroifnull(F.col("values")[index]))))
     )
     contexts = materialize(Normalizer(inputCol="values", outputCol="context").transform(contexts).drop("values"))
     reduced = PCA(k=dimensions, inputCol="context", outputCol="reduced").fit(contexts).transform(contexts)

@@ -35,17 +35,17 @@ def join_phrases(rows: DataFrame, text: str, phrases: DataFrame, condition: str
     """Pair every row with each row of ``phrases`` whose column ``phrase`` is a substring of its ``text``.
 
     A pair appears once, however often the phrase occurs, and only if it meets the SQL ``condition``. Null matches
-    nothing, and the empty phrase every text. A list that can be broadcast is joined without a shuffle, to a batch or
-    a stream. A longer one is joined to the distinct texts, which needs a batch.
+    nothing, and the empty phrase every text. A list that can be broadcast is joined without a shuffle. A longer one is
+    shuffled together with the distinct texts or, for a stream, with its rows.
     """
     index = _index(phrases)
     if fits_broadcast(phrases):
         return _probe(rows, text, F.broadcast(index), condition)
-    if rows.isStreaming:
-        raise ValueError("a stream can only be searched for a list of phrases that is small enough to broadcast")
     salted = index.selectExpr("*", f"explode(sequence(0, {GRAM_SALTS - 1})) AS salt")
-    found = _probe(rows.select(text).distinct(), text, salted, f"pmod(hash(searched_text), {GRAM_SALTS}) = salt")
-    return lookup_join(rows, materialize(found.drop("salt")), [text]).where(condition)
+    searched = rows if rows.isStreaming else rows.select(text).distinct()
+    salt = F.pmod(F.hash(*searched.columns), F.lit(GRAM_SALTS))
+    found = _probe(searched.withColumn("own_salt", salt), text, salted, "own_salt = salt").drop("own_salt", "salt")
+    return (found if rows.isStreaming else lookup_join(rows, materialize(found), [text])).where(condition)
 
 
 def _index(phrases: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from hirelens.operators.matching import match_professions
 from hirelens.operators.ranking import top_k
 from hirelens.periods import FIRST_COLLECTED_DAY, RUN_DATE, WEEK
 from hirelens.plans.skills import TOP_SKILLS
-from hirelens.reports.skills.lists import each_skill_and_total, matched_skills
+from hirelens.reports.skills.lists import each_skill_and_total, matched_skills, row_skills
 from hirelens.sources import Location, read_postings, read_vacancies
 from hirelens.vocabulary import EXPERIENCE_LEVELS, SENIOR_LEVELS
 
@@ -165,9 +165,8 @@ def sketched_top_skills(vacancies: DataFrame, share: float = 0.005, error: float
     tracked, at_most = math.ceil(3.5 / (error / 2)), math.ceil(1 / (share - error))
     leaders = F.expr(f"approx_top_k(skill, {at_most}, {tracked})")
     return (
-        vacancies.where(F.col("dt").isNotNull())
-        .select(month_start().alias("month_start"), F.explode(clean_skills()).alias("skill"))
-        .groupBy("month_start")
+        row_skills(vacancies.where(F.col("dt").isNotNull()))
+        .groupBy(month_start().alias("month_start"))
         .agg(leaders.alias("leaders"), F.count("*").alias("total_mentions"))
         .select("month_start", F.inline("leaders").alias("skill", "mention_estimate"), "total_mentions")
         .where(F.col("mention_estimate") >= (share - error / 2) * F.col("total_mentions"))

@@ -19,6 +19,11 @@ from hirelens.sources import materialize
 MIN_LINK_POSTINGS = 5
 
 
+def row_skills(vacancies: DataFrame) -> DataFrame:
+    """One row per posting row and ``skill`` that it has."""
+    return vacancies.withColumn("skills", clean_skills()).withColumn("skill", each("skills"))
+
+
 def matched_skills(vacancies: DataFrame, professions: DataFrame) -> DataFrame:
     """One row per posting row, profession that it matches and ``skill`` that it has."""
     cleaned = vacancies.withColumn("skills", clean_skills())

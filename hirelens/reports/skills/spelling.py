@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.counts import sums
-from hirelens.functions.text import clean_skill, clean_skills, fingerprint
+from hirelens.functions.text import clean_skill, fingerprint
 from hirelens.operators.components import follow_pointers
 from hirelens.operators.joins import lookup_join, spread_out
 from hirelens.periods import RUN_DATE
 from hirelens.plans import read_week
 from hirelens.plans.skills import SKILLS_KEY, most_mentioned, skill_mentions
+from hirelens.reports.skills.lists import row_skills
 from hirelens.sources import Location, materialize, read_vacancies, save_table
 
 
@@ -62,8 +63,7 @@ def commoner_spellings(counts: DataFrame, min_length: int = 6, min_ratio: int =
 
 def spelling_map(vacancies: DataFrame) -> DataFrame:
     """Every skill with its rows, the ``canonical`` spelling that its pointers end at, and the ``hops`` to there."""
-    skills = vacancies.select(F.explode(clean_skills()).alias("skill"))
-    counts = materialize(skills.groupBy("skill").agg(F.count("*").alias("row_cnt")))
+    counts = materialize(row_skills(vacancies).groupBy("skill").agg(F.count("*").alias("row_cnt")))
     ends = follow_pointers(commoner_spellings(counts)).withColumnRenamed("node", "skill")
     return counts.join(ends, "skill", "left").select(
         "skill", "row_cnt", F.coalesce("target", "skill").alias("canonical"), F.zeroifnull("hops").alias("hops")

@@ -1,11 +1,16 @@
 """Slow and obvious versions of the library's algorithms."""
 
+import json
 from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Mapping
+from contextlib import suppress
+from datetime import date
 from itertools import combinations
 
 import numpy as np
 
+from hirelens.sources.schemas import COLLECTED_POSTING
+
 Links = Mapping[tuple[Hashable, Hashable], int]
 
 
@@ -53,3 +58,36 @@ def modularity(links: Links, community: Mapping) -> float:
         volumes[community[a]] += weight
         volumes[community[b]] += weight
     return inside / total - sum((volume / (2 * total)) ** 2 for volume in volumes.values())
+
+
+def reject_reason(payload: str) -> str | None:
+    """Why a feed line cannot be used, by Python's own JSON parser."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    def is_date(text: str) -> bool:
+        with suppress(ValueError):
+            return date.fromisoformat(text).isoformat() == text
+        return False
+
+    checks = {
+        "bigint": lambda value: type(value) is int and -(2**63) <= value < 2**63,
+        "double": lambda value: type(value) in (int, float),
+        "string": lambda value: type(value) is str,
+        "date": lambda value: type(value) is str and is_date(value),
+        "array<string>": lambda value: type(value) is list and all(isinstance(item, str | None) for item in value),
+    }
+    try:
+        fields = json.loads(payload, parse_constant=refuse)
+    except ValueError:
+        return "not_object"
+    if not isinstance(fields, dict):
+        return "not_object"
+    given = {name: value for name, value in fields.items() if value is not None}
+    if "shedule" in given:
+        given.setdefault("schedule", given["shedule"])
+    if "vacancy_id" not in given:
+        return "no_id"
+    known = (field for field in COLLECTED_POSTING if field.name in given)
+    return None if all(checks[field.dataType.simpleString()](given[field.name]) for field in known) else "bad_field"

@@ -47,6 +47,16 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str, tolerance: fl
     assert_same_rows(actual, expected, tolerance)
 
 
+def parquet_names(*folders: str) -> set[str]:
+    """The Parquet files below ``folders``, each as its own folder and name."""
+    return {f"{path.parent.name}/{path.name}" for folder in folders for path in Path(folder).rglob("*.parquet")}
+
+
+def names_read_by(rows: DataFrame) -> set[str]:
+    """The files that ``rows`` are read from, in the form of :func:`parquet_names`."""
+    return {"/".join(uri.split("/")[-2:]) for uri in rows.inputFiles()}
+
+
 def _exact_values_first(row: tuple) -> tuple:
     return [repr(v) if not isinstance(v, float) else "" for v in row], [v for v in row if isinstance(v, float)]
 

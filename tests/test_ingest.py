@@ -1,6 +1,7 @@
 """Loading, checking and archiving postings. Every payload here is made up, and most are corrupt on purpose."""
 
 import json
+import random
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from hirelens.ingest.validation import vacancies_validation
 from hirelens.periods import DAY, RUN_DATE, WEEK
 from hirelens.sources import FolderTable, read_table
 from hirelens.sources.schemas import COLLECTED_POSTING, VACANCIES
+from tests import brute_force
 from tests.compare import assert_matches_sql, bag
 from tests.faults import stopped_at_commit
 from tests.samples import NOON, frame, line, posting, request
@@ -77,6 +79,21 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
     assert dict(decode_postings(feed_of(spark, *expected)).select("payload", "reject_reason").collect()) == expected
 
 
+def test_randomly_damaged_lines_are_judged_as_a_strict_parser_would(spark):
+    rng = random.Random(1)
+    whole = json.dumps({**posting(skills=["a", None]), "x": {"y": [1, {"Y": 2}, {"y": ""}]}}, default=str)
+    junk = [*'{}[],:"\\0-.e \n\f\x00﻿я/', "null", "true", "1e999", '"shedule": 1, ', "", ""]
+
+    def damage(text: str) -> str:
+        at = rng.randrange(len(text) + 1)
+        return text[:at] + rng.choice(junk) + text[at + rng.choice([0, 0, 1, 5]) :]
+
+    payloads = {damage(damage(whole) if rng.random() < 0.3 else whole) for _ in range(6000)}
+    judged = dict(decode_postings(feed_of(spark, *payloads)).select("payload", "reject_reason").collect())
+    assert judged == {payload: brute_force.reject_reason(payload) for payload in payloads}
+    assert set(judged.values()) == set(OUTCOMES)
+
+
 def test_accepted_values_are_decoded_but_not_tidied(spark):
     fields = {"vacancy_id": 2**40, "profession": " Повар 🚀", "salary_from": 0.1, "skills": ["b ", None, "a", "a"]}
     payload = json.dumps({**fields, "shedule": "shift", "dt": "2024-06-05"})

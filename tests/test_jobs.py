@@ -24,7 +24,7 @@ from hirelens.periods import DAY, RUN_DATE, WEEK
 from hirelens.plans import metrics_mart, read_history
 from hirelens.sources import FolderTable, SchemaError, open_mart, working_copy
 from hirelens.sources.schemas import METRICS
-from tests.compare import assert_same_rows, bag
+from tests.compare import assert_same_rows, bag, names_read_by, parquet_names
 from tests.faults import stopped_at_commit
 from tests.samples import arrow_table, mart_row, midnight, posting, profession, write_tables
 
@@ -175,7 +175,8 @@ def test_marts_are_imported_once_and_replaced_folders_are_listed(spark, source,
         assert sorted(import_marts(spark, source, target).collect()) == [("metrics", 2), ("skills", 2)]
     assert len(stored(spark, target, "skills")) == 2
 
-    weekly_skills_replace(spark, source, target)
+    skills = weekly_skills_replace(spark, source, target)
 
-    [(folder,)] = unused_folders(spark, f"{target}/skills").collect()
-    assert Path(folder).is_dir() and folder.endswith(f"week={RUN_DATE}")
+    [unused] = parquet_names(*(row.folder for row in unused_folders(spark, f"{target}/skills").collect()))
+    assert unused.startswith(f"week={RUN_DATE}")
+    assert parquet_names(f"{target}/skills") - names_read_by(skills) == {unused}

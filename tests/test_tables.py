@@ -20,7 +20,7 @@ from hirelens.sources import Database, DatabaseTable, FolderTable, SchemaError,
 from hirelens.sources.database import slice_predicates
 from hirelens.sources.schemas import BIGINT, DOUBLE, conform, struct_of
 from hirelens.sources.scratch import materialize, shared_folder, short_lived_scratch
-from tests.compare import assert_same_rows, bag
+from tests.compare import assert_same_rows, bag, names_read_by, parquet_names
 from tests.samples import frame, mart_row
 
 MAY, JUNE = date(2024, 5, 6), date(2024, 6, 3)
@@ -93,8 +93,9 @@ def test_a_merge_leaves_other_partitions_and_earlier_readers_alone(spark, target
     mart.merge(rows((1, JUNE, 2)), ["profession_id", "dt"])
 
     [untouched] = set(before.inputFiles()) & set(mart.read().inputFiles())
-    [unused] = mart.unused_folders()
-    assert "month=2024-05-01" in untouched and unused.endswith("month=2024-06-01")
+    [unused] = parquet_names(*mart.unused_folders())
+    assert "month=2024-05-01" in untouched and unused.startswith("month=2024-06-01")
+    assert parquet_names(mart.path) - names_read_by(mart.read()) == {unused}
     assert bag(before.select("cnt")) == {(1,): 2}
 
 
