@@ -10,7 +10,7 @@ import logging
 import os
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from typing import Any, get_args
+from typing import Any, Literal, get_args, get_origin
 
 from hirelens.catalog import JOBS, SUBJECTS, Job
 from hirelens.session import build_session
@@ -26,6 +26,9 @@ def location(text: str) -> Location:
     if not text.startswith("jdbc:"):
         return text
     properties = {name: os.environ[variable] for name, variable in CREDENTIALS.items() if variable in os.environ}
+    if text.startswith("jdbc:postgresql:"):
+        # Java does not find this class by itself in a jar that spark-submit adds.
+        properties["driver"] = "org.postgresql.Driver"
     return Database(text, properties, connections=int(os.environ.get("DB_CONNECTIONS", Database.connections)))
 
 
@@ -59,8 +62,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hirelens").setLevel(logging.INFO)
     log.info("running %s with %s", name, options)
-    if "target" in options and options["target"] is None:
-        log.warning("no --target: whatever %s writes is gone when it ends", name)
+    for destination in ("target", "outbox"):
+        if destination in options and options[destination] is None:
+            log.warning("no --%s: what %s would write there is gone when it ends", destination, name)
 
     spark = build_session(f"hirelens {name}")
     result = JOBS[name](spark, **options)
@@ -73,6 +77,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _option(parameter: inspect.Parameter, today: date) -> dict[str, Any]:
     types = get_args(parameter.annotation) or (parameter.annotation,)
+    if get_origin(parameter.annotation) is Literal:
+        return {"choices": types, "required": True}
     if date in types:
         as_day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
         run_dates = {"run_date": {"default": today}, "run_dates": {"default": [today], "nargs": "+"}}

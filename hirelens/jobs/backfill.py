@@ -10,22 +10,24 @@ from hirelens.sources import Location, materialize, open_mart, read_table, scrat
 BACKFILL_ID = "backfill"
 
 
-def append_history(
-    spark: SparkSession, source: Location, target: Location, mart: str, run_id: str = BACKFILL_ID
-) -> DataFrame:
+def append_history(spark: SparkSession, source: Location, target: Location, mart: str, run_id: str) -> DataFrame:
     """Append the whole history to one mart and return the rows. A ``run_id`` that succeeded adds nothing again."""
     rows = MART_PLANS[mart](*read_history(spark, source))
     return open_mart(spark, target, mart).append(rows, load_id=run_id)
 
 
-def backfill_metrics(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
+def backfill_metrics(
+    spark: SparkSession, source: Location, target: Location | None = None, run_id: str = BACKFILL_ID
+) -> DataFrame:
     """Append posting counts and mean pay per city, profession and publication day to the metrics mart."""
-    return append_history(spark, source, target or scratch_folder(spark, "marts"), "metrics")
+    return append_history(spark, source, target or scratch_folder(spark, "marts"), "metrics", run_id)
 
 
-def backfill_skills(spark: SparkSession, source: Location, target: Location | None = None) -> DataFrame:
+def backfill_skills(
+    spark: SparkSession, source: Location, target: Location | None = None, run_id: str = BACKFILL_ID
+) -> DataFrame:
     """Append each profession's 50 most mentioned combinations of city, day and skill to the skills mart."""
-    return append_history(spark, source, target or scratch_folder(spark, "marts"), "skills")
+    return append_history(spark, source, target or scratch_folder(spark, "marts"), "skills", run_id)
 
 
 def backfill_run(

@@ -1,26 +1,28 @@
 """Getting marts into and out of a target, and keeping folder targets tidy."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.sources import FolderTable, Location, open_mart, read_table
+from hirelens.sources import Database, FolderTable, Location, open_mart, read_table
 from hirelens.sources.schemas import MARTS, struct_of
 
 
 def import_marts(spark: SparkSession, source: Location, target: Location) -> DataFrame:
     """Start ``target`` off with the marts that ``source`` already has, once, and report their rows."""
+    if isinstance(source, Database) and source == target:
+        raise ValueError("a database already holds its own marts")
 
     def imported(mart: str) -> DataFrame:
         rows = open_mart(spark, target, mart).append(read_table(spark, source, f"{mart}_mart"), load_id="import")
         return rows.groupBy(F.lit(mart).alias("mart")).agg(F.count("*").alias("row_cnt"))
 
-    if source == target and not isinstance(source, str):
-        raise ValueError("a database already holds its own marts")
     return DataFrame.union(*map(imported, MARTS))
 
 
-def read_mart(spark: SparkSession, target: Location, mart: str) -> DataFrame:
-    """The current rows of the ``metrics`` or ``skills`` mart, for example to export them as plain Parquet."""
+def read_mart(spark: SparkSession, target: Location, mart: Literal["metrics", "skills"]) -> DataFrame:
+    """The current rows of a mart, for example to export them as plain Parquet."""
     return open_mart(spark, target, mart).read()
 
 

@@ -14,6 +14,9 @@ from hirelens.sources import materialize
 # The most items whose pairs one row may expand into. Larger baskets are passed as one row per item.
 MAX_BASKET_ITEMS = 1024
 
+# Passes that share one plan. The many small sets of the first passes are cheaper to form again than to store.
+PASSES_PER_CUT = 4
+
 
 def pair_counts(baskets: DataFrame, oversized: DataFrame | None, min_weight: int) -> DataFrame:
     """Every pair of items, ``a`` below ``b``, that is in baskets of ``min_weight`` or more, with that ``weight``.
@@ -67,6 +70,8 @@ def frequent_sets(baskets: DataFrame, min_weight: int) -> DataFrame:
         if found[-1].isEmpty():
             return reduce(DataFrame.union, found)
         sets = lookup_join(sets, found[-1].select("itemset"), ["itemset"], "semi")
+        if len(found) % PASSES_PER_CUT == 0:
+            sets = spread_out(materialize(sets.where(F.size("items") > 0)))
 
 
 def profession_products(vectors: DataFrame) -> DataFrame:

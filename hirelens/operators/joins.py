@@ -21,8 +21,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     The size of their files settles that for very small and for large tables. Those between are measured by a scan.
     """
     stored_bytes = _stored_bytes(rows)
-    if _is_tiny(stored_bytes) or stored_bytes > MAX_BROADCAST_BYTES:
-        return _is_tiny(stored_bytes)
+    if _is_tiny(stored_bytes):
+        return True
+    if stored_bytes > MAX_BROADCAST_BYTES:
+        return False
     row_bytes = sum(map(_variable_width, rows.schema), F.lit(8 * (len(rows.columns) + 1)))
     [(row_cnt, total_bytes)] = rows.agg(F.count("*"), F.sum(row_bytes)).collect()
     return row_cnt <= MAX_BROADCAST_ROWS and (total_bytes or 0) <= MAX_BROADCAST_BYTES

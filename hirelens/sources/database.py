@@ -1,5 +1,6 @@
 """Tables in a relational database: parallel reads, and writes that are all or nothing."""
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from hirelens.periods import Days
 from hirelens.sources.schemas import conform
 from hirelens.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Records which named loads each table has received.
 LEDGER = "hirelens_loads"
 
@@ -84,6 +87,7 @@ class DatabaseTable:
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add ``rows`` and return them. A ``load_id`` that was appended before is not appended again."""
         if load_id is not None and self.has_load(load_id):
+            log.info("%s already has the load %s", self.name, load_id)
             return conform(rows, self.schema, self.name)
 
         def record(connection: JavaObject, _staging: str) -> None:
@@ -185,6 +189,7 @@ class DatabaseTable:
                 prepare(connection, staging)
             staged = f"(SELECT DISTINCT * FROM {staging}) staged" if _count(connection, staging) > row_cnt else staging
             _execute(connection, f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staged}")
+        log.info("committed %d rows to %s", row_cnt, self.name)
         return rows.drop("row_no")
 
 

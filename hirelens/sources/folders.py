@@ -11,6 +11,7 @@ A table has one writer at a time. Nothing is deleted, so DataFrames read earlier
 """
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from hirelens.sources import files
 from hirelens.sources.schemas import conform
 
+log = logging.getLogger(__name__)
+
 # The name that Spark gives the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -71,6 +74,7 @@ class FolderTable:
         """Add ``rows`` and return them as stored. A ``load_id`` that was appended before is not appended again."""
         version = self._current()
         if load_id in version.named_loads:
+            log.info("%s already has the load %s", self.path, load_id)
             return self._scan(self._folders_of(version.named_loads[load_id]))
         load = self._write(version, rows)
         if load_id is not None:
@@ -154,6 +158,7 @@ class FolderTable:
             progress=base.progress if progress is None else progress,
         )
         files.write_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
+        log.info("committed version %d of %s", version.number, self.path)
 
     def _write(self, base: _Version, rows: DataFrame) -> str:
         rows, partitions = conform(rows, self.schema, self.path), []

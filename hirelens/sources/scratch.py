@@ -46,13 +46,13 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read that back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read that back, in their own session or in ``spark``.
 
     This cuts the lineage and survives the loss of executors. Unlike a row checkpoint, the Parquet copy also gives
     later steps column pruning and true size statistics.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

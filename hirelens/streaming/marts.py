@@ -1,4 +1,8 @@
-"""The weekly marts, updated with every batch of postings."""
+"""The weekly marts, updated with every batch of postings.
+
+A stateful stream hands its batches over in a session without adaptive execution, where every task would write files
+of its own into every partition of a mart. Each batch is therefore taken over into the mart's session first.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +26,7 @@ def start_weekly_metrics(
     mart = open_mart(vacancies.sparkSession, target, "metrics")
 
     def update(changed: DataFrame, _batch_id: int) -> None:
-        mart.merge(changed, METRICS_KEY)
+        mart.merge(materialize(changed, mart.spark), METRICS_KEY)
 
     return start_updates(metrics_mart(by_reporting_week(vacancies), professions), update, target, every)
 
@@ -48,7 +52,7 @@ def start_weekly_skills(
     mart = open_mart(vacancies.sparkSession, target, "skills")
 
     def update(changed: DataFrame, _batch_id: int) -> None:
-        risers = materialize(most_mentioned(changed, per_date=True))
+        risers = materialize(most_mentioned(changed, per_date=True), mart.spark)
         stored = mart.read().join(risers.select("dt").distinct(), "dt", "semi")
         contenders = risers.unionByName(stored).groupBy(*SKILLS_KEY).agg(F.max("cnt").alias("cnt"))
         mart.replace_partitions(most_mentioned(contenders, per_date=True))

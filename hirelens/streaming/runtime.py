@@ -22,12 +22,16 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark skips a file that is dated a week before the newest, as a restored or copied one may be.
+MAX_FILE_AGE = "36500d"
+
 REPLAY_BATCHES = 3
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the declared schema of ``table``."""
-    return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(TABLES[table])
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE).parquet(folder)
 
 
 def replay(spark: SparkSession, source: Location, table: str, columns: Sequence[str] = ("*",)) -> DataFrame:

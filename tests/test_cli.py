@@ -44,7 +44,8 @@ def test_a_jdbc_url_takes_its_credentials_from_the_environment(monkeypatch):
     monkeypatch.setenv("DB_PASSWORD", credentials["password"])
     monkeypatch.setenv("DB_CONNECTIONS", "3")
     options = parse(f"backfill_run --source {url} --target out")
-    assert (options["source"], options["target"]) == (Database(url, credentials, connections=3), "out")
+    assert options["source"] == Database(url, credentials | {"driver": "org.postgresql.Driver"}, connections=3)
+    assert options["target"] == "out"
 
 
 def test_a_job_writes_its_target_and_saves_its_result(spark, source_of, target, monkeypatch):

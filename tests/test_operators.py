@@ -103,7 +103,7 @@ def test_pairs_count_oversized_baskets_in_full(spark, monkeypatch):
 def test_frequent_sets_of_every_size(spark):
     rng = random.Random(1)
     baskets = [(sorted(rng.sample("abcdefghij", rng.randrange(7))), rng.randint(1, 3)) for _ in range(60)]
-    baskets.append((list("bcdfh"), 8))
+    baskets.append((list("bcdfhij"), 8))
     found = cooccurrence.frequent_sets(tuples(spark, BASKETS, baskets), min_weight=8)
     assert bag(found) == Counter(brute_force.subset_weights(baskets, range(2, 8), min_weight=8).items())
 

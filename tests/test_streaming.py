@@ -1,6 +1,8 @@
 """Streams resume after a stop without losing or doubling rows, and count late rows."""
 
+import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -38,6 +40,7 @@ def test_a_skill_below_the_top_keeps_its_count_and_can_displace_another(spark, s
     skills = stream_weekly_skills(spark, source, target).select("name", "cnt")
 
     assert sorted(skills.collect()) == [*((name, 2) for name in leaders[:49]), ("wanted late", 3)]
+    assert len(skills.inputFiles()) == 1
 
 
 @pytest.mark.usefixtures("either_join")
@@ -51,6 +54,18 @@ def test_an_announcement_is_made_once_and_never_changed(spark, source_of, target
     assert sorted(announced.collect()) == [(1, 1, "Java data engineer"), (1, 2, "Java")]
 
 
+def test_a_file_counts_however_old_it_is_dated(spark, source_of, target):
+    source = source_of(vacancies=[posting(1)])
+    stream_new_postings(spark, source, target)
+
+    seen = set(Path(source).glob("*/*.parquet"))
+    write_tables(source, vacancies=[posting(2)])
+    [restored] = set(Path(source).glob("*/*.parquet")) - seen
+    os.utime(restored, (1e9, 1e9))
+
+    assert sorted(row.vacancy_id for row in stream_new_postings(spark, source, target).collect()) == [1, 2]
+
+
 def test_every_match_is_announced_with_the_values_of_one_of_its_rows(spark, odd_source):
     sql = "SELECT vacancy_id, profession_id, profession, city_id, loaded_at FROM ({{matched_postings}})"
     sightings = {row for row in bag(run_sql(odd_source, expand(sql))) if row[0] is not None}
