@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hirelens.periods import DAY, FIRST_COLLECTED_DAY, LAST_COLLECTED_DAY, RUN_DATE
 from hirelens.sources import Location, files, materialize, read_table, read_vacancies, scratch_folder
 
+# The area that the daily searches are made in.
 DEFAULT_CITY = 1
 
 

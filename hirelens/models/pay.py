@@ -16,16 +16,16 @@ from hirelens.sources import Location, materialize, read_vacancies, scratch_fold
 
 FIELDS = ("city_id", "experience", "schedule")
 
-# Pay this many times above or below the median is taken to be mistyped and is not learnt from.
+# Pay this many times above or below the geometric mean is taken to be mistyped and is not learnt from.
 MISTYPED_FACTOR = 20
 
 # Estimates are held within this range, whatever tokens a posting piles up.
 LOWEST_ESTIMATE, HIGHEST_ESTIMATE = 1e-2, 1e12
 
 
-def train_pay_model(postings: DataFrame, median_pay: float, target: str) -> PipelineModel:
+def train_pay_model(postings: DataFrame, typical_pay: float, target: str) -> PipelineModel:
     """Fit and save a sparse linear model of log pay, in which every token multiplies pay by a factor of its own."""
-    plausible = (pay() / median_pay).between(1 / MISTYPED_FACTOR, MISTYPED_FACTOR)
+    plausible = (pay() / typical_pay).between(1 / MISTYPED_FACTOR, MISTYPED_FACTOR)
     examples = with_tokens(postings.where(has_pay() & plausible), FIELDS).select("tokens", F.log(pay()).alias("label"))
     stages = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**16, binary=True),
@@ -50,8 +50,8 @@ def salary_model(
     """
     target = target or scratch_folder(spark, "model")
     training, held_out = split_by_day(read_vacancies(spark, source), holdout_start)
-    [(median_pay,)] = training.agg(F.percentile_approx(pay(), 0.5)).collect()
-    model = train_pay_model(training, median_pay, target)
+    [(typical_pay, median_pay)] = training.agg(F.exp(F.avg(F.log(pay()))), F.percentile_approx(pay(), 0.5)).collect()
+    model = train_pay_model(training, typical_pay, target)
     scored = materialize(estimate_pay(held_out, model).select("vacancy_id", "dt", pay().alias("pay"), "predicted_pay"))
 
     def error(estimate: Column) -> Column:

@@ -21,16 +21,22 @@ TITLE_WORD_CHARACTERS = r"\p{L}\p{N}+#"
 def with_tokens(postings: DataFrame, fields: Sequence[str] = (), title_weight: int = 1) -> DataFrame:
     """Add ``tokens``, never null: hashes of the title's words and word pairs, of the skills and of ``fields``.
 
-    Hashing keeps a model's size fixed however the free-text vocabulary grows.
+    Hashing keeps a model's size fixed however the free-text vocabulary grows. Text passes through upper case first,
+    so that "Straße" and "STRASSE" are the same word.
     """
+
+    def skill_token(skill: Column) -> Column:
+        return F.hash(F.lit("skills"), clean_skill(F.upper(skill)))
+
+    title_words = words(normalized_title(F.upper("profession")), TITLE_WORD_CHARACTERS)
     singles = F.transform("title_words", lambda word: F.hash(word))
     pairs = F.transform("title_words", lambda word, index: F.hash(F.get("title_words", index - 1), word))
     title = F.flatten(F.array_repeat(F.array_union(singles, pairs), title_weight))
-    skills = F.transform(F.coalesce("skills", F.array()), lambda skill: F.hash(F.lit("skills"), clean_skill(skill)))
+    skills = F.array_distinct(F.transform(F.coalesce("skills", F.array()), skill_token))
     values = F.array(*(F.hash(F.lit(field), field) for field in fields))
     return (
-        postings.withColumn("title_words", F.coalesce(words(normalized_title(), TITLE_WORD_CHARACTERS), F.array()))
-        .withColumn("tokens", F.concat(title, F.array_distinct(skills), values))
+        postings.withColumn("title_words", F.coalesce(title_words, F.array()))
+        .withColumn("tokens", F.concat(title, skills, values))
         .drop("title_words")
     )
 

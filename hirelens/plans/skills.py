@@ -7,6 +7,8 @@ from hirelens.operators.matching import match_professions
 from hirelens.operators.ranking import top_k
 
 SKILLS_KEY = ("city_id", "profession_id", "dt", "name")
+
+# Rows that one run keeps for each profession.
 TOP_SKILLS = 50
 
 

@@ -8,8 +8,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of hot join keys even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression takes longer than planning the wide aggregates.
+    # Recording the Python call site of every expression slows down building the wide aggregates.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and stream batches run the same generated code again and again; keep it compiled and shared.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

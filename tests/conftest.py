@@ -17,10 +17,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
-    # Hundreds of small queries spend more time compiling generated code than running it.
     "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.sql.codegen.cache.maxEntries": "3000",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Far from UTC and off the full hour, so that a job which leans on the session's time zone fails.
     "spark.sql.session.timeZone": "Australia/Darwin",
 }

@@ -15,6 +15,7 @@ from hirelens.models.labels import experience_classifier, profession_classifier
 from hirelens.models.pay import salary_model
 from hirelens.models.segments import posting_segments
 from hirelens.models.suggestions import skill_suggestions
+from hirelens.models.training import with_tokens
 from hirelens.operators import cooccurrence
 from hirelens.periods import DAY, HOLDOUT_START, RUN_DATE, WEEK
 from hirelens.vocabulary import EXPERIENCE_LEVELS
@@ -46,6 +47,12 @@ def skill_sets(source: str) -> dict[int, list[str]]:
     return sets
 
 
+def test_tokens_do_not_depend_on_case(spark):
+    rows = [posting(title=text, skills=[text, None]) for text in ("Повар, Straße", "ПОВАР, STRASSE", "повар")]
+    first, second, third = with_tokens(frame(spark, "vacancies", rows)).select("tokens").collect()
+    assert first == second != third
+
+
 def test_the_pay_model_halves_the_error_of_the_median(spark, market, target):
     scored = salary_model(spark, market, target)
     error = statistics.median(abs(math.log(row.predicted_pay / row.pay)) for row in scored.collect() if row.pay)
