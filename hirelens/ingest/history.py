@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.dates import utc_hour
-from hirelens.operators.joins import split_hot_keys
-from hirelens.operators.ranking import with_positions
-from hirelens.sources import Location, materialize, read_table, save_table
+from hirelens.operators.joins import as_lookup, lookup_join, split_hot_keys
+from hirelens.operators.ranking import with_row_numbers
+from hirelens.sources import Location, read_table, save_table
 
 # A posting with more rows than this is not sorted in a single task.
 MAX_SORTED_ROWS = 10_000
@@ -42,19 +41,16 @@ def _versions_by_window(sightings: DataFrame) -> DataFrame:
 
 
 def _versions_by_position(sightings: DataFrame) -> DataFrame:
-    """Rows are numbered hour by hour, and find their neighbours in time by a join on that number."""
-
-    def numbered(rows: DataFrame) -> DataFrame:
-        placed = with_positions(materialize(rows), ["vacancy_id"], ["valid_from"], utc_hour("valid_from"), F.lit(1))
-        return materialize(placed.drop("group_size"))
-
-    place = F.col("preceding")
-    offers = numbered(sightings.groupBy("vacancy_id", "valid_from").agg(F.max("offer").alias("offer")))
-    repeats = offers.select("vacancy_id", (place + 1).alias("preceding"), "offer")
-    starts = numbered(offers.join(repeats, repeats.columns, "anti").drop("preceding"))
-    ends = starts.select("vacancy_id", (place - 1).alias("preceding"), F.col("valid_from").alias("valid_to"))
-    versions = starts.join(ends, ["vacancy_id", "preceding"], "left")
-    return versions.withColumn("version", (place + 1).cast("int")).drop("preceding")
+    """Rows are numbered by a parallel sort, and find their neighbours in time by a join on that number."""
+    in_time = ["vacancy_id", "valid_from"]
+    offers = with_row_numbers(sightings.groupBy(*in_time).agg(F.max("offer").alias("offer")), in_time)
+    repeats = offers.selectExpr("vacancy_id", "position + 1 AS position", "offer")
+    starts = with_row_numbers(offers.join(repeats, repeats.columns, "anti").drop("position"), in_time)
+    ends = starts.selectExpr("vacancy_id", "position - 1 AS position", "valid_from AS valid_to")
+    firsts = as_lookup(starts.groupBy("vacancy_id").agg(F.min("position").alias("first_position")))
+    versions = lookup_join(starts.join(ends, ["vacancy_id", "position"], "left"), firsts, ["vacancy_id"])
+    version = (F.col("position") - F.col("first_position") + 1).cast("int")
+    return versions.withColumn("version", version).drop("position", "first_position")
 
 
 def vacancy_salary_history(spark: SparkSession, source: Location, target: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hirelens.operators.joins import lookup_join
@@ -43,43 +43,13 @@ def with_row_numbers(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     return placed.withColumn("position", F.col("position") - F.lit(gaps)[F.col("part")]).drop("part")
 
 
-def with_positions(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], band: Column, weight: Column
-) -> DataFrame:
-    """Add ``preceding``, the ``weight`` that sorts before a row in its group, and ``group_size``, that of the group.
-
-    ``band`` is a coarse version of ``order``: it never falls as ``order`` rises. Each band is sorted on its own and
-    only the band totals of a group meet in one task. ``rows`` is read twice, so pass it materialized.
-    """
-    rows = rows.withColumns({"band": band, "band_weight": weight})
-    group = Window.partitionBy(*keys)
-    bands = (
-        rows.groupBy(*keys, "band")
-        .agg(F.sum("band_weight").alias("band_size"))
-        .select(
-            *keys,
-            "band",
-            (F.sum("band_size").over(group.orderBy("band")) - F.col("band_size")).alias("preceding"),
-            F.sum("band_size").over(group).alias("group_size"),
-        )
-    )
-    earlier = Window.partitionBy(*keys, "band").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        lookup_join(rows, materialize(bands), [*keys, "band"])
-        .withColumn("preceding", F.col("preceding") + F.zeroifnull(F.sum("band_weight").over(earlier)))
-        .drop("band", "band_weight")
-    )
-
-
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
     """Per group, ``group_size`` and one column per entry of ``fractions``: that percentile of a positive ``value``.
 
     The percentile for ``p`` lies at position ``p * (n - 1)`` of the sorted values, interpolated linearly. Spark's
     ``percentile`` gives the same, but holds all distinct values of a group in the memory of one task.
     """
-    counted = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("repeats")))
-    band = F.floor(F.log(value) * BANDS_PER_LOG_UNIT)
-    placed = with_positions(counted, keys, [value], band, F.col("repeats"))
+    placed = _place_values(rows, keys, value)
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(F.col("preceding") <= position, F.col(value)))
@@ -90,3 +60,25 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fraction
         return below + (above - below) * (position - F.floor(position))
 
     return placed.groupBy(*keys, "group_size").agg(*(percentile(p).alias(name) for name, p in fractions.items()))
+
+
+def _place_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each distinct ``value`` of a group with ``preceding``, the group's rows below it, and ``group_size``.
+
+    Values are cut into narrow bands. Each band is sorted on its own, and only a group's band totals meet in one task.
+    """
+    counted = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("repeats")))
+    counted = counted.withColumn("band", F.floor(F.log(value) * BANDS_PER_LOG_UNIT))
+    group = Window.partitionBy(*keys)
+
+    def rows_before(ordered: WindowSpec) -> Column:
+        return F.sum("repeats").over(ordered) - F.col("repeats")
+
+    bands = (
+        counted.groupBy(*keys, "band")
+        .agg(F.sum("repeats").alias("repeats"))
+        .withColumns({"preceding": rows_before(group.orderBy("band")), "group_size": F.sum("repeats").over(group)})
+        .drop("repeats")
+    )
+    preceding = F.col("preceding") + rows_before(Window.partitionBy(*keys, "band").orderBy(value))
+    return lookup_join(counted, materialize(bands), [*keys, "band"]).withColumn("preceding", preceding)

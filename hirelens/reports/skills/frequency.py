@@ -17,6 +17,9 @@ from hirelens.reports.skills.lists import each_skill_and_total, matched_skills,
 from hirelens.sources import Location, read_postings, read_vacancies
 from hirelens.vocabulary import EXPERIENCE_LEVELS, SENIOR_LEVELS
 
+# Every scan task makes a sketch per month. They are merged in this many lanes first, not all in the month's one task.
+MERGE_LANES = 256
+
 
 def skill_shares(vacancies: DataFrame, professions: DataFrame) -> DataFrame:
     """Per month and profession, the rows that have each skill and their share of the rows that have any."""
@@ -163,11 +166,14 @@ def sketched_top_skills(vacancies: DataFrame, share: float = 0.005, error: float
     off by at most ``3.5 / m`` of the total; it is sized for half of ``error``, and the cut is made midway.
     """
     tracked, at_most = math.ceil(3.5 / (error / 2)), math.ceil(1 / (share - error))
-    leaders = F.expr(f"approx_top_k(skill, {at_most}, {tracked})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {at_most})")
     return (
         row_skills(vacancies.where(F.col("dt").isNotNull()))
-        .groupBy(month_start().alias("month_start"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_mentions"))
+        .select(month_start().alias("month_start"), "skill", (F.spark_partition_id() % MERGE_LANES).alias("lane"))
+        .groupBy("month_start", "lane")
+        .agg(F.expr(f"approx_top_k_accumulate(skill, {tracked})").alias("sketch"), F.count("*").alias("mentions"))
+        .groupBy("month_start")
+        .agg(leaders.alias("leaders"), F.sum("mentions").alias("total_mentions"))
         .select("month_start", F.inline("leaders").alias("skill", "mention_estimate"), "total_mentions")
         .where(F.col("mention_estimate") >= (share - error / 2) * F.col("total_mentions"))
     )

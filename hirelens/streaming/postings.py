@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hirelens.operators.joins import as_lookup, lookup_join
 from hirelens.operators.matching import match_professions
 from hirelens.sources import FolderTable, Location, materialize, read_table, scratch_folder
 from hirelens.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, struct_of
@@ -69,7 +70,8 @@ def start_listing_spells(vacancies: DataFrame, target: str, every: str | None =
             return
         days = batch.groupBy("vacancy_id", F.col("dt").alias("first_dt")).agg(F.count("*").alias("sightings"))
         days = materialize(days.withColumn("last_dt", F.col("first_dt")))
-        affected = materialize(table.read().join(days, "vacancy_id", "semi"))
+        sighted = as_lookup(days.select("vacancy_id").distinct())
+        affected = materialize(lookup_join(table.read(), sighted, ["vacancy_id"], "semi"))
         spells = join_spells(affected.unionByName(days))
         table.merge(spells, ["vacancy_id", "last_dt"], retired=affected, progress=batch_id)
 

@@ -1,6 +1,7 @@
 """What all streams share: their sources, how they are started, and the replay of stored tables."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -27,6 +28,9 @@ MAX_FILE_AGE = "36500d"
 
 REPLAY_BATCHES = 3
 
+# Streams start one at a time, so that none takes the session's settings away from under another.
+_starting = threading.Lock()
+
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the declared schema of ``table``."""
@@ -64,7 +68,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, target: str, every: str
     It looks for new files ``every`` interval, such as "5 minutes". Without one, it takes what is there and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _session_defaults(spark, LARGE_STATE_SETTINGS):
+    with _starting, _session_defaults(spark, LARGE_STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{target}/checkpoint").trigger(**trigger).start()
 
 
