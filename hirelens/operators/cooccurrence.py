@@ -8,45 +8,57 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.operators.joins import lookup_join, spread_out
+from hirelens.operators.joins import lookup_join, split_hot_keys, spread_out
 from hirelens.sources import materialize
 
-# The most items whose pairs one row may expand into. Larger baskets are passed as one row per item.
+# The most items whose pairs one row may expand into.
 MAX_BASKET_ITEMS = 1024
 
+# Up to this many items, forming a basket's pairs costs less than taking its rare items out first.
+SHORT_BASKET_ITEMS = 32
+
 # Passes that share one plan. The many small sets of the first passes are cheaper to form again than to store.
 PASSES_PER_CUT = 4
 
 
-def pair_counts(baskets: DataFrame, oversized: DataFrame | None, min_weight: int) -> DataFrame:
+def baskets_of(rows: DataFrame, items: Column) -> DataFrame:
+    """Materialize each distinct sorted array of ``items`` once, with its number of ``rows`` and an id, ``basket``."""
+    baskets = rows.groupBy(items.alias("items")).agg(F.count("*").alias("weight"))
+    return materialize(baskets.withColumn("basket", F.monotonically_increasing_id())).where(F.size("items") > 0)
+
+
+def common_items(baskets: DataFrame, min_weight: int, oversized: DataFrame | None = None) -> DataFrame:
+    """Materialize every ``item`` that is in baskets of ``min_weight`` or more, with that ``weight``."""
+    counts = _members(baskets, oversized).groupBy("item").agg(F.sum("weight").alias("weight"))
+    return materialize(counts.where(F.col("weight") >= min_weight))
+
+
+def pair_counts(baskets: DataFrame, min_weight: int, oversized: DataFrame | None = None) -> DataFrame:
     """Every pair of items, ``a`` below ``b``, that is in baskets of ``min_weight`` or more, with that ``weight``.
 
-    ``oversized`` holds the baskets beyond ``MAX_BASKET_ITEMS`` as rows of ``basket``, ``item`` and ``weight``. They
-    count in full, but as few of their pairs as possible are ever formed:
+    ``oversized`` holds further baskets, too large for an array, as rows of ``basket``, ``item`` and ``weight``. Long
+    baskets count in full. But unless they measure as the lesser part of the work, few of their pairs are ever formed:
 
-    * an item below ``min_weight`` is in no qualifying pair, and is dropped from them first;
+    * an item below ``min_weight`` is in no qualifying pair and is dropped, after which equal baskets count as one;
     * the very largest, as long as they weigh less than ``min_weight`` together, cannot make a pair qualify on their
       own, so they are only looked up for the pairs that other baskets have;
-    * the others are cut into blocks, and their pairs of blocks are spread over the cluster.
+    * others beyond ``MAX_BASKET_ITEMS`` are cut into blocks, and their pairs of blocks are spread over the cluster.
     """
-    if oversized is None:
-        return _summed(_pairs_within(baskets)).where(F.col("weight") >= min_weight)
-
-    baskets = materialize(baskets)
-    mentions = baskets.select(F.explode("items").alias("item"), "weight").unionByName(oversized.drop("basket"))
-    common = mentions.groupBy("item").agg(F.sum("weight").alias("weight")).where(F.col("weight") >= min_weight)
-    members = materialize(lookup_join(oversized, materialize(common.select("item")), ["item"], "semi"))
-    sizes = materialize(members.groupBy("basket", "weight").agg(F.count("*").alias("size")))
-
-    giants, spare_weight = [], min_weight - 1
-    for basket in sizes.orderBy(F.desc("size"), "basket").take(min_weight - 1):
-        if basket.weight <= spare_weight:
-            giants.append(basket.basket)
-            spare_weight -= basket.weight
-
-    is_giant = F.col("basket").isin(giants)
-    counts = _summed(_pairs_within(baskets).unionByName(_pairs_by_blocks(members.where(~is_giant), sizes)))
-    return _with_giants(counts, members.where(is_giant)).where(F.col("weight") >= min_weight)
+    qualifies, is_long = F.col("weight") >= min_weight, F.size("items") > SHORT_BASKET_ITEMS
+    if oversized is None and _are_mostly_short(baskets):
+        return _summed(_pairs_within(baskets)).where(qualifies)
+
+    common = common_items(baskets, min_weight, oversized).select("item")
+    members = materialize(lookup_join(_members(baskets.where(is_long), oversized), common, ["item"], "semi"))
+    fitting, large = split_hot_keys(members, "basket", F.count("*"), MAX_BASKET_ITEMS)
+    pruned = (
+        fitting.groupBy("basket", "weight")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .groupBy("items")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    pairs = _pairs_within(baskets.where(~is_long)).union(_pairs_within(spread_out(pruned)))
+    return (_summed(pairs) if large is None else _summed_with_large(pairs, large, min_weight)).where(qualifies)
 
 
 def frequent_sets(baskets: DataFrame, min_weight: int) -> DataFrame:
@@ -98,6 +110,19 @@ def _after_position(array: str) -> Column:
     return F.slice(array, F.col("position") + 2, F.size(array))
 
 
+def _are_mostly_short(baskets: DataFrame) -> bool:
+    size = F.size("items").cast("bigint")
+    excess_of_long = F.sum(F.when(size > SHORT_BASKET_ITEMS, 1).otherwise(-1) * size * size)
+    [(has_too_many,)] = baskets.agg((excess_of_long > 0) | (F.max(size) > MAX_BASKET_ITEMS)).collect()
+    return not has_too_many
+
+
+def _members(baskets: DataFrame, oversized: DataFrame | None) -> DataFrame:
+    """One row per ``basket`` and ``item``. The ids of the two kinds of basket are kept apart."""
+    members = baskets.selectExpr("'listed ' || basket AS basket", "explode(items) AS item", "weight")
+    return members if oversized is None else members.union(oversized.selectExpr("string(basket)", "item", "weight"))
+
+
 def _pairs_within(baskets: DataFrame) -> DataFrame:
     firsts = baskets.select("*", F.posexplode("items").alias("position", "a"))
     return firsts.select("a", F.explode(_after_position("items")).alias("b"), "weight")
@@ -107,6 +132,19 @@ def _summed(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
 
 
+def _summed_with_large(pairs: DataFrame, members: DataFrame, min_weight: int) -> DataFrame:
+    sizes = materialize(members.groupBy("basket", "weight").agg(F.count("*").alias("size")))
+    giants, spare_weight = [], min_weight - 1
+    for basket in sizes.orderBy(F.desc("size"), "basket").take(min_weight - 1):
+        if basket.weight <= spare_weight:
+            giants.append(basket.basket)
+            spare_weight -= basket.weight
+
+    is_giant = F.col("basket").isin(giants)
+    counts = _summed(pairs.unionByName(_pairs_by_blocks(members.where(~is_giant), sizes)))
+    return _with_giants(counts, members.where(is_giant))
+
+
 def _pairs_by_blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
     block_counts = sizes.select("basket", F.ceil(F.col("size") / MAX_BASKET_ITEMS).alias("blocks"))
     blocks = (

@@ -81,8 +81,7 @@ class SkillSets:
 
     def links(self, min_postings: int = MIN_LINK_POSTINGS) -> DataFrame:
         """Skills ``a`` and ``b`` that at least ``min_postings`` postings both have, with that number as ``weight``."""
-        baskets = self.lists.groupBy(F.col("skills").alias("items")).agg(F.count("*").alias("weight"))
         oversized = self.oversized
         if oversized is not None:
             oversized = oversized.selectExpr("vacancy_id AS basket", "skill AS item", "1L AS weight")
-        return cooccurrence.pair_counts(baskets, oversized, min_postings)
+        return cooccurrence.pair_counts(cooccurrence.baskets_of(self.lists, F.col("skills")), min_postings, oversized)

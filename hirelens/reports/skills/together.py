@@ -16,20 +16,10 @@ from hirelens.sources import Location, materialize, read_vacancies
 
 def pair_associations(vacancies: DataFrame, min_rows: int = 5) -> DataFrame:
     """Confidence and lift of each two skills that at least ``min_rows`` rows both have."""
-    baskets = materialize(
-        vacancies.groupBy(F.sort_array(clean_skills()).alias("items"))
-        .agg(F.count("*").alias("weight"))
-        .withColumn("basket", F.monotonically_increasing_id())
-    ).where(F.size("items") > 0)
-    is_oversized = F.size("items") > cooccurrence.MAX_BASKET_ITEMS
-    [(row_cnt, any_oversized)] = baskets.agg(F.sum("weight"), F.bool_or(is_oversized)).collect()
-
-    members = baskets.withColumn("item", F.explode("items"))
-    oversized = members.where(is_oversized).drop("items") if any_oversized else None
-    pairs = cooccurrence.pair_counts(baskets.where(~is_oversized), oversized, min_rows)
-    pairs = pairs.toDF("skill_a", "skill_b", "pair_cnt")
-    singles = members.groupBy("item").agg(F.sum("weight").alias("weight"))
-    singles = materialize(singles.where(F.col("weight") >= min_rows))
+    baskets = cooccurrence.baskets_of(vacancies, F.sort_array(clean_skills()))
+    [(row_cnt,)] = baskets.agg(F.sum("weight")).collect()
+    singles = cooccurrence.common_items(baskets, min_rows)
+    pairs = cooccurrence.pair_counts(baskets, min_rows).toDF("skill_a", "skill_b", "pair_cnt")
     for side in "ab":
         pairs = lookup_join(pairs, singles.toDF(f"skill_{side}", f"{side}_cnt"), [f"skill_{side}"])
 

@@ -18,8 +18,6 @@ from tests import brute_force
 from tests.compare import bag
 from tests.samples import tuples
 
-BASKETS = "items array<string>, weight bigint"
-
 
 def network_of(spark, links) -> Network:
     return Network.of(tuples(spark, "a string, b string, weight bigint", ((*ends, n) for ends, n in links.items())))
@@ -85,17 +83,19 @@ def test_ancestors_at_any_depth_and_around_cycles(spark):
 
 
 @pytest.mark.usefixtures("either_join")
-def test_pairs_count_oversized_baskets_in_full(spark, monkeypatch):
+def test_pairs_count_baskets_of_every_length_in_full(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "SHORT_BASKET_ITEMS", 3)
     monkeypatch.setattr(cooccurrence, "MAX_BASKET_ITEMS", 6)
     rng, items = random.Random(1), [f"item {number}" for number in range(60)]
-    small = [(sorted(rng.sample(items[:25], rng.randrange(7))), rng.randint(1, 3)) for _ in range(60)]
-    large = [(sorted(rng.sample(items, size)), weight) for size, weight in ((60, 1), (50, 7), (40, 2), (30, 1), (9, 2))]
-    members = [(basket, item, weight) for basket, (listed, weight) in enumerate(large) for item in listed]
+    listed = [(sorted([*rng.sample(items[:25], rng.randrange(9)), f"rare {n}"]), rng.randint(1, 3)) for n in range(60)]
+    large = [(sorted(rng.sample(items, size)), weight) for size, weight in ((60, 1), (50, 7), (40, 2), (30, 1), (5, 2))]
+    members = [(basket, item, weight) for basket, (content, weight) in enumerate(large) for item in content]
 
+    rows = tuples(spark, "items array<string>", ((content,) for content, weight in listed for _ in range(weight)))
     oversized = tuples(spark, "basket bigint, item string, weight bigint", members)
-    found = cooccurrence.pair_counts(tuples(spark, BASKETS, small), oversized, min_weight=5)
+    found = cooccurrence.pair_counts(cooccurrence.baskets_of(rows, F.col("items")), 5, oversized)
 
-    expected = brute_force.subset_weights(small + large, [2], min_weight=5)
+    expected = brute_force.subset_weights(listed + large, [2], min_weight=5)
     assert bag(found) == Counter((*pair, weight) for pair, weight in expected.items())
 
 
@@ -104,7 +104,7 @@ def test_frequent_sets_of_every_size(spark):
     rng = random.Random(1)
     baskets = [(sorted(rng.sample("abcdefghij", rng.randrange(7))), rng.randint(1, 3)) for _ in range(60)]
     baskets.append((list("bcdfhij"), 8))
-    found = cooccurrence.frequent_sets(tuples(spark, BASKETS, baskets), min_weight=8)
+    found = cooccurrence.frequent_sets(tuples(spark, "items array<string>, weight bigint", baskets), min_weight=8)
     assert bag(found) == Counter(brute_force.subset_weights(baskets, range(2, 8), min_weight=8).items())
 
 

@@ -9,7 +9,7 @@ from hirelens.crosscheck import crosscheck_sql
 from hirelens.operators import cooccurrence
 from hirelens.reports.skills.lists import SkillSets
 from hirelens.reports.skills.spelling import spelling_map
-from hirelens.reports.skills.together import skill_centrality, skill_communities, skill_pairs
+from hirelens.reports.skills.together import pair_associations, skill_centrality, skill_communities, skill_pairs
 from hirelens.sources import read_vacancies
 from tests import brute_force
 from tests.compare import assert_matches_sql, bag, run_sql
@@ -28,10 +28,17 @@ def test_a_posting_with_a_third_of_all_rows_is_not_gathered_but_counts_in_full(s
 
 
 def test_long_lists_count_in_the_pairs(spark, odd_source, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "SHORT_BASKET_ITEMS", 2)
     monkeypatch.setattr(cooccurrence, "MAX_BASKET_ITEMS", 4)
     assert_matches_sql(skill_pairs(spark, odd_source), odd_source, crosscheck_sql("skill_pairs"))
 
 
+def test_a_billion_pairs_of_rare_skills_are_never_formed(spark):
+    rare = "transform(sequence(1, 1000), n -> id || '/' || n)"
+    vacancies = spark.range(2000).selectExpr(f"array('git', 'sql') || {rare} AS skills")
+    assert pair_associations(vacancies).collect() == [("git", "sql", 2000, 2000, 2000, 1.0, 1.0, 1.0)]
+
+
 def test_centrality_is_the_pagerank_of_the_links(spark, odd_source):
     links, rows = links_in(odd_source), skill_centrality(spark, odd_source).collect()
     assert {row.skill: row.score for row in rows} == pytest.approx(brute_force.pagerank(links), rel=1e-8)
