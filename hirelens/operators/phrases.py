@@ -6,7 +6,9 @@ runs of bytes, called grams, that start ``STRIDE`` bytes apart, and a phrase is
 join on the gram thus finds every occurrence, and only those few candidates are compared in full. UTF-8 text contains
 a phrase exactly if its bytes contain the phrase's bytes.
 
-Phrases too short to be indexed like this share one key, at a negative offset, which every text looks up once.
+Two further keys stand at negative offsets. Phrases too short to be indexed share one, which every sampled text looks
+up once. All phrases share the other, which a very long text looks up in place of its grams: it could hold a phrase so
+often that checking every occurrence would take quadratic time.
 """
 
 from pyspark.sql import DataFrame
@@ -17,13 +19,16 @@ from hirelens.sources import materialize
 
 GRAM_BYTES = 4
 STRIDE = 3
+MAX_SAMPLED_BYTES = 16 * 1024
+
+SHORT_PHRASES, ALL_PHRASES = -STRIDE, -1
 
 # Over how many tasks the texts with one common gram are spread when the phrases are too many to broadcast.
 GRAM_SALTS = 64
 
 # Whether the candidate is the phrase's first occurrence in the text, so that each pair is found once.
 IS_FIRST_OCCURRENCE = """
-    CASE WHEN needle_at < 0 THEN haystack_at < 0 AND contains(searched_text, phrase)
+    CASE WHEN needle_at < 0 THEN haystack_at = needle_at AND contains(searched_text, phrase)
          ELSE haystack_at >= needle_at
               AND substring(haystack, haystack_at - needle_at + 1, needle_bytes) = needle
               AND octet_length(substring_index(searched_text, phrase, 1)) = haystack_at - needle_at
@@ -50,18 +55,20 @@ def join_phrases(rows: DataFrame, text: str, phrases: DataFrame, condition: str
 
 def _index(phrases: DataFrame) -> DataFrame:
     is_long = f"octet_length(phrase) >= {GRAM_BYTES + STRIDE - 1}"
+    offsets = f"if({is_long}, sequence(0, {STRIDE - 1}), array({SHORT_PHRASES}))"
     return phrases.where("phrase IS NOT NULL").selectExpr(
         "*",
         "CAST(phrase AS binary) AS needle",
         "octet_length(phrase) AS needle_bytes",
-        f"explode(if({is_long}, sequence(0, {STRIDE - 1}), array(-{STRIDE}))) AS needle_at",
+        f"explode({offsets} || array({ALL_PHRASES})) AS needle_at",
     )
 
 
 def _probe(rows: DataFrame, text: str, index: DataFrame, condition: str) -> DataFrame:
-    last_gram = f"greatest(octet_length(`{text}`) - {GRAM_BYTES}, -{STRIDE})"
+    length = f"octet_length(`{text}`)"
+    grams = f"sequence({SHORT_PHRASES}, greatest({length} - {GRAM_BYTES}, {SHORT_PHRASES}), {STRIDE})"
     sampled = rows.selectExpr("*", f"`{text}` AS searched_text", f"CAST(`{text}` AS binary) AS haystack").selectExpr(
-        "*", f"explode(sequence(-{STRIDE}, {last_gram}, {STRIDE})) AS haystack_at"
+        "*", f"explode(if({length} > {MAX_SAMPLED_BYTES}, array({ALL_PHRASES}), {grams})) AS haystack_at"
     )
     same_gram = f"{_gram('haystack', 'haystack_at')} = {_gram('needle', 'needle_at')}"
     found = sampled.join(index, F.expr(f"{same_gram} AND {IS_FIRST_OCCURRENCE} AND ({condition})"))
@@ -70,4 +77,4 @@ def _probe(rows: DataFrame, text: str, index: DataFrame, condition: str) -> Data
 
 def _gram(data: str, offset: str) -> str:
     """Join key of the gram at ``offset``: a hash, since Spark probes integer keys much faster than binary ones."""
-    return f"if({offset} < 0, 0, hash(substring({data}, {offset} + 1, {GRAM_BYTES})))"
+    return f"if({offset} < 0, {offset}, hash(substring({data}, {offset} + 1, {GRAM_BYTES})))"

@@ -23,7 +23,8 @@ def matches(spark, titles, professions, **options) -> Counter:
 def test_phrase_search_finds_exactly_the_substrings(spark):
     # Few letters, of one to four bytes, make phrases overlap and repeat at every alignment.
     rng, letters = random.Random(1), "aaaбб€🚀 "
-    texts = ["".join(rng.choices(letters, k=rng.randrange(30))) for _ in range(300)] + ["a" * 5000 + "€б🚀", None]
+    texts = ["".join(rng.choices(letters, k=rng.randrange(30))) for _ in range(300)] + [None]
+    texts += ["a" * 5000 + "€б🚀", "x" * 200_000 + "aaa€б🚀" * 20_000]
     phrases = {"".join(rng.choices(letters, k=rng.randrange(9))) for _ in range(200)} | {"", "aaa€б🚀", None}
 
     rows = tuples(spark, "text string", zip(texts))
