@@ -1,14 +1,15 @@
 """Reachability in graphs of any depth.
 
 Every loop here halves what is left to do, so its steps grow with the logarithm of the longest path. Each step is
-materialized, which keeps plans short and bounds the work that a lost executor takes with it.
+materialized, which keeps plans short and bounds the work that a lost executor takes with it, and then takes the place
+of the step before.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.joins import as_lookup, lookup_join
-from hirelens.sources import materialize
+from hirelens.sources import advance, materialize, release
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -16,6 +17,10 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
     A node without a row is the end of its path.
     """
+    return _paths_to_ends(pointers).drop("moving")
+
+
+def _paths_to_ends(pointers: DataFrame) -> DataFrame:
     paths = materialize(pointers.select("node", "target", F.lit(1).alias("hops"), F.lit(True).alias("moving")))
     while True:
         onward = paths.toDF("target", "next_target", "next_hops", "next_moving")
@@ -25,31 +30,38 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
             F.coalesce("next_moving", F.lit(False)).alias("moving"),
         )
-        paths = materialize(jumped.unionByName(paths.where(~F.col("moving"))))
+        paths = advance(paths, jumped.unionByName(paths.where(~F.col("moving"))))
         if paths.where("moving").isEmpty():
-            return paths.drop("moving")
+            return paths
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component``, named by its smallest node, of each ``node`` that an edge (``a``, ``b``) joins to another."""
-    members = _contract(edges)
+    members = _contract(materialize(_simplified(edges))).toDF("node", "component")
     return members.union(members.select(F.col("component").alias("node"), "component").distinct())
 
 
 def _contract(edges: DataFrame) -> DataFrame:
-    """The component of every node but the components' smallest.
+    """Every node of the stored, simplified ``edges`` beside its component, but for the components' smallest.
 
     Each node points to its smallest neighbour, if that is smaller than itself. The resulting trees are contracted
     to their roots, and the edges that remain between roots are treated in the same way.
     """
-    edges = edges.where(F.col("a") != F.col("b"))
-    edges = materialize(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     if edges.isEmpty():
-        return edges.toDF("node", "component")
+        return edges
 
-    trees = follow_pointers(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("target"))).drop("hops")
-    merged_roots = _contract(_relabel(_relabel(edges, "a", trees), "b", trees))
-    return materialize(merged_roots.union(_relabel(trees, "target", merged_roots)))
+    paths = _paths_to_ends(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("target")))
+    trees = paths.select("node", "target")
+    merged_roots = _contract(advance(edges, _simplified(_relabel(_relabel(edges, "a", trees), "b", trees))))
+    members = materialize(merged_roots.toDF("node", "component").union(_relabel(trees, "target", merged_roots)))
+    release(paths, merged_roots)
+    return members
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    """Every edge between two different nodes once, with the smaller as ``a``."""
+    edges = edges.where(F.col("a") != F.col("b"))
+    return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
@@ -74,10 +86,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
         further = lines.toDF("above", "more", "beyond")
         longer = F.array_union("line", F.coalesce("more", F.array()))
         growing = F.col("beyond").isNotNull() & ~F.array_contains(longer, F.col("beyond"))
-        lines = materialize(
-            lines.join(further, "above", "left").select(
-                "node", longer.alias("line"), F.when(growing, F.col("beyond")).alias("above")
-            )
-        )
+        above = F.when(growing, F.col("beyond")).alias("above")
+        lines = advance(lines, lines.join(further, "above", "left").select("node", longer.alias("line"), above))
         if lines.where(F.col("above").isNotNull()).isEmpty():
             return lines.select("node", F.explode("line").alias("ancestor"))

@@ -4,30 +4,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, MapType, NullType, StringType, StructField
 
 from hirelens.sources import files, materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
-# Files that take no more than this share of the byte limit are broadcast without counting their rows.
-UNMEASURED_SHARE = 1 / 32
+# A lookup whose files take no more than this share of the byte limit is cheaper to compute twice than to store.
+RECOMPUTED_SHARE = 1 / 32
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether stored ``rows``, or a selection or an aggregate of them, are small enough to broadcast.
+    """Whether ``rows`` are small enough to broadcast.
 
-    The size of their files settles that for very small and for large tables. Those between are measured by a scan.
+    Those from large files are refused unread. All others are measured, since a small file can expand without limit.
     """
-    stored_bytes = _stored_bytes(rows)
-    if _is_tiny(stored_bytes):
-        return True
-    if stored_bytes > MAX_BROADCAST_BYTES:
+    if _stored_bytes(rows) > MAX_BROADCAST_BYTES:
         return False
-    row_bytes = sum(map(_variable_width, rows.schema), F.lit(8 * (len(rows.columns) + 1)))
-    [(row_cnt, total_bytes)] = rows.agg(F.count("*"), F.sum(row_bytes)).collect()
-    return row_cnt <= MAX_BROADCAST_ROWS and (total_bytes or 0) <= MAX_BROADCAST_BYTES
+    widths = rows.selectExpr(f"{' + '.join(['0L', *filter(None, map(_variable_width, rows.schema))])} AS width")
+    [(row_cnt, variable_bytes)] = widths.coalesce(1).selectExpr("count(*)", "zeroifnull(sum(width))").collect()
+    total_bytes = row_cnt * 8 * (len(rows.columns) + 1) + variable_bytes
+    return row_cnt <= MAX_BROADCAST_ROWS and total_bytes <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -37,7 +35,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare a selection or an aggregate of stored rows for :func:`lookup_join`: materialize it unless it is tiny."""
-    return rows if _is_tiny(_stored_bytes(rows)) else materialize(rows)
+    return rows if 0 < _stored_bytes(rows) <= MAX_BROADCAST_BYTES * RECOMPUTED_SHARE else materialize(rows)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -95,13 +93,11 @@ def _stored_bytes(rows: DataFrame) -> int:
     return total
 
 
-def _is_tiny(stored_bytes: int) -> bool:
-    return 0 < stored_bytes <= MAX_BROADCAST_BYTES * UNMEASURED_SHARE
-
-
-def _variable_width(field: StructField) -> Column:
+def _variable_width(field: StructField) -> str | None:
+    """SQL for the bytes that a value takes beside its fixed slot in a row, or None if it takes none."""
     if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.zeroifnull(F.octet_length(field.name))
-    if isinstance(field.dataType, AtomicType):
-        return F.lit(0)
-    return F.zeroifnull(F.octet_length(F.to_json(field.name)))
+        return f"zeroifnull(octet_length(`{field.name}`))"
+    if isinstance(field.dataType, (AtomicType, NullType)):
+        return None
+    slots = f"8L * size(`{field.name}`)" if isinstance(field.dataType, (ArrayType, MapType)) else "0"
+    return f"zeroifnull({slots} + octet_length(to_json(`{field.name}`)))"

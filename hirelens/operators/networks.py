@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hirelens.operators.components import connected_components
 from hirelens.operators.joins import as_lookup, fits_broadcast, lookup_join
-from hirelens.sources import materialize
+from hirelens.sources import materialize, release
 
 # PageRank steps between two checks for convergence.
 STEPS_PER_CHECK = 6
@@ -65,11 +65,17 @@ def pagerank(network: Network, damping: float = 0.85, tolerance: float = 1e-9) -
     loops = network.nodes.select("node", F.col("node").alias("neighbour"))
     transitions = materialize(shares.unionByName(loops, allowMissingColumns=True))
     is_small = fits_broadcast(transitions)
+    steps: list[DataFrame] = []
+
+    def stored(scores: DataFrame) -> DataFrame:
+        earlier, steps[:] = steps[:], [materialize(scores)]
+        release(*earlier)
+        return steps[0]
 
     def along_arcs(scores: DataFrame) -> DataFrame:
         if is_small:
             return scores.join(F.broadcast(transitions), "node")
-        return lookup_join(transitions, materialize(scores), ["node"])
+        return lookup_join(transitions, stored(scores), ["node"])
 
     def own(column: str) -> Column:
         return F.sum(F.when(F.col("share").isNull(), F.col(column)))
@@ -82,8 +88,9 @@ def pagerank(network: Network, damping: float = 0.85, tolerance: float = 1e-9) -
     while True:
         for _ in range(STEPS_PER_CHECK):
             scores = along_arcs(scores).groupBy(F.col("neighbour").alias("node")).agg(*step)
-        scores = materialize(scores)
+        scores = stored(scores)
         if scores.where(F.abs(F.col("score") - F.col("previous")) > tolerance * F.col("score")).isEmpty():
+            release(transitions)
             return scores.drop("previous")
 
 
@@ -101,15 +108,17 @@ def communities(network: Network, min_gain: float = 0.005) -> DataFrame:
     labels = network.nodes.select("node", "strength", F.col("node").alias("label"))
     best, best_modularity = labels, -1.0
     for is_cautious in cycle([False, True]):
-        moves = materialize(_best_moves(network, labels, is_cautious))
+        moves = materialize(_best_moves(network, labels.drop("present_gain"), is_cautious))
         # A sweep also measures the labels that it starts from, which are the outcome of the sweep before.
         [(modularity,)] = moves.agg(F.sum("present_gain") / network.total_strength).collect()
         gain = modularity - best_modularity
+        release(best if gain > 0 else labels)
         if gain > 0:
             best, best_modularity = labels, modularity
         if gain < min_gain and not is_cautious:
+            release(moves)
             break
-        labels = moves.drop("present_gain")
+        labels = moves
 
     best = best.select("node", "label")
     labelled = lookup_join(network.arcs.where(F.col("node") < F.col("neighbour")), best, ["node"])

@@ -44,7 +44,7 @@ def join_phrases(rows: DataFrame, text: str, phrases: DataFrame, condition: str
     shuffled together with the distinct texts or, for a stream, with its rows.
     """
     index = _index(phrases)
-    if fits_broadcast(phrases):
+    if fits_broadcast(index):
         return _probe(rows, text, F.broadcast(index), condition)
     salted = index.selectExpr("*", f"explode(sequence(0, {GRAM_SALTS - 1})) AS salt")
     searched = rows if rows.isStreaming else rows.select(text).distinct()

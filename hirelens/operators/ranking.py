@@ -11,6 +11,9 @@ from hirelens.sources import materialize
 # Percentile bands per factor of e, which makes a band about 0.1% wide.
 BANDS_PER_LOG_UNIT = 1024
 
+# Into how many parts a group is cut for its running total.
+LANES = 1024
+
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered from 1 in ``rank``.
@@ -43,6 +46,26 @@ def with_row_numbers(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     return placed.withColumn("position", F.col("position") - F.lit(gaps)[F.col("part")]).drop("part")
 
 
+def with_preceding_total(
+    rows: DataFrame, name: str, keys: Sequence[str], ids: Sequence[str], weight: Column, order: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``name``: the total ``weight`` of the rows before each in its group of ``keys``.
+
+    Rows go by the few-valued columns ``order``, and then in a fixed pseudo-random order of their unique ``ids``. That
+    lets a group of any size be summed up in lanes, of which only the totals meet. ``rows`` are read twice.
+    """
+    rows = rows.withColumns({"_lane": F.pmod(F.xxhash64(*ids), F.lit(LANES)), "_weight": weight})
+    lane = [*keys, *order, "_lane"]
+
+    def before(ordered: WindowSpec) -> Column:
+        return F.sum("_weight").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_weight")
+
+    lanes = rows.groupBy(*lane).agg(F.sum("_weight").alias("_weight"))
+    lanes = lanes.select(*lane, before(Window.partitionBy(*keys).orderBy(*order, "_lane")).alias("_lane_start"))
+    total = F.col("_lane_start") + before(Window.partitionBy(*lane).orderBy(*ids))
+    return rows.join(lanes, lane).withColumn(name, total).drop("_lane", "_weight", "_lane_start")
+
+
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
     """Per group, ``group_size`` and one column per entry of ``fractions``: that percentile of a positive ``value``.
 

@@ -1,9 +1,17 @@
 """The Spark session that the command line runs jobs in. The jobs give the same results in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from io import BytesIO
+from pathlib import Path
+from threading import Lock
+from zipfile import ZipFile
 
 from pyspark.sql import SparkSession
 
+from hirelens.sources import files
+from hirelens.sources.scratch import shared_folder
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of hot join keys even where that costs another shuffle.
@@ -15,7 +23,37 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_shipping = Lock()
+_supplied_applications: set[str] = set()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with :data:`SETTINGS` and further ``settings``. Master and resources are left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that tasks can run its Python where it is not installed."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shipping:
+        if context.applicationId in _supplied_applications or not package.is_dir():
+            return
+        content = BytesIO()
+        with ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        path = f"{files.TemporaryFolder(spark, shared_folder(spark)).path}/{package.name}-modules.zip"
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(files.qualified(spark, path))
+        _supplied_applications.add(context.applicationId)

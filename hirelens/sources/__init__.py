@@ -13,7 +13,7 @@ from hirelens.sources.locations import (
     working_copy,
 )
 from hirelens.sources.schemas import SchemaError
-from hirelens.sources.scratch import materialize, scratch_folder
+from hirelens.sources.scratch import advance, materialize, release, scratch_folder
 
 __all__ = [
     "Database",
@@ -22,11 +22,13 @@ __all__ = [
     "Location",
     "SchemaError",
     "Table",
+    "advance",
     "materialize",
     "open_mart",
     "read_postings",
     "read_table",
     "read_vacancies",
+    "release",
     "save_table",
     "scratch_folder",
     "working_copy",

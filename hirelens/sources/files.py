@@ -1,7 +1,6 @@
 """File operations through Hadoop, so that a path means the same here as it does to Spark's readers and writers."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -19,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority of its file system."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toString()
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file, which is named as ``DataFrame.inputFiles`` names it."""
     file_system, resolved = _resolve(spark, unquote(uri))
@@ -46,12 +51,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
 
     def write(draft: str) -> None:
         file_system, resolved = _resolve(spark, draft)
         stream = file_system.create(resolved, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -71,23 +81,20 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
         raise OSError(f"could not rename {draft} to {path}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in ``parent``. That folder alone is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/hirelens-{uuid4().hex}"
-    file_system, resolved = _resolve(spark, folder)
-    if not file_system.mkdirs(resolved):
-        raise OSError(f"could not create {folder}")
-    file_system.deleteOnExit(resolved)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``. It alone is removed, when the application ends at the latest.
 
+    Nothing else in the library deletes, so it can only ever remove what it has made itself.
+    """
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a folder as :func:`make_temporary_folder` does, and remove it when the block ends."""
-    folder = make_temporary_folder(spark, parent)
-    try:
-        yield folder
-    finally:
-        file_system, resolved = _resolve(spark, folder)
-        file_system.delete(resolved, True)
-        file_system.cancelDeleteOnExit(resolved)
+    def __init__(self, spark: SparkSession, parent: str, label: str = "hirelens") -> None:
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self._file_system, self._resolved = _resolve(spark, self.path)
+        if not self._file_system.mkdirs(self._resolved):
+            raise OSError(f"could not create {self.path}")
+        self._file_system.deleteOnExit(self._resolved)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._resolved, True)
+        self._file_system.cancelDeleteOnExit(self._resolved)

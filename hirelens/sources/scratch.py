@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+_step_folders: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,21 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends at the latest."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        _application_folders[application] = files.make_temporary_folder(spark, shared_folder(spark))
-    return f"{_block_folder.get() or _application_folders[application]}/{label}-{uuid4().hex}"
+    return f"{_scratch_root(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Give back the scratch space that a block uses as soon as it ends, which an endless stream depends on."""
-    with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        outer = _block_folder.set(folder)
-        try:
-            yield
-        finally:
-            _block_folder.reset(outer)
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    outer = _block_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -53,6 +53,29 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     later steps column pruning and true size statistics.
     """
     spark = spark or rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = files.TemporaryFolder(spark, _scratch_root(spark), "step")
+    rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _step_folders[stored] = folder
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Give back the space of results of :func:`materialize` that nothing will read again. Other frames are ignored."""
+    for step in steps:
+        if folder := _step_folders.pop(step, None):
+            folder.remove()
+
+
+def advance(step: DataFrame, successor: DataFrame) -> DataFrame:
+    """Materialize the ``successor`` of a loop's ``step``, then release that step."""
+    stored = materialize(successor)
+    release(step)
+    return stored
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = files.TemporaryFolder(spark, shared_folder(spark)).path
+    return _block_folder.get() or _application_folders[application]
