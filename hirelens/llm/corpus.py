@@ -15,6 +15,17 @@ TABLES = {
     "pages": struct_of(page_id=BIGINT, url=STRING, html=STRING),
 }
 
+# Spark's own limit is 64 MB, and a task holds several copies of a batch outside the heap and in Python.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 8 * 1024 * 1024
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Give the executors this package, and hand them texts in small batches unless the session has its own limit."""
+    ship_library(spark)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` in the folder ``source`` and check its columns and types."""
@@ -48,7 +59,7 @@ def documents_of(rows: DataFrame, *further: Column, key: str = "doc_id", content
     - Other columns are ignored, whatever they are called.
     - A table without rows gives a result without rows.
     """
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     text = F.coalesce(F.col(content).cast("string"), F.lit("")).alias(content)
     return one_row_per_id(rows.select(F.col(key).cast("bigint").alias(key), text, *further), key, content)
 
