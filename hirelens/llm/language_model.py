@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -27,6 +28,10 @@ from hirelens.llm.counting import ANSWER_SCHEMA, CHUNK_BYTES, TALLY_SCHEMA, Exch
 ORDER = 2
 MAX_BROADCAST_BYTES = 192 * 1024 * 1024
 
+# The filter is broadcast in this many parts, one after the other, and probed for this much text at a time.
+BROADCAST_PARTS = 32
+PROBED_BYTES = 1024 * 1024
+
 BITS_PER_ENTRY = 12
 BYTES_PER_WORD = 6
 
@@ -161,18 +166,21 @@ def score_documents(rows: DataFrame, model: LanguageModel, max_broadcast_bytes:
 
 def _score_by_broadcast(documents: DataFrame, model: LanguageModel) -> DataFrame:
     stored = model.blocks.select("block", *Block._fields).toLocalIterator()
-    shared = documents.sparkSession.sparkContext.broadcast({block: parts for block, *parts in stored})
+    part_of = {}
+    while part := {block: data for block, *data in islice(stored, math.ceil(model.block_cnt / BROADCAST_PARTS))}:
+        part_of |= dict.fromkeys(part, documents.sparkSession.sparkContext.broadcast(part))
     exchange, order, totals = Exchange(1, model.block_cnt), model.order, model.totals
 
+    def block_at(number: int) -> Block:
+        return Block.stored_as(*part_of[number].value[number] if number in part_of else [b""] * 3)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slabs(batches, size=CHUNK_BYTES):
+        for batch in slabs(batches, size=PROBED_BYTES):
             chunk = pa.Table.from_batches([batch])
             keys = _ngram_keys(chunk, order)
             distinct, places = np.unique(keys.values, return_inverse=True)
-            answers = [
-                Block.stored_as(*shared.value.get(block, [b""] * 3)).answer(asked)
-                for block, asked in zip(*exchange.by_block(distinct), strict=True)
-            ]
+            blocks, asked = exchange.by_block(distinct)
+            answers = [block_at(number).answer(own) for number, own in zip(blocks, asked, strict=True)]
             yield from _scores(chunk, keys, np.concatenate(answers)[places], order, totals).to_batches()
 
     return documents.mapInArrow(score, SCORE_SCHEMA)
