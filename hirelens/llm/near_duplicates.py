@@ -134,7 +134,7 @@ def _neighbourhoods(profiles: DataFrame) -> DataFrame:
         ((F.count("*") > 1) & F.bool_or(F.col("place") < F.col("n_indexed"))).alias("may_link"),
     )
     centres = settle(centres.where("may_link").drop("may_link"))
-    return settle(lookup_join(postings, centres, ["shingle"]).select("centre", "doc_id", "n_shingles").distinct())
+    return settle(postings.join(centres, "shingle").select("centre", "doc_id", "n_shingles").distinct())
 
 
 def _blocks_for(is_counted: Column) -> Column:

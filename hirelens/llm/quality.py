@@ -8,7 +8,6 @@ apart by fold, which yields the choice of penalty and honest scores for the cali
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,7 @@ MIN_RELEVANCE = 0.01
 FOLDS = 5
 PENALTIES = (0.003, 0.01, 0.03, 0.1, 0.3, 1.0, 3.0)
 EXAMPLES_PER_TASK = 20_000
+SUMS_PER_TASK = 4
 
 # Ridge scores are calibrated in steps of this size, and those outside this range together with its ends.
 CALIBRATION_STEP = 1 / 512
@@ -122,7 +122,7 @@ def train_quality_model(statistics: DataFrame, labels: DataFrame, label: str = "
     if not example_cnt:
         return QualityModel(features, np.zeros(2 * FREQUENCIES + 1), np.zeros(1), np.full(1, 0.5))
 
-    by_fold = _normal_equations(examples.repartition(math.ceil(example_cnt / EXAMPLES_PER_TASK)), features)
+    by_fold = _normal_equations(examples, features, math.ceil(example_cnt / EXAMPLES_PER_TASK))
     overall = by_fold.sum(axis=0)
 
     def held_out_error(penalty: float) -> float:
@@ -220,7 +220,7 @@ def _feature_map(examples: DataFrame) -> FeatureMap:
     return FeatureMap(means, directions / widths[:, None])
 
 
-def _normal_equations(examples: DataFrame, features: FeatureMap) -> np.ndarray:
+def _normal_equations(examples: DataFrame, features: FeatureMap, tasks: int) -> np.ndarray:
     """Per fold, the products of every two features summed over its examples, with the target as a last feature."""
     size = 2 * features.directions.shape[1] + 2
 
@@ -233,8 +233,14 @@ def _normal_equations(examples: DataFrame, features: FeatureMap) -> np.ndarray:
                 total += own.T @ own
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
-    partial_sums = examples.mapInArrow(sum_partition, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
-    return partial_sums.treeAggregate(0.0, add, add, depth=3).reshape(FOLDS, size, size)
+    def add_up(parts: pa.Table) -> pa.Table:
+        return pa.table({"sums": [sum(np.frombuffer(part.as_buffer()) for part in parts["sums"]).tobytes()]})
+
+    sums = examples.repartition(tasks).mapInArrow(sum_partition, "sums binary")
+    while (tasks := math.ceil(tasks / SUMS_PER_TASK)) > 1:
+        sums = sums.withColumn("group", F.spark_partition_id() % tasks).repartition(tasks, "group")
+        sums = sums.groupBy("group").applyInArrow(add_up, "sums binary")
+    return np.frombuffer(add_up(sums.toArrow())["sums"][0].as_buffer()).reshape(FOLDS, size, size)
 
 
 def _ridge(products: np.ndarray, penalty: float) -> np.ndarray:

@@ -1,7 +1,6 @@
 """Documents as pieces of token ids."""
 
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -16,6 +15,7 @@ from hirelens.llm.arrays import Lists, bounds_of, ranges, slabs
 from hirelens.llm.corpus import documents_of
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+IDS = pa.list_(pa.uint32())
 
 # The text whose distinct words are looked up together, and the most words whose ids a worker remembers.
 BATCH_BYTES = 4 * 1024 * 1024
@@ -44,44 +44,44 @@ def token_pieces(rows: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         encoder = _encoder(definition.value)
         for slab in slabs(batches, size=BATCH_BYTES if by_word else CALL_BYTES):
             ids = encoder.word_by_word(slab["text"]) if by_word else encoder.whole(slab["text"])
-            yield _pieces(slab["doc_id"], ids, end_id, capacity)
+            yield _pieces(slab["doc_id"], Lists(ids.values.to_numpy(), ids.offsets.to_numpy()), end_id, capacity)
+            pa.default_memory_pool().release_unused()
 
     return documents_of(rows).mapInArrow(cut, PIECE_SCHEMA)
 
 
 class _Encoder:
-    """A tokenizer, and the packed ids of the words that it has met."""
+    """A tokenizer, and the ids of the words that it has met. As Arrow arrays, those take about 35 bytes a word."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.known = pa.schema({"word": pa.string(), "ids": IDS}).empty_table()
 
-    def whole(self, texts: pa.Array) -> Lists:
-        return _unpacked(self._encode(texts.to_pylist()))
+    def whole(self, texts: pa.Array) -> pa.Array:
+        encodings = self.tokenizer.encode_batch_fast(texts.to_numpy(False).tolist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], IDS)
 
-    def word_by_word(self, texts: pa.Array) -> Lists:
-        split = pc.ascii_split_whitespace(texts)
+    def word_by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self.known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(new), CALL_WORDS):
-            places = new[first : first + CALL_WORDS]
-            for place, ids in zip(places, self._encode([words[place] for place in places]), strict=True):
-                packed[place] = ids
-                if len(self.known) < REMEMBERED_WORDS and len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                    self.known[words[place]] = ids
-
-        lexicon = _unpacked(packed)
-        of_words = pa.LargeListArray.from_arrays(lexicon.bounds, lexicon.values).take(coded.indices)
-        bounds = of_words.offsets.to_numpy()[bounds_of(split.value_lengths().to_numpy())]
-        return Lists(of_words.values.to_numpy(), bounds)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        of_words = self._look_up(coded.dictionary).take(coded.indices)
+        bounds = of_words.offsets.take(bounds_of(split.value_lengths().to_numpy()))
+        return pa.ListArray.from_arrays(bounds, of_words.values)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of the distinct ``words``."""
+        places = pc.index_in(self.known["word"], words)
+        met, met_places = self.known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words)), met_places)
+        new = words.take(new_places)
+        ids = [self.whole(new[first : first + CALL_WORDS]) for first in range(0, len(new), CALL_WORDS)]
+        if len(self.known) < REMEMBERED_WORDS:
+            learnt = pa.table({"word": new, "ids": pa.chunked_array(ids, IDS)})
+            learnt = learnt.filter(pc.less_equal(pc.binary_length(new), LONGEST_REMEMBERED_WORD))
+            self.known = pa.concat_tables([self.known, learnt.combine_chunks()])
+        return pa.concat_arrays([*met.chunks, *ids]).take(np.argsort(np.concatenate([met_places, new_places])))
 
 
 @lru_cache(maxsize=1)
@@ -91,13 +91,8 @@ def _encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
-def _unpacked(packed: list[bytes]) -> Lists:
-    sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-    return Lists(np.frombuffer(b"".join(packed), np.uint32), bounds_of(sizes // 4))
-
-
 def _pieces(doc_ids: pa.Array, ids: Lists, end_id: int, capacity: int) -> pa.RecordBatch:
-    sizes = ids.sizes + 1
+    sizes = ids.sizes.astype(np.int64) + 1
     counts = -(-sizes // capacity)
     numbers = ranges(0, counts)
     lengths = np.minimum(np.repeat(sizes, counts) - numbers * capacity, capacity)
