@@ -3,7 +3,7 @@
 import logging
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from datetime import date
 from itertools import pairwise
@@ -84,18 +84,20 @@ class DatabaseTable:
             entry = f"{self.name}/{load_id}"
             return _has_table(connection, LEDGER) and _count(connection, f"{LEDGER} WHERE load_id = ?", entry) > 0
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
-        """Add ``rows`` and return them. A ``load_id`` that was appended before is not appended again."""
+    def append(self, rows: DataFrame, load_id: str | None = None, completes: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows`` and return them. A ``load_id`` that was appended before is not appended again.
+
+        The loads that this write ``completes`` count as appended from then on, as they do after a merge.
+        """
         if load_id is not None and self.has_load(load_id):
             log.info("%s already has the load %s", self.name, load_id)
             return conform(rows, self.schema, self.name)
 
-        def record(connection: JavaObject, _staging: str) -> None:
-            if not _has_table(connection, LEDGER):
-                _execute(connection, f"CREATE TABLE {LEDGER} (load_id VARCHAR(500) PRIMARY KEY)")
+        def claim(connection: JavaObject, _staging: str) -> None:
+            _create_ledger(connection)
             _execute(connection, f"INSERT INTO {LEDGER} VALUES (?)", f"{self.name}/{load_id}")
 
-        return self._load(rows, None if load_id is None else record)
+        return self._load(rows, None if load_id is None else claim, completes)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them."""
@@ -105,23 +107,30 @@ class DatabaseTable:
 
         return self._load(rows, clear)
 
-    def replace_day(self, rows: DataFrame, day: date) -> DataFrame:
+    def replace_day(self, rows: DataFrame, day: date, completes: Sequence[str] = ()) -> DataFrame:
         """Let ``rows``, all dated ``day``, replace the stored rows of that day, even if there are no new ones."""
 
         def clear(connection: JavaObject, _staging: str) -> None:
             _execute(connection, f'DELETE FROM {self.name} WHERE "dt" = CAST(? AS DATE)', day.isoformat())
 
-        return self._load(rows, clear)
+        return self._load(rows, clear, completes)
+
+    def merge(
+        self, rows: DataFrame, key: Sequence[str], retired: DataFrame | None = None, completes: Sequence[str] = ()
+    ) -> DataFrame:
+        """Let ``rows`` replace all stored rows with the same ``key``, which holds no nulls, and return them.
 
-    def merge(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Let ``rows`` replace all stored rows with the same ``key``, which holds no nulls, and return them."""
+        Stored rows with the key of a row in ``retired`` are dropped too.
+        """
+        same_key = " AND ".join(f'staged."{column}" = {self.name}."{column}"' for column in key)
+        with nullcontext() if retired is None else self._staging_table(retired.select(*key)) as retired_keys:
 
-        def clear(connection: JavaObject, staging: str) -> None:
-            same_key = " AND ".join(f'staged."{column}" = {self.name}."{column}"' for column in key)
-            is_replaced = f"EXISTS (SELECT 1 FROM {staging} staged WHERE {same_key})"
-            _execute(connection, f"DELETE FROM {self.name} WHERE {is_replaced}")
+            def clear(connection: JavaObject, staging: str) -> None:
+                for keys in filter(None, (staging, retired_keys)):
+                    is_replaced = f"EXISTS (SELECT 1 FROM {keys} staged WHERE {same_key})"
+                    _execute(connection, f"DELETE FROM {self.name} WHERE {is_replaced}")
 
-        return self._load(rows, clear)
+            return self._load(rows, clear, completes)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -173,7 +182,9 @@ class DatabaseTable:
             with self._connection() as connection:
                 _execute(connection, f"DROP TABLE {staging}")
 
-    def _load(self, rows: DataFrame, prepare: Callable[[JavaObject, str], None] | None) -> DataFrame:
+    def _load(
+        self, rows: DataFrame, prepare: Callable[[JavaObject, str], None] | None, completes: Sequence[str] = ()
+    ) -> DataFrame:
         """Insert ``rows`` in one transaction, in which ``prepare`` first gets the connection and the staging table.
 
         Spark commits every task's inserts on its own, so a failed job would leave part of the rows behind and a
@@ -187,6 +198,10 @@ class DatabaseTable:
         with self._staging_table(rows) as staging, self._connection() as connection:
             if prepare:
                 prepare(connection, staging)
+            for entry in (f"{self.name}/{load_id}" for load_id in completes):
+                _create_ledger(connection)
+                _execute(connection, f"DELETE FROM {LEDGER} WHERE load_id = ?", entry)
+                _execute(connection, f"INSERT INTO {LEDGER} VALUES (?)", entry)
             staged = f"(SELECT DISTINCT * FROM {staging}) staged" if _count(connection, staging) > row_cnt else staging
             _execute(connection, f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staged}")
         log.info("committed %d rows to %s", row_cnt, self.name)
@@ -244,6 +259,11 @@ def _count(connection: JavaObject, source: str, *parameters: str) -> int:
     return result.getLong(1)
 
 
+def _create_ledger(connection: JavaObject) -> None:
+    if not _has_table(connection, LEDGER):
+        _execute(connection, f"CREATE TABLE {LEDGER} (load_id VARCHAR(500) PRIMARY KEY)")
+
+
 def _has_table(connection: JavaObject, name: str) -> bool:
     catalog = connection.getMetaData()
     stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the existing ``path`` is a file and not a folder."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.getFileStatus(resolved).isFile()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority of its file system."""
     file_system, resolved = _resolve(spark, path)
@@ -75,10 +81,17 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
         raise FileExistsError(path)
     draft = f"{target.getParent().toString()}/_draft-{uuid4().hex}"
     write(draft)
-    if file_system.exists(target):
-        raise FileExistsError(path)
-    if not file_system.rename(_resolve(spark, draft)[1], target):
-        raise OSError(f"could not rename {draft} to {path}")
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file or folder the unused name ``destination``."""
+    file_system, resolved = _resolve(spark, destination)
+    file_system.mkdirs(resolved.getParent())
+    if file_system.exists(resolved):
+        raise FileExistsError(destination)
+    if not file_system.rename(_resolve(spark, path)[1], resolved):
+        raise OSError(f"could not rename {path} to {destination}")
 
 
 class TemporaryFolder:

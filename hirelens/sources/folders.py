@@ -13,13 +13,13 @@ A table has one writer at a time. Nothing is deleted, so DataFrames read earlier
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Literal
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,7 @@ class _Version:
     number: int = 0
     folders: list[str] = field(default_factory=list)
     named_loads: dict[str, str] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
     progress: int | None = None
 
 
@@ -58,9 +59,15 @@ class FolderTable:
         """Whether anything was ever committed at ``path``."""
         return files.exists(self.spark, self._version_file(1))
 
-    def read(self) -> DataFrame:
-        """The rows stored now; later writes do not change the result."""
-        return self._scan(self._current().folders)
+    def read(self, starts: Iterable[date | None] | None = None) -> DataFrame:
+        """The rows stored now, or those of the partitions that begin on ``starts``. Later writes do not change them."""
+        version = self._current()
+        return self._scan(version.folders if starts is None else self._stored_beside(version, [], starts))
+
+    def read_checked(self) -> DataFrame:
+        """Like :meth:`read` for a table that others wrote: its files must really have the declared columns."""
+        folders = self._current().folders
+        return conform(self._load(self.spark.read, folders), self.schema, self.path) if folders else self._scan([])
 
     def progress(self) -> int | None:
         """The position that an incremental job saved together with its last write."""
@@ -70,19 +77,36 @@ class FolderTable:
         """Whether rows were appended under ``load_id``."""
         return load_id in self._current().named_loads
 
-    def append(self, rows: DataFrame, load_id: str | None = None, progress: int | None = None) -> DataFrame:
-        """Add ``rows`` and return them as stored. A ``load_id`` that was appended before is not appended again."""
+    def append(self, rows: DataFrame, load_id: str | None = None, completes: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows`` and return them as stored. A ``load_id`` that was appended before is not appended again.
+
+        The loads that this write ``completes`` count as appended from then on, as they do after a merge.
+        """
         version = self._current()
         if load_id in version.named_loads:
             log.info("%s already has the load %s", self.path, load_id)
             return self._scan(self._folders_of(version.named_loads[load_id]))
-        load = self._write(version, rows)
-        if load_id is not None:
-            version.named_loads[load_id] = load
-        written = self._folders_of(load)
-        self._publish(version, written, [], progress)
+        written = self._folders_of(self._write(version, rows, [load_id, *completes] if load_id else completes))
+        self._publish(version, written, [])
         return self._scan(written)
 
+    def accumulate(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: int) -> None:
+        """Add the stored ``rows`` of one step to an unpartitioned table, unless it has reached that ``progress``.
+
+        They are ``combine``d with the latest loads for as long as those are not much larger. The table thus has
+        logarithmically many loads, and a small step neither reads nor rewrites a long history.
+        """
+        version = self._current()
+        if version.progress == progress or not (row_cnt := rows.count()):
+            return
+        loads, absorbed = list(version.sizes), []
+        while loads and version.sizes[loads[-1]] <= 2 * row_cnt:
+            absorbed.append(loads.pop())
+            row_cnt += version.sizes.pop(absorbed[-1])
+        load = self._write(version, combine(rows.unionByName(self._scan(absorbed))))
+        version.sizes[load] = row_cnt
+        self._publish(version, [load], absorbed, progress)
+
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         version = self._current()
@@ -97,13 +121,18 @@ class FolderTable:
         self._publish(version, written, self._stored_beside(version, written))
         return self._scan(written)
 
-    def replace_day(self, rows: DataFrame, day: date) -> DataFrame:
+    def replace_day(self, rows: DataFrame, day: date, completes: Sequence[str] = ()) -> DataFrame:
         """Let ``rows``, all dated ``day``, replace the stored rows of that day, even if there are no new ones."""
         retired = self.spark.range(1, numPartitions=1).select(F.lit(day).alias(self.partition_by))
-        return self.merge(rows, [self.partition_by], retired)
+        return self.merge(rows, [self.partition_by], retired, completes=completes)
 
     def merge(
-        self, rows: DataFrame, key: Sequence[str], retired: DataFrame | None = None, progress: int | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        retired: DataFrame | None = None,
+        progress: int | None = None,
+        completes: Sequence[str] = (),
     ) -> DataFrame:
         """Let ``rows`` replace all stored rows with the same ``key``, and return them as stored.
 
@@ -111,7 +140,7 @@ class FolderTable:
         the partitions concerned are rewritten.
         """
         version = self._current()
-        written = self._folders_of(self._write(version, rows))
+        written = self._folders_of(self._write(version, rows, completes))
         merged = self._scan(written)
         outdated, emptied = merged.select(*key), []
         if retired is not None and version.folders:
@@ -155,18 +184,20 @@ class FolderTable:
             number=base.number + 1,
             folders=sorted(set(base.folders).difference(dropped).union(added)),
             named_loads=base.named_loads,
+            sizes=base.sizes,
             progress=base.progress if progress is None else progress,
         )
         files.write_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
         log.info("committed version %d of %s", version.number, self.path)
 
-    def _write(self, base: _Version, rows: DataFrame) -> str:
+    def _write(self, base: _Version, rows: DataFrame, names: Sequence[str] = ()) -> str:
         rows, partitions = conform(rows, self.schema, self.path), []
         if self.partition_by is not None:
             partitions = [self.period or self.partition_by]
             rows = rows.withColumn(partitions[0], self._partition_start()).hint("rebalance", *partitions)
         load = f"load={base.number + 1}-{uuid4().hex}"
         rows.write.parquet(f"{self.path}/{load}", partitionBy=partitions)
+        base.named_loads |= dict.fromkeys(names, load)
         return load
 
     def _partition_start(self) -> Column:
@@ -187,5 +218,7 @@ class FolderTable:
         reader = self.spark.read.schema(self.schema)
         if not folders:
             return reader.parquet().limit(0)
-        stored = reader.option("basePath", self.path).parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return stored.selectExpr(*(f"`{name}`" for name in self.schema.names))
+        return self._load(reader, folders).selectExpr(*(f"`{name}`" for name in self.schema.names))
+
+    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{folder}" for folder in folders))

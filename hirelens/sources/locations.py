@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelens.periods import Days
-from hirelens.sources import schemas
+from hirelens.sources import files, schemas
 from hirelens.sources.database import Database, DatabaseTable
 from hirelens.sources.folders import FolderTable
 from hirelens.sources.scratch import scratch_folder
@@ -26,12 +26,22 @@ def read_table(
     """
     schema = schema or schemas.TABLES[name]
     if isinstance(source, Database):
-        return DatabaseTable(spark, source, source.table_name(name), schema).read(days)
+        rows = DatabaseTable(spark, source, source.table_name(name), schema).read(days)
+        # A few connections fetch the postings, and all cores then work on them.
+        return rows.hint("rebalance") if name == "vacancies" else rows
     table = FolderTable(spark, f"{source}/{name}.parquet", schema)
-    rows = table.read() if table.exists() else schemas.conform(spark.read.parquet(table.path), schema, name)
+    if table.exists() or is_written_empty(spark, table.path):
+        rows = table.read_checked()
+    else:
+        rows = schemas.conform(spark.read.parquet(table.path), schema, name)
     return rows.where(F.col("dt").between(*days)) if days else rows
 
 
+def is_written_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether a finished write has left ``folder`` without files, as that of a partitioned table without rows does."""
+    return files.exists(spark, f"{folder}/_SUCCESS") and not files.list_names(spark, folder)
+
+
 def read_vacancies(spark: SparkSession, source: Location, days: Days | None = None) -> DataFrame:
     """The postings, or those collected for ``days``, for jobs that can do without their load time."""
     return read_table(spark, source, "vacancies", schemas.POSTING, days)

@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    NullType,
     NumericType,
     ShortType,
     StringType,
@@ -89,6 +90,9 @@ MARTS = {"metrics": METRICS, "skills": SKILLS}
 TABLES = {
     "vacancies": VACANCIES,
     "professions": struct_of(profession_id=BIGINT, name=STRING, en_name=STRING),
+    "profession_versions": struct_of(
+        version_id=BIGINT, profession_id=BIGINT, name=STRING, en_name=STRING, valid_from=DATE, valid_to=DATE
+    ),
     "vacancy_feed": struct_of(line_id=BIGINT, request_id=BIGINT, received_at=TIMESTAMP, payload=STRING),
     "collector_requests": struct_of(
         request_id=BIGINT, profession=STRING, city_id=BIGINT, dt=DATE, requested_at=TIMESTAMP, status_code=INT
@@ -119,6 +123,8 @@ def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
 
 
 def _widens(found: DataType, declared: DataType) -> bool:
+    if isinstance(found, NullType):
+        return True
     if declared == DOUBLE:
         return isinstance(found, NumericType)
     if declared in (BIGINT, INT) and isinstance(found, (ShortType, IntegerType)):

@@ -142,6 +142,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "currency_rates": [_odd_rate(rng) for _ in range(80)],
         "metrics_mart": stored + stored[:20],
         "skills_mart": [row | {"city_id": rng.choice([1, 2, None])} for row in stored[40:] + stored[-20:]],
+        "profession_versions": [_odd_version(rng, version_id, phrases) for version_id in range(25)],
     }
 
 
@@ -185,6 +186,12 @@ def _odd_request(rng: random.Random, request_id: int) -> dict:
     )
 
 
+def _odd_version(rng: random.Random, version_id: int, phrases: list[tuple]) -> dict:
+    valid_from = FIRST_MART_RUN + rng.randrange(200) * DAY
+    period = {"valid_from": valid_from, "valid_to": valid_from + rng.choice([0, 3, 7, 40, 90]) * DAY}
+    return {"version_id": version_id, **profession(rng.choice([1, 2, 3, 6, 99]), *rng.choice(phrases)), **period}
+
+
 def _odd_rate(rng: random.Random) -> dict:
     return {
         "currency": rng.choice(["USD", "USD", "KZT", "RUR"]),

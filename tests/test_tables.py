@@ -1,5 +1,6 @@
 """Folder and database tables, and the scratch space."""
 
+import re
 import sqlite3
 from collections import Counter
 from contextlib import closing
@@ -19,9 +20,9 @@ from hirelens.plans import MART_PLANS, read_week
 from hirelens.sources import Database, DatabaseTable, FolderTable, SchemaError, files, open_mart, read_table
 from hirelens.sources.database import slice_predicates
 from hirelens.sources.schemas import BIGINT, DOUBLE, conform, struct_of
-from hirelens.sources.scratch import materialize, shared_folder, short_lived_scratch
+from hirelens.sources.scratch import advance, materialize, release, shared_folder, short_lived_scratch
 from tests.compare import assert_same_rows, bag, names_read_by, parquet_names
-from tests.samples import frame, mart_row
+from tests.samples import frame, mart_row, posting
 
 MAY, JUNE = date(2024, 5, 6), date(2024, 6, 3)
 
@@ -131,7 +132,8 @@ def test_an_extract_is_an_exact_copy_read_in_parallel(spark, filled_database, od
 
     assert_same_rows(read_table(spark, target, "vacancies"), read_table(spark, odd_source, "vacancies"))
     assert Path(target, "vacancies.parquet", "dt=2042-02-02").is_dir()
-    assert read_table(spark, filled_database, "vacancies").rdd.getNumPartitions() == filled_database.connections
+    plan = read_table(spark, filled_database, "vacancies")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(f"Exchange RoundRobin.*Coalesce {filled_database.connections}\n", plan, re.DOTALL)
     with pytest.raises(FileExistsError):
         extract_vacancies(spark, filled_database, target)
 
@@ -195,3 +197,37 @@ def test_a_cluster_must_name_its_shared_folder():
 
     cluster.conf["spark.checkpoint.dir"] = "hdfs:///scratch"
     assert shared_folder(cluster) == "hdfs:///scratch"
+
+
+def test_a_merge_can_retire_keys_and_complete_a_load(spark, database, target, rows):
+    for location in (database, target):
+        mart = open_mart(spark, location, "metrics")
+        mart.append(rows((1, MAY, 1), (2, MAY, 1), (1, JUNE, 1)), completes=["first"])
+        mart.merge(rows((3, JUNE, 2)), ["dt"], retired=rows((9, MAY, 9)), completes=["first", "second"])
+        mart.append(rows((4, JUNE, 4)), load_id="second")
+        assert content(mart) == [(3, JUNE, 2)]
+
+
+def test_an_accumulated_table_keeps_few_loads_and_takes_each_step_once(spark, target):
+    table = FolderTable(spark, target, struct_of(id=BIGINT))
+    for step in (0, 1, 2, 3, 3, 4, 5, 6, 7, 8):
+        table.accumulate(spark.range(step, step + 1, numPartitions=1), lambda rows: rows.coalesce(1), step)
+    assert sorted(row.id for row in table.read().collect()) == list(range(9))
+    assert len(table.read().inputFiles()) <= 3
+
+
+def test_a_versioned_source_is_checked_like_any_other(spark, tmp_path):
+    rows = frame(spark, "vacancies", [posting()]).drop("salary_currency")
+    FolderTable(spark, f"{tmp_path}/vacancies.parquet", rows.schema, partition_by="dt").append(rows)
+    with pytest.raises(SchemaError, match="salary_currency is missing"):
+        read_table(spark, str(tmp_path), "vacancies")
+
+
+def test_a_loop_step_gives_way_to_the_next_and_nothing_else_is_ever_released(spark, odd_source):
+    given = read_table(spark, odd_source, "areas")
+    first = advance(given, given)
+    first_files = first.inputFiles()
+    second = advance(first, first)
+    release(given, second.select("name"))
+    assert not any(files.exists(spark, uri) for uri in first_files)
+    assert second.count() == given.count() > 0
