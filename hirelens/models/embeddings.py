@@ -1,44 +1,50 @@
 """A vector per skill, close for skills that appear in the same kind of list and so can stand in for each other."""
 
+import math
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.operators.joins import spread_out
+from hirelens.operators.joins import lookup_join, spread_out
 from hirelens.operators.networks import Network
+from hirelens.operators.ranking import in_rank_order, numbered_in_order, top_k, with_row_numbers
 from hirelens.reports.skills.lists import SkillSets
 from hirelens.sources import Location, materialize, read_vacancies, save_table
 
 CONTEXT_SLOTS = 256
 
-# A skill is established if it holds this share of all link weight, which at most 1 / share skills can.
-ESTABLISHED_SHARE = 1 / 5000
+# Skills are compared within blocks of this many, in each of several orders that put like directions side by side.
+BLOCK_SKILLS = 4096
+ORDERS = 12
+SIGNATURE_BITS = 48
 
-# Vectors compared with the established ones at a time, to bound the memory of the similarity matrix.
-ROWS_PER_PRODUCT = 1000
+# Vectors compared with their block at a time, to bound the memory of the similarity matrix.
+ROWS_PER_PRODUCT = 512
 
 
 def embed_skills(vacancies: DataFrame, dimensions: int = 32) -> DataFrame:
-    """A unit ``vector`` for each linked ``skill``, and its ``share`` of all link weight.
+    """A unit ``vector`` for each ``skill`` that is ever asked for with another, and its ``share`` of all link weight.
 
-    A skill is described by how much more often than by chance it meets each other skill (positive pointwise mutual
-    information). That long, sparse description is folded into a fixed number of slots with random signs, which keeps
-    angles on average, and then reduced to its principal components.
+    A skill is described by how much more often than by chance it meets each other skill, on a logarithmic
+    scale. That long, sparse description is folded into a fixed number of slots with random factors, which keeps angles
+    on average, and then reduced to its principal components.
     """
-    network = Network.of(SkillSets.of(vacancies).links())
+    network = Network.of(SkillSets.of(vacancies).links(min_postings=1))
     total = F.lit(network.total_strength)
     skills = network.nodes.select("node", F.col("name").alias("skill"), (F.col("strength") / total).alias("share"))
     if network.node_cnt == 0:
         return skills.drop("node").withColumn("vector", F.array(F.lit(0.0)))
 
-    surprise = F.log((F.col("weight") / F.col("strength")) * (total / F.col("neighbour_strength")))
-    sign = F.when(F.xxhash64("neighbour") < 0, -1).otherwise(1)
+    surprise = F.log1p((F.col("weight") / F.col("strength")) * (total / F.col("neighbour_strength")))
+    draw = F.xxhash64("neighbour") / 2.0**63
+    factor = F.signum(draw) + draw / 10
     slots = F.sequence(F.lit(0), F.lit(CONTEXT_SLOTS - 1))
     slot = F.pmod(F.hash("neighbour"), F.lit(CONTEXT_SLOTS)).alias("slot")
-    folded = network.arcs.groupBy("node", slot).agg(F.sum(sign * F.greatest(surprise, F.lit(0))).alias("value"))
+    folded = network.arcs.groupBy("node", slot).agg(F.sum(factor * surprise).alias("value"))
     contexts = (
         spread_out(folded, "node")
         .groupBy("node")
@@ -52,29 +58,47 @@ def embed_skills(vacancies: DataFrame, dimensions: int = 32) -> DataFrame:
 
 
 def with_substitutes(embeddings: DataFrame, top: int = 5) -> DataFrame:
-    """Add each skill's closest established skills, ``substitutes``, and their cosine ``similarities``, best first.
+    """Add each skill's closest other skills, ``substitutes``, and their cosine ``similarities``, best first.
 
-    The search is exact. The established skills are few by definition, so every task gets their vectors and compares
-    its skills with them by a matrix product, for which Spark has no expression.
+    Skills are sorted by the sides that they lie on of random hyperplanes (Charikar, 2002), that order is cut into
+    blocks of equal size, and each block is searched exactly. The best finds of several such orders are kept. Any skill
+    can be a substitute, and a crowd of equal vectors only fills more blocks. With one block, the search is exact.
     """
-    established = sorted(embeddings.where(F.col("share") >= ESTABLISHED_SHARE).select("skill", "vector").collect())
-    names = [row.skill for row in established]
-    matrix = np.array([row.vector for row in established])
-
-    @F.pandas_udf("substitutes array<string>, similarities array<double>")
-    def closest(skills: pd.Series, vectors: pd.Series) -> pd.DataFrame:
-        found = []
-        for start in range(0, len(skills), ROWS_PER_PRODUCT):
-            rows = slice(start, start + ROWS_PER_PRODUCT)
-            block = np.stack(vectors.iloc[rows])
-            for skill, cosines in zip(skills.iloc[rows], block @ matrix.reshape(-1, block.shape[1]).T, strict=True):
-                best = [index for index in np.argsort(-cosines)[: top + 1] if names[index] != skill][:top]
-                found.append(([names[index] for index in best], cosines[best]))
-        return pd.DataFrame(found, columns=["substitutes", "similarities"])
-
-    return embeddings.withColumn("closest", closest("skill", "vector")).select(*embeddings.columns, "closest.*")
+    embeddings = numbered_in_order(embeddings, "node", "skill")
+    skill_cnt = embeddings.count()
+    block_cnt = math.ceil(skill_cnt / BLOCK_SKILLS)
+    orders, bits, rows_per_product = ORDERS if block_cnt > 1 else 1, SIGNATURE_BITS, ROWS_PER_PRODUCT
+
+    @F.arrow_udf("array<bigint>")
+    def signatures(vectors: pa.Array) -> pa.Array:
+        matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        planes = np.random.default_rng(0).standard_normal((matrix.shape[1], orders * bits))
+        sides = (matrix @ planes > 0).reshape(-1, bits)
+        return pa.ListArray.from_arrays(np.arange(0, len(sides) + 1, orders, np.int32), sides @ (1 << np.arange(bits)))
+
+    def search(block: pa.Table) -> pa.Table:
+        block = block.sort_by("node")
+        nodes, found = block["node"].to_numpy(), min(top + 1, len(block))
+        matrix = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+        products = (rows @ matrix.T for rows in np.array_split(matrix, math.ceil(len(block) / rows_per_product)))
+        best = np.concatenate([np.argpartition(-cosines, found - 1)[:, :found] for cosines in products])
+        similarities = (matrix[:, None] * matrix[best]).sum(axis=2).ravel()
+        return pa.table({"node": nodes.repeat(found), "other": nodes[best].ravel(), "similarity": similarities})
+
+    signed = embeddings.select("node", "vector", F.posexplode(signatures("vector")).alias("ordering", "signature"))
+    placed = with_row_numbers(materialize(signed), ["ordering", "signature", "node"])
+    placed = placed.selectExpr("node", "vector", f"position * {block_cnt} DIV {max(skill_cnt, 1)} AS block")
+    blocks = spread_out(placed, "block").groupBy("block")
+    finds = blocks.applyInArrow(search, "node long, other long, similarity double")
+    finds = finds.where("node != other").groupBy("node", "other").agg(F.max("similarity").alias("similarity"))
+    names = embeddings.selectExpr("node AS other", "skill AS substitute")
+    closest = lookup_join(top_k(finds, ["node"], [F.desc("similarity"), "other"], top), names, ["other"])
+    lists = {"substitutes": "substitute", "similarities": "similarity"}
+    closest = closest.groupBy("node").agg(*(in_rank_order(column).alias(name) for name, column in lists.items()))
+    listed = embeddings.join(closest, "node", "left").drop("node")
+    return listed.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
 def skill_embeddings(spark: SparkSession, source: Location, target: str | None = None) -> DataFrame:
-    """Write a table with a vector for each linked skill and the established skills that could stand in for it."""
+    """Write a table with a vector for each skill that has company, and the skills that could stand in for it."""
     return save_table(with_substitutes(embed_skills(read_vacancies(spark, source))), target)

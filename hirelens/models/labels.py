@@ -9,9 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.models.training import fit_and_reload, report, share_of, split_by_day, with_tokens
+from hirelens.models.training import fit_and_reload, new_run_folder, report, share_of, split_by_day, with_tokens
 from hirelens.periods import HOLDOUT_START
-from hirelens.sources import Location, materialize, read_vacancies, scratch_folder
+from hirelens.sources import Location, materialize, read_vacancies
 from hirelens.vocabulary import EXPERIENCE_LEVELS
 
 
@@ -46,7 +46,7 @@ def profession_classifier(
 
     Naive Bayes needs one pass over the data however many professions there are.
     """
-    target = target or scratch_folder(spark, "model")
+    target = new_run_folder(spark, target)
     parts = split_by_day(read_vacancies(spark, source), holdout_start)
     training, held_out = (with_tokens(part, title_weight=2) for part in parts)
     model = train_classifier(training, "profession_id", NaiveBayes(smoothing=0.1), target)
@@ -61,7 +61,7 @@ def experience_classifier(
     spark: SparkSession, source: Location, target: str | None = None, holdout_start: date = HOLDOUT_START
 ) -> DataFrame:
     """Learn the four experience levels, and fill one in for the postings that state none of them."""
-    target = target or scratch_folder(spark, "model")
+    target = new_run_folder(spark, target)
     level = F.when(F.col("experience").isin(*EXPERIENCE_LEVELS), F.col("experience"))
     parts = split_by_day(read_vacancies(spark, source).withColumn("level", level), holdout_start)
     training, held_out = map(with_tokens, parts)

@@ -10,28 +10,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.pay import has_pay, pay
-from hirelens.models.training import fit_and_reload, report, split_by_day, with_tokens
+from hirelens.models.training import fit, fit_and_reload, new_run_folder, report, split_by_day, with_tokens
 from hirelens.periods import HOLDOUT_START
-from hirelens.sources import Location, materialize, read_vacancies, scratch_folder
+from hirelens.sources import Location, materialize, read_vacancies
 
 FIELDS = ("city_id", "experience", "schedule")
 
-# Pay this many times above or below the geometric mean is taken to be mistyped and is not learnt from.
-MISTYPED_FACTOR = 20
+# An example counts half if a first fit misses its log pay by this much, and less with the square of a larger miss.
+OUTLIER_SCALE = 0.5
 
 # Estimates are held within this range, whatever tokens a posting piles up.
 LOWEST_ESTIMATE, HIGHEST_ESTIMATE = 1e-2, 1e12
 
 
-def train_pay_model(postings: DataFrame, typical_pay: float, target: str) -> PipelineModel:
-    """Fit and save a sparse linear model of log pay, in which every token multiplies pay by a factor of its own."""
-    plausible = (pay() / typical_pay).between(1 / MISTYPED_FACTOR, MISTYPED_FACTOR)
-    examples = with_tokens(postings.where(has_pay() & plausible), FIELDS).select("tokens", F.log(pay()).alias("label"))
-    stages = [
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**16, binary=True),
-        LinearRegression(solver="l-bfgs", maxIter=30, regParam=0.002, elasticNetParam=0.5),
-    ]
-    return fit_and_reload(stages, materialize(examples.distinct()), target)
+def train_pay_model(postings: DataFrame, target: str) -> PipelineModel:
+    """Fit and save a sparse linear model of log pay, in which every token multiplies pay by a factor of its own.
+
+    Every row with pay is learnt from. Mistyped amounts would pull least squares far off, so a rough fit comes first,
+    and the final one weighs each example by how well that explains it, as the Cauchy loss does.
+    """
+    examples = with_tokens(postings.where(has_pay()), FIELDS).select("tokens", F.log(pay()).alias("label"))
+    examples = materialize(examples.distinct())
+    features = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**16, binary=True)
+    rough = fit([features, LinearRegression(solver="l-bfgs", maxIter=5, regParam=0.05, elasticNetParam=0.5)], examples)
+    miss = (F.col("label") - F.col("prediction")) / OUTLIER_SCALE
+    weighted = rough.transform(examples).select(*examples.columns, (1 / (1 + miss * miss)).alias("weight"))
+    final = LinearRegression(solver="l-bfgs", maxIter=30, regParam=0.002, elasticNetParam=0.5, weightCol="weight")
+    return fit_and_reload([features, final], materialize(weighted), target)
 
 
 def estimate_pay(postings: DataFrame, model: PipelineModel) -> DataFrame:
@@ -48,10 +53,10 @@ def salary_model(
 
     The evaluation is the median absolute log error, beside that of always guessing the training median.
     """
-    target = target or scratch_folder(spark, "model")
+    target = new_run_folder(spark, target)
     training, held_out = split_by_day(read_vacancies(spark, source), holdout_start)
-    [(typical_pay, median_pay)] = training.agg(F.exp(F.avg(F.log(pay()))), F.percentile_approx(pay(), 0.5)).collect()
-    model = train_pay_model(training, typical_pay, target)
+    [(median_pay,)] = training.agg(F.percentile_approx(pay(), 0.5)).collect()
+    model = train_pay_model(training, target)
     scored = materialize(estimate_pay(held_out, model).select("vacancy_id", "dt", pay().alias("pay"), "predicted_pay"))
 
     def error(estimate: Column) -> Column:

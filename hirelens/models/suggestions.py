@@ -8,12 +8,12 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.models.training import report, share_of
+from hirelens.models.training import new_run_folder, report, share_of
 from hirelens.operators.joins import as_lookup, lookup_join, spread_out
 from hirelens.operators.ranking import in_rank_order, top_k, with_row_numbers
 from hirelens.periods import HOLDOUT_START
 from hirelens.reports.skills.lists import SkillSets
-from hirelens.sources import Location, materialize, read_vacancies, scratch_folder
+from hirelens.sources import Location, materialize, read_vacancies
 
 SUGGESTIONS = 5
 
@@ -123,7 +123,7 @@ def skill_suggestions(
     baseline = guesses(model.by_popularity_alone()).select(F.col("hit").alias("baseline_hit"))
     report(
         scored.unionByName(baseline, allowMissingColumns=True),
-        target or scratch_folder(spark, "model"),
+        new_run_folder(spark, target),
         postings=F.count("hit"),
         hit_rate=share_of(F.col("hit")),
         baseline_hit_rate=share_of(F.col("baseline_hit")),

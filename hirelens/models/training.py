@@ -2,15 +2,16 @@
 
 import json
 import logging
+import re
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.text import clean_skill, normalized_title, words
-from hirelens.sources import files
+from hirelens.sources import files, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -46,11 +47,24 @@ def split_by_day(postings: DataFrame, holdout_start: date) -> tuple[DataFrame, D
     return postings.where(F.col("dt") < holdout_start), postings.where(F.col("dt") >= holdout_start).hint("rebalance")
 
 
-def fit_and_reload(stages: list[Estimator | Transformer], examples: DataFrame, target: str) -> PipelineModel:
-    """Fit a pipeline, save it as ``<target>/model`` and load it again, so that what is scored is what was saved."""
+def new_run_folder(spark: SparkSession, target: str | None) -> str:
+    """Where one run saves its model and evaluation: the next ``run-<number>`` in ``target``, or scratch space."""
+    if target is None:
+        return scratch_folder(spark, "model")
+    numbers = [int(found[1]) for name in files.list_names(spark, target) if (found := re.fullmatch(r"run-(\d+)", name))]
+    return f"{target}/run-{max(numbers, default=0) + 1:04}"
+
+
+def fit(stages: list[Estimator | Transformer], examples: DataFrame) -> PipelineModel:
+    """Fit a pipeline to ``examples``, of which there must be some."""
     if examples.isEmpty():
         raise ValueError("there are no labelled rows to learn from")
-    Pipeline(stages=stages).fit(examples).save(f"{target}/model")
+    return Pipeline(stages=stages).fit(examples)
+
+
+def fit_and_reload(stages: list[Estimator | Transformer], examples: DataFrame, target: str) -> PipelineModel:
+    """Fit a pipeline, save it as ``<target>/model`` and load it again, so that what is scored is what was saved."""
+    fit(stages, examples).save(f"{target}/model")
     return PipelineModel.load(f"{target}/model")
 
 

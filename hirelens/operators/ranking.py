@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hirelens.operators.joins import lookup_join
-from hirelens.sources import materialize
+from hirelens.sources import advance, materialize
 
 # Percentile bands per factor of e, which makes a band about 0.1% wide.
 BANDS_PER_LOG_UNIT = 1024
@@ -30,6 +30,12 @@ def in_rank_order(column: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("rank", column)))[column]
 
 
+def numbered_in_order(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """``rows``, stored, with a unique number called ``name`` that sorts like ``order`` and is cheaper to carry."""
+    rows = materialize(rows)
+    return advance(rows, rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+
+
 def with_row_numbers(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, a row's place from 0 among all rows by ``order``.
 

@@ -6,9 +6,11 @@ import statistics
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from hirelens.crosscheck import crosscheck_sql
+from hirelens.models import embeddings
 from hirelens.models.embeddings import skill_embeddings
 from hirelens.models.forecast import demand_forecast, forecast_demand
 from hirelens.models.labels import experience_classifier, profession_classifier
@@ -33,7 +35,7 @@ def market(data_dir) -> str:
 
 
 def evaluation(target: str) -> dict:
-    return json.loads(Path(target, "evaluation.json").read_text())
+    return json.loads(max(Path(target).glob("run-*/evaluation.json")).read_text())
 
 
 def held_out(source: str, columns: str) -> Counter:
@@ -196,3 +198,30 @@ def test_skills_that_keep_the_same_company_stand_in_for_each_other(spark, source
     assert all(math.hypot(*row.vector) == pytest.approx(1) for row in rows.values())
     for one, other in company:
         assert (rows[one].substitutes[0], rows[other].substitutes[0]) == (other, one)
+
+
+def test_each_of_very_many_equally_common_skills_gets_its_substitutes(spark, source_of):
+    lists = [[f"{rival} {n}", f"with {n}", f"and {n}"] for n in range(1300) for rival in ("this", "that")]
+    source = source_of(vacancies=[posting(number, skills=skills) for number, skills in enumerate(lists)])
+    rows = {row.skill: row.substitutes for row in skill_embeddings(spark, source).collect()}
+    assert len(rows) == 5200 and {len(found) for found in rows.values()} == {5}
+    assert all(rows[f"this {n}"][0] == f"that {n}" for n in range(1300))
+
+
+def test_the_search_in_blocks_finds_nearly_all_closest_skills(spark, market, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_SKILLS", 256)
+    rows = skill_embeddings(spark, market).collect()
+    assert {row.skill for row in rows} == {skill for own in skill_sets(market).values() if own[1:] for skill in own}
+    vectors = np.array([row.vector for row in rows])
+    fifth_best = np.sort(vectors @ vectors.T)[:, -6]
+    assert np.mean(np.array([row.similarities for row in rows]) >= fifth_best[:, None] - 1e-9) >= 0.9
+
+
+def test_pay_that_lies_far_apart_is_all_learnt_and_can_be_learnt_again(spark, source_of, target):
+    pays = {"intern": 100.0, "director": 100_000.0}
+    days = [EARLIER] * 20 + [RUN_DATE]
+    rows = [posting(title=title, salary_from=pay, salary_to=pay, dt=day) for title, pay in pays.items() for day in days]
+    for _ in range(2):
+        scored = salary_model(spark, source_of(vacancies=rows), target).collect()
+        assert [row.predicted_pay for row in scored] == pytest.approx([row.pay for row in scored], rel=0.05)
+    assert len(list(Path(target).glob("run-*/model"))) == 2
