@@ -53,9 +53,16 @@ def failed_searches(requests: DataFrame) -> DataFrame:
 def collector_retry_list(
     spark: SparkSession, source: Location, outbox: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """List the searches that never succeeded, and save a request for each so that its day can be asked for again."""
+    """List the searches that never succeeded, and save a request for each so that its day can be asked for again.
+
+    A list that differs from the last one of its date is saved as the next, ``<date>-retries-<number>-<digest>``.
+    """
     searches = materialize(failed_searches(read_table(spark, source, "collector_requests")))
-    save_requests(searches, f"{outbox or scratch_folder(spark, 'outbox')}/{run_date}-retries")
+    [(digest,)] = searches.selectExpr("hex(zeroifnull(bit_xor(xxhash64(profession, city_id, dt))))").collect()
+    outbox, prefix = outbox or scratch_folder(spark, "outbox"), f"{run_date}-retries-"
+    earlier = [name for name in files.list_names(spark, outbox) if name.startswith(prefix)]
+    if not earlier or not earlier[-1].endswith(f"-{digest}"):
+        save_requests(searches, f"{outbox}/{prefix}{len(earlier) + 1:04}-{digest}")
     return searches
 
 

@@ -2,25 +2,28 @@
 
 import json
 import random
+from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from hirelens.crosscheck import crosscheck_sql
 from hirelens.ingest import history
-from hirelens.ingest.archive import archive_days, archive_table
+from hirelens.ingest.archive import archive_days
 from hirelens.ingest.collector import collector_retry_list
 from hirelens.ingest.feed import REJECTED_LINES, feed_upsert, field_census, load_feed
 from hirelens.ingest.payloads import decode_postings
 from hirelens.ingest.validation import vacancies_validation
+from hirelens.ingest.warehouse import SCHEMAS, load_batch, postings_warehouse_load, read_warehouse, restore_vacancies
 from hirelens.periods import DAY, RUN_DATE, WEEK
-from hirelens.sources import FolderTable, read_table
+from hirelens.sources import FolderTable, files, read_table
 from hirelens.sources.schemas import COLLECTED_POSTING, VACANCIES
 from tests import brute_force
-from tests.compare import assert_matches_sql, bag
+from tests.compare import assert_matches_sql, bag, parquet_names
 from tests.faults import stopped_at_commit
-from tests.samples import NOON, frame, line, posting, request
+from tests.samples import NOON, frame, line, midnight, posting, request, write_tables
 
 OUTCOMES = {
     None: [
@@ -148,7 +151,25 @@ def test_archiving_drops_only_exact_copies_and_replaces_only_its_own_days(spark,
 
     archive_days(frame(spark, "vacancies", [posting(3, dt=RUN_DATE)]), target)
 
-    assert bag(archive_table(spark, target).read().select("vacancy_id", "dt")) == {(1, None): 5, (3, RUN_DATE): 1}
+    archived = spark.read.parquet(f"{target}/vacancies.parquet")
+    assert bag(archived.select("vacancy_id", "dt")) == {(1, None): 5, (3, RUN_DATE): 1}
+    assert [row.vacancy_id for row in spark.read.parquet(*map(str, Path(target).glob("_replaced/*"))).collect()] == [2]
+
+
+def test_archiving_again_writes_only_the_rows_that_are_new(spark, target):
+    rows = [posting(1, dt=None), posting(2, dt=RUN_DATE)]
+    assert archive_days(frame(spark, "vacancies", []), target).isEmpty()
+    archive_days(frame(spark, "vacancies", rows[:1]), target)
+    archive_days(frame(spark, "vacancies", rows), target)
+    written = parquet_names(target)
+
+    archive_days(frame(spark, "vacancies", rows), target)
+    assert parquet_names(target) == written
+
+    archive_days(frame(spark, "vacancies", [*rows, posting(3, dt=RUN_DATE)]), target)
+    [added] = parquet_names(target) ^ written
+    assert added.startswith(f"dt={RUN_DATE}/")
+    assert sorted(row.vacancy_id for row in spark.read.parquet(f"{target}/vacancies.parquet").collect()) == [1, 2, 3]
 
 
 @pytest.mark.parametrize("sorted_rows", [2, 100], ids=["hot posting", "ordinary posting"])
@@ -175,3 +196,38 @@ def test_a_request_is_saved_for_each_search_that_never_succeeded(spark, source_o
     collector_retry_list(spark, source_of(collector_requests=log), target)
     saved = [json.loads(text) for file in Path(target).glob("*/*.json") for text in file.read_bytes().splitlines()]
     assert saved == [{"profession": None, "city_id": "5", "date": "2024-06-05"}]
+
+
+def test_the_last_saved_retry_list_is_the_one_returned(spark, source_of, target):
+    source = source_of(collector_requests=[request(1, status_code=500)])
+    collector_retry_list(spark, source, target)
+    write_tables(source, collector_requests=[request(2), request(3, city_id=3, status_code=500)])
+    for _ in range(2):
+        assert [row.city_id for row in collector_retry_list(spark, source, target).collect()] == [3]
+
+    lists = sorted(Path(target).glob("*-retries-*"))
+    assert [[row.city_id for row in spark.read.json(str(folder)).collect()] for folder in lists] == [["1"], ["3"]]
+
+
+def test_the_warehouse_gives_the_postings_back_and_keeps_its_ids_despite_stops(spark, odd_source, target):
+    vacancies = read_table(spark, odd_source, "vacancies")
+    load_batch(vacancies.where(vacancies.loaded_at < midnight(RUN_DATE)), target, 1)
+    first_ids = bag(read_warehouse(spark, target, "skill"))
+    with mock.patch.object(files, "move", side_effect=OSError("stopped")), pytest.raises(OSError, match="stopped"):
+        postings_warehouse_load(spark, odd_source, target)
+    postings_warehouse_load(spark, odd_source, target)
+    late = frame(spark, "vacancies", [posting(title="New", skills=["new", "new", "SQL"])])
+    for _ in range(2):
+        load_batch(late, target, 3)
+
+    report = postings_warehouse_load(spark, odd_source, target).collect()
+
+    assert bag(restore_vacancies(spark, target)) == bag(vacancies) + bag(late)
+    assert first_ids < bag(read_warehouse(spark, target, "skill"))
+    assert not any("array" in schema.simpleString() for schema in SCHEMAS.values())
+    assert len({(row.dimension, row.value_id) for row in report}) == len(report)
+    newcomers = {row[:2] + row[4:] for row in report if row.first_batch == 3}
+    assert newcomers == {("title", "New", 1, 1), ("skill", "new", 1, 2)}
+    mentions = Counter(skill for row in vacancies.union(late).collect() for skill in row.skills or ())
+    del mentions[None]
+    assert {row.value: row.use_cnt for row in report if row.dimension == "skill"} == mentions
