@@ -144,7 +144,8 @@ def _within_one_edit(phrase: Column) -> Column:
 def _with_pattern_test(candidates: DataFrame) -> DataFrame:
     """Add ``fits``: whether a row's ``pattern`` occurs in its title.
 
-    Spark keeps only the pattern that it compiled last, so each task takes its rows in pattern order.
+    Spark keeps only the pattern that it compiled last, so each task takes its rows in pattern order. The optimizer
+    would drop that sort, were the test not tied to the row's partition by a condition that always holds.
     """
-    fits = F.regexp_count("lower_name", F.col("pattern")) > 0
+    fits = (F.regexp_count("lower_name", F.col("pattern")) > 0) & (F.spark_partition_id() >= 0)
     return candidates.sortWithinPartitions("pattern").withColumn("fits", fits)

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.counts import sums
-from hirelens.functions.text import clean_skill, fingerprint
+from hirelens.functions.text import clean_skill
 from hirelens.operators.components import follow_pointers
 from hirelens.operators.joins import lookup_join, spread_out
+from hirelens.operators.ranking import numbered_in_order
 from hirelens.periods import RUN_DATE
 from hirelens.plans import read_week
 from hirelens.plans.skills import SKILLS_KEY, most_mentioned, skill_mentions
@@ -25,48 +26,54 @@ def possible_variants(counts: DataFrame, min_length: int, min_ratio: int) -> Dat
         counts.where(F.length("skill") >= min_length)
         .selectExpr("*", "explode(array(length(skill) - 1, length(skill))) AS shorter")
         .selectExpr("*", "posexplode(array(left(skill, shorter div 2), right(skill, shorter div 2))) AS (side, text)")
-        .select("skill", "row_cnt", F.xxhash64("shorter", "side", "text").alias("half"))
+        .select("node", "row_cnt", F.xxhash64("shorter", "side", "text").alias("half"))
     )
     uneven = halves.groupBy("half").agg((F.max("row_cnt") >= min_ratio * F.min("row_cnt")).alias("is_uneven"))
     shared = materialize(uneven.where("is_uneven").select("half"))
-    return lookup_join(halves, shared, ["half"], "semi").drop("half").distinct()
+    return counts.join(lookup_join(halves, shared, ["half"], "semi"), "node", "semi")
+
+
+def gap_keys(skills: DataFrame) -> DataFrame:
+    """Each ``node`` and ``row_cnt`` with hashes of what stands ``before`` and ``after`` every gap of 0 or 1 characters.
+
+    A side's hash is the exclusive or over its characters, each hashed with its distance from that end of the skill. All
+    of them thus come from two running totals, in linear time.
+    """
+    skills = skills.withColumn("size", F.length("skill"))
+    characters = skills.selectExpr("node", "row_cnt", "size", "posexplode(split(skill, '')) AS (at, ch)")
+    own = characters.selectExpr("node", "row_cnt", "at", "xxhash64(at, ch) AS head", "xxhash64(at - size, ch) AS tail")
+    whole = Window.partitionBy("node")
+    so_far = whole.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    rest = F.bit_xor("tail").over(whole).bitwiseXOR(F.bit_xor("tail").over(so_far))
+    sides = own.withColumns({"through": F.bit_xor("head").over(so_far), "rest": rest})
+    gaps = "stack(3, through ^ head, rest, through, rest, if(at = 0, 0L, NULL), rest ^ tail) AS (before, after)"
+    return sides.selectExpr("node", "row_cnt", gaps).where("before IS NOT NULL")
 
 
 def commoner_spellings(counts: DataFrame, min_length: int = 6, min_ratio: int = 3) -> DataFrame:
-    """Point each skill (``node``) to the most frequent one a single edit away (``target``), if that is far commoner.
+    """Point each skill's ``node`` to that of the most frequent one a single edit away (``target``), if far commoner.
 
-    ``counts`` has ``skill`` and ``row_cnt``. Two skills are one edit apart exactly if they are equal on both sides of a
-    gap that is one character wide in one and at most that in the other. So each skill is keyed by every such gap. The
-    skills under one key are all neighbours, and only the most frequent of them can be a target, so none of their
-    pairs is formed. Skills shorter than ``min_length`` take no part: "c#" is no misspelling of "c".
+    ``counts`` has ``skill``, ``row_cnt`` and ``node``, a number that sorts like the skill. Two skills are one edit
+    apart exactly if they are equal on both sides of a gap that is one character wide in one and at most that in the
+    other. The skills under one such key are all neighbours, and only the most frequent of them can be a target, so none
+    of their pairs is formed. Skills shorter than ``min_length`` take no part: "c#" is no misspelling of "c".
     """
-    skill, at = F.col("skill"), F.col("at")
-    before, after = F.left(skill, at), F.substr(skill, at + F.col("width") + 1)
-    gaps = (
-        spread_out(possible_variants(counts, min_length, min_ratio), "skill")
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(skill))))
-        .withColumn("width", F.explode(F.sequence(F.lit(0), F.least(F.length(skill) - at, F.lit(1)))))
-        .select("skill", "row_cnt", fingerprint(before, at, after).alias("gap"))
-    )
-    leaders = (
-        gaps.where(F.col("row_cnt") >= min_ratio)
-        .groupBy("gap")
-        .agg(F.min(F.struct((-F.col("row_cnt")).alias("rarity"), "skill")).alias("leader"))
-    )
-    return (
-        gaps.join(leaders, "gap")
-        .where(-F.col("leader.rarity") >= min_ratio * F.col("row_cnt"))
-        .groupBy(skill.alias("node"))
-        .agg(F.min("leader")["skill"].alias("target"))
-    )
+    gaps = materialize(gap_keys(spread_out(possible_variants(counts, min_length, min_ratio), "node")))
+    leader = F.min(F.struct((-F.col("row_cnt")).alias("rarity"), "node")).alias("leader")
+    leaders = gaps.groupBy("before", "after").agg(leader, F.min("row_cnt").alias("row_cnt"))
+    is_far_rarer = -F.col("leader.rarity") >= min_ratio * F.col("row_cnt")
+    led = lookup_join(gaps, materialize(leaders.where(is_far_rarer).drop("row_cnt")), ["before", "after"])
+    return led.where(is_far_rarer).groupBy("node").agg(F.min("leader")["node"].alias("target"))
 
 
 def spelling_map(vacancies: DataFrame) -> DataFrame:
     """Every skill with its rows, the ``canonical`` spelling that its pointers end at, and the ``hops`` to there."""
-    counts = materialize(row_skills(vacancies).groupBy("skill").agg(F.count("*").alias("row_cnt")))
-    ends = follow_pointers(commoner_spellings(counts)).withColumnRenamed("node", "skill")
-    return counts.join(ends, "skill", "left").select(
-        "skill", "row_cnt", F.coalesce("target", "skill").alias("canonical"), F.zeroifnull("hops").alias("hops")
+    counts = row_skills(vacancies).groupBy("skill").agg(F.count("*").alias("row_cnt"))
+    counts = numbered_in_order(counts, "node", "skill")
+    names = counts.selectExpr("node AS target", "skill AS canonical")
+    ends = materialize(lookup_join(follow_pointers(commoner_spellings(counts)), names, ["target"]))
+    return lookup_join(counts, ends, ["node"], "left").select(
+        "skill", "row_cnt", F.coalesce("canonical", "skill").alias("canonical"), F.zeroifnull("hops").alias("hops")
     )
 
 

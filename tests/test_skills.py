@@ -8,7 +8,8 @@ import pytest
 from hirelens.crosscheck import crosscheck_sql
 from hirelens.operators import cooccurrence
 from hirelens.reports.skills.lists import SkillSets
-from hirelens.reports.skills.spelling import spelling_map
+from hirelens.reports.skills.learning import skill_learning_path
+from hirelens.reports.skills.spelling import canonical_weekly_skills, skill_spelling_map, spelling_map
 from hirelens.reports.skills.together import pair_associations, skill_centrality, skill_communities, skill_pairs
 from hirelens.sources import read_vacancies
 from tests import brute_force
@@ -79,3 +80,36 @@ def test_spellings_point_to_their_commonest_neighbour(spark):
     expected = Counter((skill, count, *resolve(skill)) for skill, count in counts.items())
     assert max(hops for *_, hops in expected) >= 2
     assert bag(spelling_map(frame(spark, "vacancies", rows))) == expected
+
+
+def test_a_misspelling_of_any_length_is_mapped_and_counted_with_its_original(spark, source_of):
+    original = "".join(random.Random(2).choices("abcя🚀", k=100_000))
+    misspelt = original[:70_000] + original[70_001:]
+    source = source_of(vacancies=[posting(skills=[skill]) for skill in (original, original, original, misspelt)])
+
+    assert bag(skill_spelling_map(spark, source)) == {(original, 3, original, 0): 1, (misspelt, 1, original, 1): 1}
+    assert bag(canonical_weekly_skills(spark, source).select("name", "cnt")) == {(original, 4): 1}
+
+
+@pytest.mark.usefixtures("either_join")
+def test_a_learning_path_takes_the_skill_that_completes_most_rows(spark, source_of):
+    rng, steps = random.Random(4), 6
+    lists = {
+        1: [set(rng.choices("abcdefghiя", k=rng.randint(2, 9))) for _ in range(150)],
+        2: [{"x", "y", "z"}, {"x", "y", "z"}, {"z", "y"}, {"w"}],
+    }
+    expected = []
+    for profession_id, sets in lists.items():
+        counts, learnt = Counter(skill for own in sets for skill in own), set()
+        for step in range(1, min(steps, len(counts)) + 1):
+            gains = Counter(min(own - learnt) for own in sets if len(own - learnt) == 1)
+            best = min((-gains[skill], -counts[skill], skill) for skill in counts.keys() - learnt)[2]
+            learnt.add(best)
+            covered = sum(own <= learnt for own in sets)
+            expected.append((profession_id, step, best, counts[best], gains[best], covered, covered / len(sets)))
+    titles = {1: "data engineer", 2: "java"}
+    rows = [posting(0, titles[key], skills=[*own, f" {min(own).upper()}", None]) for key in lists for own in lists[key]]
+
+    paths = skill_learning_path(spark, source_of(vacancies=[*rows, posting(skills=[" "])]), steps)
+
+    assert sorted(paths.collect()) == expected
