@@ -4,14 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from hirelens.ingest import archive, collector, feed, history, validation
-from hirelens.jobs import audit, backfill, housekeeping, recovery, refresh, weekly
+from hirelens.ingest import archive, collector, feed, history, validation, warehouse
+from hirelens.jobs import audit, backfill, housekeeping, recovery, refresh, restatement, weekly
 from hirelens.models import embeddings, forecast, labels, pay, segments, suggestions
 from hirelens.plans import breakdowns, stages
 from hirelens.reports.coverage import losses, matches, phrases
 from hirelens.reports.demand import distinct, reposts, series, structure
 from hirelens.reports.pay import distribution, means
-from hirelens.reports.skills import frequency, profiles, spelling, together
+from hirelens.reports.skills import frequency, learning, profiles, spelling, together
 from hirelens.streaming import collector as collector_streams
 from hirelens.streaming import marts as mart_streams
 from hirelens.streaming import postings as posting_streams
@@ -23,6 +23,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         weekly.daily_run,
         weekly.weekly_metrics,
         weekly.weekly_skills,
+        weekly.weekly_run_from_archive,
         backfill.backfill_run,
         backfill.backfill_metrics,
         backfill.backfill_skills,
@@ -34,6 +35,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         recovery.missed_weeks_metrics,
         recovery.missed_weeks_skills,
         backfill.new_profession_backfill,
+        restatement.profession_change_restatement,
         refresh.refresh_daily_metrics,
         refresh.backfill_metrics_refresh,
         audit.mart_run_audit,
@@ -47,6 +49,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         archive.extract_vacancies,
         archive.extract_professions,
         archive.vacancies_daily_archive,
+        warehouse.postings_warehouse_load,
         feed.feed_load,
         feed.feed_field_census,
         feed.feed_upsert,
@@ -103,6 +106,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         profiles.distinctive_skills,
         profiles.skill_pay_premium,
         profiles.profession_similarity,
+        learning.skill_learning_path,
         together.skill_pairs,
         together.frequent_skill_sets,
         together.skill_centrality,

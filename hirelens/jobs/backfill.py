@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hirelens.jobs.tally import with_tally
 from hirelens.plans import MART_PLANS, metrics_mart, read_history
-from hirelens.sources import Location, materialize, open_mart, read_table, scratch_folder, working_copy
+from hirelens.sources import Location, materialize, open_mart, scratch_folder, working_copy
 
 BACKFILL_ID = "backfill"
 
@@ -39,14 +39,15 @@ def backfill_run(
     mart that is still missing, and reports what an unbroken run would have.
     """
     target = target or working_copy(spark, source, *MART_PLANS)
-    professions = read_table(spark, source, "professions")
+    postings, professions = read_history(spark, source)
 
     def run(mart: str) -> DataFrame:
         table = open_mart(spark, target, mart)
         restarted = table.has_load(run_id)
         report = professions.select(F.lit(mart).alias("mart"), "profession_id")
         report = materialize(with_tally(report, table.read(), "rows_before"))
-        report = with_tally(report, append_history(spark, source, target, mart, run_id), "rows_added", "cnt_added")
+        added = table.append(MART_PLANS[mart](postings, professions), run_id)
+        report = with_tally(report, added, "rows_added", "cnt_added")
         if restarted:
             report = report.withColumn("rows_before", F.col("rows_before") - F.col("rows_added"))
         return with_tally(report, table.read(), "rows_after")

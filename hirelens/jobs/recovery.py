@@ -1,4 +1,7 @@
-"""Putting weekly runs right: finishing a stopped one, redoing one, and making up for missed ones."""
+"""Putting weekly runs right: finishing a stopped one, redoing one, and making up for missed ones.
+
+Each records its weeks as done in the same commit as their rows, so a scheduled run that comes after adds nothing.
+"""
 
 from datetime import date
 
@@ -6,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.jobs.tally import with_tally
+from hirelens.jobs.weekly import week_ids
+from hirelens.operators.matching import RUN_KEY
 from hirelens.periods import FIRST_FULL_RUN, RUN_DATE
-from hirelens.plans import MART_PLANS, metrics_mart, read_week, skills_mart
+from hirelens.plans import MANY_RUN_PLANS, MART_PLANS, metrics_mart, read_week, skills_mart
 from hirelens.plans.metrics import METRICS_KEY
-from hirelens.plans.selection import read_weeks
-from hirelens.plans.skills import most_mentioned, skill_mentions
-from hirelens.sources import Location, Table, materialize, open_mart, working_copy
+from hirelens.plans.selection import each_run, mondays, read_runs
+from hirelens.sources import Location, materialize, open_mart, read_table, working_copy
 
 
 def weekly_run_resume(
@@ -30,7 +34,8 @@ def weekly_run_resume(
         table = open_mart(spark, target, mart)
         state = materialize(with_tally(professions, table.read().where(of_this_run), "stored_rows"))
         is_done = F.col("stored_rows") > 0
-        table.append(plan(postings, state.where(~is_done).drop("stored_rows")))
+        missing = plan(postings, state.where(~is_done).drop("stored_rows"))
+        table.append(missing, completes=week_ids(run_date, professions))
         report = report.join(state.select("profession_id", is_done.alias(f"{mart}_done")), "profession_id")
         report = with_tally(report, table.read().where(of_this_run), f"{mart}_rows", f"{mart}_cnt")
     return report
@@ -41,7 +46,8 @@ def weekly_metrics_upsert(
 ) -> DataFrame:
     """Redo a week's metrics by key: each new row replaces the stored ones it corresponds to. Returns the mart."""
     mart = open_mart(spark, target or working_copy(spark, source, "metrics"), "metrics")
-    mart.merge(metrics_mart(*read_week(spark, source, run_date)), METRICS_KEY)
+    postings, professions = read_week(spark, source, run_date)
+    mart.merge(metrics_mart(postings, professions), METRICS_KEY, completes=week_ids(run_date, professions))
     return mart.read()
 
 
@@ -50,7 +56,8 @@ def weekly_skills_replace(
 ) -> DataFrame:
     """Redo a week's skills as a whole, since a merge would keep those that left the top. Returns the mart."""
     mart = open_mart(spark, target or working_copy(spark, source, "skills"), "skills")
-    mart.replace_day(skills_mart(*read_week(spark, source, run_date)), run_date)
+    postings, professions = read_week(spark, source, run_date)
+    mart.replace_day(skills_mart(postings, professions), run_date, week_ids(run_date, professions))
     return mart.read()
 
 
@@ -62,8 +69,7 @@ def missed_weeks_metrics(
     last_run: date = RUN_DATE,
 ) -> DataFrame:
     """Append the metrics of every profession and Monday in a range that the mart lacks, in one pass."""
-    mart = open_mart(spark, target or working_copy(spark, source, "metrics"), "metrics")
-    return _append_missing(mart, metrics_mart(*read_weeks(spark, source, first_run, last_run)))
+    return _catch_up(spark, source, target, "metrics", mondays(first_run, last_run))
 
 
 def missed_weeks_skills(
@@ -74,11 +80,22 @@ def missed_weeks_skills(
     last_run: date = RUN_DATE,
 ) -> DataFrame:
     """Append the top skills of every profession and Monday in a range that the mart lacks, in one pass."""
-    mart = open_mart(spark, target or working_copy(spark, source, "skills"), "skills")
-    mentions = skill_mentions(*read_weeks(spark, source, first_run, last_run))
-    return _append_missing(mart, most_mentioned(mentions, per_date=True))
+    return _catch_up(spark, source, target, "skills", mondays(first_run, last_run))
+
 
+def _catch_up(spark: SparkSession, source: Location, target: Location | None, mart: str, days: list[date]) -> DataFrame:
+    """Find the missing runs in the mart first, and read and match the postings for those alone.
 
-def _append_missing(mart: Table, rows: DataFrame) -> DataFrame:
-    run = ["profession_id", "dt"]
-    return mart.append(rows.join(mart.read().select(*run).distinct(), run, "anti"))
+    A profession without postings never gets a row. So a week is also complete once it was done for the same list.
+    """
+    table = open_mart(spark, target or working_copy(spark, source, mart), mart)
+    professions = read_table(spark, source, "professions")
+    ids = {day: week_ids(day, professions) for day in days}
+    open_days = [day for day, (_, for_this_list) in ids.items() if not table.has_load(for_this_list)]
+    stored = table.read().where(F.col("dt").isin(open_days))
+    if not open_days:
+        return stored
+    runs = each_run(professions.select("profession_id"), open_days)
+    missing = materialize(runs.join(stored.select(*RUN_KEY).distinct(), list(RUN_KEY), "anti"))
+    rows = MANY_RUN_PLANS[mart](read_runs(spark, source, missing), professions, missing)
+    return table.append(rows, completes=[load_id for day in open_days for load_id in ids[day]])

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hirelens.periods import RUN_DATE
 from hirelens.plans import by_publication_day
 from hirelens.plans.metrics import METRICS_KEY, add_totals, finish_metrics, metric_totals
-from hirelens.sources import FolderTable, Location, open_mart, read_table, scratch_folder
-from hirelens.sources.schemas import BIGINT, METRIC_TOTALS, extended
+from hirelens.sources import FolderTable, Location, read_table, scratch_folder
+from hirelens.sources.schemas import BIGINT, METRIC_TOTALS, METRICS, extended
 
 RUN_START = datetime.combine(RUN_DATE, time(), UTC)
 
@@ -17,6 +17,11 @@ RUN_START = datetime.combine(RUN_DATE, time(), UTC)
 STORED_TOTALS = extended(METRIC_TOTALS, restated_at=BIGINT)
 
 
+def daily_metrics_table(spark: SparkSession, target: str) -> FolderTable:
+    """The metrics by publication day. They have a table of their own, since a Monday also dates the weekly rows."""
+    return FolderTable(spark, f"{target}/daily_metrics", METRICS, partition_by="dt", period="month")
+
+
 def refresh_daily_metrics(
     spark: SparkSession, source: Location, target: str, loaded_before: datetime | None = None
 ) -> DataFrame:
@@ -28,7 +33,7 @@ def refresh_daily_metrics(
 
     While the source is being loaded, pass a ``loaded_before`` instant that no further row can precede.
     """
-    metrics = open_mart(spark, target, "metrics")
+    metrics = daily_metrics_table(spark, target)
     totals = FolderTable(spark, f"{target}/metric_totals", STORED_TOTALS, partition_by="dt", period="month")
     postings = by_publication_day(read_table(spark, source, "vacancies"))
     if loaded_before is not None:

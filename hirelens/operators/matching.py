@@ -5,18 +5,44 @@ are taken as stored and know no word boundaries: "java" finds "JavaScript develo
 or a hyphen finds nothing.
 """
 
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.text import normalized_title
-from hirelens.operators.phrases import join_phrases
+from hirelens.operators.joins import lookup_join
+from hirelens.operators.phrases import PhraseIndex, join_phrases
+
+RUN_KEY = ("profession_id", "dt")
+
+
+class ProfessionList(NamedTuple):
+    """A checked list: a ``digest`` that changes with any edit, and the ``index`` of its phrases."""
 
+    digest: str
+    index: PhraseIndex
 
-def require_unique_ids(professions: DataFrame) -> None:
-    """Refuse a list in which an id occurs twice: its postings would silently count double."""
-    repeated = professions.groupBy("profession_id").count().where("count > 1").take(10)
-    if repeated:
-        raise ValueError(f"professions: repeated profession_id {[row.profession_id for row in repeated]}")
+
+_checked_lists: WeakKeyDictionary[DataFrame, ProfessionList] = WeakKeyDictionary()
+
+
+def checked_list(professions: DataFrame) -> ProfessionList:
+    """Check and index ``professions``, once however many plans use that frame.
+
+    A list in which an id occurs twice is refused: its postings would silently count double.
+    """
+    if professions not in _checked_lists:
+        index = PhraseIndex.of(_phrases(professions))
+        entries = professions.coalesce(1) if index.is_small else professions
+        entries = entries.groupBy("profession_id").agg(F.expr("count(*) AS uses"), F.expr("max(xxhash64(*)) AS hash"))
+        summary = entries.selectExpr("min(if(uses > 1, array(profession_id), NULL))", "bit_xor(hash)")
+        [(repeated, digest)] = summary.collect()
+        if repeated:
+            raise ValueError(f"professions: repeated profession_id {repeated}")
+        _checked_lists[professions] = ProfessionList(f"{(digest or 0) % 2**64:016x}", index)
+    return _checked_lists[professions]
 
 
 def search_phrases(professions: DataFrame) -> DataFrame:
@@ -36,16 +62,21 @@ def match_professions(vacancies: DataFrame, professions: DataFrame, with_market:
     ``lower_name`` are added. ``with_market`` adds one more row with a null ``profession_id`` for every posting
     row, matched or not, so that one aggregate yields the figures of the whole market too.
     """
-    require_unique_ids(professions)
-    phrases = professions.selectExpr("*", "explode(array_distinct(array(name, en_name))) AS phrase")
+    phrases = checked_list(professions).index
     titled = vacancies.drop("profession_id").withColumn("lower_name", F.coalesce(normalized_title(), F.lit("")))
     # Where both phrases of a profession occur, its name stands for the two.
     counts = "profession IS NOT NULL AND (phrase <=> name OR contains(lower_name, name) IS NOT TRUE)"
     if with_market:
-        phrases, counts = _with_catch_all(phrases), f"profession_id IS NULL OR {counts}"
+        phrases, counts = _with_catch_all(_phrases(professions)), f"profession_id IS NULL OR {counts}"
     return join_phrases(titled, "lower_name", phrases, counts).drop("phrase")
 
 
+def match_runs(postings: DataFrame, professions: DataFrame, runs: DataFrame | None) -> DataFrame:
+    """:func:`match_professions`, for only the stored pairs of ``profession_id`` and ``dt`` in ``runs`` if given."""
+    matches = match_professions(postings, professions)
+    return matches if runs is None else lookup_join(matches, runs.select(*RUN_KEY), RUN_KEY, "semi")
+
+
 def title_counts(vacancies: DataFrame) -> DataFrame:
     """Each normalized title, ``lower_name``, with its ``row_cnt``. Titles repeat, so this spares most searching."""
     titled = vacancies.where(F.col("profession").isNotNull())
@@ -58,6 +89,10 @@ def title_coverage(vacancies: DataFrame, professions: DataFrame) -> DataFrame:
     return found.groupBy("lower_name", "row_cnt").agg(F.bool_or(F.col("phrase") != "").alias("covered"))
 
 
+def _phrases(professions: DataFrame) -> DataFrame:
+    return professions.selectExpr("*", "explode(array_distinct(array(name, en_name))) AS phrase")
+
+
 def _with_catch_all(phrases: DataFrame) -> DataFrame:
     """Add the empty phrase, which every title contains, for no profession."""
     catch_all = phrases.sparkSession.sql("VALUES ('') AS catch_all(phrase)")

@@ -11,6 +11,8 @@ up once. All phrases share the other, which a very long text looks up in place o
 often that checking every occurrence would take quadratic time.
 """
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,15 +38,28 @@ IS_FIRST_OCCURRENCE = """
 """
 
 
-def join_phrases(rows: DataFrame, text: str, phrases: DataFrame, condition: str = "true") -> DataFrame:
+class PhraseIndex(NamedTuple):
+    """The ``entries`` of a list of phrases under their grams, and whether they may be broadcast."""
+
+    entries: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, phrases: DataFrame) -> Self:
+        """Index and measure the rows of ``phrases`` by their column ``phrase``."""
+        entries = _index(phrases)
+        return cls(entries, fits_broadcast(entries))
+
+
+def join_phrases(rows: DataFrame, text: str, phrases: DataFrame | PhraseIndex, condition: str = "true") -> DataFrame:
     """Pair every row with each row of ``phrases`` whose column ``phrase`` is a substring of its ``text``.
 
     A pair appears once, however often the phrase occurs, and only if it meets the SQL ``condition``. Null matches
     nothing, and the empty phrase every text. A list that can be broadcast is joined without a shuffle. A longer one is
     shuffled together with the distinct texts or, for a stream, with its rows.
     """
-    index = _index(phrases)
-    if fits_broadcast(index):
+    index, is_small = phrases if isinstance(phrases, PhraseIndex) else PhraseIndex.of(phrases)
+    if is_small:
         return _probe(rows, text, F.broadcast(index), condition)
     salted = index.selectExpr("*", f"explode(sequence(0, {GRAM_SALTS - 1})) AS salt")
     searched = rows if rows.isStreaming else rows.select(text).distinct()

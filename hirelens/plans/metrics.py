@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.counts import sums
 from hirelens.functions.pay import in_home_currency, midpoint
-from hirelens.operators.matching import match_professions
+from hirelens.operators.matching import match_runs
 from hirelens.vocabulary import EXPERIENCE_LEVELS, SCHEDULES
 
 METRICS_KEY = ("city_id", "profession_id", "dt")
 
 
-def metrics_mart(postings: DataFrame, professions: DataFrame) -> DataFrame:
-    """The mart rows for ``postings``, as dated by :mod:`hirelens.plans.selection`."""
-    return finish_metrics(metric_totals(postings, professions))
+def metrics_mart(postings: DataFrame, professions: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """The mart rows for ``postings``, as dated by :mod:`hirelens.plans.selection`, or those of some ``runs`` only."""
+    return finish_metrics(metric_totals(postings, professions, runs))
 
 
-def metric_totals(postings: DataFrame, professions: DataFrame) -> DataFrame:
+def metric_totals(postings: DataFrame, professions: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Counts and sums per mart key. Postings without a city have no place in the mart."""
-    matches = match_professions(postings, professions).dropna(subset=["city_id", "profession_id"])
+    matches = match_runs(postings, professions, runs).dropna(subset=["city_id", "profession_id"])
     salary, home_currency = midpoint(), in_home_currency()
     totals = {
         "cnt": F.count("vacancy_id"),

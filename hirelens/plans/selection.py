@@ -5,14 +5,17 @@ the function from this module that they apply first.
 """
 
 import calendar
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.dates import reporting_monday
 from hirelens.periods import DAY, WEEK
-from hirelens.sources import Location, read_postings
+from hirelens.sources import Location, read_postings, read_table, read_vacancies
 
 
 def in_weeks_before(first_run: date, last_run: date) -> Column:
@@ -35,17 +38,42 @@ def by_publication_day(vacancies: DataFrame) -> DataFrame:
     return vacancies.where(F.col("dt_t").isNotNull()).withColumn("dt", F.col("dt_t"))
 
 
+def read_run(spark: SparkSession, source: Location, run_date: date) -> DataFrame:
+    """The postings of the weekly run on ``run_date``."""
+    return for_run_date(read_vacancies(spark, source, (run_date - WEEK, run_date - DAY)), run_date)
+
+
 def read_week(spark: SparkSession, source: Location, run_date: date) -> tuple[DataFrame, DataFrame]:
     """The postings of the weekly run on ``run_date``, and the professions."""
-    vacancies, professions = read_postings(spark, source, (run_date - WEEK, run_date - DAY))
-    return for_run_date(vacancies, run_date), professions
+    return read_run(spark, source, run_date), read_table(spark, source, "professions")
 
 
-def read_weeks(spark: SparkSession, source: Location, first_run: date, last_run: date) -> tuple[DataFrame, DataFrame]:
-    """The postings of the weekly runs on all Mondays from ``first_run`` to ``last_run``, and the professions."""
+def mondays(first_run: date, last_run: date) -> list[date]:
+    """The dates of the weekly runs from ``first_run`` to ``last_run``."""
     if first_run > last_run or {first_run.weekday(), last_run.weekday()} != {calendar.MONDAY}:
         raise ValueError(f"{first_run} to {last_run} is not a range of Mondays")
-    vacancies, professions = read_postings(spark, source, (first_run - WEEK, last_run - DAY))
+    return [first_run + weeks * WEEK for weeks in range((last_run - first_run) // WEEK + 1)]
+
+
+def each_run(professions: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """Every row of ``professions`` once for each of ``run_dates``, which becomes its ``dt``."""
+    return professions.withColumn("dt", F.explode(F.lit(list(run_dates)).cast("array<date>")))
+
+
+def read_runs(spark: SparkSession, source: Location, runs: DataFrame) -> DataFrame:
+    """The postings of the weekly runs on the Mondays in the column ``dt`` of ``runs``. No other day is read."""
+    dates = {day for (day,) in runs.select("dt").distinct().collect()}
+    if not dates:
+        return read_vacancies(spark, source).limit(0)
+    firsts, lasts = (sorted(day for day in dates if day + step not in dates) for step in (-WEEK, WEEK))
+    vacancies = read_vacancies(spark, source, (firsts[0] - WEEK, lasts[-1] - DAY))
+    return by_reporting_week(vacancies.where(reduce(or_, map(in_weeks_before, firsts, lasts))))
+
+
+def read_weeks(spark: SparkSession, source: Location, first_run: date, last_run: date) -> tuple[DataFrame, DataFrame]:
+    """The postings of the weekly runs on all Mondays from ``first_run`` to ``last_run``, and the professions."""
+    dates = mondays(first_run, last_run)
+    vacancies, professions = read_postings(spark, source, (dates[0] - WEEK, dates[-1] - DAY))
     return by_reporting_week(vacancies), professions
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.operators.matching import match_professions
+from hirelens.operators.matching import match_runs
 from hirelens.operators.ranking import top_k
 
 SKILLS_KEY = ("city_id", "profession_id", "dt", "name")
@@ -17,18 +17,23 @@ def skills_mart(postings: DataFrame, professions: DataFrame) -> DataFrame:
     return most_mentioned(skill_mentions(postings, professions))
 
 
+def skills_of_runs(postings: DataFrame, professions: DataFrame, runs: DataFrame) -> DataFrame:
+    """The mart rows of several weekly ``runs``, each a ``profession_id`` and a ``dt``, in one pass."""
+    return most_mentioned(skill_mentions(postings, professions, runs), per_date=True)
+
+
 def lists_skills() -> Column:
     """Whether a posting's skill list has any element."""
     return F.size("skills") > 0
 
 
-def skill_mentions(postings: DataFrame, professions: DataFrame) -> DataFrame:
+def skill_mentions(postings: DataFrame, professions: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """How often each skill is listed per city, profession and date.
 
     Skills are taken as written and every mention counts. A null city and a null skill form groups of their own.
     """
     return (
-        match_professions(postings.where(lists_skills()), professions)
+        match_runs(postings.where(lists_skills()), professions, runs)
         .withColumn("name", F.explode("skills"))
         .groupBy(*SKILLS_KEY)
         .agg(F.count("*").alias("cnt"))

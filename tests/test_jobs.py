@@ -18,7 +18,8 @@ from hirelens.jobs.recovery import (
     weekly_run_resume,
     weekly_skills_replace,
 )
-from hirelens.jobs.refresh import refresh_daily_metrics
+from hirelens.jobs.refresh import daily_metrics_table, refresh_daily_metrics
+from hirelens.jobs.restatement import profession_change_restatement
 from hirelens.jobs.weekly import daily_run, run_day, weekly_metrics
 from hirelens.periods import DAY, RUN_DATE, WEEK
 from hirelens.plans import metrics_mart, read_history
@@ -139,12 +140,12 @@ def test_catching_up_needs_a_range_of_mondays(spark, source, target):
 
 def test_refreshes_add_up_to_a_full_backfill_even_after_a_stop(spark, odd_source, target):
     refresh_daily_metrics(spark, odd_source, target, loaded_before=midnight(RUN_DATE - WEEK))
-    with stopped_at_commit("metrics"):
+    with stopped_at_commit("daily_metrics"):
         refresh_daily_metrics(spark, odd_source, target, loaded_before=midnight(RUN_DATE))
     refresh_daily_metrics(spark, odd_source, target)
 
     assert refresh_daily_metrics(spark, odd_source, target).isEmpty()
-    assert_same_rows(open_mart(spark, target, "metrics").read(), metrics_mart(*read_history(spark, odd_source)))
+    assert_same_rows(daily_metrics_table(spark, target).read(), metrics_mart(*read_history(spark, odd_source)))
 
 
 def test_a_late_row_in_the_home_currency_brings_out_a_withheld_group(spark, source_of, target):
@@ -180,3 +181,42 @@ def test_marts_are_imported_once_and_replaced_folders_are_listed(spark, source,
     [unused] = parquet_names(*(row.folder for row in unused_folders(spark, f"{target}/skills").collect()))
     assert unused.startswith(f"week={RUN_DATE}")
     assert parquet_names(f"{target}/skills") - names_read_by(skills) == {unused}
+
+
+@pytest.mark.parametrize(
+    "repairs",
+    [[weekly_run_resume], [weekly_metrics_upsert, weekly_skills_replace], [missed_weeks_metrics, missed_weeks_skills]],
+)
+def test_the_schedule_adds_nothing_to_a_week_that_was_put_right(spark, source, target, repairs):
+    for repair in repairs:
+        repair(spark, source, target)
+    daily_run(spark, source, target, run_dates=[RUN_DATE])
+    assert stored(spark, target, "metrics") == stored(spark, target, "skills") == [(1, RUN_DATE, 1), (2, RUN_DATE, 1)]
+
+
+def test_a_refresh_leaves_weekly_rows_alone(spark, source_of, target):
+    source = source_of(vacancies=[posting(1), posting(2, dt_t=RUN_DATE)])
+    weekly_metrics(spark, source, target)
+    refresh_daily_metrics(spark, source, target)
+    assert stored(spark, target, "metrics") == [(1, RUN_DATE, 2)]
+
+
+def test_a_restatement_replaces_only_the_outdated_runs_even_after_a_stop(spark, source_of, target):
+    earlier = RUN_DATE - WEEK
+    titles, days = {1: "data engineer", 2: "cook"}, (earlier - DAY, RUN_DATE - DAY)
+    source = source_of(
+        vacancies=[posting(1, titles[city], city_id=city, dt=day) for city in titles for day in days],
+        profession_versions=[{"version_id": 1, **profession(1, "cook"), "valid_from": earlier, "valid_to": RUN_DATE}],
+    )
+    assert set(bag(profession_change_restatement(spark, source))) == {
+        (mart, 1, earlier, city, skill, *counts)
+        for mart, skill in (("metrics", None), ("skills", "sql"))
+        for city, counts in ((1, (None, 1)), (2, (1, None)))
+    }
+
+    for after in (False, True):
+        with stopped_at_commit("skills", after):
+            profession_change_restatement(spark, source, target)
+    profession_change_restatement(spark, source, target)
+    for mart in ("metrics", "skills"):
+        assert bag(read_mart(spark, target, mart).select("dt", "city_id")) == {(earlier, 1): 1, (RUN_DATE, 1): 1}

@@ -1,6 +1,7 @@
 """What keeps the jobs cheap on large tables, checked on their physical plans."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from hirelens.catalog import JOBS
 from hirelens.ingest.archive import extract_professions, vacancies_daily_archive
 from hirelens.operators import joins
-from hirelens.periods import DAY, RUN_DATE
+from hirelens.periods import DAY, RUN_DATE, WEEK
 from hirelens.plans import metrics_mart, read_history, read_week, skills_mart
-from hirelens.sources import materialize
-from tests.samples import posting
+from hirelens.sources import FolderTable, materialize
+from tests.samples import posting, profession, write_tables
 
 SLOW_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition"
 
@@ -109,3 +110,33 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, mon
 
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_small_file_that_expands_to_a_gigabyte_is_not_broadcast(spark):
+    lookup = materialize(spark.range(100_000, numPartitions=1).select(F.lit("x" * 10_000).alias("text")))
+    assert joins._stored_bytes(lookup) < 2**20
+    assert not joins.fits_broadcast(lookup)
+
+
+@pytest.mark.parametrize("mart", ["metrics", "skills"])
+def test_catching_up_on_one_monday_reads_only_its_seven_days(spark, source_of, target, plan_of, mart):
+    # The second profession has no postings, and so never gets a row.
+    source = source_of(vacancies=[posting(dt=RUN_DATE - DAY - age * WEEK) for age in range(3)])
+    for run_date in (RUN_DATE - 2 * WEEK, RUN_DATE):
+        JOBS[f"weekly_{mart}"](spark, source, target, run_date)
+
+    def caught_up() -> list:
+        return [row.dt for row in JOBS[f"missed_weeks_{mart}"](spark, source, target, RUN_DATE - 2 * WEEK).collect()]
+
+    with mock.patch.object(FolderTable, "append", autospec=True, side_effect=FolderTable.append) as append:
+        assert (caught_up(), caught_up()) == ([RUN_DATE - WEEK], [])
+    [written] = append.call_args_list
+    [scan] = posting_scans(plan_of(written.args[1]))
+    assert "GreaterThanOrEqual(dt,2024-05-20)" in scan and "LessThan(dt,2024-05-27)" in scan
+
+    write_tables(source, professions=[profession(3, "engineer")])
+    assert len(caught_up()) == 3
+
+
+def test_titles_meet_each_pattern_in_turn(spark, odd_source, plan_of):
+    assert re.search(r"Sort \[pattern", plan_of(JOBS["misspelt_title_matches"](spark, odd_source)))
