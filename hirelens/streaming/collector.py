@@ -6,23 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelens.functions.dates import MICROSECOND, utc_day, utc_hour
+from hirelens.functions.dates import MICROSECOND, utc_hour
 from hirelens.ingest.payloads import given, with_document
-from hirelens.operators.joins import lookup_join
-from hirelens.periods import DAY
 from hirelens.sources import FolderTable, Location, materialize, scratch_folder
-from hirelens.sources.schemas import BIGINT, DATE, INT, TIMESTAMP, struct_of
+from hirelens.sources.schemas import BIGINT, INT, TIMESTAMP, struct_of
 from hirelens.streaming.runtime import first_per_key, open_stream, start_updates
 
 HEALTH = struct_of(hour_start=TIMESTAMP, delivery_cnt=BIGINT, line_cnt=BIGINT, broken_cnt=BIGINT, no_id_cnt=BIGINT)
-DELIVERIES = struct_of(request_id=BIGINT, line_id=BIGINT, status_code=INT, delay_seconds=BIGINT, day=DATE)
+DELIVERIES = struct_of(request_id=BIGINT, line_id=BIGINT, status_code=INT, delay_seconds=BIGINT)
 
-# A request or, where there is a line id, a line that was received for it.
-EVENTS = struct_of(request_id=BIGINT, line_id=BIGINT, status_code=INT, at=TIMESTAMP, day=DATE)
-
-# How long after a request a line still answers it. Less than a day, so both lie in the same or adjacent days.
+# How long after a request a line still answers it.
 ANSWER_TIME = timedelta(hours=1)
 
+# Over how many keys of the join's state the lines of one request are spread.
+REQUEST_LANES = 8
+
 
 def hourly_health(feed: DataFrame) -> DataFrame:
     """Per hour: deliveries, distinct lines, and the lines that are no JSON object or have no posting id."""
@@ -66,16 +64,20 @@ def stream_feed_health(
     return health_table(spark, target).read()
 
 
-def pair_with_lines(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each request event with every distinct line event that answers it in time, or once with a null line."""
-    delay = F.unix_micros("received_at") - F.unix_micros("at")
-    answers = (
-        lookup_join(lines.select("request_id", "line_id", F.col("at").alias("received_at")), requests, ["request_id"])
-        .where(delay.between(0, ANSWER_TIME // MICROSECOND))
-        .select("request_id", "line_id", "status_code", F.floor(delay / 1_000_000).alias("delay_seconds"), "day")
-    )
-    unanswered = requests.join(answers.select("request_id").distinct(), "request_id", "anti").drop("at")
-    return answers.distinct().unionByName(unanswered, allowMissingColumns=True)
+def answering_lines(requests: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each request with every distinct line that answers it in time."""
+    lines = first_per_key(feed.dropna(subset="request_id").select("request_id", "line_id", "received_at"), ["line_id"])
+    lines = lines.withColumn("lane", F.pmod(F.hash("line_id"), F.lit(REQUEST_LANES)))
+    requests = requests.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(REQUEST_LANES - 1))))
+    delay = F.unix_micros("received_at") - F.unix_micros("requested_at")
+    answers = requests.join(lines, ["request_id", "lane"]).where(delay.between(0, ANSWER_TIME // MICROSECOND))
+    return answers.select("request_id", "line_id", "status_code", F.floor(delay / 1_000_000).alias("delay_seconds"))
+
+
+def without_answered_placeholders(deliveries: DataFrame) -> DataFrame:
+    """``deliveries`` without the row that stands for no line wherever its request also has one with a line."""
+    answers, placeholders = deliveries.where("line_id IS NOT NULL"), deliveries.where("line_id IS NULL")
+    return answers.unionByName(placeholders.join(answers.select("request_id").distinct(), "request_id", "anti"))
 
 
 def start_request_deliveries(
@@ -83,44 +85,30 @@ def start_request_deliveries(
 ) -> StreamingQuery:
     """Keep the table of requests and their lines in ``target`` current.
 
-    An outer join of two streams would need a watermark, drop the late side and hold back the last requests. Instead,
-    both sides are logged by day, and a batch restates the requests that it mentions from the days around it. A request
-    shows as unanswered until a line arrives, whichever of the two comes first.
+    An outer join of two streams would need a watermark, drop the late side and hold back the last requests. An inner
+    join needs none: both sides stay in keyed state, of which a batch looks up only its own keys. Beside the pairs,
+    every request gets a row without a line, which counts until a line has arrived.
     """
-    spark = requests.sparkSession
-    log = FolderTable(spark, f"{target}/events", EVENTS, partition_by="day")
-    deliveries = _deliveries_table(spark, target)
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        # A repeated batch is logged twice, which is harmless: requests and lines are both taken as distinct.
-        arrived = log.append(batch.distinct())
-        days = [day for (day,) in arrived.select("day").distinct().collect()]
-
-        def logged(*shifts: int) -> DataFrame:
-            return log.read().where(F.col("day").isin({day + shift * DAY for day in days for shift in shifts}))
+    table = _deliveries_table(requests.sparkSession, target)
 
-        is_request = F.col("line_id").isNull()
-        mentioned = logged(-1, 0).where(is_request).join(arrived.select("request_id").distinct(), "request_id", "semi")
-        mentioned = materialize(mentioned.drop("line_id").distinct())
-        restated = pair_with_lines(mentioned, logged(-1, 0, 1).where(~is_request))
-        deliveries.merge(restated, ["request_id"])
+    def update(batch: DataFrame, batch_id: int) -> None:
+        table.accumulate(materialize(batch, table.spark), without_answered_placeholders, batch_id)
 
-    sides = requests.withColumnRenamed("requested_at", "at"), feed.withColumnRenamed("received_at", "at")
-    events = DataFrame.unionByName(*sides, allowMissingColumns=True).withColumn("day", utc_day("at"))
-    events = events.select(*EVENTS.names).where(F.col("request_id").isNotNull())
-    return start_updates(events, update, target, every)
+    placeholders = requests.select("request_id", "status_code")
+    deliveries = answering_lines(requests, feed).unionByName(placeholders, allowMissingColumns=True)
+    return start_updates(deliveries, update, target, every, mode="append")
 
 
 def read_deliveries(spark: SparkSession, target: str) -> DataFrame:
     """The output of :func:`start_request_deliveries`."""
-    return _deliveries_table(spark, target).read().drop("day")
+    return without_answered_placeholders(_deliveries_table(spark, target).read())
 
 
 def stream_request_deliveries(
     spark: SparkSession, source: Location, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Pair arriving requests with their lines, exposing the calls that answered well but brought nothing."""
-    requests = open_stream(spark, source, "collector_requests", target)
+    requests = open_stream(spark, source, "collector_requests", target, ["request_id", "requested_at", "status_code"])
     feed = open_stream(spark, source, "vacancy_feed", target, ["request_id", "line_id", "received_at"])
     target = target or scratch_folder(spark, "stream")
     start_request_deliveries(requests, feed, target, every).awaitTermination()
@@ -128,4 +116,4 @@ def stream_request_deliveries(
 
 
 def _deliveries_table(spark: SparkSession, target: str) -> FolderTable:
-    return FolderTable(spark, f"{target}/deliveries", DELIVERIES, partition_by="day")
+    return FolderTable(spark, f"{target}/deliveries", DELIVERIES)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hirelens.functions.dates import month_start
 from hirelens.plans import by_reporting_week, metrics_mart
 from hirelens.plans.metrics import METRICS_KEY
 from hirelens.plans.skills import SKILLS_KEY, most_mentioned, skill_mentions
@@ -26,7 +27,9 @@ def start_weekly_metrics(
     mart = open_mart(vacancies.sparkSession, target, "metrics")
 
     def update(changed: DataFrame, _batch_id: int) -> None:
-        mart.merge(materialize(changed, mart.spark), METRICS_KEY)
+        changed = materialize(changed, mart.spark)
+        months = [month for (month,) in changed.select(month_start()).distinct().collect()]
+        mart.replace_partitions(changed.unionByName(mart.read(months).join(changed, list(METRICS_KEY), "anti")))
 
     return start_updates(metrics_mart(by_reporting_week(vacancies), professions), update, target, every)
 
@@ -35,7 +38,8 @@ def stream_weekly_metrics(
     spark: SparkSession, source: Location, target: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the weekly metrics of every week up to date as postings arrive, late ones included."""
-    vacancies = open_stream(spark, source, "vacancies", target)
+    columns = ["vacancy_id", "city_id", "profession", "salary_currency", "salary_from", "salary_to"]
+    vacancies = open_stream(spark, source, "vacancies", target, [*columns, "experience", "schedule", "dt"])
     target = target or scratch_folder(spark, "stream")
     start_weekly_metrics(vacancies, read_table(spark, source, "professions"), target, every).awaitTermination()
     return open_mart(spark, target, "metrics").read()
@@ -53,7 +57,7 @@ def start_weekly_skills(
 
     def update(changed: DataFrame, _batch_id: int) -> None:
         risers = materialize(most_mentioned(changed, per_date=True), mart.spark)
-        stored = mart.read().join(risers.select("dt").distinct(), "dt", "semi")
+        stored = mart.read(monday for (monday,) in risers.select("dt").distinct().collect())
         contenders = risers.unionByName(stored).groupBy(*SKILLS_KEY).agg(F.max("cnt").alias("cnt"))
         mart.replace_partitions(most_mentioned(contenders, per_date=True))
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelens.operators.joins import as_lookup, lookup_join
 from hirelens.operators.matching import match_professions
 from hirelens.sources import FolderTable, Location, materialize, read_table, scratch_folder
 from hirelens.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, struct_of
@@ -59,21 +58,16 @@ def join_spells(pieces: DataFrame) -> DataFrame:
 def start_listing_spells(vacancies: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Keep the table of spells in ``target`` current.
 
-    A late row can join two spells of any age, which a session window would have had to finalize. So the table is the
-    stream's state: a batch restates the spells of its own postings and rewrites only the months that those end in.
-    The batch id is committed with the rows, which keeps a repeated batch from being counted again.
+    A late row can join two spells of any age, which a session window would have had to finalize. But spells can be
+    joined in any order. So a batch adds the spells of its own rows, the table joins them with its other recent ones,
+    and :func:`read_spells` joins the rest. A batch thus costs what it brings, however long the history is. Its id is
+    committed with the rows, which keeps a repeated batch from being counted again.
     """
     table = _spells_table(vacancies.sparkSession, target)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if table.progress() == batch_id:
-            return
         days = batch.groupBy("vacancy_id", F.col("dt").alias("first_dt")).agg(F.count("*").alias("sightings"))
-        days = materialize(days.withColumn("last_dt", F.col("first_dt")))
-        sighted = as_lookup(days.select("vacancy_id").distinct())
-        affected = materialize(lookup_join(table.read(), sighted, ["vacancy_id"], "semi"))
-        spells = join_spells(affected.unionByName(days))
-        table.merge(spells, ["vacancy_id", "last_dt"], retired=affected, progress=batch_id)
+        table.accumulate(materialize(days.withColumn("last_dt", F.col("first_dt")), table.spark), join_spells, batch_id)
 
     return start_updates(vacancies.select("vacancy_id", "dt").dropna(), update, target, every)
 
@@ -81,7 +75,8 @@ def start_listing_spells(vacancies: DataFrame, target: str, every: str | None =
 def read_spells(spark: SparkSession, target: str) -> DataFrame:
     """All spells so far, open ones included, with their length in days."""
     listed_days = (F.datediff("last_dt", "first_dt") + 1).alias("listed_days")
-    return _spells_table(spark, target).read().select("vacancy_id", "first_dt", "last_dt", listed_days, "sightings")
+    spells = join_spells(_spells_table(spark, target).read())
+    return spells.select("vacancy_id", "first_dt", "last_dt", listed_days, "sightings")
 
 
 def stream_listing_spells(
@@ -95,4 +90,4 @@ def stream_listing_spells(
 
 
 def _spells_table(spark: SparkSession, target: str) -> FolderTable:
-    return FolderTable(spark, f"{target}/spells", SPELLS, partition_by="last_dt", period="month")
+    return FolderTable(spark, f"{target}/spells", SPELLS)

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from hirelens.sources import Database, Location, files, read_table, scratch_folder
+from hirelens.sources import Database, FolderTable, Location, files, read_table, scratch_folder
 from hirelens.sources.schemas import TABLES
 from hirelens.sources.scratch import short_lived_scratch
 
@@ -26,40 +27,50 @@ LARGE_STATE_SETTINGS = {
 # By default Spark skips a file that is dated a week before the newest, as a restored or copied one may be.
 MAX_FILE_AGE = "36500d"
 
+# The files that a stream finds at its start come in this many batches. A lasting stream takes, if they are there, at
+# least the first number of files at a time, to keep up with a folder that starts small.
 REPLAY_BATCHES = 3
+MIN_FILES_PER_BATCH, MAX_FILES_PER_BATCH = 100, 1000
 
 # Streams start one at a time, so that none takes the session's settings away from under another.
 _starting = threading.Lock()
 
 
-def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream with the declared schema of ``table``."""
-    reader = spark.readStream.schema(TABLES[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE).parquet(folder)
-
-
-def replay(spark: SparkSession, source: Location, table: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-    """The ``columns`` of a stored table as a stream of several batches.
-
-    A folder with enough files is streamed where it lies. Any other table is first cut into files in scratch space.
-    """
-    rows, folder = read_table(spark, source, table), f"{source}/{table}.parquet"
-    if isinstance(source, Database) or _file_count(spark, folder) < REPLAY_BATCHES:
-        folder = scratch_folder(spark, table)
-        rows_per_file = math.ceil(rows.count() / (REPLAY_BATCHES * spark.sparkContext.defaultParallelism))
-        rows.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return watch_folder(spark, folder, table, math.ceil(_file_count(spark, folder) / REPLAY_BATCHES)).select(*columns)
+def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
+    """The Parquet files that arrive in ``folder``, as a stream with the declared ``schema``."""
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+    return reader.parquet(folder).select(*schema.names)
 
 
 def open_stream(
-    spark: SparkSession, source: Location, table: str, target: str | None, columns: Sequence[str] = ("*",)
+    spark: SparkSession, source: Location, table: str, target: str | None, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """A job's input stream: the table's own folder if there is a ``target`` to resume in, else a replay."""
-    if target is None:
-        return replay(spark, source, table, columns)
-    if isinstance(source, Database):
-        raise ValueError("only a folder can be watched for new rows")
-    return watch_folder(spark, f"{source}/{table}.parquet", table).select(*columns)
+    """The ``columns`` of a table, checked, as a stream of several batches that can resume in ``target``.
+
+    A folder is watched where it lies. A single file is first cut into parts that are kept in ``target``, and must not
+    change afterwards. A database or a versioned table replaces rows, so only a trial run without a ``target`` takes
+    one.
+    """
+    schema = StructType([TABLES[table][name] for name in columns or TABLES[table].names])
+    path = f"{source}/{table}.parquet"
+    if isinstance(source, Database) or FolderTable(spark, path, schema).exists():
+        if target is not None:
+            raise ValueError(f"{table}: only plain Parquet files can be watched for new rows")
+        return _in_parts(read_table(spark, source, table, schema), scratch_folder(spark, table))
+    if files.exists(spark, path) and not files.list_names(spark, path):
+        return watch_folder(spark, path, schema, MAX_FILES_PER_BATCH)
+
+    rows = read_table(spark, source, table, schema)
+    stored = rows.inputFiles()
+    if target is None and len(stored) < REPLAY_BATCHES:
+        return _in_parts(rows, scratch_folder(spark, table))
+    if files.is_file(spark, path):
+        kept, edition = f"{target}/input/{table}", f"{files.size(spark, stored[0])}-bytes"
+        if set(files.list_names(spark, kept)) - {edition}:
+            raise ValueError(f"{path} has changed since the stream began; add new rows as files in a folder")
+        return _in_parts(rows, f"{kept}/{edition}")
+    batch_files = min(math.ceil(len(stored) / REPLAY_BATCHES), MAX_FILES_PER_BATCH)
+    return watch_folder(spark, path, schema, batch_files if target is None else max(batch_files, MIN_FILES_PER_BATCH))
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:
@@ -73,7 +84,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, target: str, every: str
 
 
 def start_updates(
-    stream: DataFrame, update: Callable[[DataFrame, int], None], target: str, every: str | None
+    stream: DataFrame, update: Callable[[DataFrame, int], None], target: str, every: str | None, mode: str = "update"
 ) -> StreamingQuery:
     """Start a stream that hands each batch's new or changed rows, and the batch id, to ``update``.
 
@@ -84,7 +95,7 @@ def start_updates(
         with short_lived_scratch(batch.sparkSession):
             update(batch, batch_id)
 
-    return start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(run_batch), target, every)
+    return start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(run_batch), target, every)
 
 
 def first_per_key(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -103,8 +114,13 @@ def first_per_key(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
 
 
-def _file_count(spark: SparkSession, folder: str) -> int:
-    return sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
+def _in_parts(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` as a stream of the files in ``folder``, into which they are cut unless that was done before."""
+    spark = rows.sparkSession
+    if not files.exists(spark, folder):
+        rows_per_file = math.ceil(rows.count() / (REPLAY_BATCHES * spark.sparkContext.defaultParallelism))
+        files.publish(spark, folder, rows.write.option("maxRecordsPerFile", rows_per_file).parquet)
+    return watch_folder(spark, folder, rows.schema, math.ceil(len(files.list_names(spark, folder)) / REPLAY_BATCHES))
 
 
 @contextmanager

@@ -3,18 +3,22 @@
 import os
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
-from hirelens.crosscheck import expand
+from hirelens.crosscheck import crosscheck_sql, expand
+from hirelens.ingest.archive import extract_professions, vacancies_daily_archive
 from hirelens.periods import DAY, RUN_DATE, WEEK
+from hirelens.sources import FolderTable, SchemaError
+from hirelens.sources.schemas import VACANCIES
 from hirelens.streaming.collector import stream_feed_health, stream_request_deliveries
 from hirelens.streaming.marts import stream_weekly_metrics, stream_weekly_skills
 from hirelens.streaming.postings import stream_listing_spells, stream_new_postings
-from hirelens.streaming.runtime import REPLAY_BATCHES, replay, start
-from tests.compare import bag, run_sql
+from hirelens.streaming.runtime import REPLAY_BATCHES, open_stream, start
+from tests.compare import assert_matches_sql, bag, parquet_names, run_sql
 from tests.faults import stopped_at_commit
-from tests.samples import NOON, line, posting, request, write_tables
+from tests.samples import NOON, frame, line, posting, request, write_tables
 
 HOUR = timedelta(hours=1)
 
@@ -120,9 +124,80 @@ def test_a_replay_brings_every_row_in_several_batches(spark, tmp_path, target, f
         write_tables(tmp_path, vacancies=[posting(number) for number in range(file_no, 600, file_cnt)])
     batches = []
 
-    stream = replay(spark, str(tmp_path), "vacancies", ["vacancy_id"])
+    stream = open_stream(spark, str(tmp_path), "vacancies", None, ["vacancy_id"])
     writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
     start(spark, writer, target, every=None).awaitTermination()
 
     assert len(batches) == REPLAY_BATCHES
     assert sorted(row.vacancy_id for batch in batches for row in batch) == list(range(600))
+
+
+@pytest.mark.parametrize(
+    ("stream", "table"),
+    [
+        (stream_weekly_metrics, "metrics"),
+        (stream_weekly_skills, "skills"),
+        (stream_listing_spells, "spells"),
+        (stream_feed_health, "health"),
+        (stream_request_deliveries, "deliveries"),
+    ],
+)
+def test_a_stream_over_single_files_resumes_after_a_stop(spark, data_dir, target, stream, table):
+    source = str(data_dir / "sf0.001")
+    with stopped_at_commit(table, after=True):
+        stream(spark, source, target)
+
+    assert_matches_sql(stream(spark, source, target), source, crosscheck_sql(stream.__name__))
+    assert len(list(Path(target).glob("checkpoint/commits/[0-9]*"))) == REPLAY_BATCHES
+
+
+def test_announcements_from_a_single_file_resume_after_a_stop(spark, data_dir, target):
+    source = str(data_dir / "sf0.001")
+    announced = bag(stream_new_postings(spark, source, target))
+    # Without its commit, the last batch counts as stopped and is run again.
+    for record in Path(target).glob(f"checkpoint/commits/*{REPLAY_BATCHES - 1}*"):
+        record.unlink()
+
+    assert bag(stream_new_postings(spark, source, target)) == announced
+    assert len({row[:2] for row in announced}) == announced.total() > 0
+
+
+def test_a_stream_sees_each_row_of_an_archive_once(spark, source_of, tmp_path, target):
+    source, archive = source_of(vacancies=[posting(1), posting(2)]), str(tmp_path / "archive")
+    extract_professions(spark, source, archive)
+    for expected in (2, 3):
+        vacancies_daily_archive(spark, source, archive)
+        assert [row.cnt for row in stream_weekly_metrics(spark, archive, target).collect()] == [expected]
+        write_tables(source, vacancies=[posting(3)])
+
+
+def test_a_stream_refuses_a_misshapen_or_versioned_source(spark, source_of, target):
+    rows, misshapen, versioned = frame(spark, "vacancies", [posting()]), source_of(), source_of()
+    rows.drop("salary_currency").write.parquet(f"{misshapen}/vacancies.parquet")
+    with pytest.raises(SchemaError, match="salary_currency is missing"):
+        stream_weekly_metrics(spark, misshapen, target)
+
+    FolderTable(spark, f"{versioned}/vacancies.parquet", VACANCIES).append(rows)
+    with pytest.raises(ValueError, match="only plain Parquet"):
+        stream_weekly_metrics(spark, versioned, target)
+
+
+@pytest.mark.parametrize("stream", [stream_listing_spells, stream_request_deliveries])
+def test_a_batch_of_one_row_neither_reads_nor_rewrites_the_history(spark, source_of, target, stream):
+    source = source_of(
+        vacancies=map(posting, range(200)),
+        collector_requests=map(request, range(200)),
+        vacancy_feed=[line(number, request_id=number) for number in range(1, 200)],
+    )
+    stream(spark, source, target)
+    history = parquet_names(target)
+    write_tables(source, vacancies=[posting(0, dt=RUN_DATE)], vacancy_feed=[line(0, request_id=0)])
+
+    with mock.patch.object(FolderTable, "_scan", autospec=True, side_effect=FolderTable._scan) as scan:
+        result = stream(spark, source, target)
+
+    *by_the_batch, by_the_reader = (call.args[1] for call in scan.call_args_list)
+    assert not any(by_the_batch) and len(by_the_reader) == 2
+    [added] = parquet_names(target) ^ history
+    assert spark.read.parquet(f"{target}/*/{added}").count() == 1
+    assert result.dropna().count() == result.count() == 200
