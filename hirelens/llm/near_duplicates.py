@@ -13,7 +13,6 @@ of copies in linear time. Only what is still apart from the centre afterwards me
 already connected are never compared, so no step forms all pairs of a group.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
@@ -24,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hirelens.llm.arrays import Lists, Texts, bounds_of, mix, ranges, slabs
 from hirelens.llm.corpus import documents_of, settle
@@ -45,6 +45,7 @@ BLOCK_SHINGLES = 500_000
 # ``shingles`` are those that other documents may share, rarest first, and ``prefix`` is the first of them. Against
 # sets that are no smaller, the first ``n_indexed`` suffice. All three are empty for a document that can have no link.
 PROFILE_SCHEMA = "doc_id bigint, n_shingles bigint, shingles binary, prefix array<bigint>, n_indexed bigint"
+LINK = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
 
 
 def near_duplicate_groups(
@@ -57,6 +58,20 @@ def near_duplicate_groups(
     their intersection is at least ``threshold`` of their union. One without words has an empty set and no link; other
     odd rows go as in :func:`~hirelens.llm.corpus.documents_of`.
     """
+    profiles, _, components = _self_join(rows, threshold, shingle_words, orders)
+    grouped = profiles.select("doc_id", "n_shingles").join(components.toDF("doc_id", "component"), "doc_id", "left")
+    return grouped.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def near_duplicate_links(
+    rows: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, orders: int = ORDERS
+) -> DataFrame:
+    """Links from ``a`` to a greater ``b``, with their ``similarity``, that span all :func:`near_duplicate_groups`."""
+    return _self_join(rows, threshold, shingle_words, orders)[1].distinct()
+
+
+def _self_join(rows: DataFrame, threshold: float, shingle_words: int, orders: int) -> tuple[DataFrame, ...]:
+    """The documents' profiles, the links found, and the components of those."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     exact = Fraction(str(threshold)).limit_denominator()
@@ -64,12 +79,11 @@ def near_duplicate_groups(
 
     def links_in(tiled: DataFrame) -> DataFrame:
         def join_tile(tile: pa.Table) -> pa.Table:
-            links = np.array(list(_spanning_links(tile, exact, orders)), np.int64).reshape(-1, 2)
-            return pa.table({"a": links[:, 0], "b": links[:, 1]})
+            return pa.Table.from_pylist(list(_spanning_links(tile, exact, orders)), LINK)
 
         sets = profiles.where(F.size("prefix") > 0).withColumn("prefix", F.size("prefix"))
         tiles = spread_out(tiled.join(sets, "doc_id"), "centre", "tile").groupBy("centre", "tile")
-        return settle(tiles.applyInArrow(join_tile, "a bigint, b bigint"))
+        return settle(tiles.applyInArrow(join_tile, from_arrow_schema(LINK)))
 
     members = _neighbourhoods(profiles)
     blocks = materialize(members.groupBy("centre").agg(_blocks_for(F.lit(True)).alias("blocks")))
@@ -77,9 +91,9 @@ def near_duplicate_groups(
     components = connected_components(links)
     if not (divided := blocks.where("blocks > 1").select("centre")).isEmpty():
         further = links_in(_blocks_with_strays(lookup_join(members, divided, ["centre"], "semi"), components))
-        components = components if further.isEmpty() else connected_components(further.union(components))
-    grouped = profiles.select("doc_id", "n_shingles").join(components.toDF("doc_id", "component"), "doc_id", "left")
-    return grouped.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        if not further.isEmpty():
+            links, components = links.union(further), connected_components(further.select("a", "b").union(components))
+    return profiles, links, components
 
 
 def _profiles(documents: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
@@ -129,8 +143,10 @@ def _neighbourhoods(profiles: DataFrame) -> DataFrame:
     own_share = (1 - F.size("prefix") / F.col("n_shingles")).alias("own_share")
     postings = profiles.where(F.size("prefix") > 0).select("doc_id", "n_shingles", "n_indexed", "prefix", own_share)
     postings = postings.select("*", F.posexplode("prefix").alias("place", "shingle")).drop("prefix")
+    # The share and a lot that breaks ties are one number, since a struct would turn the hash aggregate into a sort.
+    eccentricity = (F.col("own_share") * 2**20).cast("bigint") * 2**32 + F.hash("doc_id")
     centres = postings.groupBy("shingle").agg(
-        F.min_by("doc_id", (F.col("own_share") * 2**20).cast("bigint") * 2**32 + F.hash("doc_id")).alias("centre"),
+        F.min_by("doc_id", eccentricity).alias("centre"),
         ((F.count("*") > 1) & F.bool_or(F.col("place") < F.col("n_indexed"))).alias("may_link"),
     )
     centres = settle(centres.where("may_link").drop("may_link"))
@@ -169,13 +185,25 @@ def _blocks_with_strays(members: DataFrame, components: DataFrame) -> DataFrame:
     return placed.selectExpr("centre", "doc_id", "component", tile)
 
 
-def _spanning_links(tile: pa.Table, threshold: Fraction, orders: int) -> Iterator[tuple[int, int]]:
+def _as_bitmaps(sets: list[np.ndarray]) -> list[int]:
+    """Each set as an integer with a bit for every shingle in any of them."""
+    shingles, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    bitmaps = []
+    for own in Lists(numbers, bounds_of(list(map(len, sets)))):
+        is_held = np.zeros(len(shingles), bool)
+        is_held[own] = True
+        bitmaps.append(int.from_bytes(np.packbits(is_held).tobytes()))
+    return bitmaps
+
+
+def _spanning_links(tile: pa.Table, threshold: Fraction, orders: int) -> Iterator[dict]:
     """Enough of the links among a tile's documents to connect all that are connected by any.
 
     Documents go by rising size, and sets of them are integers with a bit for each.
     """
-    rows = tile.sort_by("n_shingles").to_pylist()
+    rows = tile.sort_by([("n_shingles", "ascending"), ("doc_id", "ascending")]).to_pylist()
     sets = [np.frombuffer(row["shingles"], np.uint64) for row in rows]
+    bitmaps = _as_bitmaps(sets)
     indexes = [defaultdict(int) for _ in range(orders)]
     merged_into, connected = {}, defaultdict(int)
 
@@ -198,9 +226,11 @@ def _spanning_links(tile: pa.Table, threshold: Fraction, orders: int) -> Iterato
         while candidates:
             other = candidates.bit_length() - 1
             candidates ^= 1 << other
-            needed = math.ceil((row["n_shingles"] + rows[other]["n_shingles"]) * threshold / (1 + threshold))
-            if len(sets[other]) >= needed and len(np.intersect1d(sets[place], sets[other], True)) >= needed:
-                yield row["doc_id"], rows[other]["doc_id"]
+            shared = (bitmaps[place] & bitmaps[other]).bit_count()
+            either = row["n_shingles"] + rows[other]["n_shingles"] - shared
+            if shared * threshold.denominator >= either * threshold.numerator:
+                a, b = sorted((row["doc_id"], rows[other]["doc_id"]))
+                yield {"a": a, "b": b, "similarity": shared / either}
                 own, theirs = group_of(place), group_of(other)
                 merged_into[own] = theirs
                 connected[theirs] |= connected.pop(own)

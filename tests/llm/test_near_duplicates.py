@@ -5,7 +5,7 @@ import random
 import pytest
 
 from hirelens.llm import near_duplicates
-from hirelens.llm.near_duplicates import near_duplicate_groups
+from hirelens.llm.near_duplicates import near_duplicate_groups, near_duplicate_links
 from hirelens.llm.queries import near_duplicate_components
 from tests.llm.brute_force import jaccard_components
 from tests.llm.corpora import ODD_TEXTS, frame, prose
@@ -20,6 +20,8 @@ def test_the_threshold_is_inclusive_and_links_form_chains(spark):
     texts = [" ".join(words[: shingles + 4]) for shingles in (64, 80, 100, 126)] + ["a b", "A\tB", "a b c", "É", "é"]
     groups = [(64, 0), (80, 0), (100, 0), (126, 3), (1, 4), (1, 4), (1, 6), (1, 7), (1, 8)]
     assert_groups(near_duplicate_groups(frame(spark, enumerate(texts))), dict(enumerate(groups)))
+    links = near_duplicate_links(frame(spark, enumerate(texts)))
+    assert sorted(links.collect()) == [(0, 1, 0.8), (1, 2, 0.8), (4, 5, 1.0)]
 
 
 @pytest.mark.parametrize(("threshold", "words"), [("0.8", 5), ("0.9", 1)])
