@@ -1,7 +1,7 @@
 """The lines of text in a web page, and what its markup says about them."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -109,7 +109,8 @@ class _Parser(HTMLParser):
         self.is_link: list[bool] = []
         self.title: list[str] = []
         self.blocks = [_Element("", "", 0, 0)]
-        self._open, self._open_blocks, self._open_tags = self.blocks[:], self.blocks[:], Counter()
+        self._open, self._open_blocks = self.blocks[:], self.blocks[:]
+        self._open_by_tag = defaultdict(list, {"": self.blocks[:]})
         self._pieces: list[str] = []
         self._linked = 0
 
@@ -130,7 +131,7 @@ class _Parser(HTMLParser):
         element.is_link = outer.is_link or (tag == "a" and "href" in values)
         element.in_article = outer.in_article or outer.tag == "article"
         self._open.append(element)
-        self._open_tags[tag] += 1
+        self._open_by_tag[tag].append(element)
         if is_block:
             self.blocks.append(element)
             self._open_blocks.append(element)
@@ -138,9 +139,13 @@ class _Parser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_line()
-        still_open = self._open_tags[tag]
-        while still_open and self._open_tags[tag] == still_open:
-            self._close_innermost()
+        if not self._open_by_tag[tag]:
+            return
+        ended = self._open_by_tag[tag][-1]
+        # Mere emphasis that was opened around a block does not end that block.
+        if tag in BLOCK_TAGS or ended.parent is self._open_blocks[-1] or ended.is_link or not ended.is_shown:
+            while self._close_innermost() is not ended:
+                pass
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
@@ -159,11 +164,11 @@ class _Parser(HTMLParser):
         while self._open:
             self._close_innermost()
 
-    def _close_innermost(self) -> None:
+    def _close_innermost(self) -> _Element:
         if self._open[-1] is self._open_blocks[-1]:
             self._end_line()
             self._open_blocks.pop().end = len(self.texts)
-        self._open_tags[self._open.pop().tag] -= 1
+        return self._open_by_tag[self._open.pop().tag].pop()
 
     def _end_line(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):

@@ -52,7 +52,7 @@ def test_markup_alone_sets_common_layouts_apart(page):
 
 
 def test_inline_markup_joins_and_references_are_decoded():
-    page = "<p> a<b>b</b>\n\t<a href=/>c</a><br>d &amp;&#233; &lt;p&gt;</P><ul><li>one<li>two</ul>rest"
+    page = "<p> a<b>b</b>\n\t<a href=/>c</a><br>d &amp;&#233; &lt;p&gt;</P><ul><li>one<li>two</ul><i><p>re</i>st"
     assert [line.text for line in parse_page(page).lines] == ["ab c d &é <p>", "one", "two", "rest"]
 
 
