@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hirelens.llm.arrays import GOLDEN, Lists, Texts, changes, ranges, slabs, sliding_minimum
+from hirelens.llm.arrays import GOLDEN, Lists, Texts, bounds_of, changes, ranges, slabs, sliding_minimum
 from hirelens.llm.corpus import documents_of
 from hirelens.operators.joins import lookup_join
 from hirelens.sources import materialize
@@ -28,6 +28,7 @@ from hirelens.sources.schemas import DOUBLE, STRING, extended
 ANCHOR_BYTES = 40
 INNER_BYTES = 8
 RECORD_BYTES = 6
+STRETCH_BYTES = 32 * 1024
 
 # No UTF-8 text holds this byte.
 PADDING = b"\xff" * (ANCHOR_BYTES - 1)
@@ -90,10 +91,10 @@ def fingerprint_documents(rows: DataFrame, compared: Sequence[str] = (), kept: S
 
     def reduce_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches):
-            columns = {name: slab[name] for name in ("doc_id", *kept)} | {"fingerprint": _fingerprints(slab, "text")}
+            columns = {name: slab[name] for name in ("doc_id", *kept)} | {"fingerprint": _fingerprints(slab["text"])}
             own = list(map(Anchors.of, columns["fingerprint"]))
             for name in compared:
-                columns[f"{name}_fingerprint"] = theirs = _fingerprints(slab, name)
+                columns[f"{name}_fingerprint"] = theirs = _fingerprints(slab[name])
                 columns[f"near_{name}"] = list(map(Anchors.likeness, own, map(Anchors.of, theirs)))
             yield pa.record_batch(columns)
 
@@ -128,24 +129,29 @@ def inner_ranks(octets: np.ndarray) -> np.ndarray:
     return ~(~octets * GOLDEN)
 
 
-def _fingerprints(batch: pa.RecordBatch, column: str) -> list[str]:
-    fingerprints = []
-    for slab in slabs([batch], column, 64 * 1024):
-        contents = slab[column].cast(pa.large_binary()).to_pylist()
-        texts = Texts.of([content and PADDING + content + PADDING for content in contents])
-        ranks = inner_ranks(texts.octets)
-        least = sliding_minimum(ranks, ANCHOR_BYTES - INNER_BYTES + 1)
-        starts = np.flatnonzero((least == ranks[: len(least)]) | (least == ranks[ANCHOR_BYTES - INNER_BYTES :]))
-
-        firsts = np.searchsorted(starts, texts.starts)
-        counts = np.maximum(np.searchsorted(starts, texts.starts + texts.lengths - ANCHOR_BYTES, "right") - firsts, 0)
-        starts = Lists(starts[ranges(firsts, counts)], np.append(0, np.cumsum(counts)))
-        ends = starts.values - np.repeat(texts.starts, counts) + 1
-        gaps = np.minimum(np.diff(starts.values, prepend=-1), ends).astype(np.uint64)
-        records = (texts.hashes(starts.values, ANCHOR_BYTES) << 8 | gaps).astype("<u8").view(np.uint8).reshape(-1, 8)
-        for content, own in zip(contents, Lists(records[:, :RECORD_BYTES].copy(), starts.bounds), strict=True):
-            fingerprints.append(f"{len(content)}:{b64encode(own.tobytes()).decode()}")
-    return fingerprints
+def _syncmer_starts(octets: np.ndarray) -> np.ndarray:
+    """Where the anchors begin, looked for a stretch at a time so that a long text takes little memory."""
+    last, found = ANCHOR_BYTES - INNER_BYTES, []
+    for first in range(0, len(octets), STRETCH_BYTES):
+        ranks = inner_ranks(octets[first : first + STRETCH_BYTES + last])
+        least = sliding_minimum(ranks, last + 1)
+        found.append(first + np.flatnonzero((least == ranks[: len(least)]) | (least == ranks[last:])))
+    return np.concatenate(found)
+
+
+def _fingerprints(column: pa.Array) -> list[str]:
+    contents = column.cast(pa.large_binary()).to_pylist()
+    texts = Texts.of([content and PADDING + content + PADDING for content in contents])
+    starts = _syncmer_starts(texts.octets)
+    firsts = np.searchsorted(starts, texts.starts)
+    counts = np.maximum(np.searchsorted(starts, texts.starts + texts.lengths - ANCHOR_BYTES, "right") - firsts, 0)
+    starts = starts[ranges(firsts, counts)]
+
+    ends = starts - np.repeat(texts.starts, counts) + 1
+    gaps = np.minimum(np.diff(starts, prepend=-1), ends).astype(np.uint64)
+    records = (texts.hashes(starts, ANCHOR_BYTES) << 8 | gaps).astype("<u8").view(np.uint8).reshape(-1, 8)
+    per_text = zip(contents, Lists(records[:, :RECORD_BYTES].copy(), bounds_of(counts)), strict=True)
+    return [f"{len(content)}:{b64encode(own.tobytes()).decode()}" for content, own in per_text]
 
 
 def _passages(one: Anchors, other: Anchors) -> Iterator[tuple[int, int, int]]:

@@ -9,6 +9,7 @@ from hirelens.llm.boilerplate import drop_boilerplate_lines
 from hirelens.llm.corpus import documents_of, read_corpus_table
 from hirelens.llm.decontamination import benchmark_overlaps, flag_contaminated
 from hirelens.llm.extraction import extract_main_text
+from hirelens.llm.fingerprints import fingerprint_documents
 from hirelens.llm.language_model import score_documents, train_language_model
 from hirelens.llm.near_duplicates import near_duplicate_groups
 from hirelens.llm.packing import CAPACITY, place_pieces
@@ -75,6 +76,11 @@ def document_shards(spark: SparkSession, source: str) -> DataFrame:
     return placed.selectExpr("doc_id", "size", "text_crc32", "law", "shard", "slot", "int(NULL) AS grown_shard")
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """The fingerprint of every document."""
+    return fingerprint_documents(read_corpus_table(spark, source, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Tell for every document whether it holds half of a benchmark item or more, in any order."""
     documents = read_corpus_table(spark, source, "documents")

@@ -56,7 +56,7 @@ def remove_repeats(rows: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     spans = repeated_spans(segments, windows).union(periodic)
     spans = settle(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     release(segments)
-    return documents.join(spans.hint("shuffle_hash"), "doc_id", "left").mapInArrow(_cut_out, from_arrow_schema(RESULT))
+    return documents.join(spans, "doc_id", "left").mapInArrow(_cut_out, from_arrow_schema(RESULT))
 
 
 def _suspect_segments(documents: DataFrame, windows: Windows) -> DataFrame:

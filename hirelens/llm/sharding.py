@@ -46,7 +46,7 @@ def shard_documents(
     nodes = digests.drop("digest")
     total, mean = nodes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.avg("size"))).first()
     arcs = _arcs(_equal_text_links(digests) if links is None else links, nodes)
-    linked = _propagate(nodes.join(arcs, "doc_id", "semi"), arcs, shards, total / shards, max_steps)
+    linked = _propagate(nodes.join(arcs.select("doc_id").distinct(), "doc_id"), arcs, shards, total / shards, max_steps)
 
     placed = materialize(_within_capacity(linked, total / shards))
     loose = materialize(nodes.join(placed, "doc_id", "anti"))

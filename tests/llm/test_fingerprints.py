@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from hirelens.llm.__main__ import main
 from hirelens.llm.fingerprints import (
     ANCHOR_BYTES,
     INNER_BYTES,
@@ -28,7 +29,7 @@ def closed_syncmers(text: str) -> dict[int, bytes]:
 
 
 def test_anchors_are_the_closed_syncmers(spark):
-    texts = dict(enumerate(["x", "ab" * 60, prose(1, 3), prose(2, 200), prose(3, 50) + prose(2, 200)]))
+    texts = dict(enumerate(["x", "ab" * 60, prose(1, 3), prose(2, 200), prose(3, 6000) + prose(2, 200)]))
     hashed = set()
     for doc_id, fingerprint in fingerprint_documents(frame(spark, texts.items())).collect():
         anchors, expected = Anchors.of(fingerprint), closed_syncmers(texts[doc_id])
@@ -70,3 +71,10 @@ def test_odd_rows_have_equal_fingerprints_exactly_for_equal_texts(odd_documents)
 
 def test_no_rows(no_documents):
     assert fingerprint_documents(no_documents).collect() == []
+
+
+def test_the_command_line_saves_a_fingerprint_per_document(spark, tables, table_texts, target):
+    main(["document_fingerprints", "--source", tables, "--output", target])
+    fingerprints = dict(spark.read.parquet(target).collect())
+    assert fingerprints.keys() == table_texts.keys()
+    assert len(set(fingerprints.values())) == len(set(table_texts.values()))
