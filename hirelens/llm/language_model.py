@@ -196,11 +196,18 @@ def _score_by_exchange(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     # Where far more text is scored than was learnt from, several copies of each block share its probes.
     copies = math.ceil(exchange.chunks / model.block_cnt / 8)
-    asked = exchange.tallies(chunked, keys_of).selectExpr("chunk", "block", "keys", f"chunk % {copies} AS copy")
     blocks = model.blocks.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(copies - 1))))
-    replies = asked.groupBy("block", "copy").cogroup(blocks.groupBy("block", "copy")).applyInArrow(probe, ANSWER_SCHEMA)
     scores = partial(_scores, order=model.order, totals=model.totals)
-    return exchange.use_answers(chunked, keys_of, replies, ANSWER, scores, SCORE_SCHEMA)
+
+    def scored(chunks: DataFrame) -> DataFrame:
+        asked = exchange.tallies(chunks, keys_of).selectExpr("chunk", "block", "keys", f"chunk % {copies} AS copy")
+        met = asked.groupBy("block", "copy").cogroup(blocks.groupBy("block", "copy"))
+        replies = met.applyInArrow(probe, ANSWER_SCHEMA)
+        return settle(exchange.use_answers(chunks, keys_of, replies, ANSWER, scores, SCORE_SCHEMA))
+
+    # Probes and answers take more disk than the text, so the two halves of the chunks take turns.
+    is_early = F.col("chunk") < exchange.chunks / 2
+    return scored(chunked.where(is_early)).union(scored(chunked.where(~is_early)))
 
 
 def _is_word(keys: np.ndarray) -> np.ndarray:
