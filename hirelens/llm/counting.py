@@ -4,26 +4,33 @@ A corpus has about as many of these keys as words, and a row for each would take
 are dealt into *chunks* and the range of hashes is cut into *blocks*, both of bounded size. A chunk sends each block one
 packed row with its distinct keys and their counts, and gets one back that answers them in the same order. However
 common a key is, its block hears of it once per chunk.
+
+With millions of chunks, that would be millions of times, and a row would be down to a single key. Such chunks are
+therefore dealt into *teams*, whose *relays* each add up one part of the range for the team and pass the answers back.
+No chunk, relay or block then deals with more others than about the square root of the number of chunks.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Protocol, Self, TypeVar
+from typing import NamedTuple, Protocol, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.arrays import Lists, bounds_of, changes
+from hirelens.llm.arrays import Lists, bounds_of, changes, slabs
 from hirelens.llm.corpus import text_bytes
 
 CHUNK_BYTES = 4 * 1024 * 1024
 BLOCK_KEYS = 1_500_000
 
+# Up to this many chunks, rows hold enough keys for the direct way to be cheaper than that through relays.
+MAX_DIRECT_CHUNKS = 16_384
+
 TALLY_SCHEMA = "chunk bigint, block bigint, keys binary, counts binary"
 ANSWER_SCHEMA = "chunk bigint, block bigint, answers binary"
 
@@ -40,10 +47,21 @@ Parse = Callable[[pa.Table], Parsed]
 # Makes the rows for a chunk from the chunk, its parsed form and an answer for each of its keys.
 Use = Callable[[pa.Table, Parsed, np.ndarray], pa.Table]
 
+# The work of the blocks: turns all tallies into their replies.
+Respond = Callable[[DataFrame], DataFrame]
+
+
+class Sums(NamedTuple):
+    """The distinct keys of some tallies as ``values``, their ``counts``, and which of them each sent key is."""
+
+    values: np.ndarray
+    counts: np.ndarray
+    places: np.ndarray
+
 
 @dataclass(frozen=True)
 class Exchange:
-    """How many chunks and blocks a corpus needs.
+    """How many chunks and blocks a corpus needs, and how many ``teams``, if any. Each has as many relays.
 
     If it ``is_narrow``, a block is sent only 32 bits of each key. That halves the traffic, and at any size of corpus
     makes about one key in 3,000 share its count with another.
@@ -52,12 +70,14 @@ class Exchange:
     chunks: int
     blocks: int
     is_narrow: bool = False
+    teams: int = 0
 
     @classmethod
     def fitting(cls, texts: DataFrame, bytes_per_key: float, is_narrow: bool = False) -> Self:
         """The exchange for the column ``text``, which has about one key per ``bytes_per_key``."""
         size = text_bytes(texts) + 1
-        return cls(math.ceil(size / CHUNK_BYTES), math.ceil(size / bytes_per_key / BLOCK_KEYS), is_narrow)
+        chunks, blocks = math.ceil(size / CHUNK_BYTES), math.ceil(size / bytes_per_key / BLOCK_KEYS)
+        return cls(chunks, blocks, is_narrow, math.ceil(math.sqrt(chunks)) if chunks > MAX_DIRECT_CHUNKS else 0)
 
     def chunked(self, texts: DataFrame, *ids: str) -> DataFrame:
         """``texts`` with the ``chunk`` of each row."""
@@ -69,42 +89,96 @@ class Exchange:
         firsts = np.flatnonzero(changes(blocks))
         return blocks[firsts], Lists(keys, np.append(firsts, len(keys)))
 
-    def tally(self, keys: np.ndarray, chunk: int = 0) -> pa.Table:
+    def count(self, texts: DataFrame, parse: Parse) -> DataFrame:
+        """The tallies of ``texts``, made where those lie. That saves their shuffle, but no answers can come back."""
+        sender = self._team if self.teams else self
+
+        def tally_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for slab in slabs(batches, size=CHUNK_BYTES):
+                yield from sender._tally(parse(pa.Table.from_batches([slab])).values).to_batches()
+
+        # A task that is run again may cut its slabs elsewhere, so all of them go to the same team.
+        tallies = texts.select("text").mapInArrow(tally_slabs, TALLY_SCHEMA)
+        return self._relayed(self._at_relays(tallies, F.spark_partition_id())) if self.teams else tallies
+
+    def totals(self, tallies: pa.Table) -> Sums:
+        """Add up the ``tallies`` that a block has received."""
+        keys, places = np.unique(unpack(tallies["keys"], self._sent_type), return_inverse=True)
+        return Sums(keys, np.bincount(places, unpack(tallies["counts"], self._count_type)).astype(np.int64), places)
+
+    def reply(self, tallies: pa.Table, answers: np.ndarray) -> pa.Table:
+        """Rows of :data:`ANSWER_SCHEMA` that return one of ``answers`` for each key in ``tallies``."""
+        bounds = bounds_of(pc.binary_length(tallies["keys"]).to_numpy()) // self._sent_type.itemsize
+        return tallies.select(["chunk", "block"]).append_column("answers", Lists(answers, bounds).packed())
+
+    def use_answers(
+        self, chunked: DataFrame, parse: Parse, respond: Respond, answer_type: DTypeLike, use: Use, schema: str
+    ) -> DataFrame:
+        """Have the blocks ``respond`` to the keys of every chunk, and turn that into rows of ``schema`` by ``use``."""
+        if not self.teams:
+            return self._delivered(chunked, parse, respond(self._tallies(chunked, parse)), answer_type, use, schema)
+        team = self._team
+
+        def pass_back(relay: pa.Table, sums: Sums, answers: np.ndarray) -> pa.Table:
+            return team.reply(relay.drop_columns("chunk").rename_columns({"sender": "chunk"}), answers[sums.places])
+
+        relays = self._at_relays(team._tallies(chunked, parse), F.col("chunk"))
+        replies = respond(self._relayed(relays))
+        replies = self._delivered(relays, team.totals, replies, answer_type, pass_back, ANSWER_SCHEMA)
+        return team._delivered(chunked, parse, replies, answer_type, use, schema)
+
+    def use_frequencies(self, chunked: DataFrame, parse: Parse, use: Use, schema: str) -> DataFrame:
+        """Like :meth:`use_answers`, where the answer is a key's frequency class in the whole corpus.
+
+        The class is 0 for a key that occurs once, and rises by four with every doubling of its count.
+        """
+
+        def classify(tallies: pa.Table) -> pa.Table:
+            _, counts, places = self.totals(tallies)
+            return self.reply(tallies, np.ceil(4 * np.log2(counts)).astype(np.uint8)[places])
+
+        def respond(tallies: DataFrame) -> DataFrame:
+            return tallies.groupBy("block").applyInArrow(classify, ANSWER_SCHEMA)
+
+        return self.use_answers(chunked, parse, respond, np.uint8, use, schema)
+
+    def _tally(self, keys: np.ndarray, chunk: int = 0, weights: np.ndarray | None = None) -> pa.Table:
         """Rows of :data:`TALLY_SCHEMA`: the distinct ``keys`` of each block, in order, and how often each occurs."""
-        keys, counts = np.unique(self._as_told_apart(keys), return_counts=True)
+        if weights is None:
+            keys, counts = np.unique(self._as_told_apart(keys), return_counts=True)
+        else:
+            keys, places = np.unique(self._as_told_apart(keys), return_inverse=True)
+            counts = np.bincount(places, weights)
         blocks, keys = self.by_block(keys)
         return pa.table(
             {
                 "chunk": np.full(len(blocks), chunk),
                 "block": blocks,
                 "keys": Lists(keys.values.astype(self._sent_type, copy=False), keys.bounds).packed(),
-                "counts": Lists(counts.astype(np.uint32), keys.bounds).packed(),
+                "counts": Lists(counts.astype(self._count_type), keys.bounds).packed(),
             }
         )
 
-    def tallies(self, chunked: DataFrame, parse: Parse) -> DataFrame:
-        """The :meth:`tally` of every chunk."""
-
+    def _tallies(self, chunked: DataFrame, parse: Parse) -> DataFrame:
         def tally_chunk(chunk: pa.Table) -> pa.Table:
-            return self.tally(parse(chunk).values, chunk["chunk"][0].as_py())
+            return self._tally(parse(chunk).values, chunk["chunk"][0].as_py())
 
         return chunked.groupBy("chunk").applyInArrow(tally_chunk, TALLY_SCHEMA)
 
-    def totals(self, tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct keys of a block's ``tallies``, the total count of each, and which of them each sent key is."""
-        keys, places = np.unique(unpack(tallies["keys"], self._sent_type), return_inverse=True)
-        return keys, np.bincount(places, unpack(tallies["counts"], np.uint32)).astype(np.int64), places
+    def _at_relays(self, tallies: DataFrame, sender: Column) -> DataFrame:
+        """The teams' ``tallies`` with their relay, which is a ``chunk`` to the blocks, and their ``sender``."""
+        return tallies.withColumns({"sender": sender, "chunk": F.col("block") * self.teams + sender % self.teams})
 
-    def reply(self, tallies: pa.Table, answers: np.ndarray) -> pa.Table:
-        """Rows of :data:`ANSWER_SCHEMA` that return one of ``answers`` for each key in ``tallies``."""
-        bounds = bounds_of(pc.binary_length(tallies["keys"]).to_numpy()) // self._sent_type.itemsize
-        return tallies.select(["chunk", "block"]).append_column("answers", Lists(answers, bounds).packed())
+    def _relayed(self, relays: DataFrame) -> DataFrame:
+        def tally_relay(relay: pa.Table) -> pa.Table:
+            sums = self._team.totals(relay)
+            return self._tally(sums.values, relay["chunk"][0].as_py(), sums.counts)
 
-    def use_answers(
+        return relays.groupBy("chunk").applyInArrow(tally_relay, TALLY_SCHEMA)
+
+    def _delivered(
         self, chunked: DataFrame, parse: Parse, replies: DataFrame, answer_type: DTypeLike, use: Use, schema: str
     ) -> DataFrame:
-        """Bring the ``replies`` back to their chunks, and turn each chunk into rows of ``schema`` by ``use``."""
-
         def answer_chunk(chunk: pa.Table, received: pa.Table) -> pa.Table:
             parsed = parse(chunk)
             _, places = np.unique(self._as_told_apart(parsed.values), return_inverse=True)
@@ -113,18 +187,14 @@ class Exchange:
         replies = replies.withColumnRenamed("chunk", "asking_chunk")
         return chunked.groupBy("chunk").cogroup(replies.groupBy("asking_chunk")).applyInArrow(answer_chunk, schema)
 
-    def use_frequencies(self, chunked: DataFrame, parse: Parse, use: Use, schema: str) -> DataFrame:
-        """Like :meth:`use_answers`, where the answer is a key's frequency class in the whole corpus.
-
-        The class is 0 for a key that occurs once, and rises by four with every doubling of its count.
-        """
-
-        def classify(tallies: pa.Table) -> pa.Table:
-            _, counts, places = self.totals(tallies)
-            return self.reply(tallies, np.ceil(4 * np.log2(counts)).astype(np.uint8)[places])
+    @property
+    def _team(self) -> "Exchange":
+        """The exchange within a team, whose blocks are its relays."""
+        return Exchange(math.ceil(self.chunks / self.teams), self.teams)
 
-        replies = self.tallies(chunked, parse).groupBy("block").applyInArrow(classify, ANSWER_SCHEMA)
-        return self.use_answers(chunked, parse, replies, np.uint8, use, schema)
+    @property
+    def _count_type(self) -> np.dtype:
+        return np.dtype(np.uint64 if self.teams else np.uint32)
 
     @property
     def _sent_type(self) -> np.dtype:

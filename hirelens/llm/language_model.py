@@ -11,7 +11,7 @@ scores.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
 from typing import NamedTuple, Self
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.arrays import GOLDEN, Lists, Texts, bloom_entries, bounds_of, mix, ranges, slabs
 from hirelens.llm.corpus import documents_of, settle
-from hirelens.llm.counting import ANSWER_SCHEMA, CHUNK_BYTES, TALLY_SCHEMA, Exchange, unpack
+from hirelens.llm.counting import ANSWER_SCHEMA, Exchange, unpack
 
 ORDER = 2
 MAX_BROADCAST_BYTES = 192 * 1024 * 1024
@@ -132,10 +132,9 @@ def train_language_model(rows: DataFrame, order: int = ORDER) -> LanguageModel:
     documents = documents_of(rows)
     exchange = Exchange.fitting(documents, BYTES_PER_WORD / max(order - 1, 1))
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in slabs(batches, size=CHUNK_BYTES):
-            keys = _ngram_keys(pa.Table.from_batches([chunk]), order).values
-            yield from exchange.tally(keys[keys > 0]).to_batches()
+    def ngrams_of(chunk: pa.Table) -> Lists:
+        keys = _ngram_keys(chunk, order)
+        return keys.where(keys.values > 0)
 
     def build(tallies: pa.Table) -> pa.Table:
         block = Block.holding(*exchange.totals(tallies)[:2])
@@ -143,8 +142,7 @@ def train_language_model(rows: DataFrame, order: int = ORDER) -> LanguageModel:
         totals = {"tokens": [block.counts.sum()], "quantised_tokens": [LEVEL_COUNTS[quantise(block.counts)].sum()]}
         return pa.table({"block": tallies["block"][:1], **stored, **totals})
 
-    tallies = documents.select("text").mapInArrow(tally, TALLY_SCHEMA)
-    blocks = settle(tallies.groupBy("block").applyInArrow(build, BLOCK_SCHEMA))
+    blocks = settle(exchange.count(documents, ngrams_of).groupBy("block").applyInArrow(build, BLOCK_SCHEMA))
     size = "octet_length(bits) + octet_length(words) + octet_length(counts)"
     sums = (size, "tokens", "round(quantised_tokens)", "octet_length(words) DIV 8")
     size, *totals = blocks.selectExpr(*(f"zeroifnull(sum({term}))" for term in sums)).first()
@@ -187,7 +185,7 @@ def _score_by_broadcast(documents: DataFrame, model: LanguageModel) -> DataFrame
 
 
 def _score_by_exchange(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    exchange = Exchange(Exchange.fitting(documents, BYTES_PER_WORD).chunks, model.block_cnt)
+    exchange = replace(Exchange.fitting(documents, BYTES_PER_WORD), blocks=model.block_cnt)
     chunked, keys_of = exchange.chunked(documents, "doc_id"), partial(_ngram_keys, order=model.order)
 
     def probe(tallies: pa.Table, stored: pa.Table) -> pa.Table:
@@ -199,11 +197,13 @@ def _score_by_exchange(documents: DataFrame, model: LanguageModel) -> DataFrame:
     blocks = model.blocks.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(copies - 1))))
     scores = partial(_scores, order=model.order, totals=model.totals)
 
-    def scored(chunks: DataFrame) -> DataFrame:
-        asked = exchange.tallies(chunks, keys_of).selectExpr("chunk", "block", "keys", f"chunk % {copies} AS copy")
+    def respond(tallies: DataFrame) -> DataFrame:
+        asked = tallies.selectExpr("chunk", "block", "keys", f"chunk % {copies} AS copy")
         met = asked.groupBy("block", "copy").cogroup(blocks.groupBy("block", "copy"))
-        replies = met.applyInArrow(probe, ANSWER_SCHEMA)
-        return settle(exchange.use_answers(chunks, keys_of, replies, ANSWER, scores, SCORE_SCHEMA))
+        return met.applyInArrow(probe, ANSWER_SCHEMA)
+
+    def scored(chunks: DataFrame) -> DataFrame:
+        return settle(exchange.use_answers(chunks, keys_of, respond, ANSWER, scores, SCORE_SCHEMA))
 
     # Probes and answers take more disk than the text, so the two halves of the chunks take turns.
     is_early = F.col("chunk") < exchange.chunks / 2

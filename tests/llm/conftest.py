@@ -40,3 +40,10 @@ def tiny_chunks(monkeypatch) -> None:
     """Make a small corpus take many chunks and blocks, as a large one does."""
     monkeypatch.setattr(counting, "CHUNK_BYTES", 20_000)
     monkeypatch.setattr(counting, "BLOCK_KEYS", 2_000)
+
+
+@pytest.fixture(params=["direct", "relayed"])
+def either_exchange(request, monkeypatch, tiny_chunks) -> None:
+    """Run a test once with chunks that talk to the blocks, and once with relays between them."""
+    if request.param == "relayed":
+        monkeypatch.setattr(counting, "MAX_DIRECT_CHUNKS", 0)

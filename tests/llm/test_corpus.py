@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hirelens.llm import ordering
 from hirelens.llm.arrays import Texts, slabs, sliding_minimum
 from hirelens.llm.corpus import documents_of, without_documents
-from hirelens.llm.counting import Exchange
+from hirelens.llm.counting import ANSWER_SCHEMA, Exchange
 from tests.llm.brute_force import words_of
 from tests.llm.corpora import ODD_TEXTS, frame, prose
 
@@ -48,7 +48,7 @@ def test_slabs_hold_whole_rows_and_lose_none():
 
 
 @pytest.mark.parametrize("is_narrow", [False, True])
-def test_every_key_learns_its_frequency_in_the_corpus(spark, tiny_chunks, is_narrow):
+def test_every_key_learns_its_frequency_in_the_corpus(spark, either_exchange, is_narrow):
     texts = {doc_id: "hot " * 50 + prose(doc_id, 300) for doc_id in range(40)}
     documents = documents_of(frame(spark, texts.items()))
     exchange = Exchange.fitting(documents, 6, is_narrow)
@@ -64,6 +64,25 @@ def test_every_key_learns_its_frequency_in_the_corpus(spark, tiny_chunks, is_nar
     assert dict(found.collect()) == expected
 
 
+def test_a_block_hears_of_a_hot_key_once_per_team(spark):
+    documents = documents_of(frame(spark, [(doc_id, "hot hot") for doc_id in range(400)]))
+    exchange = Exchange(chunks=100, blocks=7, teams=10)
+
+    def count_and_senders(tallies):
+        sums = exchange.totals(tallies)
+        return exchange.reply(tallies, (1000 * sums.counts + len(tallies))[sums.places])
+
+    found = exchange.use_answers(
+        exchange.chunked(documents, "doc_id"),
+        lambda chunk: Texts.of(chunk["text"]).words(),
+        lambda tallies: tallies.groupBy("block").applyInArrow(count_and_senders, ANSWER_SCHEMA),
+        np.int64,
+        lambda chunk, words, answers: pa.table({"total": answers // 1000, "senders": answers % 1000}),
+        "total bigint, senders bigint",
+    )
+    assert found.collect() == [(800, 10)] * 800
+
+
 def test_neighbours_are_found_across_ranges(spark, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 2)
     ids = [k**3 for k in range(-9, 12)]

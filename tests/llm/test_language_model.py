@@ -45,7 +45,7 @@ def test_a_score_worked_by_hand(spark):
     assert row.score == pytest.approx(math.log10(probability(2, 2, 2) * probability(1, 1, 2) * probability(2, 1, 1)))
 
 
-def test_word_order_is_learnt_and_both_routes_agree(spark, tiny_chunks):
+def test_word_order_is_learnt_and_both_routes_agree(spark, either_exchange):
     chance, phrases = random.Random(1), [prose(seed, 6) for seed in range(30)]
     texts = [" ".join(chance.choices(phrases, k=30)) for _ in range(120)]
     model = train_language_model(frame(spark, enumerate(texts[20:])), order=3)
@@ -55,6 +55,7 @@ def test_word_order_is_learnt_and_both_routes_agree(spark, tiny_chunks):
     scored = score_documents(unseen, model)
     assert_same_rows(score_documents(unseen, model, max_broadcast_bytes=0), scored)
     rows = sorted(scored.collect())
+    assert_base_scores(rows, texts[20:], dict(enumerate([*texts[:20], *shuffled, ""])))
     assert all(row.score > row.base_score / 2 for row in rows[:20])
     assert all(row.score < row.base_score for row in rows[20:40])
 
