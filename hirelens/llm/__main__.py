@@ -11,6 +11,7 @@ QUERIES = (
     queries.document_quality,
     queries.documents_without_boilerplate,
     queries.near_duplicate_components,
+    queries.near_duplicate_counts,
     queries.benchmark_contamination,
     queries.packed_documents,
     queries.language_model_scores,

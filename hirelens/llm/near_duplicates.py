@@ -11,13 +11,13 @@ pseudo-random, filter the candidates before their sets are compared.
 A large neighbourhood is cut into blocks. Each block is first joined with itself and the centre, which connects a group
 of copies in linear time. Only what is still apart from the centre afterwards meets the other blocks. Documents that are
 already connected are never compared, so no step forms all pairs of a group.
+
+Where the links themselves are wanted, :func:`similarity_join` reduces equal sets to one and verifies every candidate.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import reduce
-from operator import or_
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hirelens.llm.arrays import Lists, Texts, bounds_of, mix, ranges, slabs
+from hirelens.llm.arrays import Lists, Texts, bounds_of, ranges, slabs
 from hirelens.llm.corpus import documents_of, settle
 from hirelens.llm.counting import Exchange
+from hirelens.llm.prefix_filter import owned_links, spanning_links
 from hirelens.operators.components import connected_components
 from hirelens.operators.joins import lookup_join, spread_out
 from hirelens.sources import materialize
@@ -48,6 +49,28 @@ PROFILE_SCHEMA = "doc_id bigint, n_shingles bigint, shingles binary, prefix arra
 LINK = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
 
 
+class SimilarityJoin(NamedTuple):
+    """All links of a corpus.
+
+    ``members`` gives each ``doc_id`` its ``n_shingles`` and its ``class_id``, the smallest id with an equal set. The
+    members of a class are linked with each other. ``pairs`` has each two linked classes once, the smaller as ``a`` and
+    the other as ``b``, with their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``, the number of other documents that each is linked with."""
+        copies = self.members.where("doc_id != class_id").groupBy("class_id").agg(F.count("*").alias("copies"))
+        copies = materialize(copies)
+        ends = self.pairs.selectExpr("stack(2, a, b, b, a) AS (class_id, other)")
+        ends = lookup_join(ends, copies.toDF("other", "copies"), ["other"], "left")
+        linked = ends.selectExpr("class_id", "1 + zeroifnull(copies) AS documents").union(copies)
+        counted = materialize(linked.groupBy("class_id").agg(F.sum("documents").alias("n_links")))
+        return lookup_join(self.members, counted, ["class_id"], "left").fillna(0, ["n_links"])
+
+
 def near_duplicate_groups(
     rows: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, orders: int = ORDERS
 ) -> DataFrame:
@@ -70,20 +93,47 @@ def near_duplicate_links(
     return _self_join(rows, threshold, shingle_words, orders)[1].distinct()
 
 
-def _self_join(rows: DataFrame, threshold: float, shingle_words: int, orders: int) -> tuple[DataFrame, ...]:
-    """The documents' profiles, the links found, and the components of those."""
+def similarity_join(
+    rows: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, orders: int = ORDERS
+) -> SimilarityJoin:
+    """Every link, with sets and odd rows as in :func:`near_duplicate_groups`. An empty set is a class of its own.
+
+    Copies cost no more than one document, but ``n`` different sets that are all alike have ``n * (n - 1) / 2`` pairs.
+    Those are shared out in tiles of bounded size. For deduplication the groups suffice, and take linear time there.
+    """
+    exact = _as_fraction(threshold)
+    profiles = _profiles(documents_of(rows), exact, shingle_words)
+    members = _classes(profiles)
+    copies = materialize(members.where("doc_id != class_id").select("doc_id"))
+    originals = lookup_join(profiles, copies, ["doc_id"], "anti")
+    tiled = _all_block_pairs(_neighbourhoods(originals))
+    return SimilarityJoin(members, _joined_tiles(tiled, originals, lambda tile: owned_links(tile, exact, orders)))
+
+
+def _as_fraction(threshold: float) -> Fraction:
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    exact = Fraction(str(threshold)).limit_denominator()
+    return Fraction(str(threshold)).limit_denominator()
+
+
+def _joined_tiles(tiled: DataFrame, profiles: DataFrame, links_of: Callable[[pa.Table], Iterator[dict]]) -> DataFrame:
+    """The links that ``links_of`` finds in each tile, once that has the sets of its documents."""
+
+    def join_tile(tile: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(links_of(tile)), LINK)
+
+    sets = profiles.where(F.size("prefix") > 0).withColumn("prefix", F.size("prefix"))
+    tiles = spread_out(tiled.join(sets, "doc_id"), "centre", "tile").groupBy("centre", "tile")
+    return tiles.applyInArrow(join_tile, from_arrow_schema(LINK))
+
+
+def _self_join(rows: DataFrame, threshold: float, shingle_words: int, orders: int) -> tuple[DataFrame, ...]:
+    """The documents' profiles, the links found, and the components of those."""
+    exact = _as_fraction(threshold)
     profiles = _profiles(documents_of(rows), exact, shingle_words)
 
     def links_in(tiled: DataFrame) -> DataFrame:
-        def join_tile(tile: pa.Table) -> pa.Table:
-            return pa.Table.from_pylist(list(_spanning_links(tile, exact, orders)), LINK)
-
-        sets = profiles.where(F.size("prefix") > 0).withColumn("prefix", F.size("prefix"))
-        tiles = spread_out(tiled.join(sets, "doc_id"), "centre", "tile").groupBy("centre", "tile")
-        return settle(tiles.applyInArrow(join_tile, from_arrow_schema(LINK)))
+        return settle(_joined_tiles(tiled, profiles, lambda tile: spanning_links(tile, exact, orders)))
 
     members = _neighbourhoods(profiles)
     blocks = materialize(members.groupBy("centre").agg(_blocks_for(F.lit(True)).alias("blocks")))
@@ -135,6 +185,16 @@ def _profiles(documents: DataFrame, threshold: Fraction, shingle_words: int) ->
     return settle(exchange.use_frequencies(exchange.chunked(documents, "doc_id"), parse, profile, PROFILE_SCHEMA))
 
 
+def _classes(profiles: DataFrame) -> DataFrame:
+    """A stored table of each ``doc_id`` with its ``n_shingles`` and ``class_id``."""
+    has_nothing_own = (F.col("n_shingles") > 0) & (F.octet_length("shingles") == 8 * F.col("n_shingles"))
+    digest = F.when(has_nothing_own, F.unhex(F.sha2("shingles", 256))).alias("digest")
+    digests = materialize(profiles.select("doc_id", "n_shingles", digest))
+    firsts = materialize(digests.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first_id")))
+    classed = lookup_join(digests, firsts, ["digest"], "left")
+    return materialize(classed.selectExpr("doc_id", "n_shingles", "coalesce(first_id, doc_id) AS class_id"))
+
+
 def _neighbourhoods(profiles: DataFrame) -> DataFrame:
     """Each ``centre`` with the ``doc_id`` and ``n_shingles`` of its members, itself included.
 
@@ -185,53 +245,14 @@ def _blocks_with_strays(members: DataFrame, components: DataFrame) -> DataFrame:
     return placed.selectExpr("centre", "doc_id", "component", tile)
 
 
-def _as_bitmaps(sets: list[np.ndarray]) -> list[int]:
-    """Each set as an integer with a bit for every shingle in any of them."""
-    shingles, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-    bitmaps = []
-    for own in Lists(numbers, bounds_of(list(map(len, sets)))):
-        is_held = np.zeros(len(shingles), bool)
-        is_held[own] = True
-        bitmaps.append(int.from_bytes(np.packbits(is_held).tobytes()))
-    return bitmaps
-
-
-def _spanning_links(tile: pa.Table, threshold: Fraction, orders: int) -> Iterator[dict]:
-    """Enough of the links among a tile's documents to connect all that are connected by any.
-
-    Documents go by rising size, and sets of them are integers with a bit for each.
-    """
-    rows = tile.sort_by([("n_shingles", "ascending"), ("doc_id", "ascending")]).to_pylist()
-    sets = [np.frombuffer(row["shingles"], np.uint64) for row in rows]
-    bitmaps = _as_bitmaps(sets)
-    indexes = [defaultdict(int) for _ in range(orders)]
-    merged_into, connected = {}, defaultdict(int)
-
-    def group_of(place: int) -> int:
-        group = rows[place]["component"]
-        while group in merged_into:
-            group = merged_into[group]
-        return group
-
-    for place, row in enumerate(rows):
-        connected[group_of(place)] |= 1 << place
-        candidates = ~connected[group_of(place)]
-        for order, index in enumerate(indexes):
-            ordered = np.sort(mix(sets[place] + np.uint64(order))) if order else sets[place]
-            prefix = ordered[: row["prefix"]].tolist()
-            candidates &= reduce(or_, filter(None, map(index.get, prefix)), 0)
-            for shingle in prefix[: row["n_indexed"]]:
-                index[shingle] |= 1 << place
-
-        while candidates:
-            other = candidates.bit_length() - 1
-            candidates ^= 1 << other
-            shared = (bitmaps[place] & bitmaps[other]).bit_count()
-            either = row["n_shingles"] + rows[other]["n_shingles"] - shared
-            if shared * threshold.denominator >= either * threshold.numerator:
-                a, b = sorted((row["doc_id"], rows[other]["doc_id"]))
-                yield {"a": a, "b": b, "similarity": shared / either}
-                own, theirs = group_of(place), group_of(other)
-                merged_into[own] = theirs
-                connected[theirs] |= connected.pop(own)
-                candidates &= ~connected[theirs]
+def _all_block_pairs(members: DataFrame) -> DataFrame:
+    """A ``tile`` for each block of a neighbourhood and each two. A pair belongs to the least centre that it shares."""
+    blocks = materialize(members.groupBy("centre").agg(_blocks_for(F.lit(True)).alias("blocks")))
+    members = members.groupBy("doc_id").agg(F.sort_array(F.collect_list("centre")).alias("centres"))
+    members = members.selectExpr("*", "posexplode(centres) AS (place, centre)")
+    members = members.selectExpr("centre", "doc_id", "slice(centres, 1, place) AS earlier_centres")
+    placed = lookup_join(members, blocks, ["centre"]).selectExpr(
+        "*", "pmod(xxhash64(doc_id), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
+    )
+    side, tile = "if(own = other, doc_id, own) AS side", "least(own, other) * blocks + greatest(own, other) AS tile"
+    return placed.selectExpr("centre", "doc_id", "earlier_centres", side, tile)

@@ -11,7 +11,7 @@ from hirelens.llm.decontamination import benchmark_overlaps, flag_contaminated
 from hirelens.llm.extraction import extract_main_text
 from hirelens.llm.fingerprints import fingerprint_documents
 from hirelens.llm.language_model import score_documents, train_language_model
-from hirelens.llm.near_duplicates import near_duplicate_groups
+from hirelens.llm.near_duplicates import near_duplicate_groups, similarity_join
 from hirelens.llm.packing import CAPACITY, place_pieces
 from hirelens.llm.quality import document_statistics, quality_scores, train_quality_model
 from hirelens.llm.repeats import remove_repeats
@@ -116,3 +116,8 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
     """Group all documents by chains of a Jaccard similarity of 0.8 or more over five-word shingles."""
     return near_duplicate_groups(read_corpus_table(spark, source, "documents"))
+
+
+def near_duplicate_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Count for every document the others that have a Jaccard similarity of 0.8 or more with it."""
+    return similarity_join(read_corpus_table(spark, source, "documents")).link_counts()

@@ -22,12 +22,24 @@ def unigram_scores(training: list[str], texts: dict[int, str]) -> dict[int, tupl
     return scores
 
 
-def jaccard_components(texts: dict[int, str], threshold: str = "0.8", words: int = 5) -> dict[int, tuple[int, int]]:
-    """Per text the size of its set and the smallest id that it is connected with."""
+def shingle_sets(texts: dict[int, str], words: int = 5) -> dict[int, set]:
     sets = {}
     for doc_id, text in texts.items():
         own = words_of(text)
         sets[doc_id] = {tuple(own[k : k + words]) for k in range(max(len(own) - words + 1, 1))} if own else set()
+    return sets
+
+
+def jaccard_links(sets: dict[int, set], threshold: str = "0.8") -> list[tuple[int, int, float]]:
+    """Every two ids whose sets reach the threshold, with their similarity."""
+    filled = sorted(doc_id for doc_id in sets if sets[doc_id])
+    pairs = ((a, b, Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))) for a, b in combinations(filled, 2))
+    return [(a, b, float(similarity)) for a, b, similarity in pairs if similarity >= Fraction(threshold)]
+
+
+def jaccard_components(texts: dict[int, str], threshold: str = "0.8", words: int = 5) -> dict[int, tuple[int, int]]:
+    """Per text the size of its set and the smallest id that it is connected with."""
+    sets = shingle_sets(texts, words)
     component, least = {doc_id: doc_id for doc_id in texts}, Fraction(threshold)
     for a, b in combinations(texts, 2):
         shared = len(sets[a] & sets[b])

@@ -1,13 +1,14 @@
 """The Jaccard join."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from hirelens.llm import near_duplicates
-from hirelens.llm.near_duplicates import near_duplicate_groups, near_duplicate_links
-from hirelens.llm.queries import near_duplicate_components
-from tests.llm.brute_force import jaccard_components
+from hirelens.llm.near_duplicates import near_duplicate_groups, near_duplicate_links, similarity_join
+from hirelens.llm.queries import near_duplicate_components, near_duplicate_counts
+from tests.llm.brute_force import jaccard_components, jaccard_links, shingle_sets
 from tests.llm.corpora import ODD_TEXTS, frame, prose
 
 
@@ -15,6 +16,27 @@ def assert_groups(result, expected: dict[int, tuple[int, int]]) -> None:
     assert sorted(result.collect()) == sorted((doc_id, *group) for doc_id, group in expected.items())
 
 
+def assert_whole_join(join, texts: dict[int, str], threshold: str = "0.8", words: int = 5) -> None:
+    sets = shingle_sets(texts, words)
+    links = jaccard_links(sets, threshold)
+    classes = {a: min(b for b in sets if sets[b] == sets[a]) if sets[a] else a for a in sets}
+    assert sorted(join.pairs.collect()) == [(a, b, near) for a, b, near in links if (classes[a], classes[b]) == (a, b)]
+    counts = Counter(end for *ends, _ in links for end in ends)
+    assert sorted(join.link_counts().collect()) == [(a, len(sets[a]), classes[a], counts[a]) for a in sorted(sets)]
+
+
+def edited_versions(seed: int) -> dict[int, str]:
+    """Four texts and many versions, each a few edits or none away from an earlier one."""
+    chance, versions = random.Random(seed), [prose(k, 70).split() for k in range(4)]
+    for _ in range(250):
+        version = chance.choice(versions)[:]
+        for _ in range(chance.randrange(5)):
+            place = chance.randrange(len(version))
+            version[place : place + chance.randrange(3)] = chance.choices("abcdefgh", k=chance.randrange(3))
+        versions.append(version)
+    return dict(zip(chance.sample(range(1000), len(versions)), map(" ".join, versions), strict=True))
+
+
 def test_the_threshold_is_inclusive_and_links_form_chains(spark):
     words = [f"w{k}" for k in range(200)]
     texts = [" ".join(words[: shingles + 4]) for shingles in (64, 80, 100, 126)] + ["a b", "A\tB", "a b c", "É", "é"]
@@ -27,19 +49,26 @@ def test_the_threshold_is_inclusive_and_links_form_chains(spark):
 @pytest.mark.parametrize(("threshold", "words"), [("0.8", 5), ("0.9", 1)])
 def test_no_link_is_lost_when_neighbourhoods_are_cut_into_blocks(spark, monkeypatch, tiny_chunks, threshold, words):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 3)
-    chance, versions = random.Random(words), [prose(seed, 70).split() for seed in range(4)]
-    for _ in range(250):
-        version = chance.choice(versions)[:]
-        for _ in range(chance.randrange(5)):
-            place = chance.randrange(len(version))
-            version[place : place + chance.randrange(3)] = chance.choices("abcdefgh", k=chance.randrange(3))
-        versions.append(version)
-    texts = dict(zip(chance.sample(range(1000), len(versions)), map(" ".join, versions), strict=True))
+    texts = edited_versions(words)
     expected = jaccard_components(texts, threshold, words)
     assert 10 < len({component for _, component in expected.values()}) < 200
     assert_groups(near_duplicate_groups(frame(spark, texts.items()), float(threshold), words), expected)
 
 
+@pytest.mark.parametrize(("threshold", "words"), [("0.8", 5), ("0.5", 1)])
+def test_the_whole_join_gives_every_link_once(spark, monkeypatch, either_exchange, threshold, words):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 7)
+    texts = edited_versions(words)
+    assert_whole_join(similarity_join(frame(spark, texts.items()), float(threshold), words), texts, threshold, words)
+
+
+def test_copies_are_counted_without_forming_their_pairs(spark):
+    text = prose(1, 100)
+    join = similarity_join(frame(spark, [(k, text + " more" * (k % 2)) for k in range(3000)]))
+    assert join.pairs.collect() == [(0, 1, 96 / 97)]
+    assert join.link_counts().groupBy("n_links").count().collect() == [(2999, 3000)]
+
+
 def test_a_large_group_of_near_copies_takes_few_links(spark, monkeypatch):
     link_counts, components = [], near_duplicates.connected_components
 
@@ -58,11 +87,15 @@ def test_the_table(spark, data_dir):
     tables = str(data_dir / "sf0.001")
     texts = dict(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect())
     assert_groups(near_duplicate_components(spark, tables), jaccard_components(texts))
+    linked = near_duplicate_counts(spark, tables).where("n_links > 0").select("doc_id", "n_links")
+    assert dict(linked.collect()) == Counter(end for *ends, _ in jaccard_links(shingle_sets(texts)) for end in ends)
 
 
 def test_odd_rows(odd_documents, no_broadcast):
     assert_groups(near_duplicate_groups(odd_documents), jaccard_components(ODD_TEXTS))
+    assert_whole_join(similarity_join(odd_documents), ODD_TEXTS)
 
 
 def test_no_rows(no_documents):
     assert near_duplicate_groups(no_documents).collect() == []
+    assert_whole_join(similarity_join(no_documents), {})
