@@ -29,6 +29,9 @@ MIN_COVERAGE = 0.5
 # A seed that more items share is part of their template, and finds candidates only for items with little else.
 MAX_SEED_ITEMS = 16
 
+# The words of candidate items that one row is planned for. A document with more is tiled in several rows.
+BUNDLE_WORDS = 50_000
+
 # The filter has a 64-bit cell per seed, within these bounds. A fuller one lets more through, and loses nothing.
 MIN_FILTER_CELLS = 2**16
 MAX_FILTER_CELLS = 2**22
@@ -51,8 +54,7 @@ def benchmark_overlaps(
     """
     items = _items(documents_of(benchmark, key="item_id"), min_tile_words)
     hits = _seed_hits(documents_of(rows), _seed_filter(items), min_tile_words)
-    candidates = lookup_join(_candidates(hits, items, min_coverage, min_tile_words), items, ["item_id"])
-    candidates = candidates.groupBy("doc_id").agg(F.collect_list(F.struct(*items.columns)).alias("items"))
+    bundles = _bundles(_candidates(hits, items, min_coverage, min_tile_words), items)
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +62,7 @@ def benchmark_overlaps(
             overlaps = [overlap for document in documents for overlap in _overlaps(document, min_tile_words)]
             yield pa.RecordBatch.from_pylist(overlaps, OVERLAP)
 
-    tiled = candidates.join(hits, "doc_id").mapInArrow(tile, from_arrow_schema(OVERLAP))
+    tiled = bundles.join(hits, "doc_id").mapInArrow(tile, from_arrow_schema(OVERLAP))
     return tiled.where(F.col("coverage") >= min_coverage)
 
 
@@ -131,7 +133,7 @@ def _candidates(hits: DataFrame, items: DataFrame, min_coverage: float, seed_wor
     """The pairs of ``doc_id`` and ``item_id`` that share enough seeds for their tiles to reach ``min_coverage``.
 
     An item whose template words fall short of that needs some of its other seeds. Only those are joined, and its
-    template is credited to every document in advance.
+    template is credited to every document in advance. The pairs are stored, with the item's ``n_words``.
     """
     seeds = items.select("item_id", F.size("words").alias("n_words"), F.posexplode("seeds").alias("place", "seed"))
     templates = seeds.groupBy("seed").agg((F.count_distinct("item_id") > MAX_SEED_ITEMS).alias("is_template"))
@@ -144,7 +146,17 @@ def _candidates(hits: DataFrame, items: DataFrame, min_coverage: float, seed_wor
     held = hits.select("doc_id", F.explode(F.array_distinct("hit_seeds")).alias("seed"))
     most_covered = (F.max("credit") + seed_words * F.sum("count")) / F.max("n_words")
     pairs = lookup_join(held, materialize(seeds), ["seed"]).groupBy("doc_id", "item_id")
-    return pairs.agg((most_covered >= min_coverage).alias("may_reach")).where("may_reach").drop("may_reach")
+    pairs = pairs.agg(F.max("n_words").alias("n_words"), (most_covered >= min_coverage).alias("may_reach"))
+    return materialize(pairs.where("may_reach").drop("may_reach"))
+
+
+def _bundles(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """Rows of a ``doc_id`` and candidate ``items``, which stay small even if a document matches the whole benchmark."""
+    needed = candidates.groupBy("doc_id").agg(F.ceil(F.sum("n_words") / BUNDLE_WORDS).alias("bundles"))
+    candidates = lookup_join(candidates, materialize(needed.where("bundles > 1")), ["doc_id"], "left")
+    placed = candidates.selectExpr("doc_id", "item_id", "pmod(xxhash64(item_id), coalesce(bundles, 1)) AS bundle")
+    bundles = lookup_join(placed, items, ["item_id"]).groupBy("doc_id", "bundle")
+    return bundles.agg(F.collect_list(F.struct(*items.columns)).alias("items")).drop("bundle")
 
 
 def _overlaps(document: dict, seed_words: int) -> Iterator[dict]:

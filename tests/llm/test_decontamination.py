@@ -5,6 +5,7 @@ import random
 from hypothesis import given
 from hypothesis import strategies as st
 
+from hirelens.llm import decontamination
 from hirelens.llm.decontamination import benchmark_overlaps, flag_contaminated
 from hirelens.llm.queries import benchmark_contamination
 from hirelens.llm.tiling import greedy_tiles
@@ -50,6 +51,23 @@ def test_reordered_and_restyled_items_are_caught_and_short_quotes_are_not(spark)
     assert sorted(flag_contaminated(documents, overlaps).collect()) == expected
 
 
+def test_a_document_that_holds_the_whole_benchmark_is_tiled_in_small_rows(spark, either_join, monkeypatch):
+    bundled, bundle = [], decontamination._bundles
+
+    def remembered(*tables):
+        bundled.append(bundle(*tables))
+        return bundled[-1]
+
+    monkeypatch.setattr(decontamination, "BUNDLE_WORDS", 200)
+    monkeypatch.setattr(decontamination, "_bundles", remembered)
+    items = [prose(k, 20) for k in range(200)] + [prose(0, 20)] * 100
+    documents = frame(spark, [(1, " ".join(items[:200])), (2, items[7]), (3, prose(999, 50))])
+    overlaps = benchmark_overlaps(documents, frame(spark, enumerate(items), "item_id"))
+    expected = [(1, item_id, 1.0) for item_id in range(300)] + [(2, 7, 1.0)]
+    assert sorted(overlaps.drop("tiles").collect()) == expected
+    assert max(len(row["items"]) for row in bundled[0].collect()) < 30
+
+
 def test_exactly_the_documents_that_hold_an_item_are_flagged_in_the_table(spark, tables, table_texts):
     items = [row.text.casefold() for row in spark.read.parquet(f"{tables}/benchmark.parquet").collect()]
     expected = {doc_id: any(map(text.casefold().__contains__, items)) for doc_id, text in table_texts.items()}
