@@ -1,6 +1,7 @@
 """A vector per skill, close for skills that appear in the same kind of list and so can stand in for each other."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,18 +12,17 @@ from pyspark.sql import functions as F
 
 from hirelens.operators.joins import lookup_join, spread_out
 from hirelens.operators.networks import Network
-from hirelens.operators.ranking import in_rank_order, numbered_in_order, top_k, with_row_numbers
+from hirelens.operators.ranking import in_rank_order, numbered_in_order, top_k
 from hirelens.reports.skills.lists import SkillSets
 from hirelens.sources import Location, materialize, read_vacancies, save_table
 
 CONTEXT_SLOTS = 256
 
-# Skills are compared within blocks of this many, in each of several orders that put like directions side by side.
+# A task holds two bands of skills, each planned for no more than so many blocks, and goes through them block by block.
 BLOCK_SKILLS = 4096
-ORDERS = 12
-SIGNATURE_BITS = 48
+MAX_BAND_BLOCKS = 16
 
-# Vectors compared with their block at a time, to bound the memory of the similarity matrix.
+# Vectors compared with a block at a time, to bound the memory of the similarity matrix.
 ROWS_PER_PRODUCT = 512
 
 
@@ -60,37 +60,50 @@ def embed_skills(vacancies: DataFrame, dimensions: int = 32) -> DataFrame:
 def with_substitutes(embeddings: DataFrame, top: int = 5) -> DataFrame:
     """Add each skill's closest other skills, ``substitutes``, and their cosine ``similarities``, best first.
 
-    Skills are sorted by the sides that they lie on of random hyperplanes (Charikar, 2002), that order is cut into
-    blocks of equal size, and each block is searched exactly. The best finds of several such orders are kept. Any skill
-    can be a substitute, and a crowd of equal vectors only fills more blocks. With one block, the search is exact.
+    The search is exact at any size, so its work grows with the square of the number of skills. They are dealt into
+    bands by name, every two bands meet in one task, and each skill keeps the best of its finds in all bands. A larger
+    vocabulary makes more tasks of bounded size, and a crowd of equal vectors is spread like any other skills.
     """
     embeddings = numbered_in_order(embeddings, "node", "skill")
-    skill_cnt = embeddings.count()
-    block_cnt = math.ceil(skill_cnt / BLOCK_SKILLS)
-    orders, bits, rows_per_product = ORDERS if block_cnt > 1 else 1, SIGNATURE_BITS, ROWS_PER_PRODUCT
-
-    @F.arrow_udf("array<bigint>")
-    def signatures(vectors: pa.Array) -> pa.Array:
-        matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-        planes = np.random.default_rng(0).standard_normal((matrix.shape[1], orders * bits))
-        sides = (matrix @ planes > 0).reshape(-1, bits)
-        return pa.ListArray.from_arrays(np.arange(0, len(sides) + 1, orders, np.int32), sides @ (1 << np.arange(bits)))
-
-    def search(block: pa.Table) -> pa.Table:
-        block = block.sort_by("node")
-        nodes, found = block["node"].to_numpy(), min(top + 1, len(block))
-        matrix = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
-        products = (rows @ matrix.T for rows in np.array_split(matrix, math.ceil(len(block) / rows_per_product)))
-        best = np.concatenate([np.argpartition(-cosines, found - 1)[:, :found] for cosines in products])
-        similarities = (matrix[:, None] * matrix[best]).sum(axis=2).ravel()
-        return pa.table({"node": nodes.repeat(found), "other": nodes[best].ravel(), "similarity": similarities})
-
-    signed = embeddings.select("node", "vector", F.posexplode(signatures("vector")).alias("ordering", "signature"))
-    placed = with_row_numbers(materialize(signed), ["ordering", "signature", "node"])
-    placed = placed.selectExpr("node", "vector", f"position * {block_cnt} DIV {max(skill_cnt, 1)} AS block")
-    blocks = spread_out(placed, "block").groupBy("block")
-    finds = blocks.applyInArrow(search, "node long, other long, similarity double")
-    finds = finds.where("node != other").groupBy("node", "other").agg(F.max("similarity").alias("similarity"))
+    block_skills, rows_per_product = BLOCK_SKILLS, ROWS_PER_PRODUCT
+    block_cnt = math.ceil(embeddings.count() / block_skills)
+    band_cnt = math.ceil(max(1, math.sqrt(block_cnt), block_cnt / MAX_BAND_BLOCKS))
+    schema = pa.schema({"node": pa.int64(), "other": pa.int64(), "similarity": pa.float64()})
+
+    def cut(chosen: np.ndarray, size: int) -> list[np.ndarray]:
+        places = np.flatnonzero(chosen)
+        return [places[start : start + size] for start in range(0, len(places), size)]
+
+    def best_in(block: np.ndarray, rows: np.ndarray, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        cosines = matrix[rows] @ matrix[block].T
+        # One more than asked for, since a skill may find itself.
+        for _ in range(min(top + 1, len(block))):
+            best = cosines.argmax(axis=1)
+            cosines[np.arange(len(rows)), best] = -np.inf
+            yield block[best]
+
+    def search(meeting: pa.Table) -> pa.Table:
+        meeting = meeting.sort_by("node")
+        nodes, bands, partners = (meeting[name].to_numpy() for name in ("node", "band", "partner"))
+        matrix = meeting["vector"].combine_chunks().flatten().to_numpy().reshape(len(meeting), -1)
+        found = []
+        for band in np.intersect1d(bands, partners):
+            blocks = cut(partners == band, block_skills)
+            for rows in cut(bands == band, rows_per_product):
+                best = np.column_stack([places for block in blocks for places in best_in(block, rows, matrix)])
+                similarities = (matrix[rows, None] * matrix[best]).sum(axis=2)
+                kept = np.lexsort((best, -similarities))[:, : top + 1]
+                columns = [np.take_along_axis(values, kept, axis=1).ravel() for values in (nodes[best], similarities)]
+                found.append(pa.record_batch([nodes[rows].repeat(kept.shape[1]), *columns], schema=schema))
+        return pa.Table.from_batches(found, schema)
+
+    dealt = (
+        embeddings.select("node", "vector", F.pmod(F.xxhash64("skill"), F.lit(band_cnt)).alias("band"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(band_cnt - 1))))
+        .withColumn("meeting", F.least("band", "partner") * band_cnt + F.greatest("band", "partner"))
+    )
+    meetings = spread_out(dealt, "meeting").groupBy("meeting")
+    finds = meetings.applyInArrow(search, "node long, other long, similarity double").where("node != other")
     names = embeddings.selectExpr("node AS other", "skill AS substitute")
     closest = lookup_join(top_k(finds, ["node"], [F.desc("similarity"), "other"], top), names, ["other"])
     lists = {"substitutes": "substitute", "similarities": "similarity"}

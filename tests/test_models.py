@@ -217,6 +217,30 @@ def test_the_search_in_blocks_finds_nearly_all_closest_skills(spark, market, mon
     assert np.mean(np.array([row.similarities for row in rows]) >= fifth_best[:, None] - 1e-9) >= 0.9
 
 
+@pytest.mark.parametrize(
+    ("skill_cnt", "equal_cnt", "block_skills"),
+    [(2000, 0, 16), (900, 300, 3), (4, 0, 1), (1, 0, 1), (0, 0, 1)],
+    ids=["125 blocks", "300 blocks and a crowd", "fewer than five others", "one skill", "no skill"],
+)
+def test_substitutes_are_the_very_closest_skills(spark, monkeypatch, skill_cnt, equal_cnt, block_skills):
+    monkeypatch.setattr(embeddings, "BLOCK_SKILLS", block_skills)
+    monkeypatch.setattr(embeddings, "ROWS_PER_PRODUCT", 50)
+    vectors = np.random.default_rng(1).standard_normal((skill_cnt, 32))
+    vectors[:equal_cnt] = 1
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    skills = [(str(number), vector) for number, vector in enumerate(vectors.tolist())]
+
+    rows = embeddings.with_substitutes(spark.createDataFrame(skills, "skill string, vector array<double>")).collect()
+
+    assert sorted(int(row.skill) for row in rows) == list(range(skill_cnt))
+    for row in rows:
+        cosines = vectors @ vectors[int(row.skill)]
+        closest = np.sort(np.delete(cosines, int(row.skill)))[::-1][:5].tolist()
+        assert len(set(row.substitutes) - {row.skill}) == len(closest)
+        assert row.similarities == pytest.approx(closest, abs=1e-12)
+        assert [cosines[int(other)] for other in row.substitutes] == pytest.approx(closest, abs=1e-12)
+
+
 def test_pay_that_lies_far_apart_is_all_learnt_and_can_be_learnt_again(spark, source_of, target):
     pays = {"intern": 100.0, "director": 100_000.0}
     days = [EARLIER] * 20 + [RUN_DATE]
