@@ -31,13 +31,15 @@ log = logging.getLogger(__name__)
 # The name that Spark gives the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# An accumulated table is compacted before it gets more loads than this.
+MAX_LOADS = 8
+
 
 @dataclass
 class _Version:
     number: int = 0
     folders: list[str] = field(default_factory=list)
     named_loads: dict[str, str] = field(default_factory=dict)
-    sizes: dict[str, int] = field(default_factory=dict)
     progress: int | None = None
 
 
@@ -91,21 +93,18 @@ class FolderTable:
         return self._scan(written)
 
     def accumulate(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: int) -> None:
-        """Add the stored ``rows`` of one step to an unpartitioned table, unless it has reached that ``progress``.
+        """Append the stored ``rows`` of one step to an unpartitioned table, unless it has reached that ``progress``.
 
-        They are ``combine``d with the latest loads for as long as those are not much larger. The table thus has
-        logarithmically many loads, and a small step neither reads nor rewrites a long history.
+        A step ``combine``s only its own rows, and readers combine the loads. To keep those few, the table is now and
+        then read, combined and overwritten first. That is a commit of its own, after which the step can be repeated.
         """
         version = self._current()
-        if version.progress == progress or not (row_cnt := rows.count()):
+        if version.progress == progress or rows.isEmpty():
             return
-        loads, absorbed = list(version.sizes), []
-        while loads and version.sizes[loads[-1]] <= 2 * row_cnt:
-            absorbed.append(loads.pop())
-            row_cnt += version.sizes.pop(absorbed[-1])
-        load = self._write(version, combine(rows.unionByName(self._scan(absorbed))))
-        version.sizes[load] = row_cnt
-        self._publish(version, [load], absorbed, progress)
+        if len(version.folders) >= MAX_LOADS:
+            self.overwrite(combine(self.read()))
+            version = self._current()
+        self._publish(version, [self._write(version, combine(rows))], [], progress)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -177,14 +176,16 @@ class FolderTable:
         while not is_unwritten(beyond):
             beyond *= 2
         last = bisect_left(range(1, beyond), True, key=is_unwritten)
-        return _Version(**json.loads(files.read_text(self.spark, self._version_file(last)))) if last else _Version()
+        stored = json.loads(files.read_text(self.spark, self._version_file(last))) if last else {}
+        # Older tables also list the row counts of their loads.
+        stored.pop("sizes", None)
+        return _Version(**stored)
 
     def _publish(self, base: _Version, added: list[str], dropped: list[str], progress: int | None = None) -> None:
         version = _Version(
             number=base.number + 1,
             folders=sorted(set(base.folders).difference(dropped).union(added)),
             named_loads=base.named_loads,
-            sizes=base.sizes,
             progress=base.progress if progress is None else progress,
         )
         files.write_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))

@@ -59,9 +59,9 @@ def start_listing_spells(vacancies: DataFrame, target: str, every: str | None =
     """Keep the table of spells in ``target`` current.
 
     A late row can join two spells of any age, which a session window would have had to finalize. But spells can be
-    joined in any order. So a batch adds the spells of its own rows, the table joins them with its other recent ones,
-    and :func:`read_spells` joins the rest. A batch thus costs what it brings, however long the history is. Its id is
-    committed with the rows, which keeps a repeated batch from being counted again.
+    joined in any order. So a batch appends the spells of its own rows, and :func:`read_spells` joins them with the
+    rest. Only the occasional compaction of the table rewrites the history. A batch's id is committed with the rows,
+    which keeps a repeated batch from being counted again.
     """
     table = _spells_table(vacancies.sparkSession, target)
 

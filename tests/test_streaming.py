@@ -10,7 +10,7 @@ import pytest
 from hirelens.crosscheck import crosscheck_sql, expand
 from hirelens.ingest.archive import extract_professions, vacancies_daily_archive
 from hirelens.periods import DAY, RUN_DATE, WEEK
-from hirelens.sources import FolderTable, SchemaError
+from hirelens.sources import FolderTable, SchemaError, folders
 from hirelens.sources.schemas import VACANCIES
 from hirelens.streaming.collector import stream_feed_health, stream_request_deliveries
 from hirelens.streaming.marts import stream_weekly_metrics, stream_weekly_skills
@@ -201,3 +201,18 @@ def test_a_batch_of_one_row_neither_reads_nor_rewrites_the_history(spark, source
     [added] = parquet_names(target) ^ history
     assert spark.read.parquet(f"{target}/*/{added}").count() == 1
     assert result.dropna().count() == result.count() == 200
+
+
+@pytest.mark.parametrize(
+    ("stream", "table"), [(stream_listing_spells, "spells"), (stream_request_deliveries, "deliveries")]
+)
+def test_a_stop_between_a_compaction_and_its_batch_loses_nothing(spark, data_dir, target, monkeypatch, stream, table):
+    monkeypatch.setattr(folders, "MAX_LOADS", REPLAY_BATCHES - 1)
+    source = str(data_dir / "sf0.001")
+    # Each run gets one commit further, and the last of these is the compaction ahead of the last batch.
+    for _ in range(REPLAY_BATCHES):
+        with stopped_at_commit(table, after=True):
+            stream(spark, source, target)
+
+    assert_matches_sql(stream(spark, source, target), source, crosscheck_sql(stream.__name__))
+    assert len(list(Path(target).glob(f"{table}/_versions/*.json"))) == REPLAY_BATCHES + 1

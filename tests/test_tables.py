@@ -1,5 +1,6 @@
 """Folder and database tables, and the scratch space."""
 
+import json
 import re
 import sqlite3
 from collections import Counter
@@ -19,6 +20,7 @@ from hirelens.periods import DAY, RUN_DATE
 from hirelens.plans import MART_PLANS, read_week
 from hirelens.sources import Database, DatabaseTable, FolderTable, SchemaError, files, open_mart, read_table
 from hirelens.sources.database import slice_predicates
+from hirelens.sources.folders import MAX_LOADS
 from hirelens.sources.schemas import BIGINT, DOUBLE, conform, struct_of
 from hirelens.sources.scratch import advance, materialize, release, shared_folder, short_lived_scratch
 from tests.compare import assert_same_rows, bag, names_read_by, parquet_names
@@ -216,6 +218,25 @@ def test_an_accumulated_table_keeps_few_loads_and_takes_each_step_once(spark, ta
     assert len(table.read().inputFiles()) <= 3
 
 
+def test_steps_leave_earlier_loads_alone_until_the_table_is_compacted(spark, target):
+    table, load_cnts = FolderTable(spark, target, struct_of(id=BIGINT)), []
+    for step in range(MAX_LOADS + 1):
+        table.accumulate(spark.range(step, step + 1, numPartitions=1), lambda rows: rows.coalesce(1), step)
+        load_cnts.append(len(table.read().inputFiles()))
+    assert load_cnts == [*range(1, MAX_LOADS + 1), 2]
+    assert not any("sizes" in json.loads(version.read_text()) for version in Path(target).glob("_versions/*.json"))
+
+
+def test_a_table_whose_versions_list_row_counts_can_be_continued(spark, target):
+    spark.range(2).write.parquet(f"{target}/load=1-a")
+    version = {"number": 1, "folders": ["load=1-a"], "named_loads": {}, "sizes": {"load=1-a": 2}, "progress": 0}
+    files.write_text(spark, f"{target}/_versions/0000000001.json", json.dumps(version))
+    table = FolderTable(spark, target, struct_of(id=BIGINT))
+    for step, rows in enumerate([spark.range(2), spark.range(2, 3)]):
+        table.accumulate(rows, lambda rows: rows, step)
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2]
+
+
 def test_a_versioned_source_is_checked_like_any_other(spark, tmp_path):
     rows = frame(spark, "vacancies", [posting()]).drop("salary_currency")
     FolderTable(spark, f"{tmp_path}/vacancies.parquet", rows.schema, partition_by="dt").append(rows)
