@@ -1,5 +1,7 @@
 """Segments of the job market, found from skills alone."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,10 @@ from hirelens.sources import Location, materialize, read_vacancies, save_table
 SKILL_SLOTS = 2**16
 DIMENSIONS = 2**13
 
+# K-means caches its input as objects, and in every pass a task reads its whole share, at up to about these sizes.
+CACHED_POSTING_BYTES, CACHED_SKILL_BYTES = 240, 12
+MAX_CACHED_BYTES_PER_TASK = 32 * 1024 * 1024
+
 
 def assign_segments(sets: SkillSets, segments: int = 20, seed: int = 1) -> DataFrame:
     """Cluster the postings that have skills by the cosine of their skill sets."""
@@ -23,12 +29,12 @@ def assign_segments(sets: SkillSets, segments: int = 20, seed: int = 1) -> DataF
         folded = sets.oversized.groupBy("vacancy_id").agg(F.count("*").cast("int"), F.collect_set(_slot("skill")))
         postings = postings.union(materialize(folded))
     hashing = HashingTF(inputCol="slots", outputCol="features", numFeatures=DIMENSIONS, binary=True)
-    vectors = hashing.transform(postings.toDF("vacancy_id", "skill_cnt", "slots"))
-    if vectors.isEmpty():
-        assigned = vectors.withColumn("segment", F.lit(0))
+    postings = postings.toDF("vacancy_id", "skill_cnt", "slots")
+    if postings.isEmpty():
+        assigned = postings.withColumn("segment", F.lit(0))
     else:
         k_means = KMeans(k=segments, distanceMeasure="cosine", maxIter=10, seed=seed, predictionCol="segment")
-        assigned = k_means.fit(vectors).transform(vectors)
+        assigned = k_means.fit(hashing.transform(_in_bounded_shares(postings))).transform(hashing.transform(postings))
     assigned = materialize(assigned.select("vacancy_id", "skill_cnt", "segment"))
     sizes = as_lookup(assigned.groupBy("segment").agg(F.count("*").alias("segment_size")))
     return lookup_join(assigned, sizes, ["segment"])
@@ -53,5 +59,16 @@ def posting_segments(spark: SparkSession, source: Location, target: str | None =
     return assigned
 
 
+def _in_bounded_shares(postings: DataFrame) -> DataFrame:
+    """``postings``, dealt out anew if one task would cache too many. Their files take a small part of that size."""
+    cached_bytes = F.sum(F.col("skill_cnt").cast("bigint") * CACHED_SKILL_BYTES + CACHED_POSTING_BYTES)
+    shares = postings.groupBy(F.spark_partition_id()).agg(cached_bytes.alias("bytes"))
+    [(largest, total)] = shares.agg(F.max("bytes"), F.sum("bytes")).collect()
+    if largest <= MAX_CACHED_BYTES_PER_TASK:
+        return postings
+    cores = postings.sparkSession.sparkContext.defaultParallelism
+    return materialize(postings).repartition(cores * math.ceil(total / MAX_CACHED_BYTES_PER_TASK / cores), "vacancy_id")
+
+
 def _slot(skill: Column | str) -> Column:
     return F.pmod(F.xxhash64(skill), F.lit(SKILL_SLOTS))
