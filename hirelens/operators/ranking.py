@@ -25,6 +25,17 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def top_counts_with_ties(rows: DataFrame, keys: Sequence[str], count: str, k: int) -> DataFrame:
+    """The stored ``rows`` that fewer than ``k`` others of their group beat in the column ``count``.
+
+    Counts take few values, so their histogram gives each group's cut, and :func:`top_k` is left with little to sort.
+    """
+    levels = rows.groupBy(*keys, count).agg(F.count("*").alias("_rows"))
+    above = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(F.desc(count))) - F.col("_rows")
+    leading = levels.withColumn("_above", above).where(F.col("_above") < k).select(*keys, count)
+    return lookup_join(rows, materialize(leading), [*keys, count], "semi")
+
+
 def in_rank_order(column: str) -> Column:
     """Aggregate a group of :func:`top_k` into the list of its values in ``column``, best first."""
     return F.sort_array(F.collect_list(F.struct("rank", column)))[column]

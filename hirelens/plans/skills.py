@@ -27,17 +27,18 @@ def lists_skills() -> Column:
     return F.size("skills") > 0
 
 
-def skill_mentions(postings: DataFrame, professions: DataFrame, runs: DataFrame | None = None) -> DataFrame:
-    """How often each skill is listed per city, profession and date.
+def skill_mentions(
+    postings: DataFrame, professions: DataFrame, runs: DataFrame | None = None, earlier: DataFrame | None = None
+) -> DataFrame:
+    """How often each skill is listed per city, profession and date, on top of the ``earlier`` counts if given.
 
     Skills are taken as written and every mention counts. A null city and a null skill form groups of their own.
     """
-    return (
-        match_runs(postings.where(lists_skills()), professions, runs)
-        .withColumn("name", F.explode("skills"))
-        .groupBy(*SKILLS_KEY)
-        .agg(F.count("*").alias("cnt"))
-    )
+    mentions = match_runs(postings.where(lists_skills()), professions, runs).withColumn("name", F.explode("skills"))
+    if earlier is None:
+        return mentions.groupBy(*SKILLS_KEY).agg(F.count("*").alias("cnt"))
+    counts = mentions.select(*SKILLS_KEY, F.lit(1).alias("cnt")).unionByName(earlier)
+    return counts.groupBy(*SKILLS_KEY).agg(F.sum("cnt").alias("cnt"))
 
 
 def rank_mentions(mentions: DataFrame, per_date: bool = False) -> DataFrame:

@@ -113,11 +113,11 @@ class FolderTable:
         self._publish(version, written, version.folders)
         return self._scan(written)
 
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame, progress: int | None = None) -> DataFrame:
         """Replace every partition that ``rows`` has data for, without reading it, and return the rows as stored."""
         version = self._current()
         written = self._folders_of(self._write(version, rows))
-        self._publish(version, written, self._stored_beside(version, written))
+        self._publish(version, written, self._stored_beside(version, written), progress)
         return self._scan(written)
 
     def replace_day(self, rows: DataFrame, day: date, completes: Sequence[str] = ()) -> DataFrame:

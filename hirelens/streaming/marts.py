@@ -1,17 +1,21 @@
 """The weekly marts, updated with every batch of postings.
 
 A stateful stream hands its batches over in a session without adaptive execution, where every task would write files
-of its own into every partition of a mart. Each batch is therefore taken over into the mart's session first.
+of its own into every partition of a mart. Such a batch is therefore taken over into the mart's session first.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelens.functions.dates import month_start
+from hirelens.operators.matching import checked_list
+from hirelens.operators.ranking import top_counts_with_ties
 from hirelens.plans import by_reporting_week, metrics_mart
 from hirelens.plans.metrics import METRICS_KEY
-from hirelens.plans.skills import SKILLS_KEY, most_mentioned, skill_mentions
+from hirelens.plans.skills import TOP_SKILLS, lists_skills, most_mentioned, skill_mentions
 from hirelens.sources import Location, materialize, open_mart, read_table, scratch_folder
 from hirelens.streaming.runtime import open_stream, start_updates
 
@@ -50,18 +54,26 @@ def start_weekly_skills(
 ) -> StreamingQuery:
     """Keep the skills mart in ``target`` current.
 
-    The state holds the count of every skill. Counts only rise, so a week's new top lies within its stored top and the
-    counts that the batch changed; the rest of the state is not read, and weeks without a change are not rewritten.
+    There are nearly as many counts as mentions, too many to pass one by one through a state store. They are kept in
+    the table ``skill_counts`` beside the mart, of which a batch reads and rewrites only the weeks that it has postings
+    for. The batch id is committed with the counts, so a repeated batch adds nothing and only ranks its weeks again.
     """
     mart = open_mart(vacancies.sparkSession, target, "skills")
-
-    def update(changed: DataFrame, _batch_id: int) -> None:
-        risers = materialize(most_mentioned(changed, per_date=True), mart.spark)
-        stored = mart.read(monday for (monday,) in risers.select("dt").distinct().collect())
-        contenders = risers.unionByName(stored).groupBy(*SKILLS_KEY).agg(F.max("cnt").alias("cnt"))
+    counts = replace(mart, path=f"{target}/skill_counts")
+    checked_list(professions)
+
+    def update(postings: DataFrame, batch_id: int) -> None:
+        counted = counts.progress()
+        if counted not in (batch_id, batch_id - 1 if batch_id else None):
+            raise ValueError(f"{counts.path} does not belong to the stream's checkpoint; start with a new target")
+        mondays = [monday for (monday,) in postings.select("dt").distinct().collect()]
+        totals = counts.read(mondays)
+        if counted != batch_id:
+            totals = counts.replace_partitions(skill_mentions(postings, professions, earlier=totals), batch_id)
+        contenders = top_counts_with_ties(totals, ["profession_id", "dt"], "cnt", TOP_SKILLS)
         mart.replace_partitions(most_mentioned(contenders, per_date=True))
 
-    return start_updates(skill_mentions(by_reporting_week(vacancies), professions), update, target, every)
+    return start_updates(by_reporting_week(vacancies).where(lists_skills()), update, target, every)
 
 
 def stream_weekly_skills(

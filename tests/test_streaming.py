@@ -47,6 +47,39 @@ def test_a_skill_below_the_top_keeps_its_count_and_can_displace_another(spark, s
     assert len(skills.inputFiles()) == 1
 
 
+@pytest.mark.parametrize("after", [False, True])
+def test_a_stop_at_the_skill_counts_neither_loses_nor_doubles_mentions(spark, source_of, target, after):
+    source = source_of(vacancies=[posting(city_id=None, skills=["sql", "sql", None])])
+    with stopped_at_commit("skill_counts", after):
+        stream_weekly_skills(spark, source, target)
+
+    skills = stream_weekly_skills(spark, source, target).select("city_id", "name", "cnt")
+
+    assert skills.orderBy("cnt").collect() == [(None, None, 1), (None, "sql", 2)]
+
+
+@pytest.mark.usefixtures("either_join")
+def test_skills_are_counted_without_a_state_store_and_only_in_the_weeks_of_a_batch(spark, source_of, target):
+    source = source_of(vacancies=[posting(skills=["sql"]), posting(skills=["git"], dt=RUN_DATE)])
+    stream_weekly_skills(spark, source, target)
+    for late in ([], ["sql"]):
+        write_tables(source, vacancies=[posting(skills=late)])
+        skills = stream_weekly_skills(spark, source, target).select("dt", "name", "cnt")
+
+    assert sorted(skills.collect()) == [(RUN_DATE, "sql", 2), (RUN_DATE + WEEK, "git", 1)]
+    assert not Path(target, "checkpoint/state").exists()
+    assert len(list(Path(target).glob(f"skill_counts/*/week={RUN_DATE + WEEK}"))) == 1
+
+
+def test_a_checkpoint_without_its_skill_counts_is_refused(spark, source_of, target):
+    source = source_of(vacancies=[posting(skills=["sql"])])
+    stream_weekly_skills(spark, source, target)
+    write_tables(source, vacancies=[posting(skills=["sql"])])
+
+    with mock.patch.object(FolderTable, "progress", return_value=None), pytest.raises(Exception, match="new target"):
+        stream_weekly_skills(spark, source, target)
+
+
 @pytest.mark.usefixtures("either_join")
 def test_an_announcement_is_made_once_and_never_changed(spark, source_of, target):
     source = source_of(vacancies=[posting(1, "Java"), posting(1, "Java"), posting(None, "Java")])
