@@ -1,28 +1,29 @@
 """A vector per skill, close for skills that appear in the same kind of list and so can stand in for each other."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.operators.joins import lookup_join, spread_out
+from hirelens.operators.nearest import closest, peak_cosines
 from hirelens.operators.networks import Network
 from hirelens.operators.ranking import in_rank_order, numbered_in_order, top_k
 from hirelens.reports.skills.lists import SkillSets
+from hirelens.session import ship_library
 from hirelens.sources import Location, materialize, read_vacancies, save_table
 
 CONTEXT_SLOTS = 256
 
-# A task holds two bands of skills, each planned for no more than so many blocks, and goes through them block by block.
+# A task holds two bands of skills, each planned for no more than so many blocks.
 BLOCK_SKILLS = 4096
 MAX_BAND_BLOCKS = 16
 
-# Vectors compared with a block at a time, to bound the memory of the similarity matrix.
+# Vectors of each band compared at a time, to bound the memory of the similarity matrix.
 ROWS_PER_PRODUCT = 512
 
 
@@ -42,14 +43,13 @@ def embed_skills(vacancies: DataFrame, dimensions: int = 32) -> DataFrame:
     surprise = F.log1p((F.col("weight") / F.col("strength")) * (total / F.col("neighbour_strength")))
     draw = F.xxhash64("neighbour") / 2.0**63
     factor = F.signum(draw) + draw / 10
-    slots = F.sequence(F.lit(0), F.lit(CONTEXT_SLOTS - 1))
     slot = F.pmod(F.hash("neighbour"), F.lit(CONTEXT_SLOTS)).alias("slot")
     folded = network.arcs.groupBy("node", slot).agg(F.sum(factor * surprise).alias("value"))
     contexts = (
         spread_out(folded, "node")
         .groupBy("node")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "value"))).alias("values"))
-        .withColumn("values", array_to_vector(F.transform(slots, lambda index: F.zeroifnull(F.col("values")[index]))))
+        .withColumn("values", array_to_vector(_in_all_slots("values")))
     )
     contexts = materialize(Normalizer(inputCol="values", outputCol="context").transform(contexts).drop("values"))
     reduced = PCA(k=dimensions, inputCol="context", outputCol="reduced").fit(contexts).transform(contexts)
@@ -65,53 +65,54 @@ def with_substitutes(embeddings: DataFrame, top: int = 5) -> DataFrame:
     vocabulary makes more tasks of bounded size, and a crowd of equal vectors is spread like any other skills.
     """
     embeddings = numbered_in_order(embeddings, "node", "skill")
-    block_skills, rows_per_product = BLOCK_SKILLS, ROWS_PER_PRODUCT
-    block_cnt = math.ceil(embeddings.count() / block_skills)
+    ship_library(embeddings.sparkSession)
+    rows_per_product = ROWS_PER_PRODUCT
+    block_cnt = math.ceil(embeddings.count() / BLOCK_SKILLS)
     band_cnt = math.ceil(max(1, math.sqrt(block_cnt), block_cnt / MAX_BAND_BLOCKS))
     schema = pa.schema({"node": pa.int64(), "other": pa.int64(), "similarity": pa.float64()})
 
-    def cut(chosen: np.ndarray, size: int) -> list[np.ndarray]:
-        places = np.flatnonzero(chosen)
-        return [places[start : start + size] for start in range(0, len(places), size)]
-
-    def best_in(block: np.ndarray, rows: np.ndarray, matrix: np.ndarray) -> Iterator[np.ndarray]:
-        cosines = matrix[rows] @ matrix[block].T
-        # One more than asked for, since a skill may find itself.
-        for _ in range(min(top + 1, len(block))):
-            best = cosines.argmax(axis=1)
-            cosines[np.arange(len(rows)), best] = -np.inf
-            yield block[best]
-
     def search(meeting: pa.Table) -> pa.Table:
-        meeting = meeting.sort_by("node")
-        nodes, bands, partners = (meeting[name].to_numpy() for name in ("node", "band", "partner"))
-        matrix = meeting["vector"].combine_chunks().flatten().to_numpy().reshape(len(meeting), -1)
+        meeting = meeting.sort_by([("band", "ascending"), ("node", "ascending")])
+        bands, partners = meeting["band"].to_numpy(), meeting["partner"].to_numpy()
+        if partners[0] != bands[-1]:
+            return schema.empty_table()
+        border = np.flatnonzero(np.diff(bands)) + 1
+        nodes = np.split(meeting["node"].to_numpy(), border)
+        sides = np.split(meeting["vector"].combine_chunks().flatten().to_numpy().reshape(len(meeting), -1), border)
+        peaks = peak_cosines(sides[0], sides[-1], rows_per_product)
         found = []
-        for band in np.intersect1d(bands, partners):
-            blocks = cut(partners == band, block_skills)
-            for rows in cut(bands == band, rows_per_product):
-                best = np.column_stack([places for block in blocks for places in best_in(block, rows, matrix)])
-                similarities = (matrix[rows, None] * matrix[best]).sum(axis=2)
-                kept = np.lexsort((best, -similarities))[:, : top + 1]
-                columns = [np.take_along_axis(values, kept, axis=1).ravel() for values in (nodes[best], similarities)]
-                found.append(pa.record_batch([nodes[rows].repeat(kept.shape[1]), *columns], schema=schema))
+        for own, opposite in enumerate(reversed(range(len(sides)))):
+            # One more than asked for, since a skill may find itself.
+            best, similarities = closest(sides[own], sides[opposite], peaks[own], rows_per_product, top + 1)
+            columns = [nodes[own].repeat(best.shape[1]), nodes[opposite][best].ravel(), similarities.ravel()]
+            found.append(pa.record_batch(columns, schema=schema))
         return pa.Table.from_batches(found, schema)
 
+    low, high = F.least("band", "partner"), F.greatest("band", "partner")
     dealt = (
         embeddings.select("node", "vector", F.pmod(F.xxhash64("skill"), F.lit(band_cnt)).alias("band"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(band_cnt - 1))))
-        .withColumn("meeting", F.least("band", "partner") * band_cnt + F.greatest("band", "partner"))
+        .withColumn("meeting", (high * (high + 1) / 2 + low).cast("int"))
     )
-    meetings = spread_out(dealt, "meeting").groupBy("meeting")
+    meetings = dealt.repartitionById(math.comb(band_cnt + 1, 2), "meeting").groupBy("meeting")
     finds = meetings.applyInArrow(search, "node long, other long, similarity double").where("node != other")
     names = embeddings.selectExpr("node AS other", "skill AS substitute")
-    closest = lookup_join(top_k(finds, ["node"], [F.desc("similarity"), "other"], top), names, ["other"])
+    chosen = lookup_join(top_k(finds, ["node"], [F.desc("similarity"), "other"], top), names, ["other"])
     lists = {"substitutes": "substitute", "similarities": "similarity"}
-    closest = closest.groupBy("node").agg(*(in_rank_order(column).alias(name) for name, column in lists.items()))
-    listed = embeddings.join(closest, "node", "left").drop("node")
+    chosen = chosen.groupBy("node").agg(*(in_rank_order(column).alias(name) for name, column in lists.items()))
+    listed = embeddings.join(chosen, "node", "left").drop("node")
     return listed.withColumns({name: F.coalesce(name, F.array()) for name in lists})
 
 
 def skill_embeddings(spark: SparkSession, source: Location, target: str | None = None) -> DataFrame:
     """Write a table with a vector for each skill that has company, and the skills that could stand in for it."""
     return save_table(with_substitutes(embed_skills(read_vacancies(spark, source))), target)
+
+
+def _in_all_slots(values: str) -> Column:
+    """A map from slot to value as an array, with zero in the slots that it lacks.
+
+    The map is bound to a variable first. Catalyst would otherwise move its making into the loop over the slots.
+    """
+    slots = F.sequence(F.lit(0), F.lit(CONTEXT_SLOTS - 1))
+    return F.transform(F.array(values), lambda filled: F.transform(slots, lambda slot: F.zeroifnull(filled[slot])))[0]
