@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.models.training import new_run_folder, report, share_of
-from hirelens.operators.joins import as_lookup, lookup_join, spread_out
+from hirelens.operators.joins import as_lookup, fits_broadcast, lookup_join, spread_out
 from hirelens.operators.ranking import in_rank_order, top_k, with_row_numbers
+from hirelens.operators.votes import VETO, top_voted
 from hirelens.periods import HOLDOUT_START
 from hirelens.reports.skills.lists import SkillSets
 from hirelens.sources import Location, materialize, read_vacancies
@@ -51,16 +52,44 @@ class SkillRules:
         """The baseline, which has no rules."""
         return replace(self, rules=self.rules.limit(0))
 
-    def suggest(self, listed: DataFrame) -> DataFrame:
+    def suggest(self, listed: DataFrame, oversized: bool = True) -> DataFrame:
         """For rows of ``vacancy_id`` and ``skill``: each posting's ``suggestions`` of skills it lacks, best first.
 
         A candidate scores the sum of the rules that lead to it. Popular skills fill the places that rules leave open:
-        of the first ``n + 5``, a posting with ``n`` skills lacks at least five.
+        of the first ``n + 5``, a posting with ``n`` skills lacks at least five. Postings that may be ``oversized`` are
+        scored in a slower way that gathers none of them in one task.
         """
-        known = lookup_join(listed, self.ranking, ["skill"])
+        sizes = listed.groupBy("vacancy_id").count()
+        ranking = self._ranking_in_reach(sizes)
+        known = lookup_join(listed, ranking, ["skill"])
+        popular = sizes.select("vacancy_id", F.sequence(F.lit(0), F.col("count") + SUGGESTIONS - 1).alias("candidates"))
+        best = self._best_by_rows(known, popular) if oversized else self._best_by_lists(known, popular)
+        named = lookup_join(best, ranking, ["position"])
+        return named.groupBy("vacancy_id").agg(in_rank_order("skill").alias("suggestions"))
+
+    def _ranking_in_reach(self, sizes: DataFrame) -> DataFrame:
+        """The ranking, if need be without its long tail of skills that are in no rule and too rare to fill a place."""
+        if fits_broadcast(self.ranking):
+            return self.ranking
+        used = self.rules.select(F.greatest("position", "candidate")).union(sizes.select(F.col("count") + SUGGESTIONS))
+        [(last,)] = used.toDF("position").agg(F.max("position")).collect()
+        return materialize(self.ranking.where(F.col("position") <= F.lit(last)))
+
+    def _best_by_lists(self, known: DataFrame, popular: DataFrame) -> DataFrame:
+        rules = F.sort_array(F.collect_list(F.struct("candidate", "score"))).alias("rules")
+        lists = self.rules.groupBy("position").agg(rules)
+        lists = materialize(lists.selectExpr("position", "rules.candidate AS candidates", "rules.score AS scores"))
+        votes = lookup_join(known, lists, ["position"], "left").select(
+            "vacancy_id",
+            F.concat(F.coalesce("candidates", F.array()), F.array("position")).alias("candidates"),
+            F.concat(F.coalesce("scores", F.array()), F.array(F.lit(VETO))).alias("scores"),
+        )
+        fillers = popular.withColumn("scores", F.array_repeat(F.lit(0), F.size("candidates")))
+        return top_voted(votes.union(fillers), "vacancy_id", SUGGESTIONS).withColumnRenamed("candidate", "position")
+
+    def _best_by_rows(self, known: DataFrame, popular: DataFrame) -> DataFrame:
         votes = lookup_join(known, self.rules, ["position"]).select("vacancy_id", "candidate", "score")
-        popular = F.explode(F.sequence(F.lit(0), F.col("count") + SUGGESTIONS - 1))
-        fillers = listed.groupBy("vacancy_id").count().select("vacancy_id", popular, F.lit(0))
+        fillers = popular.select("vacancy_id", F.explode("candidates"), F.lit(0))
         vetoes = known.select("vacancy_id", "position", F.lit(None))
         scores = (
             votes.union(fillers)
@@ -69,15 +98,13 @@ class SkillRules:
             .agg(F.sum("score").alias("total"), F.bool_and(F.col("score").isNotNull()).alias("is_lacking"))
             .where("is_lacking")
         )
-        best = top_k(scores, ["vacancy_id"], [F.desc("total"), "position"], SUGGESTIONS)
-        named = lookup_join(best, self.ranking, ["position"])
-        return named.groupBy("vacancy_id").agg(in_rank_order("skill").alias("suggestions"))
+        return top_k(scores, ["vacancy_id"], [F.desc("total"), "position"], SUGGESTIONS)
 
 
 def hide_middle_skill(sets: SkillSets, min_skills: int = 3) -> list[DataFrame]:
     """The skills of the postings that have at least ``min_skills``, with the middle one in order marked ``hidden``.
 
-    Ordinary postings come in a part of their own that is partitioned by id, so that their many candidates can be
+    Ordinary postings come in the first part, which is partitioned by id, so that their many candidates can be
     scored where they arise. The rows of oversized postings stay spread out.
     """
 
@@ -95,11 +122,11 @@ def hide_middle_skill(sets: SkillSets, min_skills: int = 3) -> list[DataFrame]:
     return parts
 
 
-def guess_hidden_skills(model: SkillRules, skills: DataFrame) -> DataFrame:
+def guess_hidden_skills(model: SkillRules, skills: DataFrame, oversized: bool = True) -> DataFrame:
     """Per posting, its ``hidden_skill``, the ``suggestions`` for its other skills and whether they ``hit`` it."""
     hidden = skills.where("hidden").select("vacancy_id", F.col("skill").alias("hidden_skill"))
     return (
-        hidden.join(model.suggest(skills.where(~F.col("hidden"))), "vacancy_id", "left")
+        hidden.join(model.suggest(skills.where(~F.col("hidden")), oversized), "vacancy_id", "left")
         .withColumn("suggestions", F.coalesce("suggestions", F.array()))
         .withColumn("hit", F.array_contains("suggestions", F.col("hidden_skill")))
     )
@@ -114,10 +141,11 @@ def skill_suggestions(
     """
     sets = SkillSets.of(read_vacancies(spark, source)).materialized()
     model = SkillRules.learn(sets.where(F.col("first_dt") < holdout_start))
-    held_out = hide_middle_skill(sets.where(F.col("first_dt") >= holdout_start))
+    ordinary, *oversized = hide_middle_skill(sets.where(F.col("first_dt") >= holdout_start))
 
     def guesses(rules: SkillRules) -> DataFrame:
-        return reduce(DataFrame.union, (guess_hidden_skills(rules, part) for part in held_out))
+        rest = (guess_hidden_skills(rules, part) for part in oversized)
+        return reduce(DataFrame.union, rest, guess_hidden_skills(rules, ordinary, oversized=False))
 
     scored = materialize(guesses(model))
     baseline = guesses(model.by_popularity_alone()).select(F.col("hit").alias("baseline_hit"))
