Count top_skills_per_city in tasks of bounded size

Symptom: top_skills_per_city held nearly every skill mention of a file split in one task, so larger splits spill to disk.
Evidence: On 2 million postings the distinct step ahead of the shuffle removed little: it kept 17.8 million rows, up to 319 MB in a task, and the next stage held them again at 252 MB.
Fix: Postings are shuffled by ranges of city and id while their skills are still lists, in as many tasks as their skills need, and repeats are dropped there. A posting too large for one task keeps the two-step route. The rows are the same.
Effect: at 1 GB of input CPU 1641 -> 977 s, shuffle 5.48 -> 2.84 GB, spill 2.06 -> 0.00 GB, read 0.43 -> 1.16 GB, longest task 99 -> 8 s, peak JVM execution memory of a task 886 -> 470 MB; at 6 GB of input CPU 8156 -> 3953 s, shuffle 30.10 -> 15.45 GB, spill 12.30 -> 0.00 GB, read 2.60 -> 6.96 GB, longest task 156 -> 11 s, peak JVM execution memory of a task 1745 -> 738 MB; with hot keys, at 1 GB of input CPU 1506 -> 922 s, shuffle 5.32 -> 2.87 GB, spill 2.07 -> 0.00 GB, read 0.43 -> 1.16 GB, longest task 90 -> 8 s, peak JVM execution memory of a task 886 -> 470 MB.

@@ -10,9 +10,10 @@ from hirelens.functions.dates import month_start, week_start
 from hirelens.functions.text import clean_skills
 from hirelens.operators.joins import with_totals
 from hirelens.operators.matching import match_professions
+from hirelens.operators.ranges import deal_into_ranges
 from hirelens.operators.ranking import top_k
 from hirelens.periods import FIRST_COLLECTED_DAY, RUN_DATE, WEEK
-from hirelens.plans.skills import TOP_SKILLS
+from hirelens.plans.skills import TOP_SKILLS, lists_skills
 from hirelens.reports.skills.lists import each_skill_and_total, matched_skills, row_skills
 from hirelens.sources import Location, read_postings, read_vacancies
 from hirelens.vocabulary import EXPERIENCE_LEVELS, SENIOR_LEVELS
@@ -40,13 +41,22 @@ def monthly_skill_shares(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def local_top_skills(vacancies: DataFrame, professions: DataFrame, top: int = TOP_SKILLS) -> DataFrame:
-    """The skills with the most distinct postings in each city and profession."""
+    """The skills with the most distinct postings in each city and profession.
+
+    Few mentions are repeats, so dropping those ahead of a shuffle would hold nearly all of them in memory. A posting's
+    rows are instead brought together while its skills are still lists, and only counts are shuffled after that.
+    """
     group = ["city_id", "profession_id"]
-    counts = (
-        matched_skills(vacancies.where(F.col("vacancy_id").isNotNull()), professions)
-        .groupBy(*group, "skill")
-        .agg(F.count_distinct("vacancy_id").alias("posting_cnt"))
-    )
+
+    def once_per_posting(rows: DataFrame) -> DataFrame:
+        return matched_skills(rows, professions).select(*group, "skill", "vacancy_id").distinct()
+
+    listed = vacancies.where(F.col("vacancy_id").isNotNull()).where(lists_skills())
+    ordinary, hot = deal_into_ranges(listed, ["city_id", "vacancy_id"], F.size("skills"))
+    mentions = once_per_posting(ordinary)
+    if hot is not None:
+        mentions = mentions.union(once_per_posting(hot))
+    counts = mentions.groupBy(*group, "skill").agg(F.count("*").alias("posting_cnt"))
     return top_k(counts, group, [F.desc("posting_cnt"), "skill"], top).select(*group, "skill", "rank", "posting_cnt")
 
 

@@ -49,6 +49,15 @@ def test_top_skills_are_cut_before_they_are_shuffled_by_profession(spark, odd_so
     assert not re.search(SLOW_STEPS, plan)
 
 
+def test_local_top_skills_shuffle_lists_and_counts_but_no_single_mentions(spark, odd_source, plan_of):
+    plan = plan_of(JOBS["top_skills_per_city"](spark, odd_source))
+    [scan] = posting_scans(plan)
+    [by_posting] = re.findall(r"Exchange .*vacancy_id.*", plan)
+    assert "rangepartitioning" in by_posting and "Generate" not in plan[plan.index(by_posting) : plan.index(scan)]
+    assert "salary" not in scan
+    assert not re.search(SLOW_STEPS, plan)
+
+
 def test_a_weekly_run_reads_only_its_days_of_an_archive(spark, source_of, target, plan_of):
     source = source_of(vacancies=[posting(dt=RUN_DATE - age * DAY) for age in range(10)])
     vacancies_daily_archive(spark, source, target)
